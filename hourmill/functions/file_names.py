@@ -17,9 +17,15 @@ RAW_ENDING = ".json.gz"
 STAGED_FOLDER = "processed/"
 STAGED_ENDING = ".ndjson.gz"
 
-# An hourly file is YYYY-MM-DD-H.json.gz; these are the allowed values of its four numbers.
-_HOURLY_NAME = r"\A(\d{4})-(\d{2})-(\d{2})-(\d{1,2})\.json\.gz\z"
-_NUMBER_RANGES = {"year": (2011, 2100), "month": (1, 12), "day": (1, 31), "hour": (0, 23)}
+# An hourly file is named YYYY-MM-DD-H.json.gz. Its year lies in 2011 to 2100, its month in 1 to
+# 12, its day in 1 to 31 and its hour in 0 to 23.
+_HOURLY_SHAPE = r"\A\d{4}-\d{2}-\d{2}-\d{1,2}\.json\.gz\z"
+_NUMBERS = {
+    "year": r"(?:201[1-9]|20[2-9]\d|2100)",
+    "month": r"(?:0[1-9]|1[0-2])",
+    "day": r"(?:0[1-9]|[12]\d|3[01])",
+    "hour": r"(?:[01]?\d|2[0-3])",
+}
 
 
 def hourly_file_name(hour: Column | str) -> Column:
@@ -42,13 +48,16 @@ def file_name_errors(name: Column) -> Column:
     )
     range_errors = all_labels(
         {
-            f"bad_{number}": ~F.regexp_extract(name, _HOURLY_NAME, group)
-            .try_cast("int")
-            .between(*limits)
-            for group, (number, limits) in enumerate(_NUMBER_RANGES.items(), start=1)
+            f"bad_{number}": ~name.rlike(rf"\A(?:\d+-){{{earlier}}}{in_range}\D")
+            for earlier, (number, in_range) in enumerate(_NUMBERS.items())
         }
     )
-    return F.when(name.rlike(_HOURLY_NAME), range_errors).otherwise(F.array(shape_error))
+    return F.when(name.rlike(_HOURLY_SHAPE), range_errors).otherwise(F.array(shape_error))
+
+
+def is_hourly_name(name: Column) -> Column:
+    """Whether :func:`file_name_errors` would find nothing; cheap enough to ask for every line."""
+    return name.rlike(rf"\A{'-'.join(_NUMBERS.values())}\.json\.gz\z")
 
 
 def staged_name_error(name: Column) -> Column:

@@ -1,8 +1,8 @@
 """Strict, field-by-field conversion of untrusted JSON.
 
 Spark's typed JSON reader lets one bad field spoil its neighbours, and its VARIANT casts are too
-forgiving: they read 1.9 as the integer 1 and "yes" as true. Here a text is parsed once into a
-VARIANT and each value then converts on its own, or becomes null:
+forgiving: they read 1.9 as the integer 1 and "yes" as true. Here each value converts on its own,
+or becomes null:
 
 =========  =====================================================================
 text       a string, or an integer as its digits
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -31,23 +31,26 @@ from pyspark.sql.types import (
     StringType,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 _INTEGER = r"\A-?\d+\z"
 _HUGE_INTEGER = r"\A-?\d{19,}\z"
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 _END_OF_TIME_WITHOUT_ZONE = r":\d\d:[\d.]+\z"
+_LIKE_OTHER_JSON = r"(?s)\A(?:true|false|-?\d++[.eE][\d.eE+-]++|[\[{].*[\]}])\z"
 
 
 @dataclass(frozen=True)
 class JsonValue:
-    """The value at ``path`` in the VARIANT column ``source``. Index it to go deeper."""
+    """The value at ``path`` in a VARIANT, which ``source`` gives in SQL. Index it to go deeper."""
 
     source: str
     path: str = "$"
 
     def __getitem__(self, dotted_keys: str) -> JsonValue:
-        return JsonValue(self.source, f"{self.path}.{dotted_keys}")
+        key, _, further = dotted_keys.partition(".")
+        return self._child(key)[further] if further else self._child(key)
 
     def to(self, data_type: DataType) -> Column:
         """The value as ``data_type``, by the rules of this module."""
@@ -59,23 +62,24 @@ class JsonValue:
 
     def is_present(self) -> Column:
         """Whether the key is there, even with a null value."""
-        return F.expr(f"{self._get('variant')} IS NOT NULL")
-
-    def is_filled(self) -> Column:
-        """Whether the key is there with a value other than null."""
-        return F.expr(f"{self._is_object()} OR {self._get('string')} IS NOT NULL")
+        return F.expr(f"{self._is_object()} OR {self._get('variant')} IS NOT NULL")
 
     def is_object(self) -> Column:
         """Whether the value is a JSON object."""
         return F.expr(self._is_object())
 
+    def is_blank(self) -> Column:
+        """Whether the value is absent, null or a string of white space only."""
+        has_content = rf"coalesce({self._content()} RLIKE r'\S', false)"
+        return F.expr(f"NOT IF({self._is_object()}, true, {has_content})")
+
     def string(self) -> Column:
         """The content of a JSON string; null for values of all other kinds."""
-        return F.expr(f"IF({self._spark_type()} = 'STRING', {self._get('string')}, NULL)")
+        return F.expr(f"IF({self._is_string()}, {self._content()}, NULL)")
 
     def content(self) -> Column:
-        """Any value as text: a string by its content, the rest as compact JSON, null as null."""
-        return F.expr(self._get("string"))
+        """Any value as text: a string by its content, the rest as JSON, null as null."""
+        return F.expr(self._content())
 
     def json(self) -> Column:
         """The value as JSON text; null if it is absent or null."""
@@ -89,45 +93,29 @@ class JsonValue:
         """The length of an array, found without copying it; null if the value is no array."""
         return F.expr(f"array_size({self._get('array<boolean>')})")
 
-    def entries(self, value_type: str = "variant") -> Column:
-        """An object as a map from its keys to its values; null if the value is no object."""
-        return F.expr(self._get(f"map<string, {value_type}>"))
+    def entries(self) -> Column:
+        """An object as a map from its keys to VARIANT values; null if the value is no object."""
+        return F.expr(self._get("map<string, variant>"))
 
     def kind(self) -> Column:
         """One of object, array, string, boolean, null and number; null if the key is absent."""
         return F.expr(
             f"""CASE WHEN {self._is_object()} THEN 'object'
-                     WHEN {self._is_array()} THEN 'array'
-                     ELSE decode({self._spark_type()}, NULL, NULL, 'STRING', 'string',
-                                 'BOOLEAN', 'boolean', 'VOID', 'null', 'number') END"""
+                     WHEN {self._get("array<boolean>")} IS NOT NULL THEN 'array'
+                     ELSE decode({self._spark_type()}, 'STRING', 'string', 'BOOLEAN', 'boolean',
+                                 'VOID', 'null', NULL, NULL, 'number') END"""
         )
 
-    def _get(self, sql_type: str) -> str:
-        return f"try_variant_get({self.source}, '{self.path}', '{sql_type}')"
-
-    def _spark_type(self) -> str:
-        return f"schema_of_variant({self.source if self.path == '$' else self._get('variant')})"
-
-    # These two casts succeed for every object and every array, and do not descend into them.
-    def _is_object(self) -> str:
-        return f"({self._get('struct<_: boolean>')} IS NOT NULL)"
-
-    def _is_array(self) -> str:
-        return f"({self._get('array<boolean>')} IS NOT NULL)"
-
     def _converted(self, data_type: DataType) -> str:
-        content, spark_type = self._get("string"), self._spark_type()
         match data_type:
             case StringType():
-                fits = f"{spark_type} IN ('STRING', 'BIGINT') OR {content} RLIKE r'{_HUGE_INTEGER}'"
-                return f"IF({fits}, {content}, NULL)"
+                return f"IF({self._is_text()}, {self._content()}, NULL)"
             case LongType():
-                quoted = f"try_cast(regexp_extract({content}, r'{_INTEGER}', 0) AS BIGINT)"
-                return f"decode({spark_type}, 'BIGINT', {self._get('bigint')}, 'STRING', {quoted})"
+                return f"IF({self._is_integer()}, try_cast({self._content()} AS BIGINT), NULL)"
             case BooleanType():
-                return f"try_element_at(map('true', true, 'false', false), {content})"
+                return f"try_element_at(map('true', true, 'false', false), {self._content()})"
             case TimestampType():
-                time = f"regexp_extract({content}, r'{_ISO_TIME}', 0)"
+                time = f"regexp_extract({self._content()}, r'{_ISO_TIME}', 0)"
                 zoned = f"regexp_replace({time}, r'{_END_OF_TIME_WITHOUT_ZONE}', '$0Z')"
                 return f"try_cast({zoned} AS TIMESTAMP)"
             case StructType():
@@ -140,7 +128,7 @@ class JsonValue:
         raise TypeError(f"JSON values do not convert to {data_type.simpleString()}")
 
     def _misfits(self, data_type: DataType) -> str:
-        is_filled = f"{self._get('string')} IS NOT NULL"
+        is_filled = f"{self._content()} IS NOT NULL"
         match data_type:
             case StructType():
                 in_fields = " OR ".join(self[f.name]._misfits(f.dataType) for f in data_type)
@@ -151,37 +139,66 @@ class JsonValue:
                 return f"coalesce({in_items}, {is_filled})"
         return f"({self._converted(data_type)} IS NULL AND {is_filled})"
 
+    def _child(self, key: str) -> JsonValue:
+        return JsonValue(self.source, f"{self.path}.{key}")
+
+    def _get(self, sql_type: str) -> str:
+        return f"try_variant_get({self.source}, '{self.path}', '{sql_type}')"
+
+    def _spark_type(self) -> str:
+        return f"schema_of_variant({self.source if self.path == '$' else self._get('variant')})"
+
+    def _content(self) -> str:
+        return self._get("string")
 
-PARSED_COLUMN = "parsed"
-PARSED = JsonValue(PARSED_COLUMN, "$[0]")
+    def _is_object(self) -> str:
+        # This cast succeeds for every object and for nothing else, and copies nothing.
+        return f"({self._get('struct<_: boolean>')} IS NOT NULL)"
 
+    def _is_string(self) -> str:
+        return f"{self._spark_type()} = 'STRING'"
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that later filters use their values instead of repeating them.
+    def _is_text(self) -> str:
+        is_huge_integer = f"{self._content()} RLIKE r'{_HUGE_INTEGER}'"
+        return f"({self._spark_type()} IN ('STRING', 'BIGINT') OR {is_huge_integer})"
 
-    Catalyst pushes a filter below a projection by pasting the projected expression into every
-    place that mentions it. It does not do so with a generator, here one that yields one row.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    def _is_integer(self) -> str:
+        # A VARIANT prints 1.0 as 1, so the digits alone do not tell.
+        return f"{self._content()} RLIKE r'{_INTEGER}' AND {self._is_text()}"
 
 
-def parse_objects(rows: DataFrame, text_column: str) -> DataFrame:
-    """Parse a text column once. :data:`PARSED` is then the object that the text holds.
+@dataclass(frozen=True, kw_only=True)
+class SkimmedValue(JsonValue):
+    """A value whose text was already taken out of its document, as ``field`` of type ``shape``.
 
-    The added column is null unless the text is exactly one JSON object. Spark's parser stops
-    after the first value and overlooks whatever follows it. So the text is parsed as the array
-    ``[text, hash of text]``, and it counts only if that hash comes out as the second element.
+    The text answers nearly every question. ``source`` parses the whole document again, and is
+    evaluated only for the rare others, such as whether ``[1]`` was an array or a string.
     """
-    end_mark = F.xxhash64(text_column).cast("string")
-    wrapped = F.concat(F.lit("["), text_column, F.lit(","), end_mark, F.lit("]"))
-    is_whole = JsonValue("_array", "$[1]").content() == end_mark
-    is_object = JsonValue("_array", "$[0]").is_object()
-    with_array = computed_once(rows, _array=F.try_parse_json(wrapped))
-    one_object = F.when(is_whole & is_object, F.col("_array"))
-    return computed_once(with_array, **{PARSED_COLUMN: one_object}).drop("_array")
-
-
-def is_parsed() -> Column:
-    """Whether :func:`parse_objects` found exactly one JSON object in a row's text."""
-    return F.isnotnull(PARSED_COLUMN)
+
+    field: str
+    shape: DataType
+
+    def _child(self, key: str) -> JsonValue:
+        if not isinstance(self.shape, StructType) or key not in self.shape.names:
+            return super()._child(key)
+        field, shape = f"{self.field}.`{key}`", self.shape[key].dataType
+        if isinstance(shape, VariantType):
+            return JsonValue(field)
+        return SkimmedValue(self.source, f"{self.path}.{key}", field=field, shape=shape)
+
+    def _content(self) -> str:
+        return self.field if isinstance(self.shape, StringType) else super()._content()
+
+    def _is_object(self) -> str:
+        if isinstance(self.shape, StructType):
+            return f"({self.field} IS NOT NULL)"
+        return f"IF(startswith({self.field}, '{{'), {super()._is_object()}, false)"
+
+    def _is_string(self) -> str:
+        return f"IF({self._is_integer()}, {super()._is_string()}, {self._is_text()})"
+
+    def _is_text(self) -> str:
+        return f"IF({self._content()} RLIKE r'{_LIKE_OTHER_JSON}', {super()._is_string()}, true)"
+
+    def _is_integer(self) -> str:
+        return f"{self._content()} RLIKE r'{_INTEGER}'"

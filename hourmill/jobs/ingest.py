@@ -124,7 +124,7 @@ def stage_files(
 def screen_lines(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> None:
     """Quarantine the bad lines and record a result per file, without loading anything."""
     started = time.monotonic()
-    with cached(raw_events.sort_lines(lines, run_time).drop("event")) as screened:
+    with cached(raw_events.sort_lines(lines, run_time, flatten=False)) as screened:
         _record_results(warehouse, screened, run_time, started)
 
 

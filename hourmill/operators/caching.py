@@ -1,11 +1,12 @@
-"""Sharing one computation between several writes."""
+"""Doing costly work once, although several outputs or filters need it."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 @contextmanager
@@ -16,3 +17,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that later filters use their values instead of repeating them.
+
+    Catalyst pushes a filter below a projection by pasting the projected expression into every
+    place that mentions it. It does not do so with a generator, here one that yields one row.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))

@@ -64,16 +64,15 @@ def _with_carry(
     carry: Callable[[Column, WindowSpec], Column],
 ) -> DataFrame:
     """Add ``_carry`` to the rows of groups that began in an earlier slice."""
-    keyed = sliced.withColumn("_part", F.struct("_slice", *group))
+    part = F.struct("_slice", *group).alias("_part")
     slices = Window.partitionBy(*group).orderBy("_slice")
     carries = (
         sliced.groupBy("_slice", *group)
         .agg(summary.alias("_summary"))
-        .select(
-            F.struct("_slice", *group).alias("_part"),
-            carry(F.col("_summary"), slices).alias("_carry"),
-        )
+        .select(part, carry(F.col("_summary"), slices).alias("_carry"))
         .where(F.isnotnull("_carry"))
     )
+    # One task per slice. Hashing could bring two slices of a large group together again.
+    spread = sliced.repartitionById(max(1, len(sliced.inputFiles())), "_slice")
     # Only one group can cross each cut, so there are fewer carries than shuffle partitions.
-    return keyed.join(F.broadcast(carries), "_part", "left")
+    return spread.select("*", part).join(F.broadcast(carries), "_part", "left")

@@ -1,4 +1,4 @@
-"""Roots and depths in a forest of parent links, by pointer jumping."""
+"""Handing values down from the roots of a forest of parent links, by pointer jumping."""
 
 from __future__ import annotations
 
@@ -10,53 +10,54 @@ from hourmill.sources.folders import materialize
 _JUMPS_PER_PASS = 3
 
 
-def with_root_and_depth(nodes: DataFrame, node: str, parent: str) -> DataFrame:
-    """Add each node's ``root`` and its ``depth`` below it. Both are null in and below a loop.
+def inherit_from_root(nodes: DataFrame, node: str, parent: str, label: str) -> DataFrame:
+    """Give each node its root's ``label``, and its ``depth`` below that root.
+
+    Both are null in and below a loop.
 
     Every node points at an ancestor and knows how far away that is. A pass follows the pointers
     of the pass before, which multiplies the distance covered by four, so a chain of a thousand
-    takes five passes. Only nodes that have not reached a root take part, no tree is ever
-    gathered in one task, and adaptive execution splits the join at a much-used ancestor.
+    takes five passes. A pass reads only the nodes that had not reached a root before the last
+    one, and no tree is ever gathered in one task.
 
     Args:
         nodes: One row per node. Other columns are carried along, so keep them narrow.
         node: The id column.
         parent: Null for a root; otherwise the id of a row of ``nodes``.
+        label: The column to hand down. Only its values at the roots matter.
     """
-    pointers = materialize(
-        nodes.select(
-            "*",
-            F.coalesce(parent, node).alias("_ancestor"),
-            F.isnotnull(parent).cast("bigint").alias("_distance"),
-            F.isnull(parent).alias("_arrived"),
-        )
-    )
-    arrived, waiting = pointers.where("_arrived"), pointers.where("NOT _arrived")
-    waiting_before, waiting_now = None, waiting.count()
+    start = f"""struct({parent} AS target, {parent} IS NULL AS arrived, {label} AS label,
+                       IF({parent} IS NULL, 0L, 1L) AS distance)"""
+    pointers = materialize(nodes.withColumn("_up", F.expr(start)))
+    finished = pointers.limit(0)
+    waiting_before, waiting = None, pointers.where("NOT _up.arrived").count()
     # Of the nodes below a root, the nearest arrive in every pass. If none does, only loops remain.
-    while waiting_now not in (0, waiting_before):
-        pointers = materialize(_jump(waiting, arrived.unionByName(waiting), node))
-        arrived = arrived.unionByName(pointers.where("_arrived"))
-        waiting = pointers.where("NOT _arrived")
-        waiting_before, waiting_now = waiting_now, waiting.count()
-    return arrived.unionByName(waiting).select(
-        *nodes.columns,
-        F.when(F.col("_arrived"), F.col("_ancestor")).alias("root"),
-        F.when(F.col("_arrived"), F.col("_distance")).cast("int").alias("depth"),
-    )
-
-
-def _jump(waiting: DataFrame, pointers: DataFrame, node: str) -> DataFrame:
-    """Move pointers further up. A root points at itself, so jumping on from it does no harm."""
-    onward = pointers.select(
-        F.col(node).alias("_ancestor"),
-        F.struct("_ancestor", "_distance", "_arrived").alias("_onward"),
-    )
-    moved = {
-        "_ancestor": F.col("_onward._ancestor"),
-        "_distance": F.col("_distance") + F.col("_onward._distance"),
-        "_arrived": F.col("_onward._arrived"),
+    while waiting not in (0, waiting_before):
+        finished = finished.union(pointers.where("_up.arrived"))
+        pointers = materialize(_jump(pointers, node))
+        waiting_before, waiting = waiting, pointers.where("NOT _up.arrived").count()
+    results = {
+        label: F.expr("IF(_up.arrived, _up.label, NULL)"),
+        "depth": F.expr("IF(_up.arrived, int(_up.distance), NULL)"),
     }
-    for _ in range(_JUMPS_PER_PASS):
-        waiting = waiting.join(onward, "_ancestor").withColumns(moved).drop("_onward")
-    return waiting
+    return finished.union(pointers).withColumns(results).drop("_up")
+
+
+def _jump(pointers: DataFrame, node: str) -> DataFrame:
+    """The waiting nodes, each pointing further up.
+
+    The last step moves only those that arrive by it. So whoever still waits afterwards points at
+    another row of the result, and the next pass needs nothing else. Both sides of each join come
+    straight from a shuffle, which lets adaptive execution split a much-used ancestor.
+    """
+    onward = pointers.select(F.col(node).alias("_key"), F.col("_up").alias("_next"))
+    moved = """struct(_next.target, _next.arrived, _next.label,
+                      _up.distance + _next.distance AS distance)"""
+    carried = [column for column in pointers.columns if column != "_up"]
+    rows = pointers.where("NOT _up.arrived")
+    for may_move in ["true"] * _JUMPS_PER_PASS + ["_next.arrived"]:
+        # A node that has arrived looks itself up, or the roots of large trees would be hot keys.
+        joined = rows.join(onward, F.expr(f"_key = IF(_up.arrived, {node}, _up.target)"))
+        pointer = f"IF(NOT _up.arrived AND {may_move}, {moved}, _up) AS _up"
+        rows = joined.selectExpr(*carried, pointer)
+    return rows

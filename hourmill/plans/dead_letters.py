@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.functions.json_values import PARSED_COLUMN, computed_once, parse_objects
 from hourmill.functions.text import first_label
 from hourmill.functions.times import HOUR, MINUTE, period_start
+from hourmill.operators.caching import computed_once
+from hourmill.operators.json_parsing import PARSED_COLUMN
 from hourmill.operators.ranking import top_per_group
 from hourmill.operators.sequences import with_running_total
-from hourmill.plans.raw_events import broken_rules, flat_event
+from hourmill.plans.raw_events import FLAT_EVENT, broken_rules, flat_event
 
 # Errors that lie in the data itself, so that trying again cannot help.
 PERMANENT_ERRORS = ("ValueError", "TypeError", "KeyError", "JSONDecodeError")
@@ -30,7 +31,7 @@ def retry(messages: DataFrame, run_time: datetime) -> DataFrame:
         {
             "not_retryable": F.col("error_type").isin(*PERMANENT_ERRORS),
             "exhausted": F.col("retry_count") >= F.col("max_retries"),
-            "requeued": F.size(broken_rules(run_time)) > 0,
+            "requeued": F.size(broken_rules(FLAT_EVENT, run_time)) > 0,
             "recovered": F.lit(True),
         }
     )
@@ -38,8 +39,9 @@ def retry(messages: DataFrame, run_time: datetime) -> DataFrame:
         "next_retry_count": F.col("retry_count") + (F.col("outcome") == "requeued").cast("int"),
         "event": F.when(F.col("outcome") == "recovered", F.struct(*flat_event(run_time))),
     }
-    decided = computed_once(parse_objects(messages, "original_event"), outcome=outcome)
-    return decided.withColumns(results).drop(PARSED_COLUMN)
+    parsed = FLAT_EVENT.parse(messages.withColumn("raw_line", F.col("original_event")))
+    decided = computed_once(parsed, outcome=outcome)
+    return decided.withColumns(results).drop("raw_line", PARSED_COLUMN)
 
 
 def recovered_new_events(retried: DataFrame, events: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def route_landed(notices: DataFrame, size_limit: int | None = None) -> DataFrame
             "subdirectory_not_matching": ~name.contains("/raw/"),
             "size_unknown": size.isNull(),
             "too_large": size > F.lit(size_limit),
-            "bad_file_name": F.size(names.file_name_errors(names.base_name(name))) > 0,
+            "bad_file_name": ~names.is_hourly_name(names.base_name(name)),
         }
     )
     statuses = F.create_map(*(F.lit(word) for pair in _STATUS_FOR_REASON.items() for word in pair))

@@ -6,12 +6,20 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from hourmill.functions.json_values import PARSED, PARSED_COLUMN, JsonValue, parse_objects
+from hourmill.functions.json_values import JsonValue
 from hourmill.functions.text import is_blank
 from hourmill.functions.times import instant, utc_date
+from hourmill.operators.json_parsing import SkimmedJson
 from hourmill.operators.ranking import falling, top, top_per_group
-from hourmill.plans.raw_events import is_accepted, is_record, raw_value, validate_lines
+from hourmill.plans.raw_events import (
+    RAW_PATHS,
+    is_accepted,
+    is_record,
+    validate_lines,
+    validating_parser,
+)
 from hourmill.schemas import FLAG, LONG, NESTED_EVENT, TEXT, TIME
 
 # The columns of the wide table, each with its path in the raw event and its type. The payload
@@ -71,55 +79,61 @@ _WIDE_COLUMNS = {
 # Columns with these prefixes are filled for one event type only.
 _ONLY_FOR_TYPE = {"push": "PushEvent", "watch": "WatchEvent"}
 
+_WIDE_EVENT = validating_parser({path: kind for path, kind in _WIDE_COLUMNS.values() if kind})
+_PULL_REQUEST = validating_parser({"repo.name": TEXT, "payload.pull_request.merged": FLAG})
+_PUSH = validating_parser(
+    {"repo.name": TEXT, "payload.ref": TEXT, "payload.commits": ArrayType(TEXT)}
+)
 
-def _wide_column(name: str) -> Column:
+
+def _wide_column(event: SkimmedJson, name: str) -> Column:
     path, data_type = _WIDE_COLUMNS[name]
-    value = PARSED[path].to(data_type) if data_type else PARSED[path].json()
+    value = event[path].to(data_type) if data_type else event[path].json()
     if event_type := _ONLY_FOR_TYPE.get(name.partition("_")[0]):
-        value = F.when(_has_type(event_type), value)
+        value = F.when(event["type"].content() == event_type, value)
     return value.alias(name)
 
 
-def _has_type(event_type: str) -> Column:
-    return PARSED["type"].content() == event_type
-
-
-def _is_identifiable() -> Column:
+def _is_identifiable(event: SkimmedJson) -> Column:
     """The wide table asks less of an event than the flat one: an id, a type and a time."""
     return (
-        ~is_blank(_wide_column("event_id"))
-        & ~is_blank(_wide_column("event_type"))
-        & _wide_column("created_at").isNotNull()
+        ~is_blank(event["id"].to(TEXT))
+        & ~is_blank(event["type"].to(TEXT))
+        & event["created_at"].to(TIME).isNotNull()
     )
 
 
-def _events_of_type(lines: DataFrame, event_type: str) -> DataFrame:
-    # A line can only be of the type if it spells it out or hides it behind a \u escape. Looking
+def _events_of_type(lines: DataFrame, event_type: str, event: SkimmedJson) -> DataFrame:
+    # A line can only be of the type if it spells it out or hides it behind an escape. Looking
     # for that is far cheaper than parsing.
     raw_line = F.col("raw_line")
     candidates = lines.where(raw_line.contains(event_type) | raw_line.contains("\\u00"))
-    return parse_objects(candidates, "raw_line").where(_has_type(event_type) & _is_identifiable())
+    has_type = event["type"].content() == event_type
+    return event.parse(candidates).where(has_type & _is_identifiable(event))
 
 
 def wide_records(lines: DataFrame, run_time: datetime) -> DataFrame:
     """The wide columns of every non-blank line, and whether the table keeps it, as ``is_kept``."""
     return (
-        parse_objects(lines, "raw_line")
+        _WIDE_EVENT.parse(lines)
         .where(is_record())
         .select(
-            *map(_wide_column, _WIDE_COLUMNS),
+            *(_wide_column(_WIDE_EVENT, name) for name in _WIDE_COLUMNS),
             instant(run_time).alias("ingestion_timestamp"),
             instant(run_time).alias("processed_at"),
-            _is_identifiable().alias("is_kept"),
+            _is_identifiable(_WIDE_EVENT).alias("is_kept"),
         )
     )
 
 
 def nested_events(lines: DataFrame, run_time: datetime) -> DataFrame:
     """The accepted events with actor, repository and issue kept as records."""
-    accepted = validate_lines(lines, run_time).where(is_accepted())
-    return accepted.select(
-        *(raw_value(field.name).to(field.dataType).alias(field.name) for field in NESTED_EVENT)
+    fields = {RAW_PATHS.get(field.name, field.name): field for field in NESTED_EVENT}
+    event = validating_parser({key: field.dataType for key, field in fields.items()})
+    return (
+        validate_lines(lines, run_time, event)
+        .where(is_accepted())
+        .select(*(event[key].to(field.dataType).alias(field.name) for key, field in fields.items()))
     )
 
 
@@ -127,9 +141,10 @@ def merge_rates(
     lines: DataFrame, since: date, least_events: int = 10, limit: int = 50
 ) -> DataFrame:
     """The repositories with the highest share of merged pull request events since a date."""
+    needed = ("repo_name", "created_at", "pr_merged")
     rates = (
-        _events_of_type(lines, "PullRequestEvent")
-        .select(*map(_wide_column, ("repo_name", "created_at", "pr_merged")))
+        _events_of_type(lines, "PullRequestEvent", _PULL_REQUEST)
+        .select(*(_wide_column(_PULL_REQUEST, name) for name in needed))
         .where(utc_date("created_at") >= F.lit(since))
         .groupBy("repo_name")
         .agg(
@@ -142,14 +157,21 @@ def merge_rates(
     return top(rates, falling("merge_rate", "repo_name"), limit)
 
 
+def _pushes(lines: DataFrame, *more: Column | str) -> DataFrame:
+    return _events_of_type(lines, "PushEvent", _PUSH).select(
+        _wide_column(_PUSH, "event_id"),
+        _wide_column(_PUSH, "repo_name"),
+        *more,
+        _wide_column(_PUSH, "ref").alias("branch_ref"),
+    )
+
+
 def largest_pushes(lines: DataFrame, limit: int = 100) -> DataFrame:
     """Each day's pushes that list the most commits, whatever size they declare."""
-    pushes = _events_of_type(lines, "PushEvent").select(
-        utc_date(_wide_column("created_at")).alias("day"),
-        _wide_column("event_id"),
-        _wide_column("repo_name"),
-        PARSED["payload.commits"].element_count().cast("bigint").alias("commit_count"),
-        _wide_column("ref").alias("branch_ref"),
+    pushes = _pushes(
+        lines,
+        utc_date(_wide_column(_PUSH, "created_at")).alias("day"),
+        _PUSH["payload.commits"].element_count().cast("bigint").alias("commit_count"),
     )
     order = falling("commit_count", "event_id", "repo_name", "branch_ref")
     return top_per_group(pushes, "day", order, limit)
@@ -158,15 +180,8 @@ def largest_pushes(lines: DataFrame, limit: int = 100) -> DataFrame:
 def pushed_commits(lines: DataFrame) -> DataFrame:
     """One row per commit that a push lists."""
     commit = JsonValue("commit")
-    pushes = _events_of_type(lines, "PushEvent").select(
-        "line_id",
-        _wide_column("event_id"),
-        _wide_column("repo_name"),
-        _wide_column("ref").alias("branch_ref"),
-        PARSED_COLUMN,
-    )
-    commits = F.posexplode(PARSED["payload.commits"].elements()).alias("commit_position", "commit")
-    return pushes.select("*", commits).select(
+    pushes = _pushes(lines, "line_id", _PUSH["payload.commits"].elements().alias("commits"))
+    return pushes.select("*", F.posexplode("commits").alias("commit_position", "commit")).select(
         "line_id",
         "commit_position",
         "event_id",

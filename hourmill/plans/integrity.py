@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from hourmill.functions.json_values import parse_objects
 from hourmill.functions.measures import sum_or_zero
 from hourmill.functions.text import all_labels, first_label
 from hourmill.functions.times import instant
 from hourmill.operators.calendar import every_hour
+from hourmill.operators.json_parsing import WholeJson
 from hourmill.plans.marts import event_hour
-from hourmill.plans.raw_events import raw_value
+from hourmill.plans.raw_events import RAW_PATHS
 from hourmill.schemas import EVENT, FLAG, LONG, STAMPS, TEXT, TIME
 
 # How many events a normal hour has.
@@ -171,9 +171,11 @@ def reconcile(events: DataFrame, lines: DataFrame) -> DataFrame:
         f.name: (F.unix_micros(f.name) if f.dataType == TIME else F.col(f.name)).cast("string")
         for f in fields
     }
-    in_lines = {f.name: raw_value(f.name).content() for f in fields if f.name not in STAMPS.names}
+    # Parsed whole, an object or an array reads the same however it was spaced.
+    event = WholeJson("raw_line")
+    in_lines = {name: event[path].content() for name, path in RAW_PATHS.items()}
     counts = _distinct_counts(events, in_table, "table_distinct").join(
-        _distinct_counts(parse_objects(lines, "raw_line"), in_lines, "landing_distinct"),
+        _distinct_counts(event.parse(lines), in_lines, "landing_distinct"),
         "field_name",
         "full",
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourmill.functions.json_values import PARSED, JsonValue, is_parsed, parse_objects
+from hourmill.functions.json_values import JsonValue
 from hourmill.functions.text import all_labels, first_label
+from hourmill.operators.json_parsing import SkimmedJson, WholeJson, is_parsed
 from hourmill.operators.ranking import top_per_group
 from hourmill.plans.raw_events import REQUIRED_KEYS, is_record
 from hourmill.schemas import FLAG, LONG, TEXT, TIME, record
@@ -68,31 +69,33 @@ _CONVERTED_PATHS = {
 _GOOD_PRESENCE_PERCENT = 99
 _LEAST_REQUIRED_PRESENCE_PERCENT = 90
 
+_EVENT = WholeJson("raw_line")
 
-def _records(lines: DataFrame) -> DataFrame:
-    return parse_objects(lines, "raw_line").where(is_record())
 
+def _records(lines: DataFrame, parser: WholeJson = _EVENT) -> DataFrame:
+    return parser.parse(lines).where(is_record())
 
-def _objects(lines: DataFrame) -> DataFrame:
-    return parse_objects(lines, "raw_line").where(is_parsed())
 
+def _objects(lines: DataFrame, parser: WholeJson = _EVENT) -> DataFrame:
+    return parser.parse(lines).where(is_parsed())
 
-def _stated_type() -> Column:
-    return F.nullif(PARSED["type"].string(), F.lit(""))
+
+def _stated_type(event: WholeJson = _EVENT) -> Column:
+    return F.nullif(event["type"].string(), F.lit(""))
 
 
 def _unknown_type() -> Column:
-    return F.when(~PARSED["type"].content().isin(*KNOWN_TYPES), _stated_type())
+    return F.when(~_EVENT["type"].content().isin(*KNOWN_TYPES), _stated_type())
 
 
 def _missing_keys() -> Column:
     """The required keys that an object lacks. A key with a null value is not lacking."""
-    return all_labels({key: ~PARSED[key].is_present() for key in REQUIRED_KEYS})
+    return all_labels({key: ~_EVENT[key].is_present() for key in REQUIRED_KEYS})
 
 
 def schema_verdicts(lines: DataFrame) -> DataFrame:
     """Per file, whether its lines have the expected shape, and in what ways they do not."""
-    findings = parse_objects(lines, "raw_line").select(
+    findings = _EVENT.parse(lines).select(
         "file_name",
         is_record().alias("is_record"),
         F.when(is_parsed(), _missing_keys()).alias("missing"),
@@ -133,7 +136,7 @@ def issue_samples(lines: DataFrame, limit: int = 20) -> DataFrame:
     details = {
         "invalid_json": F.when(~is_parsed(), ""),
         "unknown_event_type": _unknown_type(),
-        "other_field_present": F.when(PARSED["other"].is_present(), ""),
+        "other_field_present": F.when(_EVENT["other"].is_present(), ""),
         "missing_core_fields": missing,
     }
     in_order = F.posexplode(F.array(*details.values())).alias("position", "detail")
@@ -153,7 +156,7 @@ def field_presence(lines: DataFrame) -> DataFrame:
         F.struct(
             F.lit(path).alias("field_path"),
             F.count("*").alias("total_records"),
-            F.count_if(PARSED[path].is_present()).alias("present_records"),
+            F.count_if(_EVENT[path].is_present()).alias("present_records"),
         )
         for path in EXPECTED_KEYS + EXPECTED_NESTED_KEYS
     )
@@ -168,10 +171,11 @@ def field_presence(lines: DataFrame) -> DataFrame:
 
 def coercion_nulls(lines: DataFrame) -> DataFrame:
     """Per field, the nulls that the source sent, which are legal, and those conversion made."""
+    event = SkimmedJson("raw_line", _CONVERTED_PATHS)
 
     def counts(path: str) -> Column:
-        filled = F.count_if(PARSED[path].is_filled())
-        converted = F.count(PARSED[path].to(_CONVERTED_PATHS[path]))
+        filled = F.count(event[path].content())
+        converted = F.count(event[path].to(_CONVERTED_PATHS[path]))
         return F.struct(
             F.lit(path).alias("field_path"),
             (F.count("*") - filled).alias("source_nulls"),
@@ -179,12 +183,12 @@ def coercion_nulls(lines: DataFrame) -> DataFrame:
             (filled - converted).alias("coercion_nulls"),
         )
 
-    return _objects(lines).agg(F.inline(F.array(*map(counts, _CONVERTED_PATHS))))
+    return _objects(lines, event).agg(F.inline(F.array(*map(counts, _CONVERTED_PATHS))))
 
 
 def json_types(lines: DataFrame) -> DataFrame:
     """Which keys occur at the top and within actor and repo, and with what kinds of values."""
-    parents = {"root": PARSED, "actor": PARSED["actor"], "repo": PARSED["repo"]}
+    parents = {"root": _EVENT.root, "actor": _EVENT["actor"], "repo": _EVENT["repo"]}
     entries = (
         F.struct(F.lit(name).alias("parent_key"), parent.entries().alias("entries"))
         for name, parent in parents.items()
@@ -220,9 +224,10 @@ def json_types(lines: DataFrame) -> DataFrame:
 
 def type_mix(lines: DataFrame) -> DataFrame:
     """Each event type's share of all non-blank lines, and whether the type is a known one."""
+    event = SkimmedJson("raw_line", {"type": TEXT})
     counts = (
-        _records(lines)
-        .groupBy(_stated_type().alias("event_type"))
+        _records(lines, event)
+        .groupBy(_stated_type(event).alias("event_type"))
         .agg(F.count("*").alias("record_count"))
     )
     # This window sees one row per type. Lines without a type are in the total, and then dropped.
@@ -240,7 +245,7 @@ def payload_coverage(lines: DataFrame) -> DataFrame:
     pairs = [(kind, key) for kind, keys in EXPECTED_PAYLOAD_KEYS.items() for key in keys]
     expected = literal_rows(lines.sparkSession, pairs, record(event_type=TEXT, payload_key=TEXT))
     payloads = _objects(lines).select(
-        PARSED["type"].content().alias("event_type"), PARSED["payload"].entries().alias("payload")
+        _EVENT["type"].content().alias("event_type"), _EVENT["payload"].entries().alias("payload")
     )
     value = F.try_element_at("payload", "payload_key")
     counts = (

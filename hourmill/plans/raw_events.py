@@ -2,52 +2,70 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from hourmill import schemas
-from hourmill.functions.file_names import file_name_errors
-from hourmill.functions.json_values import (
-    PARSED,
-    PARSED_COLUMN,
-    JsonValue,
-    computed_once,
-    is_parsed,
-    parse_objects,
-)
+from hourmill.functions.file_names import is_hourly_name
 from hourmill.functions.text import all_labels, is_blank
 from hourmill.functions.times import instant
+from hourmill.operators.caching import computed_once
+from hourmill.operators.json_parsing import PARSED_COLUMN, SkimmedJson, is_parsed
+from hourmill.schemas import EVENT, LONG, TEXT, TIME
 
 PROCESSOR_ID = "EVENT_PROCESSOR"
 
 # The keys without which a raw event is rejected.
 REQUIRED_KEYS = ("id", "type", "created_at", "actor", "repo")
 
+# Where each column of the flat event lies in the raw one.
+RAW_PATHS = {
+    "event_id": "id",
+    "event_type": "type",
+    "created_at": "created_at",
+    "actor_id": "actor.id",
+    "actor_login": "actor.login",
+    "actor_display_login": "actor.display_login",
+    "actor_gravatar_id": "actor.gravatar_id",
+    "actor_url": "actor.url",
+    "actor_avatar_url": "actor.avatar_url",
+    "actor_type": "actor.type",
+    "actor_site_admin": "actor.site_admin",
+    "repo_id": "repo.id",
+    "repo_name": "repo.name",
+    "repo_url": "repo.url",
+    "public": "public",
+    "payload_ref": "payload.ref",
+    "payload_ref_type": "payload.ref_type",
+    "payload_push_id": "payload.push_id",
+    "payload_size": "payload.size",
+    "payload_distinct_size": "payload.distinct_size",
+    "payload_head": "payload.head",
+    "payload_before": "payload.before",
+    "payload_issue_labels": "payload.issue.labels",
+}
+
 # A file counts as a success while fewer than one line in this many is rejected.
 _LINES_PER_TOLERATED_ERROR = 10
 
 
-def raw_value(column: str) -> JsonValue:
-    """Where a flat column lies in a raw event: ``actor_id`` at ``actor.id``, and so on."""
-    if column == "payload_issue_labels":
-        return PARSED["payload.issue.labels"]
-    parent, _, key = column.partition("_")
-    if parent == "event":
-        return PARSED[key]
-    return PARSED[parent][key] if key and parent in ("actor", "repo", "payload") else PARSED[column]
+def validating_parser(paths: Mapping[str, DataType]) -> SkimmedJson:
+    """A parser of ``raw_line`` for some paths and for those that the rules look at."""
+    checked = {"id": TEXT, "type": TEXT, "created_at": TIME, "actor.id": LONG, "repo.id": LONG}
+    return SkimmedJson("raw_line", {**checked, **paths})
 
 
-def flat_column(column: str) -> Column:
-    """One column of the flat event, taken from a parsed line."""
-    return raw_value(column).to(schemas.EVENT[column].dataType).alias(column)
+RULES_ONLY = validating_parser({})
+FLAT_EVENT = validating_parser({path: EVENT[name].dataType for name, path in RAW_PATHS.items()})
 
 
 def flat_event(run_time: datetime) -> list[Column]:
-    """All columns of the flat event, stamped with the run."""
+    """All columns of the flat event, from a line parsed by ``FLAT_EVENT``, stamped with the run."""
     return [
-        *map(flat_column, schemas.UNSTAMPED_EVENT.names),
+        *(FLAT_EVENT[path].to(EVENT[name].dataType).alias(name) for name, path in RAW_PATHS.items()),
         instant(run_time).alias("etl_create_ts"),
         F.lit(PROCESSOR_ID).alias("etl_create_id"),
     ]
@@ -58,33 +76,32 @@ def is_record() -> Column:
     return is_parsed() | ~is_blank(F.col("raw_line"))
 
 
-def broken_rules(run_time: datetime) -> Column:
-    """Every rule that a parsed event breaks.
+def broken_rules(event: SkimmedJson, run_time: datetime) -> Column:
+    """Every rule that a parsed line breaks.
 
     An unreadable time or an unknown type breaks none: new types appear without notice, and an
     event without a time is still an event.
     """
-    rules = {key: _is_missing(PARSED[key]) for key in REQUIRED_KEYS}
-    for column in ("actor_id", "repo_id"):
-        rules[column] = F.coalesce(flat_column(column) < 0, F.lit(True))
-    rules["created_at_future"] = flat_column("created_at") > instant(run_time)
+    rules = {key: event[key].is_blank() for key in REQUIRED_KEYS}
+    for owner in ("actor", "repo"):
+        rules[f"{owner}_id"] = F.coalesce(event[owner]["id"].to(LONG) < 0, F.lit(True))
+    rules["created_at_future"] = event["created_at"].to(TIME) > instant(run_time)
     return F.when(is_parsed(), all_labels(rules)).otherwise(F.lit(["malformed"]))
 
 
-def _is_missing(value: JsonValue) -> Column:
-    return ~value.is_object() & is_blank(value.content())
-
-
-def validate_lines(lines: DataFrame, run_time: datetime) -> DataFrame:
+def validate_lines(
+    lines: DataFrame, run_time: datetime, parser: SkimmedJson = RULES_ONLY
+) -> DataFrame:
     """Parse lines and add ``reasons``: null if a line is blank, empty if it is accepted.
 
     Args:
         lines: Rows with ``file_name`` and ``raw_line``; other columns are kept.
         run_time: Events later than this are rejected.
+        parser: A :func:`validating_parser` for the values that the caller goes on to read.
     """
-    is_misnamed = F.size(file_name_errors(F.col("file_name"))) > 0
-    reasons = F.when(is_misnamed, F.lit(["bad_file_name"])).otherwise(broken_rules(run_time))
-    return computed_once(parse_objects(lines, "raw_line"), reasons=F.when(is_record(), reasons))
+    is_misnamed = ~is_hourly_name(F.col("file_name"))
+    reasons = F.when(is_misnamed, F.lit(["bad_file_name"])).otherwise(broken_rules(parser, run_time))
+    return computed_once(parser.parse(lines), reasons=F.when(is_record(), reasons))
 
 
 def is_accepted() -> Column:
@@ -100,21 +117,21 @@ def is_rejected() -> Column:
 def accepted_events(lines: DataFrame, run_time: datetime) -> DataFrame:
     """The flat event of every accepted line, after the columns that say where the line was."""
     origin = [column for column in lines.columns if column != "raw_line"]
-    accepted = validate_lines(lines, run_time).where(is_accepted())
+    accepted = validate_lines(lines, run_time, FLAT_EVENT).where(is_accepted())
     return accepted.select(*origin, *flat_event(run_time))
 
 
-def sort_lines(lines: DataFrame, run_time: datetime) -> DataFrame:
+def sort_lines(lines: DataFrame, run_time: datetime, flatten: bool = True) -> DataFrame:
     """Validate lines and keep of each only what is needed later.
 
-    That is the flat ``event`` of an accepted line and the ``raw_line`` of a rejected one, a
-    fraction of the input that a job can afford to cache while it writes several outputs.
+    That is the ``raw_line`` of a rejected line and, if asked for, the flat ``event`` of an
+    accepted one: a fraction of the input, which a job can cache while it writes its outputs.
     """
-    kept = {
-        "event": F.when(is_accepted(), F.struct(*flat_event(run_time))),
-        "raw_line": F.when(is_rejected(), F.col("raw_line")),
-    }
-    return validate_lines(lines, run_time).withColumns(kept).drop(PARSED_COLUMN)
+    kept = {"raw_line": F.when(is_rejected(), F.col("raw_line"))}
+    if flatten:
+        kept["event"] = F.when(is_accepted(), F.struct(*flat_event(run_time)))
+    validated = validate_lines(lines, run_time, FLAT_EVENT if flatten else RULES_ONLY)
+    return validated.withColumns(kept).drop(PARSED_COLUMN)
 
 
 def rejected_lines(validated: DataFrame) -> DataFrame:

@@ -8,16 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from hourmill.functions.json_values import (
-    PARSED,
-    JsonValue,
-    computed_once,
-    is_parsed,
-    parse_objects,
-)
+from hourmill.functions.json_values import JsonValue
 from hourmill.functions.text import first_label
 from hourmill.functions.times import from_unix_seconds
 from hourmill.functions.urls import TWO_LABEL_SUFFIXES, registered_domain
+from hourmill.operators.caching import computed_once
+from hourmill.operators.json_parsing import WholeJson, is_parsed
 from hourmill.operators.ranking import latest_per_key
 from hourmill.plans.threads import place_comments
 from hourmill.schemas import FLAG, IDS, LONG, TEXT, TIME
@@ -51,6 +47,7 @@ _COMMENT_COLUMNS = {
     "is_deleted": ("deleted", FLAG),
 }
 
+_SNAPSHOT = WholeJson("raw_json")
 _ITEM = JsonValue("listed")
 
 
@@ -62,15 +59,13 @@ def listed_items(documents: DataFrame) -> DataFrame:
     Args:
         documents: Rows with ``file_name`` and the whole text as ``raw_json``.
     """
-    dated = computed_once(
-        parse_objects(documents, "raw_json"), fetched_at=PARSED["fetched_at"].to(TIME)
-    )
+    dated = computed_once(_SNAPSHOT.parse(documents), fetched_at=_SNAPSHOT["fetched_at"].to(TIME))
     is_usable = F.isnotnull("fetched_at")
     lists = F.create_map(
         F.lit("stories"),
-        PARSED["stories"].elements(),
+        _SNAPSHOT["stories"].elements(),
         F.lit("comments"),
-        PARSED["comments"].elements(),
+        _SNAPSHOT["comments"].elements(),
     )
     items = (
         dated.withColumns({"is_object": is_parsed(), "raw_json": F.when(~is_usable, dated.raw_json)})

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from hourmill.functions.file_names import staged_name_error
-from hourmill.functions.json_values import PARSED, JsonValue, is_parsed, parse_objects
+from hourmill.functions.json_values import JsonValue
 from hourmill.functions.text import all_labels
+from hourmill.operators.json_parsing import SkimmedJson, is_parsed
 from hourmill.plans.raw_events import is_record
 from hourmill.schemas import DOUBLE, EVENT, FLAG, LONG, TEXT
 
@@ -21,6 +22,8 @@ MAX_NEW_COLUMNS = 10_000
 # Names that the stored table uses for its folders, so that no new column may take them.
 _RESERVED_NAMES = ("event_date", "write")
 
+_ROW = SkimmedJson("raw_line", {field.name: field.dataType for field in EVENT})
+
 
 def typed_rows(lines: DataFrame, keep_unknown_keys: bool = False) -> DataFrame:
     """Every non-blank line as an ``event``, with the columns whose values do not fit.
@@ -31,11 +34,11 @@ def typed_rows(lines: DataFrame, keep_unknown_keys: bool = False) -> DataFrame:
         lines: Rows with ``file_name`` and ``raw_line``.
         keep_unknown_keys: Also give ``unknown``, a map from all other keys to their values.
     """
-    values = (PARSED[field.name].to(field.dataType).alias(field.name) for field in EVENT)
-    misfits = all_labels({f.name: PARSED[f.name].misfits(f.dataType) for f in EVENT})
-    unknown = F.map_filter(PARSED.entries(), lambda key, _: ~key.isin(EVENT.names))
+    values = (_ROW[field.name].to(field.dataType).alias(field.name) for field in EVENT)
+    misfits = all_labels({f.name: _ROW[f.name].misfits(f.dataType) for f in EVENT})
+    unknown = F.map_filter(_ROW.root.entries(), lambda key, _: ~key.isin(EVENT.names))
     rows = (
-        parse_objects(lines, "raw_line")
+        _ROW.parse(lines)
         .where(is_record())
         .select(
             F.col("file_name").alias("object_name"),

@@ -6,28 +6,33 @@ All functions take one row per item, with at least ``item_id``, ``item_type``, `
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.operators.joins import lookup
 from hourmill.operators.sequences import with_running_total
-from hourmill.operators.trees import with_root_and_depth
+from hourmill.operators.trees import inherit_from_root
 from hourmill.plans.news import is_comment, is_story
 from hourmill.sources.folders import materialize
 
 _LINK_COLUMNS = ("item_id", "item_type", "parent_id", "author")
 
 
-def _reply_trees(links: DataFrame, *carried: str) -> DataFrame:
-    """Items with their root and depth. Only a comment has a parent, and only among ``links``."""
+def _reply_trees(links: DataFrame, root_label: Column, *carried: str) -> DataFrame:
+    """Items with their ``depth`` and the label of their root, as ``root``.
+
+    Only a comment has a parent, and only if that is among ``links``.
+    """
     parents = links.select(
         F.col("item_id").alias("parent_id"),
         F.col("item_id").alias("known_parent"),
         F.when(is_comment(), F.col("author")).alias("parent_author"),
     )
     children = links.withColumn("parent_id", F.when(is_comment(), F.col("parent_id")))
-    nodes = lookup(children, parents, "parent_id").select("item_id", "known_parent", *carried)
-    return with_root_and_depth(nodes, "item_id", "known_parent")
+    nodes = lookup(children, parents, "parent_id").select(
+        "item_id", "known_parent", root_label.alias("root"), *carried
+    )
+    return inherit_from_root(nodes, "item_id", "known_parent", "root")
 
 
 def place_comments(items: DataFrame) -> DataFrame:
@@ -36,16 +41,14 @@ def place_comments(items: DataFrame) -> DataFrame:
     Story and depth are null if the chain of parents does not end at a story.
     """
     links = materialize(items.where(is_comment() | is_story()).select(*_LINK_COLUMNS))
-    trees = _reply_trees(links, "item_type", "parent_id", "author", "parent_author")
-    stories = links.where(is_story()).select(
-        F.col("item_id").alias("root"), F.col("item_id").alias("story_id")
-    )
-    return lookup(trees.where(is_comment()), stories, "root").select(
+    story_id = F.when(is_story(), F.col("item_id"))
+    trees = _reply_trees(links, story_id, "item_type", "parent_id", "author", "parent_author")
+    return trees.where(is_comment()).select(
         F.col("item_id").alias("comment_id"),
         "parent_id",
         "author",
-        "story_id",
-        F.when(F.isnotnull("story_id"), F.col("depth")).alias("depth"),
+        F.col("root").alias("story_id"),
+        F.when(F.isnotnull("root"), F.col("depth")).alias("depth"),
         "parent_author",
     )
 
@@ -54,7 +57,7 @@ def list_trees(items: DataFrame) -> DataFrame:
     """The replies below each top comment, numbered level by level in the order of posting."""
     comments = items.where(is_comment()).select(*_LINK_COLUMNS, "unix_time", "item_text")
     comments = materialize(comments)
-    trees = _reply_trees(comments, "unix_time").where(F.isnotnull("root"))
+    trees = _reply_trees(comments, F.col("item_id"), "unix_time").where(F.isnotnull("root"))
     # The texts are joined back at the end, so that they stay out of the shuffles in between.
     numbered = with_running_total(
         trees.select("item_id", "root", "depth", "unix_time"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hourmill.functions.text import first_match
 from hourmill.schemas import LONG, TEXT, record
-from hourmill.sources.folders import Folder
+from hourmill.sources.folders import Folder, bundled_listing
 from hourmill.sources.literals import literal_rows, no_rows
 
 FILES_PER_BATCH = 10_000
@@ -28,7 +28,9 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, conte
 _PART = rf"(?:\A|/){PARTS_COLUMN}=([^/]*)/[^/]+\z"
 _FOLDER_OF_PART = rf"(?s)\A(.*/{PARTS_COLUMN}=[^/]*)/[^/]+\z"
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
-_SMALL_FILE_BYTES = 1 << 20
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+_NOT_WORTH_SPREADING_BYTES = 1 << 20
+_PACKED_TASK_BYTES = 128 << 20
 _RUN_LENGTH_BITS = 12
 
 
@@ -47,31 +49,32 @@ class FileBatch:
     def lines(self, wanted: Column | None = None) -> DataFrame:
         """Every line, as ``file_name`` and ``raw_line``.
 
-        A gzip file can only be unpacked by one task. If one of them is more than a core's share
-        of the batch, runs of lines are dealt out afresh, so that parsing them uses every core.
+        A gzip file can only be unpacked by one task, and Spark gives a task several small ones.
+        Unless even the largest such load is a small part of a core's share of the batch, runs of
+        lines are dealt out afresh, so that parsing them, the costly part, uses every core.
 
         Args:
             wanted: A test on ``file_name``. Files that fail it are not opened.
         """
-        spark = self.folder.spark
-        lines = spark.read.text(self._paths(), lineSep="\n").select(
-            _file_name(self.folder), F.col("value").alias("raw_line")
-        )
+        lines = self._text("raw_line", lineSep="\n")
         if wanted is not None:
             lines = lines.where(wanted)
-        share = sum(file.size for file in self.files) / spark.sparkContext.defaultParallelism
-        if max(file.largest for file in self.files) <= max(share, _SMALL_FILE_BYTES):
+        total = sum(file.size for file in self.files)
+        largest_task = max(_PACKED_TASK_BYTES, *(file.largest for file in self.files))
+        share = total / self.folder.spark.sparkContext.defaultParallelism
+        if total < _NOT_WORTH_SPREADING_BYTES or largest_task < share / 4:
             return lines
         return lines.repartition(F.shiftright(F.monotonically_increasing_id(), _RUN_LENGTH_BITS))
 
     def documents(self) -> DataFrame:
         """Every file's whole text, as ``file_name`` and ``raw_json``."""
-        return self.folder.spark.read.text(self._paths(), wholetext=True).select(
-            _file_name(self.folder), F.col("value").alias("raw_json")
-        )
+        return self._text("raw_json", wholetext=True)
 
-    def _paths(self) -> list[str]:
-        return [re.sub(r"([*?\[\]{}\\])", r"\\\1", file.path) for file in self.files]
+    def _text(self, name: str, **options: str | bool) -> DataFrame:
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in self.files]
+        with bundled_listing(self.folder.spark):
+            text = self.folder.spark.read.text(paths, **options)
+        return text.select(_file_name(self.folder), F.col("value").alias(name))
 
 
 def list_files(folder: Folder) -> DataFrame:
@@ -79,7 +82,8 @@ def list_files(folder: Folder) -> DataFrame:
     if not folder.exists():
         return no_rows(folder.spark, record(file_name=TEXT, path=TEXT, size=LONG))
     reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return _describe(reader.load(folder.path), folder)
+    with bundled_listing(folder.spark):
+        return _describe(reader.load(folder.path), folder)
 
 
 def watch_files(folder: Folder, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -92,7 +96,8 @@ def watch_files(folder: Folder, files_per_batch: int = FILES_PER_BATCH) -> DataF
         # By default Spark passes over files a week older than the newest, such as a backfill.
         .option("maxFileAge", "36500d")
     )
-    return _describe(reader.load(folder.path), folder)
+    with bundled_listing(folder.spark):
+        return _describe(reader.load(folder.path), folder)
 
 
 def in_batches(

@@ -9,13 +9,15 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from contextlib import closing, suppress
+from collections.abc import Iterator
+from contextlib import closing, contextmanager, suppress
 from datetime import UTC, datetime
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 _SCRATCH_SETTING = "spark.checkpoint.dir"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def unique_name() -> str:
@@ -101,6 +103,19 @@ class OwnFolder(Folder):
         self._fs.delete(self._path_class(target), True)
 
 
+@contextmanager
+def bundled_listing(spark: SparkSession) -> Iterator[None]:
+    """Within the block, list paths with one task per core instead of one task per path."""
+    if spark.conf.get(_LISTING_TASKS_SETTING, None):
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS_SETTING)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder in the cluster's shared checkpoint folder, kept until the program ends."""
     shared = spark.conf.get(_SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from hourmill.functions.times import utc_date
 from hourmill.schemas import DATE, extended
-from hourmill.sources.folders import Folder, OwnFolder
+from hourmill.sources.folders import Folder, OwnFolder, bundled_listing
 from hourmill.sources.literals import no_rows
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -111,7 +111,8 @@ class Warehouse:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path_of(table.name))
-        return reader.parquet(*map(self.folder.path_of, folders)).select(*schema.names)
+        with bundled_listing(self.spark):
+            return reader.parquet(*map(self.folder.path_of, folders)).select(*schema.names)
 
     def register_views(self) -> None:
         """Make every table, as it is now, available to ``spark.sql`` under its name."""

@@ -8,9 +8,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hourmill.sources.folders import bundled_listing
 from hourmill.sources.literals import no_rows
 from hourmill.sources.warehouse import Warehouse
 
+_UNTIL_CAUGHT_UP = {"availableNow": True}
+
 
 def start_stream(
     warehouse: Warehouse,
@@ -30,14 +33,15 @@ def start_stream(
         # A batch belongs to the stream's own session, where adaptive execution may be turned off.
         handle(no_rows(warehouse.spark, batch.schema.toNullable()).union(batch), batch_id)
 
-    writer = (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(in_main_session)
-        .option("checkpointLocation", warehouse.folder.path_of(f"_checkpoints/{name}"))
-    )
-    if every is None:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{every.total_seconds():.3f} seconds").start()
+    trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else _UNTIL_CAUGHT_UP
+    with bundled_listing(warehouse.spark):
+        return (
+            rows.writeStream.outputMode("update")
+            .foreachBatch(in_main_session)
+            .option("checkpointLocation", warehouse.folder.path_of(f"_checkpoints/{name}"))
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def exactly_once(
