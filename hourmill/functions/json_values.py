@@ -19,7 +19,7 @@ schema is. Only declared field names enter that text, never data.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -169,22 +169,28 @@ class JsonValue:
 
 @dataclass(frozen=True, kw_only=True)
 class SkimmedValue(JsonValue):
-    """A value whose text was already taken out of its document, as ``field`` of type ``shape``.
+    """A value whose text was already taken out of ``document``, as ``field`` of type ``shape``.
 
     The text answers nearly every question. ``source`` parses the whole document again, and is
     evaluated only for the rare others, such as whether ``[1]`` was an array or a string.
     """
 
+    document: str
     field: str
     shape: DataType
 
+    def json(self) -> Column:
+        # Copied from the text, an object keeps the order of its keys.
+        copied = F.get_json_object(self.document, self.path)
+        return F.when(self.is_object(), copied).otherwise(super().json())
+
     def _child(self, key: str) -> JsonValue:
         if not isinstance(self.shape, StructType) or key not in self.shape.names:
             return super()._child(key)
         field, shape = f"{self.field}.`{key}`", self.shape[key].dataType
         if isinstance(shape, VariantType):
             return JsonValue(field)
-        return SkimmedValue(self.source, f"{self.path}.{key}", field=field, shape=shape)
+        return replace(self, path=f"{self.path}.{key}", field=field, shape=shape)
 
     def _content(self) -> str:
         return self.field if isinstance(self.shape, StringType) else super()._content()

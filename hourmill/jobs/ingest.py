@@ -80,21 +80,22 @@ def ingest_batch(
     table: Table,
 ) -> None:
     """:func:`ingest_files` for one batch of files."""
-    staged = None
-    with _processing(warehouse, _lines_of(batch), run_time) as lines:
-        events = _events(lines)
-        if staging:
-            staged = write_staged(events, staging)
-            events = read_staged(warehouse.spark, staged.path)
-        warehouse.append(table, events)
-        loads = (
-            lines.where(raw_events.is_accepted())
-            .groupBy(staged_name(F.col("file_name")).alias("object_name"))
-            .agg(F.lit("success").alias("status"), F.count("*").alias("rows_loaded"))
-        )
-        loading.record_loads(warehouse, table, loads, loading.new_job_id())
-    if staged:
-        loading.discard_all([staged.path], staged.remove)
+    object_name = F.coalesce(staged_name(F.col("file_name")), "file_name").alias("object_name")
+
+    def ingest(readable: files.FileBatch) -> None:
+        staged = None
+        with _processing(warehouse, readable, run_time) as events:
+            loads = events.groupBy(object_name).agg(
+                F.lit("success").alias("status"), F.count("*").alias("rows_loaded")
+            )
+            if staging:
+                staged = write_staged(events, staging)
+            warehouse.append(table, read_staged(warehouse.spark, staged.path) if staged else events)
+            loading.record_loads(warehouse, table, loads, loading.new_job_id())
+        if staged:
+            loading.discard_all([staged.path], staged.remove)
+
+    loading.record_unreadable(warehouse, table, batch.process(ingest), object_name)
 
 
 def ingested_files(warehouse: Warehouse, table: Table) -> DataFrame:
@@ -114,11 +115,15 @@ def stage_files(
     Args:
         only_new: Pass over the files that have a result already.
     """
+
+    def stage(readable: files.FileBatch) -> None:
+        with _processing(warehouse, readable, run_time) as events:
+            write_staged(events, staging)
+
     folder = Folder(warehouse.spark, landing)
     done = warehouse.read(FILE_RESULTS) if only_new else None
     for batch in files.in_batches(folder, files.list_files(folder), done):
-        with _processing(warehouse, _lines_of(batch), run_time) as lines:
-            write_staged(_events(lines), staging)
+        batch.process(stage)
 
 
 def screen_lines(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> None:
@@ -152,11 +157,15 @@ def read_staged(spark: SparkSession, staging: str) -> DataFrame:
 
 
 @contextmanager
-def _processing(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> Iterator[DataFrame]:
-    """Parse lines once for a block, and publish what it writes along with the files' results."""
+def _processing(
+    warehouse: Warehouse, batch: files.FileBatch, run_time: datetime
+) -> Iterator[DataFrame]:
+    """Give a block the events of a batch, and publish its writes along with the files' results."""
     started = time.monotonic()
+    # One more blank line per file makes sure that an empty file gets a result too.
+    lines = batch.lines().drop("line_id").union(batch.names().withColumn("raw_line", F.lit("")))
     with cached(raw_events.sort_lines(lines, run_time)) as sorted_lines, warehouse.atomically():
-        yield sorted_lines
+        yield sorted_lines.where(raw_events.is_accepted()).select("file_name", "event.*")
         _record_results(warehouse, sorted_lines, run_time, started)
 
 
@@ -173,12 +182,3 @@ def _record_results(
         warehouse.append(QUARANTINE, unrecorded(raw_events.rejected_lines(lines)))
         results = raw_events.file_results(lines, seconds=time.monotonic() - started)
         warehouse.append(FILE_RESULTS, unrecorded(results))
-
-
-def _lines_of(batch: files.FileBatch) -> DataFrame:
-    """A batch's lines and one more blank line per file, so that an empty file gets a result."""
-    return batch.lines().union(batch.names().withColumn("raw_line", F.lit("")))
-
-
-def _events(lines: DataFrame) -> DataFrame:
-    return lines.where(raw_events.is_accepted()).select("file_name", "event.*")

@@ -65,12 +65,18 @@ def load_files(
 
 def load_batch(warehouse: Warehouse, batch: FileBatch, table: Table) -> None:
     """Load the good files of a batch, and keep the rows that make the others fail."""
-    job_id = new_job_id()
-    with cached(staged_rows.typed_rows(batch.lines(_is_staged()))) as rows, warehouse.atomically():
-        warehouse.append(BAD_STAGED_ROWS, staged_rows.bad_rows(rows).select(job_id, "*"))
-        good = staged_rows.rows_of_good_files(rows)
-        warehouse.append(table, good.select("object_name", "event.*"))
-        record_loads(warehouse, table, staged_rows.load_outcomes(batch.names(), rows), job_id)
+
+    def load(readable: FileBatch) -> None:
+        job_id = new_job_id()
+        typed = staged_rows.typed_rows(readable.lines(_is_staged()))
+        with cached(typed) as rows, warehouse.atomically():
+            good, bad = staged_rows.rows_of_good_files(rows), staged_rows.bad_rows(rows)
+            warehouse.append(BAD_STAGED_ROWS, bad.select(job_id, "*").hint("rebalance"))
+            warehouse.append(table, good.select("object_name", "event.*"))
+            outcomes = staged_rows.load_outcomes(readable.names(), rows)
+            record_loads(warehouse, table, outcomes, job_id)
+
+    record_unreadable(warehouse, table, batch.process(load), F.col("file_name"))
 
 
 def reload_table(warehouse: Warehouse, staging: str, table: Table = EVENTS) -> None:
@@ -94,6 +100,17 @@ def record_loads(warehouse: Warehouse, table: Table, outcomes: DataFrame, job_id
     warehouse.append(LOAD_LEDGER, outcomes.select(job_id, *about, "*"))
 
 
+def record_unreadable(
+    warehouse: Warehouse, table: Table, batch: FileBatch, object_name: Column
+) -> None:
+    """Enter damaged files as failed, so that they are tried again once they are replaced."""
+    if batch.files:
+        failure = {"status": "failed", "reason": "unreadable", "rows_loaded": 0}
+        columns = {name: F.lit(value) for name, value in failure.items()}
+        outcomes = batch.names().select(object_name.alias("object_name")).withColumns(columns)
+        record_loads(warehouse, table, outcomes, new_job_id())
+
+
 def load_attempts(warehouse: Warehouse, table: Table = EVENTS) -> DataFrame:
     """Every attempt to load a file into a table."""
     return warehouse.read(LOAD_LEDGER).where(F.col("table_name") == table.name)

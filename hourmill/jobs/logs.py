@@ -42,6 +42,6 @@ def export_logs(warehouse: Warehouse, entries: DataFrame, name_part: str = SERVI
 
 def read_logs(warehouse: Warehouse) -> DataFrame:
     """All exported logs as one table, which is empty while there is none."""
-    tables = [Table(name) for name in warehouse.table_names() if name.startswith(_TABLE_PREFIX)]
+    tables = [table for table in warehouse.tables() if table.name.startswith(_TABLE_PREFIX)]
     nothing = no_rows(warehouse.spark, FLAT_LOG_ENTRY)
     return reduce(DataFrame.unionByName, map(warehouse.read, tables), nothing)

@@ -1,4 +1,4 @@
-"""Looking after the event table: retention, and changes of its layout."""
+"""Looking after stored tables: retention, compaction and changes of layout."""
 
 from __future__ import annotations
 
@@ -56,6 +56,15 @@ def expire_days(
     )
 
 
+def compact(warehouse: Warehouse, table: Table, least_writes: int = 12) -> set[date | None]:
+    """Rewrite the days that many small appends have scattered. Returns those days."""
+    with warehouse.atomically():
+        if days := warehouse.days(table, least_writes):
+            rows = warehouse.read(table, days)
+            warehouse.replace_days(table, days, rows if table.day else rows.hint("rebalance"))
+    return days
+
+
 def add_stamps(warehouse: Warehouse, table: Table = EVENTS) -> None:
     """Give a live table the stamp columns. Its files stay as they are; old rows read as null."""
     warehouse.add_columns(table, schemas.STAMPS)

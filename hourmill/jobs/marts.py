@@ -73,6 +73,7 @@ REPO_CONTRIBUTORS = Mart(
     "total_events",
 )
 CORE_MARTS = (REPO_DAYS, DEVELOPER_DAYS, BOT_AND_HUMAN_DAYS)
+ALL_MARTS = (*CORE_MARTS, EVENT_TYPE_DAYS, REPO_CONTRIBUTORS)
 
 HOURLY_SUMMARY = Table("hourly_activity_summary", day="day", day_of="hour", cluster_by=("hour",))
 

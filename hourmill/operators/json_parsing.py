@@ -72,9 +72,8 @@ class SkimmedJson(WholeJson):
 
     def __init__(self, text_column: str, paths: Mapping[str, DataType]) -> None:
         super().__init__(text_column)
-        self.root = SkimmedValue(
-            f"try_parse_json({text_column})", field=PARSED_COLUMN, shape=_shape(paths)
-        )
+        whole, shape = f"try_parse_json({text_column})", _shape(paths)
+        self.root = SkimmedValue(whole, document=text_column, field=PARSED_COLUMN, shape=shape)
 
     def parse(self, rows: DataFrame) -> DataFrame:
         shape = self.root.shape

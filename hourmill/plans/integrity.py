@@ -15,9 +15,8 @@ from hourmill.functions.measures import sum_or_zero
 from hourmill.functions.text import all_labels, first_label
 from hourmill.functions.times import instant
 from hourmill.operators.calendar import every_hour
-from hourmill.operators.json_parsing import WholeJson
 from hourmill.plans.marts import event_hour
-from hourmill.plans.raw_events import RAW_PATHS
+from hourmill.plans.raw_events import FLAT_EVENT, RAW_PATHS
 from hourmill.schemas import EVENT, FLAG, LONG, STAMPS, TEXT, TIME
 
 # How many events a normal hour has.
@@ -171,11 +170,9 @@ def reconcile(events: DataFrame, lines: DataFrame) -> DataFrame:
         f.name: (F.unix_micros(f.name) if f.dataType == TIME else F.col(f.name)).cast("string")
         for f in fields
     }
-    # Parsed whole, an object or an array reads the same however it was spaced.
-    event = WholeJson("raw_line")
-    in_lines = {name: event[path].content() for name, path in RAW_PATHS.items()}
+    in_lines = {name: FLAT_EVENT[RAW_PATHS[name]].content() for name in in_table if name in RAW_PATHS}
     counts = _distinct_counts(events, in_table, "table_distinct").join(
-        _distinct_counts(event.parse(lines), in_lines, "landing_distinct"),
+        _distinct_counts(FLAT_EVENT.parse(lines), in_lines, "landing_distinct"),
         "field_name",
         "full",
     )
@@ -194,8 +191,10 @@ def reconcile(events: DataFrame, lines: DataFrame) -> DataFrame:
 def _distinct_counts(rows: DataFrame, values: Mapping[str, Column], name: str) -> DataFrame:
     """Count all fields in one pass, as narrow pairs of field number and value."""
     pairs = rows.select(F.posexplode(F.array(*values.values())).alias("field", "value"))
+    every_field = rows.sparkSession.range(len(values), numPartitions=1).selectExpr("int(id)", "NULL")
     return (
-        pairs.groupBy("field")
+        pairs.union(every_field)
+        .groupBy("field")
         .agg(F.count_distinct("value").alias(name))
         .select(F.get(F.lit(list(values)), "field").alias("field_name"), name)
     )

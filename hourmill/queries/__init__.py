@@ -5,3 +5,22 @@ checkpoint folder and return what it stored, so they never change anything that
 
 Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, for the tests.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from hourmill.queries import activity, ingest, marts, monitoring, news, quality, streams, tables
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """All queries by name."""
+    return {
+        name: query
+        for module in (ingest, marts, activity, tables, quality, monitoring, news, streams)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

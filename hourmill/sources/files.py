@@ -7,12 +7,15 @@ parts. If such a folder is delivered twice, the one whose path sorts last supers
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import batched
-from urllib.parse import urlparse
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,8 @@ from hourmill.schemas import LONG, TEXT, record
 from hourmill.sources.folders import Folder, bundled_listing
 from hourmill.sources.literals import literal_rows, no_rows
 
+logger = logging.getLogger(__name__)
+
 FILES_PER_BATCH = 10_000
 PARTS_COLUMN = "object"
 
@@ -28,6 +33,8 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, conte
 _PART = rf"(?:\A|/){PARTS_COLUMN}=([^/]*)/[^/]+\z"
 _FOLDER_OF_PART = rf"(?s)\A(.*/{PARTS_COLUMN}=[^/]*)/[^/]+\z"
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_SCHEME_AND_HOST = r"\A[^:]+:(?://[^/]*)?"
+_READ_FAILURE = re.compile(r"\[FAILED_READ_FILE[^\]]*\] .*?reading file (\S+)\.\s")
 _GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 _NOT_WORTH_SPREADING_BYTES = 1 << 20
 _PACKED_TASK_BYTES = 128 << 20
@@ -47,7 +54,7 @@ class FileBatch:
         return literal_rows(self.folder.spark, names, record(file_name=TEXT))
 
     def lines(self, wanted: Column | None = None) -> DataFrame:
-        """Every line, as ``file_name`` and ``raw_line``.
+        """Every line, as ``file_name``, ``raw_line`` and a ``line_id`` that rises within a part.
 
         A gzip file can only be unpacked by one task, and Spark gives a task several small ones.
         Unless even the largest such load is a small part of a core's share of the batch, runs of
@@ -59,17 +66,37 @@ class FileBatch:
         lines = self._text("raw_line", lineSep="\n")
         if wanted is not None:
             lines = lines.where(wanted)
+        lines = lines.withColumn("line_id", F.monotonically_increasing_id())
         total = sum(file.size for file in self.files)
         largest_task = max(_PACKED_TASK_BYTES, *(file.largest for file in self.files))
         share = total / self.folder.spark.sparkContext.defaultParallelism
         if total < _NOT_WORTH_SPREADING_BYTES or largest_task < share / 4:
             return lines
-        return lines.repartition(F.shiftright(F.monotonically_increasing_id(), _RUN_LENGTH_BITS))
+        return lines.repartition(F.shiftright("line_id", _RUN_LENGTH_BITS))
 
     def documents(self) -> DataFrame:
         """Every file's whole text, as ``file_name`` and ``raw_json``."""
         return self._text("raw_json", wholetext=True)
 
+    def process(self, handle: Callable[[FileBatch], None]) -> FileBatch:
+        """Hand the readable files to ``handle``, and return the others, such as a cut-off gzip.
+
+        A damaged file shows only when it is read. It is then set aside and the rest are handed
+        over again, so ``handle`` must leave no trace when it fails.
+        """
+        readable, unreadable = list(self.files), []
+        while readable:
+            try:
+                handle(FileBatch(self.folder, tuple(readable)))
+                break
+            except (Py4JJavaError, PySparkException) as error:
+                if (culprit := _file_that_failed(readable, str(error))) is None:
+                    raise
+                logger.error("Could not read %s", culprit.path)
+                readable.remove(culprit)
+                unreadable.append(culprit)
+        return FileBatch(self.folder, tuple(unreadable))
+
     def _text(self, name: str, **options: str | bool) -> DataFrame:
         paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in self.files]
         with bundled_listing(self.folder.spark):
@@ -124,7 +151,7 @@ def in_batches(
 def read_lines(spark: SparkSession, path: str, wanted: Column | None = None) -> DataFrame:
     """:meth:`FileBatch.lines` for all files below a folder."""
     folder = Folder(spark, path)
-    lines = no_rows(spark, record(file_name=TEXT, raw_line=TEXT))
+    lines = no_rows(spark, record(file_name=TEXT, raw_line=TEXT, line_id=LONG))
     for batch in in_batches(folder, list_files(folder)):
         lines = lines.union(batch.lines(wanted))
     return lines
@@ -142,14 +169,25 @@ def write_lines(lines: DataFrame, name_column: str, path: str) -> None:
     )
 
 
+def _file_that_failed(files: list[Row], message: str) -> Row | None:
+    if not (failure := _READ_FAILURE.search(message)):
+        return None
+    failed = f"{_without_host(unquote(failure[1]))}/"
+    return next((file for file in files if failed.startswith(f"{_without_host(file.path)}/")), None)
+
+
+def _without_host(path: str) -> str:
+    return re.sub(_SCHEME_AND_HOST, "", path)
+
+
 def _describe(files: DataFrame, folder: Folder) -> DataFrame:
     path = F.coalesce(first_match("path", _FOLDER_OF_PART), "path")
     return files.select(_file_name(folder), path.alias("path"), F.col("length").alias("size"))
 
 
 def _file_name(folder: Folder) -> Column:
-    depth = urlparse(folder.path.replace("#", "").replace("?", "")).path.count("/")
-    above = rf"\A[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/"
+    depth = _without_host(folder.path).count("/")
+    above = rf"{_SCHEME_AND_HOST}(?:/[^/]+){{{depth}}}/"
     below = _unescape(F.regexp_replace("_metadata.file_path", above, ""))
     name_of_parts = F.replace(_unescape(first_match(below, _PART)), F.lit(_EMPTY_NAME))
     return F.coalesce(name_of_parts, below).alias("file_name")

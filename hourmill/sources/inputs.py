@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hourmill import schemas
 from hourmill.sources.folders import Folder
@@ -24,9 +25,23 @@ INPUT_SCHEMAS = {
 }
 
 
+def read_rows(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
+) -> DataFrame:
+    """The rows of a file or folder. With the schema declared, nothing is read to infer it."""
+    return spark.read.load(path, file_format, schema)
+
+
+def stream_rows(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000
+) -> DataFrame:
+    """The rows of the Parquet files that a folder has and that it gets, as a stream."""
+    return spark.readStream.load(path, "parquet", schema, maxFilesPerTrigger=files_per_batch)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, read with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """An input table."""
+    return read_rows(spark, f"{data_dir}/{name}.parquet", INPUT_SCHEMAS[name])
 
 
 def read_input_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,13 +51,9 @@ def read_input_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return no_rows(spark, INPUT_SCHEMAS[name])
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
-) -> DataFrame:
-    """An input table as a stream of the files that it has and that it gets."""
-    return (
-        spark.readStream.schema(INPUT_SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        # As a glob, the path may be a single file too; as a plain path it must be a folder.
-        .parquet(f"{data_dir}/{{{name}}}.parquet")
-    )
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream."""
+    if not Folder(spark, data_dir).exists(f"{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
+    # As a glob, the path may be a single file too; as a plain path it must be a folder.
+    return stream_rows(spark, f"{data_dir}/{{{name}}}.parquet", INPUT_SCHEMAS[name])

@@ -13,6 +13,7 @@ Readers see a change when the next listing appears. A job that stops earlier has
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -76,17 +77,22 @@ class Warehouse:
         self._draft: dict[str, dict] | None = None
         self._written: dict[str, OwnFolder] = {}
 
-    def table_names(self) -> list[str]:
-        """The tables that exist."""
-        return sorted(self._listing()["tables"])
+    def tables(self) -> list[Table]:
+        """The tables that exist, with the layouts that they were written in."""
+        stored = sorted(self._listing()["tables"].items())
+        return [
+            Table(name, None, entry["day"], entry["day_of"], tuple(entry["cluster_by"]))
+            for name, entry in stored
+        ]
 
     def has_rows(self, table: Table) -> bool:
         """Whether anything is stored in a table."""
         return bool(self._folders(table))
 
-    def days(self, table: Table) -> set[date | None]:
-        """The partitions that a table has."""
-        return {_day_of_folder(folder) for folder in self._folders(table)}
+    def days(self, table: Table, least_writes: int = 1) -> set[date | None]:
+        """The partitions that a table has, or those that were added to at least so often."""
+        writes = Counter(map(_day_of_folder, self._folders(table)))
+        return {day for day, count in writes.items() if count >= least_writes}
 
     def schema(self, table: Table) -> StructType | None:
         """The columns that a table has, or is declared to have once it exists."""
@@ -116,8 +122,8 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Make every table, as it is now, available to ``spark.sql`` under its name."""
-        for name in self.table_names():
-            self.read(Table(name)).createOrReplaceTempView(name)
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table.name)
 
     def append(self, table: Table, rows: DataFrame) -> set[date | None]:
         """Add rows, creating the table if need be. Returns the days that got rows.
@@ -227,7 +233,13 @@ class Warehouse:
         return self._listing()["tables"].get(table.name, {}).get("folders", [])
 
     def _set(self, table: Table, schema: StructType, folders: list[str]) -> None:
-        self._draft["tables"][table.name] = {"schema": schema.jsonValue(), "folders": folders}
+        self._draft["tables"][table.name] = {
+            "schema": schema.jsonValue(),
+            "day": table.day,
+            "day_of": table.day_of,
+            "cluster_by": list(table.cluster_by),
+            "folders": folders,
+        }
 
     def _listing(self) -> dict[str, dict]:
         return self._draft or self._published()[1]
