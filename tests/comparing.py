@@ -56,3 +56,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path):
     expected = duckdb_result(sql, data_dir)
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected)
+
+
+def ids(events: DataFrame) -> list[str]:
+    """The sorted event ids, with repeats."""
+    return sorted(row.event_id for row in events.select("event_id").collect())
