@@ -74,11 +74,12 @@ def build_event_shapes(warehouse: Warehouse, *, landing: str, run_time: datetime
         events.build_nested_table(warehouse, lines, run_time)
 
 
-def replay_dead_letters(warehouse: Warehouse, *, queue: str, run_time: datetime) -> DataFrame:
-    """Try the messages of a queue again, and those that the last run queued again."""
-    messages = read_rows(warehouse.spark, queue, schemas.DEAD_LETTER)
-    requeued = warehouse.read(dead_letters.REQUEUED)
-    dead_letters.replay_queue(warehouse, messages.union(requeued), run_time)
+def replay_dead_letters(warehouse: Warehouse, *, run_time: datetime, queue: str = "") -> DataFrame:
+    """Try quarantined lines, requeued messages and those of another queue again."""
+    messages = dead_letters.own_queue(warehouse)
+    if queue:
+        messages = messages.union(read_rows(warehouse.spark, queue, schemas.DEAD_LETTER))
+    dead_letters.replay_queue(warehouse, messages, run_time)
     return warehouse.read(dead_letters.RETRY_OUTCOMES).groupBy("outcome").count()
 
 
@@ -130,7 +131,9 @@ def export_logs(warehouse: Warehouse, *, entries: str, file_format: str = "json"
     logs.export_logs(warehouse, read_rows(warehouse.spark, entries, schemas.LOG_ENTRY, file_format))
 
 
-def ingest_news(warehouse: Warehouse, *, snapshots: str, run_time: datetime, items: str = "") -> None:
+def ingest_news(
+    warehouse: Warehouse, *, snapshots: str, run_time: datetime, items: str = ""
+) -> None:
     """Load the stories and comments of new snapshot files; known items may link them."""
     known = read_rows(warehouse.spark, items, schemas.NEWS_ITEM) if items else None
     news.ingest_snapshot_files(warehouse, snapshots, run_time, known)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from hourmill.functions.text import comma_list
 # A sketch with 2**12 buckets has a standard error of 1.6%; each two more bits halve it.
 SKETCH_BITS = 12
 
+# A way to measure the distinct values of a column: an exact count, an estimate or a sketch.
+Distinct = Callable[[str], Column]
+
 
 def type_counts(**event_types: str) -> list[Column]:
     """One count per keyword, of the events of the type that it names."""

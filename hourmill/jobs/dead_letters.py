@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.jobs.events import EVENTS
+from hourmill.jobs.ingest import QUARANTINE
 from hourmill.operators.caching import cached
 from hourmill.plans import dead_letters
 from hourmill.schemas import DEAD_LETTER, FLAG, INT, LONG, TEXT, extended, record
@@ -28,6 +29,13 @@ REQUEUED = Table("requeued_messages", DEAD_LETTER)
 PERMANENT_FAILURES = Table("permanent_failures", extended(DEAD_LETTER, outcome=TEXT))
 
 
+def own_queue(warehouse: Warehouse) -> DataFrame:
+    """The messages that the warehouse itself holds: quarantined lines and requeued messages."""
+    message_id = F.xxhash64("file_name", "raw_line")
+    captured = dead_letters.as_messages(warehouse.read(QUARANTINE), message_id)
+    return captured.union(warehouse.read(REQUEUED))
+
+
 def replay_queue(
     warehouse: Warehouse, queue: DataFrame, run_time: datetime, table: Table = EVENTS
 ) -> None:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from hourmill import schemas
 from hourmill.operators.caching import cached
-from hourmill.operators.ranking import top_per_group
+from hourmill.operators.joins import not_yet_stored
+from hourmill.operators.ranking import first_per_key
 from hourmill.plans import event_shapes
 from hourmill.sources.warehouse import Table, Warehouse
 
@@ -51,22 +52,24 @@ def merge_events(
     Args:
         order: Of several offered rows with one id, the lowest in this column is taken.
     """
-    stored_ids = warehouse.read(table).select("event_id").distinct()
-    with cached(events) as offered:
-        first = top_per_group(offered.where(F.isnotnull("event_id")), "event_id", [F.asc(order)], 1)
-        with cached(first.join(stored_ids, "event_id", "left_anti")) as new:
+    with cached(events) as offered, warehouse.atomically():
+        total = offered.count()
+        first = first_per_key(offered, "event_id", order)
+        with cached(not_yet_stored(first, warehouse.read(table), "event_id")) as new:
             warehouse.append(table, new)
             inserted = new.count()
-        report = MergeReport(inserted, skipped=offered.count() - inserted)
+    report = MergeReport(inserted, skipped=total - inserted)
     logger.info("Merged into %s: %s", table.name, report)
     return report
 
 
 def build_wide_table(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> int:
     """Rebuild the wide event table. Returns how many lines lacked an id, a type or a time."""
-    with cached(event_shapes.wide_records(lines, run_time)) as records:
-        warehouse.replace(WIDE_EVENTS, records.where("is_kept").drop("is_kept"))
-        dropped = records.where("NOT is_kept").count()
+    with warehouse.atomically():
+        # Those lines land in the partition without a day, where counting them costs nothing.
+        warehouse.replace(WIDE_EVENTS, event_shapes.wide_records(lines, run_time))
+        dropped = warehouse.read(WIDE_EVENTS, [None]).count()
+        warehouse.drop_days(WIDE_EVENTS, [None])
     logger.info("Built %s: %d lines dropped", WIDE_EVENTS.name, dropped)
     return dropped
 

@@ -18,7 +18,7 @@ from hourmill.operators.ranking import latest_per_key
 from hourmill.plans import staged_rows
 from hourmill.schemas import LONG, TEXT, TIME, record
 from hourmill.sources.files import FILES_PER_BATCH, FileBatch, in_batches, list_files, read_lines
-from hourmill.sources.folders import Folder, unique_name
+from hourmill.sources.folders import Folder, materialize, unique_name
 from hourmill.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -70,10 +70,13 @@ def load_batch(warehouse: Warehouse, batch: FileBatch, table: Table) -> None:
         job_id = new_job_id()
         typed = staged_rows.typed_rows(readable.lines(_is_staged()))
         with cached(typed) as rows, warehouse.atomically():
-            good, bad = staged_rows.rows_of_good_files(rows), staged_rows.bad_rows(rows)
+            bad = staged_rows.bad_rows(rows)
             warehouse.append(BAD_STAGED_ROWS, bad.select(job_id, "*").hint("rebalance"))
+            # A batch has a bounded number of files, so their names can be broadcast.
+            failed = F.broadcast(staged_rows.failed_files(rows))
+            good = rows.join(failed, "object_name", "left_anti")
             warehouse.append(table, good.select("object_name", "event.*"))
-            outcomes = staged_rows.load_outcomes(readable.names(), rows)
+            outcomes = staged_rows.load_outcomes(rows, readable.names())
             record_loads(warehouse, table, outcomes, job_id)
 
     record_unreadable(warehouse, table, batch.process(load), F.col("file_name"))
@@ -82,11 +85,14 @@ def load_batch(warehouse: Warehouse, batch: FileBatch, table: Table) -> None:
 def reload_table(warehouse: Warehouse, staging: str, table: Table = EVENTS) -> None:
     """Replace a table by all good staged files, with a new column for every unknown key."""
     lines = read_lines(warehouse.spark, staging, _is_staged())
-    with cached(staged_rows.typed_rows(lines, keep_unknown_keys=True)) as rows:
-        good = staged_rows.rows_of_good_files(rows)
+    typed = staged_rows.typed_rows(lines, keep_unknown_keys=True)
+    with cached(typed) as rows, warehouse.atomically():
+        outcomes = materialize(staged_rows.load_outcomes(rows))
+        good = rows.join(outcomes.where(F.col("status") == "failed"), "object_name", "left_anti")
         added = staged_rows.discover_columns(good)
         widened = replace(table, columns=StructType(table.columns.fields + added))
         warehouse.replace(widened, staged_rows.with_new_columns(good, added))
+        record_loads(warehouse, table, outcomes, new_job_id())
 
 
 def new_job_id() -> Column:

@@ -26,7 +26,9 @@ def log_table(log_name: str) -> Table:
     return Table(_TABLE_PREFIX + spelled, FLAT_LOG_ENTRY, day="log_date", cluster_by=("logged_at",))
 
 
-def export_logs(warehouse: Warehouse, entries: DataFrame, name_part: str = SERVICE_NAME_PART) -> None:
+def export_logs(
+    warehouse: Warehouse, entries: DataFrame, name_part: str = SERVICE_NAME_PART
+) -> None:
     """Store the entries of the flow's services that are not stored yet, by the day of logging."""
     with cached(logs.of_services(logs.flatten_entries(entries), name_part)) as kept:
         days_per_log = kept.groupBy("log_name").agg(F.collect_set("log_date")).take(MAX_LOGS + 1)

@@ -78,7 +78,9 @@ ALL_MARTS = (*CORE_MARTS, EVENT_TYPE_DAYS, REPO_CONTRIBUTORS)
 HOURLY_SUMMARY = Table("hourly_activity_summary", day="day", day_of="hour", cluster_by=("hour",))
 
 
-def build_marts(warehouse: Warehouse, events: DataFrame, chosen: Sequence[Mart] = CORE_MARTS) -> None:
+def build_marts(
+    warehouse: Warehouse, events: DataFrame, chosen: Sequence[Mart] = CORE_MARTS
+) -> None:
     """Build marts afresh, after the deduplicated events if they need them. All appear at once."""
     with warehouse.atomically():
         sources = {False: events}

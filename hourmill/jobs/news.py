@@ -53,13 +53,17 @@ QUARANTINE = Table(
 )
 LOADED_LISTS = Table("news_loaded_lists", record(file_name=TEXT, list_name=TEXT))
 
+# Of two rows from one listing, the one that has found its story wins.
+_COMMENT_VERSION = (*snapshots.LISTING_VERSION, "depth")
+
 
 def ingest_snapshot_files(
     warehouse: Warehouse, folder_path: str, run_time: datetime, known_items: DataFrame | None = None
 ) -> None:
     """Load the stories and comments of all new snapshot files, and update the current stories."""
     folder = Folder(warehouse.spark, folder_path)
-    done = warehouse.read(LOADED_LISTS).groupBy("file_name").count().where(F.col("count") == 2)
+    loaded_lists = warehouse.read(LOADED_LISTS).groupBy("file_name").count()
+    done = loaded_lists.where(F.col("count") == len(snapshots.LIST_NAMES))
     for batch in in_batches(folder, list_files(folder), done):
         with cached(batch.documents()) as documents, warehouse.atomically():
             ingest_stories(warehouse, documents, run_time)
@@ -101,7 +105,7 @@ def ingest_comments(
         orphans = stored.where(F.isnull("story_id")).select(*new.columns)
         adopted = orphans.join(places.where(F.isnotnull("story_id")), "comment_id")
         with cached(latest.join(places, "comment_id").union(adopted)) as changes:
-            upsert(warehouse, COMMENTS, changes, "comment_id", [*snapshots.LISTING_VERSION, "depth"])
+            upsert(warehouse, COMMENTS, changes, "comment_id", _COMMENT_VERSION)
 
 
 def merge_listed_stories(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
@@ -137,11 +141,13 @@ def _new_list(warehouse: Warehouse, documents: DataFrame, list_name: str) -> Ite
         with cached(snapshots.listed_items(new)) as items:
             yield items
             unusable = snapshots.unusable(items)
-            whole_files = unusable.where(F.isnull("list_name")).join(loaded, "file_name", "left_anti")
+            # A file that is unusable as a whole is quarantined with the first of its two lists.
+            files = unusable.where(F.isnull("list_name")).join(loaded, "file_name", "left_anti")
             elements = unusable.where(F.col("list_name") == list_name)
-            warehouse.append(QUARANTINE, whole_files.union(elements).hint("rebalance"))
+            warehouse.append(QUARANTINE, files.union(elements).hint("rebalance"))
         warehouse.append(LOADED_LISTS, new.select("file_name", this_list).hint("rebalance"))
 
 
 def _stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
-    return rows.withColumns(dict.fromkeys(("ingestion_timestamp", "processed_at"), instant(run_time)))
+    stamp = instant(run_time)
+    return rows.withColumns({"ingestion_timestamp": stamp, "processed_at": stamp})

@@ -50,7 +50,9 @@ def upsert_users(warehouse: Warehouse, fetches: DataFrame) -> DataFrame:
     return _upsert_dimension(warehouse, USERS, fetches, "user_id")
 
 
-def _upsert_dimension(warehouse: Warehouse, table: Table, fetches: DataFrame, key: str) -> DataFrame:
+def _upsert_dimension(
+    warehouse: Warehouse, table: Table, fetches: DataFrame, key: str
+) -> DataFrame:
     before = warehouse.read(table)
     upsert(warehouse, table, fetches, key, FETCH_VERSION)
     return with_change_kind(warehouse.read(table), before, fetches, key)

@@ -1,4 +1,4 @@
-"""Looking up dimension rows for facts whose keys are very unevenly spread."""
+"""Joins whose keys are very unevenly spread, or whose sides are of very different sizes."""
 
 from __future__ import annotations
 
@@ -45,3 +45,13 @@ def lookup(
         .join(dimension.withColumn("_salt", F.explode(dimension_salts)), [key, "_salt"], "left")
         .select(*facts.columns, *added)
     )
+
+
+def not_yet_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Of rows with distinct keys, those that a far larger table lacks. They are read twice.
+
+    A plain anti join would shuffle every stored key. Asking first which stored keys are among
+    the rows lets Spark broadcast the rows' keys when they are few, and only scan the table.
+    """
+    known = stored.select(key).distinct().join(rows.select(key), key, "left_semi")
+    return rows.join(known, key, "left_anti")

@@ -39,19 +39,16 @@ class WholeJson:
 
     def parse(self, rows: DataFrame) -> DataFrame:
         """Add the column that this parser's values and :func:`is_parsed` read."""
-        enveloped = computed_once(rows, _envelope=F.try_parse_json(self._envelope()))
+        enveloped = computed_once(rows, _envelope=F.try_parse_json(F.expr(self._envelope())))
         checked = F.when(self._holds_one_object("_envelope"), F.col("_envelope"))
         return computed_once(enveloped, **{PARSED_COLUMN: checked}).drop("_envelope")
 
-    def _envelope(self) -> Column:
-        """The text within a larger document.
+    def _envelope(self) -> str:
+        """SQL for the text within a larger document.
 
         Spark's parsers stop after the first value and overlook whatever follows it. A text is
         exactly one value if the envelope has one item and still ends with the text's hash.
         """
-        return F.expr(self._envelope_sql())
-
-    def _envelope_sql(self) -> str:
         return f"""concat('{{"items":[', {self._text}, '],"end":', xxhash64({self._text}), '}}')"""
 
     def _holds_one_object(self, variant: str) -> Column:
@@ -78,14 +75,17 @@ class SkimmedJson(WholeJson):
     def parse(self, rows: DataFrame) -> DataFrame:
         shape = self.root.shape
         schema = record(items=ArrayType(shape), end=LONG, trouble=TEXT)
-        skimmed = computed_once(rows, _skim=F.from_json(self._envelope(), schema, _STRICT_SYNTAX))
-        is_clean = F.expr(
-            f"_skim.trouble IS NULL AND size(_skim.items) = 1 AND _skim.end = xxhash64({self._text})"
+        skim = F.from_json(F.expr(self._envelope()), schema, _STRICT_SYNTAX)
+        is_clean = F.expr("_skim.trouble IS NULL AND size(_skim.items) = 1") & (
+            F.col("_skim.end") == F.xxhash64(self._text)
         )
         # Trouble is bad syntax, or just a parent that is no object. The whole parse can tell.
-        whole = f"try_parse_json({self._envelope_sql()})"
-        reread = F.try_variant_get(F.expr(whole), "$.items[0]", shape.simpleString())
-        fields = F.when(is_clean, F.expr("_skim.items[0]")).when(self._holds_one_object(whole), reread)
+        whole = f"try_parse_json({self._envelope()})"
+        fields = F.when(is_clean, F.expr("_skim.items[0]")).when(
+            self._holds_one_object(whole),
+            F.try_variant_get(F.expr(whole), "$.items[0]", shape.simpleString()),
+        )
+        skimmed = computed_once(rows, _skim=skim)
         return computed_once(skimmed, **{PARSED_COLUMN: fields}).drop("_skim")
 
 

@@ -18,6 +18,12 @@ def latest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFra
     return top_per_group(rows, key, newest_first, 1).select(*rows.columns)
 
 
+def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """One whole row per non-null key: the lowest in ``order``."""
+    keyed = rows.where(F.isnotnull(key))
+    return top_per_group(keyed, key, [F.asc(order)], 1).select(*rows.columns)
+
+
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], limit: int) -> DataFrame:
     """Each group's first ``limit`` rows, numbered from 1 in ``row_rank``."""
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))

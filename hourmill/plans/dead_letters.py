@@ -4,21 +4,51 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.functions.text import first_label
 from hourmill.functions.times import HOUR, MINUTE, period_start
 from hourmill.operators.caching import computed_once
+from hourmill.operators.joins import not_yet_stored
 from hourmill.operators.json_parsing import PARSED_COLUMN
-from hourmill.operators.ranking import top_per_group
+from hourmill.operators.ranking import first_per_key
 from hourmill.operators.sequences import with_running_total
-from hourmill.plans.raw_events import FLAT_EVENT, broken_rules, flat_event
+from hourmill.plans.raw_events import FLAT_EVENT, REQUIRED_KEYS, broken_rules, flat_event
+from hourmill.schemas import DEAD_LETTER
 
 # Errors that lie in the data itself, so that trying again cannot help.
 PERMANENT_ERRORS = ("ValueError", "TypeError", "KeyError", "JSONDecodeError")
 DEFAULT_MAX_RETRIES = 3
 
+# The error type of a rejected line is the first whose reasons it has. The last two can pass
+# later: the replay does not look at file names, and the future becomes the past.
+_REASONS_OF_ERROR = {
+    "JSONDecodeError": ["malformed"],
+    "KeyError": list(REQUIRED_KEYS),
+    "ValueError": ["actor_id", "repo_id"],
+    "FileNameError": ["bad_file_name"],
+    "FutureTimeError": ["created_at_future"],
+}
+
+
+def as_messages(quarantined: DataFrame, message_id: Column, source: str = "processor") -> DataFrame:
+    """Quarantined lines as dead letters, so that a replay can give them another chance."""
+    error_type = first_label(
+        {error: F.arrays_overlap("reasons", F.lit(of)) for error, of in _REASONS_OF_ERROR.items()}
+    )
+    return quarantined.select(
+        message_id.alias("message_id"),
+        F.col("raw_line").alias("original_event"),
+        F.array_join("reasons", ", ").alias("error_message"),
+        error_type.alias("error_type"),
+        F.lit(source).alias("source_name"),
+        F.col("run_time").alias("failed_at"),
+        F.lit(0).alias("retry_count"),
+        F.lit(DEFAULT_MAX_RETRIES).alias("max_retries"),
+        F.struct("file_name").alias("error_context"),
+    ).to(DEAD_LETTER)
+
 
 def distinct_messages(queue: DataFrame) -> DataFrame:
     """Each message once, however often it was delivered, with its counters filled in."""
@@ -46,9 +76,8 @@ def retry(messages: DataFrame, run_time: datetime) -> DataFrame:
 
 def recovered_new_events(retried: DataFrame, events: DataFrame) -> DataFrame:
     """Each recovered event that ``events`` lacks, from the first message that carries it."""
-    recovered = retried.select("message_id", "event.*").where(F.isnotnull("event_id"))
-    first = top_per_group(recovered, "event_id", [F.asc("message_id")], 1)
-    return first.join(events.select("event_id").distinct(), "event_id", "left_anti")
+    first = first_per_key(retried.select("message_id", "event.*"), "event_id", "message_id")
+    return not_yet_stored(first, events, "event_id")
 
 
 def failure_counts(queue: DataFrame) -> DataFrame:

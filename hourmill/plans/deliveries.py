@@ -53,7 +53,7 @@ def announced_names(notices: DataFrame) -> DataFrame:
 def landed_files(notices: DataFrame) -> DataFrame:
     """``bucket_name`` and ``file_name`` of the objects in the raw folder of a landing bucket."""
     file_name = names.name_between(F.col("object_name"), names.RAW_FOLDER, "")
-    return _landing(notices).select("bucket_name", file_name.alias("file_name")).dropna()
+    return _landing(notices).select("bucket_name", file_name.alias("file_name")).dropna().distinct()
 
 
 def check_names(files: DataFrame) -> DataFrame:

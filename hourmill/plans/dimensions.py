@@ -23,7 +23,9 @@ def current_users(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, "user_id", FETCH_VERSION)
 
 
-def with_change_kind(after: DataFrame, before: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def with_change_kind(
+    after: DataFrame, before: DataFrame, changes: DataFrame, key: str
+) -> DataFrame:
     """A table after an upsert, each row marked as inserted, updated or unchanged by it."""
     known = before.select(key, F.lit("updated").alias("change_kind"))
     changed = changes.select(key).distinct().join(known, key, "left")

@@ -113,17 +113,12 @@ def _events_of_type(lines: DataFrame, event_type: str, event: SkimmedJson) -> Da
 
 
 def wide_records(lines: DataFrame, run_time: datetime) -> DataFrame:
-    """The wide columns of every non-blank line, and whether the table keeps it, as ``is_kept``."""
-    return (
-        _WIDE_EVENT.parse(lines)
-        .where(is_record())
-        .select(
-            *(_wide_column(_WIDE_EVENT, name) for name in _WIDE_COLUMNS),
-            instant(run_time).alias("ingestion_timestamp"),
-            instant(run_time).alias("processed_at"),
-            _is_identifiable(_WIDE_EVENT).alias("is_kept"),
-        )
-    )
+    """The wide columns of every non-blank line. One without an id or a type gets no time."""
+    columns = {name: _wide_column(_WIDE_EVENT, name) for name in _WIDE_COLUMNS}
+    columns["created_at"] = F.when(_is_identifiable(_WIDE_EVENT), columns["created_at"])
+    columns["ingestion_timestamp"] = columns["processed_at"] = instant(run_time)
+    records = _WIDE_EVENT.parse(lines).where(is_record())
+    return records.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def nested_events(lines: DataFrame, run_time: datetime) -> DataFrame:

@@ -108,20 +108,18 @@ def hour_checks(
 
 def repeated_events(events: DataFrame) -> DataFrame:
     """The ids that more than one row has, and over how many loads and hours they are spread."""
-    # Few ids repeat, so they are found first and only their rows pay for the distinct counts.
-    repeated = events.groupBy("event_id").count().where(F.col("count") > 1)
-    loads = events.groupBy("event_id", "etl_create_ts", event_hour()).count()
-    # A value wrapped in a struct is counted even if it is null.
     return (
-        loads.join(repeated, "event_id", "left_semi")
+        events.where(F.isnotnull("event_id"))
         .groupBy("event_id")
         .agg(
-            F.sum("count").alias("copies"),
+            F.count("*").alias("copies"),
+            # Wrapped in a struct, null counts as a value.
             F.count_distinct(F.struct("etl_create_ts")).alias("loads"),
-            F.count_distinct(F.struct("hour")).alias("event_hours"),
+            F.count_distinct(F.struct(event_hour())).alias("event_hours"),
             F.min("etl_create_ts").alias("first_loaded"),
             F.max("etl_create_ts").alias("last_loaded"),
         )
+        .where(F.col("copies") > 1)
     )
 
 
@@ -170,30 +168,32 @@ def reconcile(events: DataFrame, lines: DataFrame) -> DataFrame:
         f.name: (F.unix_micros(f.name) if f.dataType == TIME else F.col(f.name)).cast("string")
         for f in fields
     }
-    in_lines = {name: FLAT_EVENT[RAW_PATHS[name]].content() for name in in_table if name in RAW_PATHS}
+    in_lines = {
+        name: FLAT_EVENT[path].content() for name, path in RAW_PATHS.items() if name in in_table
+    }
     counts = _distinct_counts(events, in_table, "table_distinct").join(
         _distinct_counts(FLAT_EVENT.parse(lines), in_lines, "landing_distinct"),
         "field_name",
         "full",
     )
     table, landing = F.col("table_distinct"), F.col("landing_distinct")
-    status = {
-        "MATCH": table == landing,
-        "TABLE_HIGHER": table > landing,
-        "LANDING_HIGHER": table < landing,
-        "MISSING_DATA": F.lit(True),
-    }
+    status = (
+        F.when(table == landing, "MATCH")
+        .when(table > landing, "TABLE_HIGHER")
+        .when(table < landing, "LANDING_HIGHER")
+        .otherwise("MISSING_DATA")
+    )
     diff = F.abs(table - landing)
     percent = F.coalesce(F.try_divide(100 * diff, F.least(table, landing)), diff * 0.0)
-    return counts.withColumns({"status": first_label(status), "diff": diff, "diff_percent": percent})
+    return counts.withColumns({"status": status, "diff": diff, "diff_percent": percent})
 
 
 def _distinct_counts(rows: DataFrame, values: Mapping[str, Column], name: str) -> DataFrame:
     """Count all fields in one pass, as narrow pairs of field number and value."""
     pairs = rows.select(F.posexplode(F.array(*values.values())).alias("field", "value"))
-    every_field = rows.sparkSession.range(len(values), numPartitions=1).selectExpr("int(id)", "NULL")
+    every_field = rows.sparkSession.range(len(values), numPartitions=1)
     return (
-        pairs.union(every_field)
+        pairs.union(every_field.selectExpr("int(id)", "NULL"))
         .groupBy("field")
         .agg(F.count_distinct("value").alias(name))
         .select(F.get(F.lit(list(values)), "field").alias("field_name"), name)

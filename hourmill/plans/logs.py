@@ -88,13 +88,13 @@ def throughput_per_day(files: DataFrame, highest_error_percent: float = 5) -> Da
     """Daily totals of :func:`processed_files`, with the days of too many errors flagged."""
     # Decimals, so that a mean of exactly 0.25 goes up, whatever order the rows are added in.
     seconds = F.col("duration_seconds").try_cast("decimal(28, 12)")
-    errors, records = (F.sum(name).cast("decimal(19, 0)") for name in ("errors", "records_in"))
+    errors, records = F.try_sum("errors").cast("decimal(19, 0)"), F.try_sum("records_in")
     error_percent = F.round(F.try_divide(100 * errors, records), 2).cast("double")
     return files.groupBy(F.col("processing_date").alias("day")).agg(
         F.count("*").alias("files_processed"),
-        F.sum("records_in").alias("total_records_in"),
-        F.sum("records_out").alias("total_records_out"),
-        F.sum("errors").alias("total_errors"),
+        F.try_sum("records_in").alias("total_records_in"),
+        F.try_sum("records_out").alias("total_records_out"),
+        F.try_sum("errors").alias("total_errors"),
         F.round(F.avg(seconds), 1).cast("double").alias("avg_duration_s"),
         error_percent.alias("error_rate_pct"),
         F.coalesce(error_percent > highest_error_percent, F.lit(False)).alias("is_flagged"),
@@ -134,7 +134,7 @@ def message_counts(logs: DataFrame, zone: str = DASHBOARD_ZONE) -> DataFrame:
     return (
         logs.withColumn("message_class", message_class)
         .groupBy(local_date("logged_at", zone).alias("day"), "message_class")
-        .agg(F.count("*").alias("message_count"), F.sum(rows).alias("rows_loaded"))
+        .agg(F.count("*").alias("message_count"), F.try_sum(rows).alias("rows_loaded"))
     )
 
 

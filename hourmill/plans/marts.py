@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.functions.measures import distinct_sketch, estimate_distinct, sum_or_zero, type_counts
+from hourmill.functions.measures import Distinct, estimate_distinct, sum_or_zero, type_counts
 from hourmill.functions.times import HOUR, period_start, utc_date, whole_minutes_between
 from hourmill.operators.ranking import falling, latest_per_key, top
 
@@ -121,37 +121,18 @@ def bot_and_human_days(unique_events: DataFrame) -> DataFrame:
     )
 
 
-def repo_day_sketches(events: DataFrame) -> DataFrame:
-    """Daily counts per repository, with its contributors as a sketch that can take in more."""
+def repo_days(events: DataFrame, distinct: Distinct = estimate_distinct) -> DataFrame:
+    """Daily counts and contributors per repository.
+
+    Every row counts. Pass deduplicated events to count every event once.
+    """
     return events.groupBy(event_day(), "repo_name").agg(
         F.count("*").alias("total_events"),
         *type_counts(**_REPO_TYPE_COUNTS),
-        distinct_sketch("actor_login").alias("contributors"),
-    )
-
-
-def merge_repo_day_sketches(parts: DataFrame) -> DataFrame:
-    """Add up rows of :func:`repo_day_sketches` that were made from different events."""
-    return parts.groupBy("day", "repo_name").agg(
-        *(F.sum(count).alias(count) for count in ("total_events", *_REPO_TYPE_COUNTS)),
-        F.hll_union_agg("contributors").alias("contributors"),
+        distinct("actor_login").alias("unique_contributors"),
     )
 
 
-def with_contributor_estimate(sketches: DataFrame) -> DataFrame:
-    """Rows of :func:`repo_day_sketches` with a number in place of the sketch."""
-    estimate = F.hll_sketch_estimate("contributors")
-    return sketches.withColumn("unique_contributors", estimate).drop("contributors")
-
-
-def repo_days(events: DataFrame) -> DataFrame:
-    """Daily counts and approximate contributors per repository.
-
-    Every row counts. Pass deduplicated events to count every event once.
-    """
-    return with_contributor_estimate(repo_day_sketches(events))
-
-
 def repo_day_contributors(events: DataFrame) -> DataFrame:
     """Daily counts per repository with the exact number of accounts behind them."""
     return events.groupBy("repo_name", event_day("event_date")).agg(
@@ -168,24 +149,21 @@ def event_type_days(events: DataFrame) -> DataFrame:
     )
 
 
-def hourly_activity(events: DataFrame, exact: bool = True) -> DataFrame:
-    """Events, actors, repositories and commits per hour and event type.
+def hourly_measures(distinct: Distinct) -> list[Column]:
+    """Events, actors, repositories and commits."""
+    return [
+        F.count("*").alias("event_count"),
+        distinct("actor_login").alias("unique_actors"),
+        distinct("repo_name").alias("unique_repos"),
+        sum_or_zero("payload_size").alias("total_commits"),
+        sum_or_zero("payload_distinct_size").alias("distinct_commits"),
+    ]
 
-    Args:
-        exact: If false, actors and repositories are estimated, which also works on a stream.
-    """
-    distinct = F.count_distinct if exact else estimate_distinct
-    return (
-        events.where(F.isnotnull("created_at"))
-        .groupBy(event_hour(), "event_type")
-        .agg(
-            F.count("*").alias("event_count"),
-            distinct("actor_login").alias("unique_actors"),
-            distinct("repo_name").alias("unique_repos"),
-            sum_or_zero("payload_size").alias("total_commits"),
-            sum_or_zero("payload_distinct_size").alias("distinct_commits"),
-        )
-    )
+
+def hourly_activity(events: DataFrame, distinct: Distinct = F.count_distinct) -> DataFrame:
+    """:func:`hourly_measures` per hour and event type."""
+    timed = events.where(F.isnotnull("created_at"))
+    return timed.groupBy(event_hour(), "event_type").agg(*hourly_measures(distinct))
 
 
 def busiest_repo_days(repo_stats: DataFrame, limit: int = 50) -> DataFrame:

@@ -11,6 +11,7 @@ from hourmill.operators.json_parsing import SkimmedJson, WholeJson, is_parsed
 from hourmill.operators.ranking import top_per_group
 from hourmill.plans.raw_events import REQUIRED_KEYS, is_record
 from hourmill.schemas import FLAG, LONG, TEXT, TIME, record
+from hourmill.sources.folders import materialize
 from hourmill.sources.literals import literal_rows
 
 # The known event types, each with the payload keys that it is expected to carry.
@@ -225,13 +226,12 @@ def json_types(lines: DataFrame) -> DataFrame:
 def type_mix(lines: DataFrame) -> DataFrame:
     """Each event type's share of all non-blank lines, and whether the type is a known one."""
     event = SkimmedJson("raw_line", {"type": TEXT})
-    counts = (
+    counts = materialize(
         _records(lines, event)
         .groupBy(_stated_type(event).alias("event_type"))
         .agg(F.count("*").alias("record_count"))
     )
-    # This window sees one row per type. Lines without a type are in the total, and then dropped.
-    all_lines = F.sum("record_count").over(Window.partitionBy())
+    all_lines = counts.agg(F.sum("record_count")).scalar()
     return counts.withColumns(
         {
             "record_pct": 100 * F.col("record_count") / all_lines,

@@ -14,7 +14,7 @@ from hourmill.functions.text import all_labels, is_blank
 from hourmill.functions.times import instant
 from hourmill.operators.caching import computed_once
 from hourmill.operators.json_parsing import PARSED_COLUMN, SkimmedJson, is_parsed
-from hourmill.schemas import EVENT, LONG, TEXT, TIME
+from hourmill.schemas import LONG, TEXT, TIME, UNSTAMPED_EVENT
 
 PROCESSOR_ID = "EVENT_PROCESSOR"
 
@@ -59,13 +59,13 @@ def validating_parser(paths: Mapping[str, DataType]) -> SkimmedJson:
 
 
 RULES_ONLY = validating_parser({})
-FLAT_EVENT = validating_parser({path: EVENT[name].dataType for name, path in RAW_PATHS.items()})
+FLAT_EVENT = validating_parser({RAW_PATHS[f.name]: f.dataType for f in UNSTAMPED_EVENT})
 
 
 def flat_event(run_time: datetime) -> list[Column]:
     """All columns of the flat event, from a line parsed by ``FLAT_EVENT``, stamped with the run."""
     return [
-        *(FLAT_EVENT[path].to(EVENT[name].dataType).alias(name) for name, path in RAW_PATHS.items()),
+        *(FLAT_EVENT[RAW_PATHS[f.name]].to(f.dataType).alias(f.name) for f in UNSTAMPED_EVENT),
         instant(run_time).alias("etl_create_ts"),
         F.lit(PROCESSOR_ID).alias("etl_create_id"),
     ]
@@ -99,8 +99,8 @@ def validate_lines(
         run_time: Events later than this are rejected.
         parser: A :func:`validating_parser` for the values that the caller goes on to read.
     """
-    is_misnamed = ~is_hourly_name(F.col("file_name"))
-    reasons = F.when(is_misnamed, F.lit(["bad_file_name"])).otherwise(broken_rules(parser, run_time))
+    of_named_file = F.when(is_hourly_name(F.col("file_name")), broken_rules(parser, run_time))
+    reasons = of_named_file.otherwise(F.lit(["bad_file_name"]))
     return computed_once(parser.parse(lines), reasons=F.when(is_record(), reasons))
 
 

@@ -18,6 +18,8 @@ from hourmill.operators.ranking import latest_per_key
 from hourmill.plans.threads import place_comments
 from hourmill.schemas import FLAG, IDS, LONG, TEXT, TIME
 
+LIST_NAMES = ("stories", "comments")
+
 # Of several listings of one item, the last by these columns counts.
 LISTING_VERSION = ("fetched_at", "file_name", "list_position")
 
@@ -61,14 +63,12 @@ def listed_items(documents: DataFrame) -> DataFrame:
     """
     dated = computed_once(_SNAPSHOT.parse(documents), fetched_at=_SNAPSHOT["fetched_at"].to(TIME))
     is_usable = F.isnotnull("fetched_at")
-    lists = F.create_map(
-        F.lit("stories"),
-        _SNAPSHOT["stories"].elements(),
-        F.lit("comments"),
-        _SNAPSHOT["comments"].elements(),
+    lists = F.map_from_arrays(
+        F.lit(list(LIST_NAMES)), F.array(*(_SNAPSHOT[name].elements() for name in LIST_NAMES))
     )
     items = (
-        dated.withColumns({"is_object": is_parsed(), "raw_json": F.when(~is_usable, dated.raw_json)})
+        dated.withColumn("is_object", is_parsed())
+        .withColumn("raw_json", F.when(~is_usable, F.col("raw_json")))
         .select("*", F.explode_outer(F.when(is_usable, lists)).alias("list_name", "items"))
         .select("*", F.posexplode_outer("items").alias("list_position", "listed"))
         .where(~is_usable | F.isnotnull("list_position"))

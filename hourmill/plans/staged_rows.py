@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DataType, StructField
 
 from hourmill.functions.file_names import staged_name_error
 from hourmill.functions.json_values import JsonValue
@@ -60,18 +60,22 @@ def bad_rows(rows: DataFrame) -> DataFrame:
     return rows.where(_is_bad()).select("object_name", "raw_line", "misfits")
 
 
-def rows_of_good_files(rows: DataFrame) -> DataFrame:
-    """The rows of those files that have no bad row."""
-    return rows.join(bad_rows(rows).select("object_name").distinct(), "object_name", "left_anti")
+def failed_files(rows: DataFrame) -> DataFrame:
+    """The ``object_name`` of each file that has a bad row."""
+    return bad_rows(rows).select("object_name").distinct()
 
 
-def load_outcomes(names: DataFrame, rows: DataFrame) -> DataFrame:
-    """Per ``file_name`` in ``names``: skipped, failed or success, why, and the rows loaded."""
-    counts = (
-        rows.select("object_name", "misfits")
-        .unionByName(names.toDF("object_name"), allowMissingColumns=True)
-        .groupBy("object_name")
-        .agg(F.count("misfits").alias("lines"), F.count_if(_is_bad()).alias("bad_lines"))
+def load_outcomes(rows: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Per file: skipped, failed or success, why, and the rows loaded.
+
+    Args:
+        names: The names of all files, so that those without rows get an outcome too.
+    """
+    lines = rows.select("object_name", "misfits")
+    if names is not None:
+        lines = lines.unionByName(names.toDF("object_name"), allowMissingColumns=True)
+    counts = lines.groupBy("object_name").agg(
+        F.count("misfits").alias("lines"), F.count_if(_is_bad()).alias("bad_lines")
     )
     skip_reason = staged_name_error(F.col("object_name"))
     reason = F.coalesce(skip_reason, F.when(F.col("bad_lines") > 0, "bad_row"))
@@ -109,7 +113,7 @@ def discover_columns(rows: DataFrame) -> list[StructField]:
     ]
 
 
-def _type_for(kinds: list[str], needs_fractions: bool):
+def _type_for(kinds: list[str], needs_fractions: bool) -> DataType:
     if kinds == ["number"]:
         return DOUBLE if needs_fractions else LONG
     return FLAG if kinds == ["boolean"] else TEXT

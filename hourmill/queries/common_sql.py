@@ -90,7 +90,8 @@ def rank(order: str, within: str = "") -> str:
 
 def name_errors(name: str) -> str:
     """What is wrong with the name of an hourly file."""
-    year, month, day, hour = (f"regexp_extract_all({name}, '[0-9]+')[{n}]::INT" for n in range(1, 5))
+    numbers = f"regexp_extract_all({name}, '[0-9]+')"
+    year, month, day, hour = (f"{numbers}[{place}]::INT" for place in range(1, 5))
     out_of_range = labels_where(
         bad_year=f"{year} NOT BETWEEN 2011 AND 2100",
         bad_month=f"{month} NOT BETWEEN 1 AND 12",

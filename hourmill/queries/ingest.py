@@ -6,8 +6,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourmill.functions.times import instant
 from hourmill.jobs import dead_letters, events, ingest, landing, loading
 from hourmill.plans import deliveries, integrity, raw_events, staged_rows
+from hourmill.plans.dead_letters import as_messages
 from hourmill.queries.defaults import (
     RUN_TIME,
     landing_folder,
@@ -105,7 +107,9 @@ def reload_with_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_rows.column_fill(warehouse.read(events.EVENTS).drop(events.EVENTS.day))
 
 
-def merge_new_events(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def merge_new_events(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """The event table after the raw events that it lacked were merged into it."""
     warehouse = warehouse_with_events(spark, data_dir)
     offered = raw_events.accepted_events(read_input(spark, data_dir, "archive_lines"), run_time)
@@ -113,7 +117,9 @@ def merge_new_events(spark: SparkSession, data_dir: str, run_time: datetime = RU
     return warehouse.read(events.EVENTS).drop(events.EVENTS.day)
 
 
-def wide_event_table(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def wide_event_table(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """The raw events with the fields of every event type and their whole payload."""
     warehouse = new_warehouse(spark)
     lines = read_lines(spark, landing_folder(spark, data_dir).path)
@@ -130,6 +136,15 @@ def nested_event_table(
     return warehouse.read(events.NESTED_EVENTS).drop(events.NESTED_EVENTS.day)
 
 
+def capture_dead_letters(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """The dead-letter message for each rejected raw line."""
+    lines = raw_events.validate_lines(read_input(spark, data_dir, "archive_lines"), run_time)
+    rejected = lines.where(raw_events.is_rejected()).withColumn("run_time", instant(run_time))
+    return as_messages(rejected, message_id=rejected.line_id)
+
+
 def dead_letter_retry(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:

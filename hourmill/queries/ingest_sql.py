@@ -226,6 +226,20 @@ SELECT {text("id")} AS event_id, {text("type")} AS event_type, {time("created_at
 FROM ({CHECKED_LINES}) WHERE len(reasons) = 0
 """
 
+CAPTURE_DEAD_LETTERS = f"""
+SELECT line_id AS message_id, raw_line AS original_event,
+       array_to_string(reasons, ', ') AS error_message,
+       CASE reasons[1] WHEN 'malformed' THEN 'JSONDecodeError'
+                       WHEN 'actor_id' THEN 'ValueError' WHEN 'repo_id' THEN 'ValueError'
+                       WHEN 'bad_file_name' THEN 'FileNameError'
+                       WHEN 'created_at_future' THEN 'FutureTimeError'
+                       ELSE 'KeyError' END AS error_type,
+       'processor' AS source_name, {RUN_TIME} AS failed_at, 0 AS retry_count, 3 AS max_retries,
+       {{'chunk_number': NULL::INT, 'file_name': file_name}} AS error_context,
+       NULL::TIMESTAMPTZ AS acked_at
+FROM ({CHECKED_LINES}) WHERE len(reasons) > 0
+"""
+
 DEAD_LETTER_RETRY = f"""
 WITH messages AS (
     SELECT message_id, error_type, coalesce(retry_count, 0) AS tries,

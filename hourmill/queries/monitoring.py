@@ -69,6 +69,11 @@ def load_error_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.load_error_rates(_jobs(spark, data_dir))
 
 
+def job_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failures of each job per five minutes, alerting above ten."""
+    return logs.failure_alerts(logs.job_failures(_logs(spark, data_dir)).distinct())
+
+
 def dead_letter_backlog_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead-letter backlog per five minutes, alerting above 100 messages."""
     return dead_letters.backlog_windows(read_input(spark, data_dir, "dead_letters"))

@@ -185,7 +185,8 @@ WITH timed AS (
 ), hours AS ({EXPECTED_HOURS} UNION SELECT hour FROM timed), counts AS (
     SELECT hours.hour, count(copies) AS row_count,
            count(DISTINCT event_id) FILTER (copies > 1) AS duplicate_ids,
-           count(copies) - count(event_id || event_type || actor_login || repo_name || etl_create_id)
+           count(copies)
+               - count(event_id || event_type || actor_login || repo_name || etl_create_id)
                AS incomplete_rows
     FROM hours LEFT JOIN timed ON hours.hour IS NOT DISTINCT FROM timed.hour GROUP BY ALL
 )

@@ -44,7 +44,7 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity per hour and event type, kept from a stream of events."""
     warehouse, events = new_warehouse(spark), stream_input(spark, data_dir, "activity_events")
     tables.keep_hourly_activity(warehouse, events).awaitTermination()
-    return warehouse.read(tables.LIVE_HOURS).drop(tables.LIVE_HOURS.day)
+    return tables.read_hourly_activity(warehouse)
 
 
 def stream_repo_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

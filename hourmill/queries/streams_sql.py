@@ -5,7 +5,7 @@ Statements whose name ends in ``_EXACT`` count exactly what the stream only esti
 
 from __future__ import annotations
 
-from hourmill.queries import ingest_sql, marts_sql, news_sql
+from hourmill.queries import ingest_sql, marts_sql, monitoring_sql, news_sql
 
 STREAM_ARCHIVE_INGEST = f"""
 SELECT file_name, created_at::DATE AS event_date, * EXCLUDE (file_name)
@@ -20,13 +20,7 @@ STREAM_HOURLY_ACTIVITY_EXACT = marts_sql.HOURLY_ACTIVITY
 
 STREAM_REPO_DAILY_REFRESH_EXACT = marts_sql.REPO_DAILY_STATS_EXACT
 
-STREAM_JOB_FAILURE_ALERTS = """
-SELECT time_bucket(INTERVAL 5 MINUTE, logged_at) AS window_start,
-       log_resource.labels.job_name AS job_name,
-       count(DISTINCT (insert_id, logged_at)) AS failure_count, failure_count > 10 AS is_alert
-FROM service_logs WHERE log_resource.type = 'cloud_run_job' AND severity = 'ERROR'
-GROUP BY window_start, job_name
-"""
+STREAM_JOB_FAILURE_ALERTS = monitoring_sql.JOB_FAILURE_ALERTS
 
 STREAM_NEWS_STORIES = f"""
 SELECT item_id AS story_id, item_type AS story_type, {news_sql.STORY_VALUES}

@@ -1,8 +1,9 @@
-"""The Spark session that the command line uses."""
+"""The Spark session that the command line uses, and settings that single steps need."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +25,16 @@ SETTINGS = {
 def build_session(name: str = "hourmill", extra: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the sizing are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=SETTINGS | dict(extra or {})).getOrCreate()
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: int | bool) -> Iterator[None]:
+    """Use a setting for the length of a block, unless the session has one of its own."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

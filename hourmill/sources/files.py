@@ -29,6 +29,9 @@ logger = logging.getLogger(__name__)
 FILES_PER_BATCH = 10_000
 PARTS_COLUMN = "object"
 
+# By default a stream passes over files a week older than the newest, such as a backfill.
+ANY_FILE_AGE = "36500d"
+
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _PART = rf"(?:\A|/){PARTS_COLUMN}=([^/]*)/[^/]+\z"
 _FOLDER_OF_PART = rf"(?s)\A(.*/{PARTS_COLUMN}=[^/]*)/[^/]+\z"
@@ -120,8 +123,7 @@ def watch_files(folder: Folder, files_per_batch: int = FILES_PER_BATCH) -> DataF
         .schema(_LISTING_SCHEMA)
         .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", files_per_batch)
-        # By default Spark passes over files a week older than the newest, such as a backfill.
-        .option("maxFileAge", "36500d")
+        .option("maxFileAge", ANY_FILE_AGE)
     )
     with bundled_listing(folder.spark):
         return _describe(reader.load(folder.path), folder)

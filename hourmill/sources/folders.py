@@ -9,13 +9,14 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager, suppress
+from contextlib import AbstractContextManager, closing, suppress
 from datetime import UTC, datetime
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from hourmill.session import default_setting
+
 _SCRATCH_SETTING = "spark.checkpoint.dir"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -103,17 +104,9 @@ class OwnFolder(Folder):
         self._fs.delete(self._path_class(target), True)
 
 
-@contextmanager
-def bundled_listing(spark: SparkSession) -> Iterator[None]:
+def bundled_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, list paths with one task per core instead of one task per path."""
-    if spark.conf.get(_LISTING_TASKS_SETTING, None):
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_LISTING_TASKS_SETTING)
+    return default_setting(spark, _LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:

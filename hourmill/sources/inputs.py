@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hourmill import schemas
+from hourmill.sources.files import ANY_FILE_AGE
 from hourmill.sources.folders import Folder
 from hourmill.sources.literals import no_rows
 
@@ -36,7 +37,9 @@ def stream_rows(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
     """The rows of the Parquet files that a folder has and that it gets, as a stream."""
-    return spark.readStream.load(path, "parquet", schema, maxFilesPerTrigger=files_per_batch)
+    return spark.readStream.load(
+        path, "parquet", schema, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
+    )
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """Rows of text, numbers and booleans. Unlike ``createDataFrame``, it starts no Python worker."""
+    """Rows of plain values. Unlike ``createDataFrame``, this starts no Python worker."""
     text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
     return spark.range(1, numPartitions=1).select(
         F.inline(F.from_json(F.lit(text), ArrayType(schema)))

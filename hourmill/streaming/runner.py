@@ -36,8 +36,7 @@ def start_stream(
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else _UNTIL_CAUGHT_UP
     with bundled_listing(warehouse.spark):
         return (
-            rows.writeStream.outputMode("update")
-            .foreachBatch(in_main_session)
+            rows.writeStream.foreachBatch(in_main_session)
             .option("checkpointLocation", warehouse.folder.path_of(f"_checkpoints/{name}"))
             .trigger(**trigger)
             .start()
@@ -51,10 +50,7 @@ def exactly_once(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with warehouse.atomically():
-            if warehouse.progress(name) == batch_id:
-                # Spark saves the state of an aggregation only if the batch is read to its end.
-                batch.write.format("noop").mode("append").save()
-            else:
+            if warehouse.progress(name) != batch_id:
                 apply(batch)
                 warehouse.record_progress(name, batch_id)
 

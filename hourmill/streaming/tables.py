@@ -1,8 +1,8 @@
 """Tables that are kept current from streams of rows.
 
-None of these streams has a watermark: events arrive days late and must still count. State that
-grows with the data therefore lives in day-partitioned tables, of which a batch rewrites only the
-days that it touches. Only the hourly counts, which grow with the calendar, use the state store.
+None of these streams has a watermark: events arrive days late and must still count. So their
+state is not kept in memory. It is the day-partitioned table itself, of which a batch reads and
+rewrites only the days that it touches, and which retention trims like any other table.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hourmill.functions.measures import distinct_sketch
 from hourmill.jobs.marts import UNIQUE_EVENTS, absorb_events
 from hourmill.jobs.news import CURRENT_STORIES, merge_stories
 from hourmill.operators.caching import cached
+from hourmill.operators.summaries import add_up, with_estimates
 from hourmill.plans import logs, marts, news
 from hourmill.schemas import BYTES, DATE, FLAG, LONG, TEXT, TIME, record
 from hourmill.sources.warehouse import Table, Warehouse
@@ -29,8 +31,8 @@ LIVE_HOURS = Table(
         hour=TIME,
         event_type=TEXT,
         event_count=LONG,
-        unique_actors=LONG,
-        unique_repos=LONG,
+        unique_actors=BYTES,
+        unique_repos=BYTES,
         total_commits=LONG,
         distinct_commits=LONG,
     ),
@@ -48,7 +50,7 @@ LIVE_REPO_DAYS = Table(
         pull_requests=LONG,
         stars=LONG,
         forks=LONG,
-        contributors=BYTES,
+        unique_contributors=BYTES,
     ),
     day="day",
     cluster_by=("repo_name",),
@@ -66,6 +68,8 @@ FAILURE_ALERTS = Table(
     day_of="window_start",
 )
 
+_SUMMARISED_COLUMNS = ("created_at", "event_type", "actor_login", "repo_name")
+
 
 def _keep_current(
     warehouse: Warehouse,
@@ -97,38 +101,45 @@ def keep_current_stories(
 def keep_hourly_activity(
     warehouse: Warehouse, events: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep counts and estimated actors and repositories per hour and event type."""
+    """Add each batch to the activity per hour and event type."""
 
     def apply(batch: DataFrame) -> None:
-        with cached(batch) as updated:
-            days = LIVE_HOURS.days_in(updated)
-            stored = warehouse.read(LIVE_HOURS, days).drop("day")
-            same = (stored.hour == updated.hour) & stored.event_type.eqNullSafe(updated.event_type)
-            rows = stored.join(updated, same, "left_anti").unionByName(updated)
-            warehouse.replace_days(LIVE_HOURS, days, rows)
+        added = marts.hourly_activity(batch, distinct_sketch)
+        _add_to_summary(warehouse, LIVE_HOURS, added, ["hour", "event_type"])
+
+    needed = events.select(*_SUMMARISED_COLUMNS, "payload_size", "payload_distinct_size")
+    return _keep_current(warehouse, LIVE_HOURS, needed, apply, every)
+
 
-    totals = marts.hourly_activity(events, exact=False)
-    return _keep_current(warehouse, LIVE_HOURS, totals, apply, every)
+def read_hourly_activity(warehouse: Warehouse) -> DataFrame:
+    """What :func:`keep_hourly_activity` has stored, with actors and repositories estimated."""
+    return with_estimates(warehouse.read(LIVE_HOURS).drop(LIVE_HOURS.day))
 
 
 def keep_repo_days(
     warehouse: Warehouse, events: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Add each batch to the daily repository statistics, without reading old events again."""
+    """Add each batch to the daily repository statistics."""
 
     def apply(batch: DataFrame) -> None:
-        with cached(marts.repo_day_sketches(batch)) as added:
-            days = LIVE_REPO_DAYS.days_in(added)
-            parts = warehouse.read(LIVE_REPO_DAYS, days).unionByName(added)
-            warehouse.replace_days(LIVE_REPO_DAYS, days, marts.merge_repo_day_sketches(parts))
+        added = marts.repo_days(batch, distinct_sketch)
+        _add_to_summary(warehouse, LIVE_REPO_DAYS, added, ["day", "repo_name"])
 
-    needed = events.select("created_at", "repo_name", "event_type", "actor_login")
+    needed = events.select(*_SUMMARISED_COLUMNS)
     return _keep_current(warehouse, LIVE_REPO_DAYS, needed, apply, every)
 
 
 def read_repo_days(warehouse: Warehouse) -> DataFrame:
-    """What :func:`keep_repo_days` has stored, with contributors as a number."""
-    return marts.with_contributor_estimate(warehouse.read(LIVE_REPO_DAYS))
+    """What :func:`keep_repo_days` has stored, with contributors estimated."""
+    return with_estimates(warehouse.read(LIVE_REPO_DAYS))
+
+
+def _add_to_summary(warehouse: Warehouse, table: Table, part: DataFrame, keys: list[str]) -> None:
+    """Counts and sketches add up, so no earlier event is read again."""
+    with cached(part) as added:
+        days = table.days_in(added)
+        parts = warehouse.read(table, days).select(*added.columns).union(added)
+        warehouse.replace_days(table, days, add_up(parts, keys))
 
 
 def watch_job_failures(

@@ -1,0 +1,30 @@
+"""Transformations of an event stream for consumers that can only append, such as a message queue.
+
+They keep their state in Spark's state store and bound it with a watermark, so they drop events
+that come later than that. Where every event must count, use :mod:`hourmill.streaming.tables`.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hourmill.functions.measures import estimate_distinct
+from hourmill.plans.marts import hourly_measures
+
+
+def first_copies(events: DataFrame, lateness: str = "2 hours") -> DataFrame:
+    """Pass on each event once, as soon as it arrives."""
+    identified = events.where(F.isnotnull("event_id") & F.isnotnull("created_at"))
+    watermarked = identified.withWatermark("created_at", lateness)
+    return watermarked.dropDuplicatesWithinWatermark(["event_id"])
+
+
+def closed_hours(events: DataFrame, lateness: str = "2 hours") -> DataFrame:
+    """The activity per hour and event type, final once events ``lateness`` newer have been seen."""
+    return (
+        events.withWatermark("created_at", lateness)
+        .groupBy(F.window("created_at", "1 hour").alias("hour"), "event_type")
+        .agg(*hourly_measures(estimate_distinct))
+        .withColumn("hour", F.col("hour.start"))
+    )

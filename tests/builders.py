@@ -21,7 +21,8 @@ ABSENT = object()
 
 def at(text: str) -> datetime:
     """A UTC instant; a text without a year lies in 2026."""
-    return datetime.fromisoformat(text if text[:4].isdigit() else f"2026-{text}").replace(tzinfo=UTC)
+    with_year = text if text[:4].isdigit() else f"2026-{text}"
+    return datetime.fromisoformat(with_year).replace(tzinfo=UTC)
 
 
 def to_json(values: dict) -> str:
@@ -65,7 +66,9 @@ def event(event_id="1", created_at="03-01 10:00", loaded="03-01 11:00", **change
     } | changes
 
 
-def log_entry(insert_id, logged_at="03-01 10:00", text=None, kind="cloud_run_job", **changes) -> dict:
+def log_entry(
+    insert_id, logged_at="03-01 10:00", text=None, kind="cloud_run_job", **changes
+) -> dict:
     """A log entry of one of the flow's own jobs."""
     labels = {"job_name": changes.pop("job_name", "event-archive-download")}
     return {
@@ -78,7 +81,9 @@ def log_entry(insert_id, logged_at="03-01 10:00", text=None, kind="cloud_run_job
     } | changes
 
 
-def news_item(item_id, item_type="comment", parent_id=None, fetched="03-06 10:00", **changes) -> dict:
+def news_item(
+    item_id, item_type="comment", parent_id=None, fetched="03-06 10:00", **changes
+) -> dict:
     """One fetch of a news item."""
     return {
         "item_id": item_id,
@@ -97,7 +102,8 @@ def listed(item_id, **changes) -> dict:
 
 def snapshot(stories=(), comments=(), fetched_at="2026-03-07T10:00:00") -> str:
     """The text of a snapshot file."""
-    return json.dumps({"stories": stories, "comments": comments, "fetched_at": fetched_at}, indent=1)
+    document = {"stories": stories, "comments": comments, "fetched_at": fetched_at}
+    return json.dumps(document, indent=1)
 
 
 def dead_letter(message_id, original_event=None, failed_at="03-01 10:00", **changes) -> dict:

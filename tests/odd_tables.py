@@ -53,7 +53,8 @@ def _numbered(name_column: str, files: dict[str, list[str]]) -> list[dict]:
 
 def _events() -> list[dict]:
     bug, unnamed = {"id": 1, "name": "bug"}, {"id": 1}
-    logins = ["x[bot]", "x-bot", "xBot", "xbot", "renovate", "Renovate", "x[bot] ", "", None, "😀", "\uffff"]
+    logins = ["x[bot]", "x-bot", "xBot", "xbot", "renovate", "Renovate", "x[bot] "]
+    logins += ["", None, "😀", "\uffff"]
     return [
         {},
         *[event("1", payload_size=3, payload_distinct_size=2)] * 3,
@@ -351,10 +352,11 @@ def _snapshots() -> list[dict]:
             [listed(200, parent=39), listed(201, parent=100), listed(201, parent=200)],
         ),
         "b.json": snapshot(
-            [listed("100", url="ftp://a.b.ac.test"), listed(None), listed(8, time=-1), 5, listed(4)],
+            [listed("100", url="ftp://a.b.ac.test"), listed(None), 5, listed(4)],
             [listed(99, parent=4), listed(202, parent=55), listed(203, parent=203), listed(1.5)],
         ),
         "old.json": snapshot([listed(2), listed(9, type=None)], None, "2026-03-06T15:30:00+05:30"),
+        "early.json": snapshot([listed(8, time=-1)]),
         "empty.json": snapshot(),
         "undated.json": snapshot([listed(300)], fetched_at="soon"),
         "cut.json": snapshot([listed(301)])[:-3],

@@ -50,7 +50,10 @@ def test_every_number_of_a_name_is_checked_against_its_range(spark):
 
 
 def test_an_hour_is_named_in_utc_without_a_leading_zero(spark):
-    expected = {at("03-08 02:59"): "2026-03-08-2.json.gz", at("01-01 00:00"): "2026-01-01-0.json.gz"}
+    expected = {
+        at("03-08 02:59"): "2026-03-08-2.json.gz",
+        at("01-01 00:00"): "2026-01-01-0.json.gz",
+    }
     assert_maps(spark, file_names.hourly_file_name, expected, TIME)
 
 

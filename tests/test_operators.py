@@ -42,7 +42,8 @@ def largest_task_share(rows) -> float:
 
 
 def test_the_latest_row_is_taken_whole_and_null_is_oldest(spark):
-    rows = numbers(spark, "key version value", [(1, None, 9), (1, 2, None), (1, 1, 8), (2, None, 7)])
+    versions = [(1, None, 9), (1, 2, None), (1, 1, 8), (2, None, 7)]
+    rows = numbers(spark, "key version value", versions)
     assert_same_rows(latest_per_key(rows, "key", ["version"]), [(1, 2, None), (2, None, 7)])
 
 

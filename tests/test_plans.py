@@ -61,7 +61,8 @@ def test_deduplication_prunes_columns_and_drops_copies_before_the_shuffle(spark,
 
 
 def test_filtering_accepted_events_does_not_parse_a_line_again(spark, sample, plan_of):
-    events = raw_events.accepted_events(read_input(spark, sample, "archive_lines"), at("03-11 01:00"))
+    lines = read_input(spark, sample, "archive_lines")
+    events = raw_events.accepted_events(lines, at("03-11 01:00"))
     assert plan_of(events.where("actor_id > 5 AND public")).count("from_json(") == 1
 
 

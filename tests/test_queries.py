@@ -95,8 +95,8 @@ def test_estimates_are_close_and_all_else_is_exact(name, result_of, data_dir):
 
 @pytest.mark.parametrize("name", ["archive_file_results"])
 def test_file_results_state_their_counts_in_the_log_line(name, result_of, data_dir):
-    actual = result_of(name)
-    assert_same_rows(actual.drop("log_line"), duckdb_result(ingest_sql.ARCHIVE_FILE_COUNTS, data_dir))
+    actual, expected = result_of(name), duckdb_result(ingest_sql.ARCHIVE_FILE_COUNTS, data_dir)
+    assert_same_rows(actual.drop("log_line"), expected)
     for row in actual.to_pylist():
         counts, _, duration = row["log_line"].rpartition(", ")
         template = "Completed {file_name}: {records_in} in, {records_out} out, {errors} errors"
@@ -107,10 +107,11 @@ def test_file_results_state_their_counts_in_the_log_line(name, result_of, data_d
 @pytest.mark.parametrize("name", ["wide_event_table"])
 def test_wide_table_equals_its_sql_up_to_the_spelling_of_json(name, result_of, data_dir):
     def respelled(table: pa.Table) -> list[dict]:
-        return [
-            row | {"payload": row["payload"] and json.dumps(json.loads(row["payload"]), sort_keys=True)}
-            for row in table.to_pylist()
-        ]
+        rows = table.to_pylist()
+        for row in rows:
+            if row["payload"] is not None:
+                row["payload"] = json.dumps(json.loads(row["payload"]), sort_keys=True)
+        return rows
 
     expected = duckdb_result(ingest_sql.WIDE_EVENT_TABLE, data_dir)
     assert result_of(name).column_names == expected.column_names

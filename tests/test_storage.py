@@ -108,7 +108,8 @@ def test_files_keep_their_names_and_their_lines(spark, tmp_path):
 def test_batches_cover_every_file_that_is_not_done(spark, tmp_path):
     for name in "abcdef":
         write_file(tmp_path / name, name)
-    folder, done = Folder(spark, str(tmp_path)), frame(spark, [{"file_name": "c"}], record(file_name=TEXT))
+    folder = Folder(spark, str(tmp_path))
+    done = frame(spark, [{"file_name": "c"}], record(file_name=TEXT))
     batches = list(in_batches(folder, list_files(folder), done, files_per_batch=2))
     assert [len(batch.files) for batch in batches] == [2, 2, 1]
     assert sorted(file.file_name for batch in batches for file in batch.files) == list("abdef")

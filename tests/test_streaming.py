@@ -18,7 +18,7 @@ from hourmill.queries import streams_sql
 from hourmill.schemas import EVENT
 from hourmill.sources.inputs import INPUT_SCHEMAS, stream_rows
 from hourmill.sources.warehouse import Warehouse
-from hourmill.streaming import arrivals, tables
+from hourmill.streaming import arrivals, tables, watermarked
 from tests.builders import at, event, raw_event, staged_event, write_file, write_parquet
 from tests.comparing import assert_matches_sql, assert_same_rows, ids
 from tests.odd_tables import write_odd_tables
@@ -37,7 +37,7 @@ STREAMS = {
     ),
     tables.keep_hourly_activity: (
         "activity_events",
-        stored(tables.LIVE_HOURS),
+        tables.read_hourly_activity,
         streams_sql.STREAM_HOURLY_ACTIVITY_EXACT,
     ),
     tables.keep_repo_days: (
@@ -108,6 +108,30 @@ def test_a_batch_leaves_the_days_that_it_does_not_touch(spark, warehouse, tmp_pa
     assert tables.read_repo_days(warehouse).count() == 2
 
 
+@pytest.mark.parametrize(
+    ("transform", "columns", "expected"),
+    [
+        (watermarked.first_copies, ["event_id"], [["a"], ["b"], ["c"]]),
+        (watermarked.closed_hours, ["hour", "event_count"], [(at("03-01 10:00"), 3)]),
+    ],
+)
+def test_watermarked_streams_append_each_result_once_and_drop_what_is_too_late(
+    spark, tmp_path, transform, columns, expected
+):
+    batches = [
+        [event("a"), event("b", "03-01 10:30")],
+        [event("a"), event("c", "03-01 13:01")],
+        [event("too late", "03-01 10:40")],
+    ]
+    output, checkpoint = str(tmp_path / "output"), str(tmp_path / "checkpoint")
+    for number, rows in enumerate(batches):
+        write_parquet(tmp_path / "arriving" / f"{number}.parquet", rows)
+        results = transform(stream_rows(spark, str(tmp_path / "arriving"), EVENT))
+        writer = results.writeStream.trigger(availableNow=True)
+        writer.start(output, "parquet", checkpointLocation=checkpoint).awaitTermination()
+    assert_same_rows(spark.read.parquet(output).select(columns), expected)
+
+
 def test_raw_files_are_ingested_once_across_restarts(warehouse, tmp_path, stop_after_publishing):
     landing: Path = tmp_path / "landing"
 

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from hourmill import schemas
-from hourmill.jobs import dead_letters, events, logs, maintenance, marts, upsert
+from hourmill.jobs import dead_letters, events, ingest, logs, maintenance, marts, upsert
 from hourmill.jobs.events import EVENTS
 from hourmill.sources.warehouse import Warehouse
 from tests.builders import at, dead_letter, event, frame, log_entry, raw_event
@@ -26,8 +26,8 @@ def files_of(warehouse, table, *days) -> set[str]:
 
 def test_a_merge_inserts_the_first_of_each_new_id_once(spark, warehouse):
     warehouse.append(EVENTS, frame(spark, [event("7"), event("7")]))
-    rows = [event("7", "03-05 10:00"), event("07", actor_id=2), event("07", actor_id=1), event(None)]
-    offered = frame(spark, rows)
+    rows = [event("7", "03-05 10:00"), event("07", actor_id=2), event("07", actor_id=1)]
+    offered = frame(spark, [*rows, event(None)])
     assert events.merge_events(warehouse, offered, "actor_id") == events.MergeReport(1, 3)
     assert events.merge_events(warehouse, offered, "actor_id") == events.MergeReport(0, 4)
     stored = warehouse.read(EVENTS).select("event_id", "actor_id")
@@ -171,6 +171,16 @@ def test_a_dead_letter_is_tried_once_per_count_until_it_is_exhausted(spark, ware
     assert_same_rows(failures.select("message_id", "outcome", "error_context"), expected)
 
 
+def test_a_quarantined_event_is_recovered_once_its_time_has_come(spark, warehouse):
+    texts = [raw_event("early", created_at="2026-03-11T01:30:00Z"), raw_event("broken", repo=None)]
+    rows = [{"file_name": "2026-03-11-0.json.gz", "raw_line": text} for text in texts]
+    ingest.screen_lines(warehouse, frame(spark, rows, schemas.ARCHIVE_LINE), RUN)
+    for run_time, expected in (("03-11 01:10", []), ("03-11 01:40", ["early"])):
+        dead_letters.replay_queue(warehouse, dead_letters.own_queue(warehouse), at(run_time))
+        assert ids(warehouse.read(EVENTS)) == expected
+    assert warehouse.read(dead_letters.PERMANENT_FAILURES).count() == 1
+
+
 def test_the_log_sink_writes_a_table_per_log_and_stores_no_entry_again(spark, warehouse):
     assert logs.read_logs(warehouse).count() == 0
     entries = [log_entry(1), log_entry(1), log_entry(2, log_name="a/B"), log_entry(3, job_name="x")]
