@@ -1,5 +1,7 @@
-"""The command line. Each function of :mod:`hourmill.commands` is a command, and its keyword
-parameters are the options."""
+"""The command line.
+
+Each function of :mod:`hourmill.commands` is a command, and its keyword parameters are the options.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +9,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 

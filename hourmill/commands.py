@@ -190,9 +190,9 @@ def migrate(warehouse: Warehouse) -> str:
     return f"{maintenance.migrate_to_stamped(warehouse)} rows moved"
 
 
-def unused_folders(warehouse: Warehouse) -> str:
-    """List the folders that no table needs. They can be removed while no job is running."""
-    return "\n".join(warehouse.unused_folders())
+def unused_paths(warehouse: Warehouse) -> str:
+    """List what the warehouse no longer needs. It can be removed while no job is running."""
+    return "\n".join(warehouse.unused_folders() + warehouse.old_listings())
 
 
 def sql(warehouse: Warehouse, *, statement: str, parameters: str = "{}") -> DataFrame:

@@ -22,22 +22,23 @@ def upsert(
 ) -> set[date | None]:
     """Insert new keys, and replace stored rows by changes of a strictly greater ``version``.
 
-    Neither the order of changes nor applying them twice makes a difference. Of a partitioned
-    table only the key column is scanned, and only the days that hold a changed key are
-    rewritten; ``changes`` is then read twice.
+    Neither the order of changes nor applying them twice makes a difference. Only the stored rows
+    of changed keys are compared. Of a partitioned table only the key column is scanned, and only
+    the days that hold a changed key are rewritten. ``changes`` is read several times.
 
     Returns:
         The days that were rewritten or added to.
     """
+    keys = changes.select(key).distinct()
     with warehouse.atomically():
         days = warehouse.days(table)
         if table.day and days:
-            rivals = warehouse.read(table).join(changes.select(key).distinct(), key, "left_semi")
-            days = table.days_in(rivals)
+            days = table.days_in(warehouse.read(table).join(keys, key, "left_semi"))
         stored = warehouse.read(table, days).withColumn("_is_stored", F.lit(True))
-        candidates = stored.unionByName(changes, allowMissingColumns=True)
-        winners = latest_per_key(candidates, key, [*version, "_is_stored"])
-        return warehouse.replace_days(table, days, winners)
+        rivals = stored.join(keys, key, "left_semi").unionByName(changes, allowMissingColumns=True)
+        winners = latest_per_key(rivals, key, [*version, "_is_stored"])
+        untouched = stored.join(keys, key, "left_anti")
+        return warehouse.replace_days(table, days, untouched.union(winners[untouched.columns]))
 
 
 def upsert_repositories(warehouse: Warehouse, fetches: DataFrame) -> DataFrame:

@@ -8,16 +8,13 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.session import default_setting
-
-# Without this, a small cached result keeps one partition, and so one file, per shuffle partition.
-_ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+from hourmill.session import adaptive_caching
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the length of a block. Their lineage stays, so lost parts are recomputed."""
-    with default_setting(rows.sparkSession, _ADAPT_CACHED_PLANS, True):
+    with adaptive_caching(rows.sparkSession):
         rows.persist()
     try:
         yield rows

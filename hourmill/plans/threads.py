@@ -35,14 +35,19 @@ def _reply_trees(links: DataFrame, root_label: Column, *carried: str) -> DataFra
     return inherit_from_root(nodes, "item_id", "known_parent", "root")
 
 
+def _discussions(items: DataFrame, *carried: str) -> DataFrame:
+    """Stories and comments, with the id of the story that they lead to as ``root``."""
+    needed = [column for column in items.columns if column in _LINK_COLUMNS + carried]
+    links = materialize(items.where(is_comment() | is_story()).select(needed))
+    return _reply_trees(links, F.when(is_story(), F.col("item_id")), "item_type", *carried)
+
+
 def place_comments(items: DataFrame) -> DataFrame:
     """Every comment with its story, its depth below that story and the author it replies to.
 
     Story and depth are null if the chain of parents does not end at a story.
     """
-    links = materialize(items.where(is_comment() | is_story()).select(*_LINK_COLUMNS))
-    story_id = F.when(is_story(), F.col("item_id"))
-    trees = _reply_trees(links, story_id, "item_type", "parent_id", "author", "parent_author")
+    trees = _discussions(items, "parent_id", "author", "parent_author")
     return trees.where(is_comment()).select(
         F.col("item_id").alias("comment_id"),
         "parent_id",
@@ -80,22 +85,16 @@ def list_trees(items: DataFrame) -> DataFrame:
 
 def discussion_sizes(items: DataFrame) -> DataFrame:
     """Per story, the comments that are held beside the number that the site declares."""
-    held = (
-        place_comments(items)
-        .groupBy("story_id")
+    return (
+        _discussions(items, "author", "descendants")
+        .where(F.isnotnull("root"))
+        .groupBy(F.col("root").alias("story_id"))
         .agg(
-            F.count("*").alias("comment_count"),
+            F.count_if(is_comment()).alias("comment_count"),
             F.count_if(F.col("depth") == 1).alias("top_level_comments"),
-            F.count_distinct("author").alias("commenters"),
+            F.count_distinct(F.when(is_comment(), F.col("author"))).alias("commenters"),
             F.max("depth").alias("max_depth"),
+            F.max(F.when(is_story(), F.col("descendants"))).alias("declared_comments"),
         )
-    )
-    stories = items.where(is_story()).select(
-        F.col("item_id").alias("story_id"), F.col("descendants").alias("declared_comments")
-    )
-    return (
-        stories.join(held, "story_id", "left")
-        .fillna(0, held.columns)
-        .select(*held.columns, "declared_comments")
         .withColumn("missing_comments", F.col("declared_comments") - F.col("comment_count"))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 from hourmill.jobs.logs import export_logs, read_logs
 from hourmill.plans import dead_letters, deliveries, logs
 from hourmill.queries.defaults import FIRST_HOUR, LAST_HOUR, new_warehouse
-from hourmill.sources.inputs import read_input, read_input_or_empty
+from hourmill.sources.inputs import read_input, read_log_tables
 
+LOG_TABLES = ("service_logs",)
 
-def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.flatten_entries(read_input_or_empty(spark, data_dir, "service_logs"))
+
+def _logs(spark: SparkSession, data_dir: str, tables: Sequence[str] = LOG_TABLES) -> DataFrame:
+    return logs.flatten_entries(read_log_tables(spark, data_dir, tables))
 
 
 def _notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +50,11 @@ def daily_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.throughput_per_day(logs.processed_files(_logs(spark, data_dir)))
 
 
-def recent_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 latest errors and warnings of all logs."""
-    return logs.latest_errors(_logs(spark, data_dir))
+def recent_errors(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = LOG_TABLES
+) -> DataFrame:
+    """The 100 latest errors and warnings of any number of log tables."""
+    return logs.latest_errors(_logs(spark, data_dir, tables))
 
 
 def log_message_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,8 +27,24 @@ def build_session(name: str = "hourmill", extra: Mapping[str, str] | None = None
     return SparkSession.builder.appName(name).config(map=SETTINGS | dict(extra or {})).getOrCreate()
 
 
+def bundled_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, list paths with one task per core instead of one task per path."""
+    cores = spark.sparkContext.defaultParallelism
+    return _default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+
+
+def parallel_writing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, use all cores even for few bytes: each file takes its time to create."""
+    return _default(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", 4096)
+
+
+def adaptive_caching(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a small result is cached in few partitions, and so makes few files."""
+    return _default(spark, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
+
+
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: int | bool) -> Iterator[None]:
+def _default(spark: SparkSession, key: str, value: int | bool) -> Iterator[None]:
     """Use a setting for the length of a block, unless the session has one of its own."""
     if spark.conf.get(key, None) is not None:
         yield

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from hourmill.functions.text import first_match
 from hourmill.schemas import LONG, TEXT, record
-from hourmill.sources.folders import Folder, bundled_listing
+from hourmill.session import bundled_listing, parallel_writing
+from hourmill.sources.folders import Folder
 from hourmill.sources.literals import literal_rows, no_rows
 
 logger = logging.getLogger(__name__)
@@ -39,7 +40,10 @@ _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 _SCHEME_AND_HOST = r"\A[^:]+:(?://[^/]*)?"
 _READ_FAILURE = re.compile(r"\[FAILED_READ_FILE[^\]]*\] .*?reading file (\S+)\.\s")
 _GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+
+# Sizes of compressed input, and the length of a run of lines: 2**12.
 _NOT_WORTH_SPREADING_BYTES = 1 << 20
+_PARSING_TASK_BYTES = 32 << 20
 _PACKED_TASK_BYTES = 128 << 20
 _RUN_LENGTH_BITS = 12
 
@@ -72,10 +76,12 @@ class FileBatch:
         lines = lines.withColumn("line_id", F.monotonically_increasing_id())
         total = sum(file.size for file in self.files)
         largest_task = max(_PACKED_TASK_BYTES, *(file.largest for file in self.files))
-        share = total / self.folder.spark.sparkContext.defaultParallelism
-        if total < _NOT_WORTH_SPREADING_BYTES or largest_task < share / 4:
+        cores = self.folder.spark.sparkContext.defaultParallelism
+        if total < _NOT_WORTH_SPREADING_BYTES or largest_task < total / cores / 4:
             return lines
-        return lines.repartition(F.shiftright("line_id", _RUN_LENGTH_BITS))
+        tasks = max(cores, total // _PARSING_TASK_BYTES)
+        turn = F.shiftright("line_id", _RUN_LENGTH_BITS) + F.spark_partition_id()
+        return lines.repartitionById(tasks, (turn % tasks).cast("int"))
 
     def documents(self) -> DataFrame:
         """Every file's whole text, as ``file_name`` and ``raw_json``."""
@@ -161,14 +167,14 @@ def read_lines(spark: SparkSession, path: str, wanted: Column | None = None) ->
 
 def write_lines(lines: DataFrame, name_column: str, path: str) -> None:
     """Turn a table of ``raw_line`` rows back into gzip files, in a folder that is new."""
-    (
+    in_order = (
         lines.select(F.col(name_column).alias(PARTS_COLUMN), "line_id", "raw_line")
         .repartitionByRange(PARTS_COLUMN, "line_id")
         .sortWithinPartitions(PARTS_COLUMN, "line_id")
         .drop("line_id")
-        .write.partitionBy(PARTS_COLUMN)
-        .text(path, compression="gzip")
     )
+    with parallel_writing(lines.sparkSession):
+        in_order.write.partitionBy(PARTS_COLUMN).text(path, compression="gzip")
 
 
 def _file_that_failed(files: list[Row], message: str) -> Row | None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -47,11 +49,12 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_rows(spark, f"{data_dir}/{name}.parquet", INPUT_SCHEMAS[name])
 
 
-def read_input_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table that may not exist yet, as a log does not before its first entry."""
-    if Folder(spark, data_dir).exists(f"{name}.parquet"):
-        return read_input(spark, data_dir, name)
-    return no_rows(spark, INPUT_SCHEMAS[name])
+def read_log_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
+    """Several tables of log entries as one. A log has no table before its first entry."""
+    entries, folder = no_rows(spark, schemas.LOG_ENTRY), Folder(spark, data_dir)
+    for table in filter(folder.exists, (f"{name}.parquet" for name in names)):
+        entries = entries.union(read_rows(spark, folder.path_of(table), schemas.LOG_ENTRY))
+    return entries
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -25,9 +25,11 @@ from pyspark.sql.types import StructType
 
 from hourmill.functions.times import utc_date
 from hourmill.schemas import DATE, extended
-from hourmill.sources.folders import Folder, OwnFolder, bundled_listing
+from hourmill.session import bundled_listing, parallel_writing
+from hourmill.sources.folders import Folder, OwnFolder
 from hourmill.sources.literals import no_rows
 
+_WRITE_PREFIX = "write="
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -198,14 +200,19 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """Folders that no table lists: replaced, dropped, left by a stop or still being written."""
-        listed = self._published_folders()
-        return [
-            self.folder.path_of(folder)
-            for table in self.folder.names()
-            for write in self.folder.names(table)
-            for folder in self._data_folders(f"{table}/{write}")
-            if folder not in listed
-        ]
+        tables = self.folder.names()
+        writes = [f"{table}/{name}" for table in tables for name in self.folder.names(table)]
+        stored = {
+            folder
+            for write in writes
+            if f"/{_WRITE_PREFIX}" in write
+            for folder in self._day_folders(write) or [write]
+        }
+        return sorted(map(self.folder.path_of, stored - self._published_folders()))
+
+    def old_listings(self) -> list[str]:
+        """All listings but the last, which is the only one that is ever read."""
+        return [self._listings.path_of(name) for name in self._listings.names()[:-1]]
 
     def remove_own_unused_folders(self) -> None:
         """Free the space of rows that this instance wrote and that no table lists any more."""
@@ -213,21 +220,23 @@ class Warehouse:
             self._written.pop(folder).remove(self.folder.path_of(folder))
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        target = OwnFolder(self.spark, self.folder.path_of(table.name), "write=")
-        partitions = [table.day] if table.day else []
-        if partitions:
+        target = OwnFolder(self.spark, self.folder.path_of(table.name), _WRITE_PREFIX)
+        write = f"{table.name}/{target.name}"
+        if table.day:
             # Gives each day few files, and still splits a large day over many tasks.
-            rows = rows.hint("rebalance", *partitions)
-        if order := [*partitions, *table.cluster_by]:
-            rows = rows.sortWithinPartitions(*order)
-        rows.write.partitionBy(*partitions).parquet(target.path)
-        folders = self._data_folders(f"{table.name}/{target.name}", is_partitioned=bool(partitions))
+            by_day = rows.hint("rebalance", table.day)
+            clustered = by_day.sortWithinPartitions(table.day, *table.cluster_by)
+            with parallel_writing(self.spark):
+                clustered.write.partitionBy(table.day).parquet(target.path)
+        else:
+            clustered = rows.sortWithinPartitions(*table.cluster_by) if table.cluster_by else rows
+            clustered.write.parquet(target.path)
+        folders = self._day_folders(write) if table.day else [write]
         self._written.update(dict.fromkeys(folders, target))
         return folders
 
-    def _data_folders(self, write: str, is_partitioned: bool = False) -> list[str]:
-        days = [f"{write}/{name}" for name in self.folder.names(write) if "=" in name]
-        return days if days or is_partitioned else [write]
+    def _day_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self.folder.names(write) if "=" in name]
 
     def _folders(self, table: Table) -> list[str]:
         return self._listing()["tables"].get(table.name, {}).get("folders", [])
@@ -272,5 +281,7 @@ def _merge(before: dict, ours: dict, latest: dict) -> dict:
 
 
 def _day_of_folder(folder: str) -> date | None:
-    column, _, value = folder.rpartition("/")[2].partition("=")
-    return None if column == "write" or value == _NULL_DAY else date.fromisoformat(value)
+    name = folder.rpartition("/")[2]
+    if name.startswith(_WRITE_PREFIX) or name.endswith(_NULL_DAY):
+        return None
+    return date.fromisoformat(name.partition("=")[2])

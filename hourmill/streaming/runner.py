@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hourmill.sources.folders import bundled_listing
+from hourmill.session import bundled_listing
 from hourmill.sources.literals import no_rows
 from hourmill.sources.warehouse import Warehouse
 

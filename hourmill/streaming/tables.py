@@ -12,7 +12,6 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourmill.functions.measures import distinct_sketch

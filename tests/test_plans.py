@@ -9,9 +9,9 @@ import pytest
 from hourmill.jobs.events import EVENTS
 from hourmill.plans import activity, integrity, raw_events
 from hourmill.queries import marts, monitoring, named_queries
-from hourmill.schemas import LONG, TEXT, record
+from hourmill.schemas import LOG_ENTRY, LONG, TEXT, record
 from hourmill.sources.inputs import read_input
-from tests.builders import at, event, frame
+from tests.builders import at, event, frame, log_entry, write_parquet
 from tests.comparing import assert_same_rows, ids
 
 
@@ -87,6 +87,13 @@ def test_a_missing_log_table_gives_an_empty_report(spark, sample, tmp_path, repo
     assert (empty.count(), empty.dtypes) == (0, report(spark, sample).dtypes)
 
 
+def test_errors_come_from_all_log_tables_that_exist(spark, tmp_path):
+    for name in ("stdout", "stderr"):
+        write_parquet(tmp_path / f"{name}.parquet", [log_entry(name, text=name)], LOG_ENTRY)
+    errors = monitoring.recent_errors(spark, str(tmp_path), ["stdout", "requests", "stderr"])
+    assert_same_rows(errors.select("row_rank", "error_message"), [(1, "stderr"), (2, "stdout")])
+
+
 def test_rules_are_data(spark):
     rules = [
         integrity.Rule("size", LONG, nullable=True, minimum=1, maximum=5),

@@ -62,13 +62,14 @@ def test_jobs_may_overlap_on_different_tables_but_not_on_one(spark, warehouse):
     assert warehouse.read(NUMBERS).count() == 3
 
 
-def test_a_run_frees_only_what_it_wrote_itself(spark, warehouse):
+def test_a_run_frees_only_what_it_wrote_itself(spark, warehouse, tmp_path):
     warehouse.append(NUMBERS, spark.range(1))
     from_earlier_run = warehouse.read(NUMBERS)
     later_run = Warehouse(spark, warehouse.folder.path)
     later_run.replace(NUMBERS, spark.range(2))
     later_run.replace(NUMBERS, spark.range(3))
-    assert len(later_run.unused_folders()) == 2
+    write_file(tmp_path / "warehouse" / "notes" / "not a table.txt")
+    assert (len(later_run.unused_folders()), len(later_run.old_listings())) == (2, 2)
     later_run.remove_own_unused_folders()
     assert len(later_run.unused_folders()) == 1
     assert (from_earlier_run.count(), later_run.read(NUMBERS).count()) == (1, 3)
