@@ -44,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hourmill", description=commands.__doc__)
     choices = parser.add_subparsers(required=True, metavar="command")
     for name, command in vars(commands).items():
-        if inspect.isfunction(command) and inspect.getmodule(command) is commands:
+        if inspect.getmodule(command) is commands and not name.startswith("_"):
             text = inspect.getdoc(command)
             summary = text.partition("\n")[0]
             _describe(choices.add_parser(_dashed(name), help=summary, description=text), command)

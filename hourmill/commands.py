@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +13,12 @@ from pyspark.sql import functions as F
 from hourmill import schemas
 from hourmill.functions.times import instant
 from hourmill.jobs import dead_letters, events, loading, logs, maintenance, marts, news, upsert
+from hourmill.jobs.dashboard import reports
 from hourmill.jobs.events import EVENTS
 from hourmill.jobs.ingest import ingest_files, stage_files
 from hourmill.jobs.landing import land_hours
 from hourmill.plans import activity, integrity, raw_events
+from hourmill.plans.logs import DASHBOARD_ZONE
 from hourmill.queries import named_queries
 from hourmill.sources.files import read_lines
 from hourmill.sources.inputs import read_rows, stream_rows
@@ -161,7 +165,7 @@ def keep_current(warehouse: Warehouse, *, table: str, source: str, every_seconds
 
     The tables are unique-events, hourly-activity, repo-days, job-failures and stories.
     """
-    keep, schema = _STREAMS[table]
+    keep, schema = _choose(table, _STREAMS)
     rows = stream_rows(warehouse.spark, source, schema)
     keep(warehouse, rows, timedelta(seconds=every_seconds)).awaitTermination()
 
@@ -170,7 +174,7 @@ def expire(
     warehouse: Warehouse, *, run_time: datetime, retention_days: int = 366, table: str = EVENTS.name
 ) -> DataFrame:
     """Drop the days of a table that are older than the retention period."""
-    stored = {known.name: known for known in warehouse.tables() if known.day}[table]
+    stored = _choose(table, {known.name: known for known in warehouse.tables() if known.day})
     return maintenance.expire_days(warehouse, run_time.date(), retention_days, stored)
 
 
@@ -195,6 +199,14 @@ def unused_paths(warehouse: Warehouse) -> str:
     return "\n".join(warehouse.unused_folders() + warehouse.old_listings())
 
 
+def dashboard(warehouse: Warehouse, *, report: str, zone: str = DASHBOARD_ZONE) -> DataFrame:
+    """Show one of the dashboard's reports.
+
+    They are throughput, downloads, processing, loads, errors, repositories, developers and bots.
+    """
+    return _choose(report, reports(warehouse, zone))
+
+
 def sql(warehouse: Warehouse, *, statement: str, parameters: str = "{}") -> DataFrame:
     """Run Spark SQL on the tables. A JSON object gives the values of markers such as :type."""
     warehouse.register_views()
@@ -203,4 +215,10 @@ def sql(warehouse: Warehouse, *, statement: str, parameters: str = "{}") -> Data
 
 def query(spark: SparkSession, *, name: str, data_dir: str) -> DataFrame:
     """Run a named query on a folder of input tables."""
-    return named_queries()[name](spark, data_dir)
+    return _choose(name, named_queries())(spark, data_dir)
+
+
+def _choose(name: str, choices: Mapping[str, Any]) -> Any:
+    if name not in choices:
+        raise SystemExit(f"{name!r} is not one of: {', '.join(sorted(choices))}")
+    return choices[name]

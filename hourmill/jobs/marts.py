@@ -18,6 +18,7 @@ from hourmill.jobs.upsert import upsert
 from hourmill.operators.caching import cached
 from hourmill.plans import activity, marts
 from hourmill.schemas import EVENT
+from hourmill.sources.literals import no_rows
 from hourmill.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -83,12 +84,18 @@ def build_marts(
 ) -> None:
     """Build marts afresh, after the deduplicated events if they need them. All appear at once."""
     with warehouse.atomically():
-        sources = {False: events}
         if any(mart.deduplicated for mart in chosen):
             warehouse.replace(UNIQUE_EVENTS, marts.deduplicate(events))
-            sources[True] = warehouse.read(UNIQUE_EVENTS)
+        unique = warehouse.read(UNIQUE_EVENTS)
         for mart in chosen:
-            warehouse.replace(mart.table, mart.summarise(sources[mart.deduplicated]))
+            warehouse.replace(mart.table, mart.summarise(unique if mart.deduplicated else events))
+
+
+def read_mart(warehouse: Warehouse, mart: Mart) -> DataFrame:
+    """A stored mart, which is empty until it is built."""
+    if warehouse.has_rows(mart.table):
+        return warehouse.read(mart.table)
+    return mart.summarise(no_rows(warehouse.spark, EVENT))
 
 
 def verify_marts(warehouse: Warehouse, chosen: Sequence[Mart] = CORE_MARTS) -> DataFrame:

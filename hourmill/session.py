@@ -33,9 +33,19 @@ def bundled_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return _default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
 
 
-def parallel_writing(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, use all cores even for few bytes: each file takes its time to create."""
-    return _default(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", 4096)
+@contextmanager
+def parallel_writing(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a partitioned write keeps all cores busy.
+
+    Few bytes are still shared out, as each file takes its time to create. A large partition is
+    cut into pieces whose size grows with the cluster, up to that of a good Parquet file.
+    """
+    piece = f"{min(128, max(8, spark.sparkContext.defaultParallelism))}m"
+    with (
+        _default(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"),
+        _default(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", piece),
+    ):
+        yield
 
 
 def adaptive_caching(spark: SparkSession) -> AbstractContextManager[None]:
@@ -44,7 +54,7 @@ def adaptive_caching(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 @contextmanager
-def _default(spark: SparkSession, key: str, value: int | bool) -> Iterator[None]:
+def _default(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
     """Use a setting for the length of a block, unless the session has one of its own."""
     if spark.conf.get(key, None) is not None:
         yield

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hourmill.functions.text import first_match
 from hourmill.schemas import LONG, TEXT, record
 from hourmill.session import bundled_listing, parallel_writing
-from hourmill.sources.folders import Folder
+from hourmill.sources.folders import Folder, no_glob
 from hourmill.sources.literals import literal_rows, no_rows
 
 logger = logging.getLogger(__name__)
@@ -39,7 +39,6 @@ _FOLDER_OF_PART = rf"(?s)\A(.*/{PARTS_COLUMN}=[^/]*)/[^/]+\z"
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 _SCHEME_AND_HOST = r"\A[^:]+:(?://[^/]*)?"
 _READ_FAILURE = re.compile(r"\[FAILED_READ_FILE[^\]]*\] .*?reading file (\S+)\.\s")
-_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
 # Sizes of compressed input, and the length of a run of lines: 2**12.
 _NOT_WORTH_SPREADING_BYTES = 1 << 20
@@ -107,7 +106,7 @@ class FileBatch:
         return FileBatch(self.folder, tuple(unreadable))
 
     def _text(self, name: str, **options: str | bool) -> DataFrame:
-        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in self.files]
+        paths = [no_glob(file.path) for file in self.files]
         with bundled_listing(self.folder.spark):
             text = self.folder.spark.read.text(paths, **options)
         return text.select(_file_name(self.folder), F.col("value").alias(name))
@@ -119,7 +118,7 @@ def list_files(folder: Folder) -> DataFrame:
         return no_rows(folder.spark, record(file_name=TEXT, path=TEXT, size=LONG))
     reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
     with bundled_listing(folder.spark):
-        return _describe(reader.load(folder.path), folder)
+        return _describe(reader.load(no_glob(folder.path)), folder)
 
 
 def watch_files(folder: Folder, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -132,7 +131,7 @@ def watch_files(folder: Folder, files_per_batch: int = FILES_PER_BATCH) -> DataF
         .option("maxFileAge", ANY_FILE_AGE)
     )
     with bundled_listing(folder.spark):
-        return _describe(reader.load(folder.path), folder)
+        return _describe(reader.load(no_glob(folder.path)), folder)
 
 
 def in_batches(

@@ -7,6 +7,7 @@ folder. So no job can remove what was there before it started.
 from __future__ import annotations
 
 import atexit
+import re
 import tempfile
 import uuid
 from contextlib import closing, suppress
@@ -23,6 +24,11 @@ def unique_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def no_glob(path: str) -> str:
+    """A path spelled so that Spark's readers take it literally and not as a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder, which need not exist yet. Names given to its methods are relative to it."""
 
@@ -50,7 +56,7 @@ class Folder:
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern."""
-        matches = self._fs.globStatus(self._locate(pattern))
+        matches = self._fs.globStatus(self._path_class(f"{no_glob(self.path)}/{pattern}"))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
@@ -123,4 +129,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in shared storage, where a lost executor cannot take them."""
     folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(no_glob(folder.path))

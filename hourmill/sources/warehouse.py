@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from hourmill.functions.times import utc_date
 from hourmill.schemas import DATE, extended
 from hourmill.session import bundled_listing, parallel_writing
-from hourmill.sources.folders import Folder, OwnFolder
+from hourmill.sources.folders import Folder, OwnFolder, no_glob
 from hourmill.sources.literals import no_rows
 
 _WRITE_PREFIX = "write="
@@ -119,8 +119,9 @@ class Warehouse:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path_of(table.name))
+        paths = [no_glob(self.folder.path_of(folder)) for folder in folders]
         with bundled_listing(self.spark):
-            return reader.parquet(*map(self.folder.path_of, folders)).select(*schema.names)
+            return reader.parquet(*paths).select(*schema.names)
 
     def register_views(self) -> None:
         """Make every table, as it is now, available to ``spark.sql`` under its name."""

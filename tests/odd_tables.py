@@ -24,7 +24,7 @@ from tests.builders import (
 
 
 def write_odd_tables(folder: Path) -> None:
-    """Write all input tables into a folder."""
+    """Write all input tables into a folder, each as a folder of two files."""
     tables = {
         "activity_events": _events(),
         "archive_lines": _numbered("file_name", _archive_files()),
@@ -40,7 +40,9 @@ def write_odd_tables(folder: Path) -> None:
         "news_profiles": _profiles(),
     }
     for name, schema in INPUT_SCHEMAS.items():
-        write_parquet(folder / f"{name}.parquet", tables[name], schema)
+        for part in range(2):
+            path = folder / f"{name}.parquet" / f"{part}.parquet"
+            write_parquet(path, tables[name][part::2], schema)
 
 
 def _numbered(name_column: str, files: dict[str, list[str]]) -> list[dict]:

@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from hourmill.cli import main
-from tests.builders import raw_event, write_file
+from hourmill.jobs.dashboard import reports
+from hourmill.jobs.events import EVENTS
+from tests.builders import event, frame, raw_event, write_file
 
 
 @pytest.fixture(autouse=True)
@@ -15,10 +17,18 @@ def utc_session(configure):
     configure("spark.sql.session.timeZone", "UTC")
 
 
-def test_landed_files_can_be_queried_with_sql(tmp_path, capsys):
-    def run(command: str, *options: str) -> None:
+@pytest.fixture
+def run(tmp_path, capsys):
+    """Run a command on the test's warehouse, and return what it printed."""
+
+    def printed_by(command: str, *options: str) -> str:
         assert main([command, f"--warehouse={tmp_path}/warehouse", *options]) == 0
+        return capsys.readouterr().out
+
+    return printed_by
+
 
+def test_landed_files_can_be_queried_with_sql(tmp_path, run):
     write_file(tmp_path / "landing/2026-03-08-4.json.gz", raw_event("a"), raw_event("b"))
     run("ingest", f"--landing={tmp_path}/landing", "--run-time=2026-03-08T05:30")
     run("summarise-hours", "--run-time=2026-03-08T11:05+05:30")
@@ -28,11 +38,19 @@ def test_landed_files_can_be_queried_with_sql(tmp_path, capsys):
     assert pq.read_table(tmp_path / "answer").to_pylist() == [{"total_commits": 4}]
 
     hours = "--first-hour=2026-03-08T04:00", "--last-hour=2026-03-08T05:00"
-    run("verify-hours", *hours, "--least-rows=1")
-    shown = capsys.readouterr().out
+    shown = run("verify-hours", *hours, "--least-rows=1")
     assert "05:00:00" in shown and "04:00:00" not in shown
 
 
+def test_the_dashboard_is_empty_until_there_is_something_to_show(spark, warehouse, run):
+    assert not any(report.count() for report in reports(warehouse).values())
+    warehouse.append(EVENTS, frame(spark, [event()]))
+    run("refresh-marts", "--loaded-since=2026-03-01T00:00")
+    assert "ada/mill" in run("dashboard", "--report=repositories")
+    with pytest.raises(SystemExit, match="bots, developers"):
+        run("dashboard", "--report=weather")
+
+
 def test_a_named_query_is_shown(test_data, capsys):
     assert main(["query", "--name=table_freshness", f"--data-dir={test_data}/sf0.001"]) == 0
     assert "unstamped_rows" in capsys.readouterr().out

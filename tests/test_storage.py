@@ -26,6 +26,13 @@ def test_a_missing_table_reads_as_empty(warehouse):
         warehouse.read(Table("undeclared"))
 
 
+def test_a_warehouse_may_lie_in_an_oddly_named_folder(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "year=2026" / "a [b] {c}%41"))
+    for event_id in "ab":
+        warehouse.append(EVENTS, frame(spark, [event(event_id)]))
+    assert ids(warehouse.read(EVENTS)) == ["a", "b"]
+
+
 def test_changes_of_a_block_appear_together_or_not_at_all(spark, warehouse):
     reader = Warehouse(spark, warehouse.folder.path)
     with pytest.raises(InterruptedError), warehouse.atomically():
@@ -50,6 +57,16 @@ def test_replacing_days_leaves_other_days_and_earlier_readers_alone(spark, wareh
     assert set(kept.inputFiles()) < set(warehouse.read(EVENTS).inputFiles())
 
 
+def test_a_large_day_is_written_by_several_tasks_and_a_small_one_by_one(spark, warehouse):
+    table = Table("skewed", day="day")
+    rows = spark.range(0, 400_000, numPartitions=16).selectExpr(
+        "IF(id % 1000 = 0, DATE '2026-03-01', NULL) AS day", "sha2(string(id), 256) AS text"
+    )
+    warehouse.append(table, rows)
+    assert len(warehouse.read(table, [None]).inputFiles()) > 2
+    assert len(warehouse.read(table, [date(2026, 3, 1)]).inputFiles()) == 1
+
+
 def test_jobs_may_overlap_on_different_tables_but_not_on_one(spark, warehouse):
     other = Warehouse(spark, warehouse.folder.path)
     with warehouse.atomically():
@@ -97,7 +114,7 @@ def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
 
 
 def test_files_keep_their_names_and_their_lines(spark, tmp_path):
-    root = tmp_path / "odd folder"
+    root = tmp_path / "odd [folder]"
     files = {"a.gz": ["1", "", "2\r"], "deep/er/b c+d%41[e].txt": ["é\u2028"]}
     for name, lines in files.items():
         write_file(root / name, *lines)
