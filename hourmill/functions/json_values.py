@@ -40,6 +40,10 @@ _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d
 _END_OF_TIME_WITHOUT_ZONE = r":\d\d:[\d.]+\z"
 _LIKE_OTHER_JSON = r"(?s)\A(?:true|false|-?\d++[.eE][\d.eE+-]++|[\[{].*[\]}])\z"
 
+# Casts to these types succeed for every object and for every array, and copy none of its content.
+_ANY_OBJECT = "struct<_: boolean>"
+_ANY_ARRAY = f"array<{_ANY_OBJECT}>"
+
 
 @dataclass(frozen=True)
 class JsonValue:
@@ -60,9 +64,9 @@ class JsonValue:
         """Whether converting to ``data_type`` would lose a non-null value, at any depth."""
         return F.expr(self._misfits(data_type))
 
-    def is_present(self) -> Column:
-        """Whether the key is there, even with a null value."""
-        return F.expr(f"{self._is_object()} OR {self._get('variant')} IS NOT NULL")
+    def keys(self) -> Column:
+        """The keys of an object, also those with a null value; null if the value is no object."""
+        return F.expr(f"map_keys({self._get(f'map<string, {_ANY_OBJECT}>')})")
 
     def is_object(self) -> Column:
         """Whether the value is a JSON object."""
@@ -91,7 +95,7 @@ class JsonValue:
 
     def element_count(self) -> Column:
         """The length of an array, found without copying it; null if the value is no array."""
-        return F.expr(f"array_size({self._get('array<boolean>')})")
+        return F.expr(f"array_size({self._get(_ANY_ARRAY)})")
 
     def entries(self) -> Column:
         """An object as a map from its keys to VARIANT values; null if the value is no object."""
@@ -101,7 +105,7 @@ class JsonValue:
         """One of object, array, string, boolean, null and number; null if the key is absent."""
         return F.expr(
             f"""CASE WHEN {self._is_object()} THEN 'object'
-                     WHEN {self._get("array<boolean>")} IS NOT NULL THEN 'array'
+                     WHEN {self._get(_ANY_ARRAY)} IS NOT NULL THEN 'array'
                      ELSE decode({self._spark_type()}, 'STRING', 'string', 'BOOLEAN', 'boolean',
                                  'VOID', 'null', NULL, NULL, 'number') END"""
         )
@@ -152,8 +156,7 @@ class JsonValue:
         return self._get("string")
 
     def _is_object(self) -> str:
-        # This cast succeeds for every object and for nothing else, and copies nothing.
-        return f"({self._get('struct<_: boolean>')} IS NOT NULL)"
+        return f"({self._get(_ANY_OBJECT)} IS NOT NULL)"
 
     def _is_string(self) -> str:
         return f"{self._spark_type()} = 'STRING'"

@@ -79,15 +79,16 @@ def migrate_to_stamped(
     old one goes in one step, and only if both have the same number of rows.
     """
     with warehouse.atomically():
-        if new.name != old.name and warehouse.has_rows(new):
-            raise FileExistsError(f"{new.name} has rows already")
         history = warehouse.read(old)
+        if "etl_create_ts" in history.columns:
+            raise ValueError(f"{old.name} has stamps already, which migrating it would erase")
+        if new.name == old.name or warehouse.has_rows(new):
+            raise ValueError(f"the name {new.name} is taken")
         stamps = {"etl_create_ts": F.lit(None), "etl_create_id": F.lit(PROCESSOR_ID)}
-        warehouse.replace(new, history.withColumns(stamps))
+        warehouse.append(new, history.withColumns(stamps), regroup=False)
         expected, copied = history.count(), warehouse.read(new).count()
         if copied != expected:
             raise RowCountMismatch(f"{old.name} has {expected} rows but its copy has {copied}")
-        if new.name != old.name:
-            warehouse.drop(old)
+        warehouse.drop(old)
     warehouse.remove_own_unused_folders()
     return copied

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourmill.functions.json_values import JsonValue
 from hourmill.functions.text import all_labels, first_label
+from hourmill.operators.caching import computed_once
 from hourmill.operators.json_parsing import SkimmedJson, WholeJson, is_parsed
 from hourmill.operators.ranking import top_per_group
 from hourmill.plans.raw_events import REQUIRED_KEYS, is_record
@@ -71,6 +72,7 @@ _GOOD_PRESENCE_PERCENT = 99
 _LEAST_REQUIRED_PRESENCE_PERCENT = 90
 
 _EVENT = WholeJson("raw_line")
+_PARENTS = {"root": _EVENT.root, "actor": _EVENT["actor"], "repo": _EVENT["repo"]}
 
 
 def _records(lines: DataFrame, parser: WholeJson = _EVENT) -> DataFrame:
@@ -90,8 +92,8 @@ def _unknown_type() -> Column:
 
 
 def _missing_keys() -> Column:
-    """The required keys that an object lacks. A key with a null value is not lacking."""
-    return all_labels({key: ~_EVENT[key].is_present() for key in REQUIRED_KEYS})
+    """The required keys that a line lacks, in their order; null if the line is no object."""
+    return F.array_except(F.lit(list(REQUIRED_KEYS)), _EVENT.root.keys())
 
 
 def schema_verdicts(lines: DataFrame) -> DataFrame:
@@ -99,7 +101,7 @@ def schema_verdicts(lines: DataFrame) -> DataFrame:
     findings = _EVENT.parse(lines).select(
         "file_name",
         is_record().alias("is_record"),
-        F.when(is_parsed(), _missing_keys()).alias("missing"),
+        _missing_keys().alias("missing"),
         _unknown_type().alias("unknown_type"),
     )
     missing = F.col("missing")
@@ -132,13 +134,12 @@ def schema_verdicts(lines: DataFrame) -> DataFrame:
 
 def issue_samples(lines: DataFrame, limit: int = 20) -> DataFrame:
     """The first schema issues of each file, with the ``line_id`` of each."""
-    missing = F.when(is_parsed(), F.nullif(F.array_join(_missing_keys(), ","), F.lit("")))
     # An issue applies unless its detail is null; empty text stands for an issue without detail.
     details = {
         "invalid_json": F.when(~is_parsed(), ""),
         "unknown_event_type": _unknown_type(),
-        "other_field_present": F.when(_EVENT["other"].is_present(), ""),
-        "missing_core_fields": missing,
+        "other_field_present": F.when(F.array_contains(_EVENT.root.keys(), "other"), ""),
+        "missing_core_fields": F.nullif(F.array_join(_missing_keys(), ","), F.lit("")),
     }
     in_order = F.posexplode(F.array(*details.values())).alias("position", "detail")
     issues = _records(lines).select("file_name", "line_id", in_order).where(F.isnotnull("detail"))
@@ -153,19 +154,20 @@ def issue_samples(lines: DataFrame, limit: int = 20) -> DataFrame:
 
 def field_presence(lines: DataFrame) -> DataFrame:
     """How often each expected key is there, even if only with a null value."""
-    counts = (
-        F.struct(
+
+    def counts(path: str) -> Column:
+        parent, _, key = path.rpartition(".")
+        return F.struct(
             F.lit(path).alias("field_path"),
             F.count("*").alias("total_records"),
-            F.count_if(_EVENT[path].is_present()).alias("present_records"),
+            F.count_if(F.array_contains(parent or "root", key)).alias("present_records"),
         )
-        for path in EXPECTED_KEYS + EXPECTED_NESTED_KEYS
-    )
+
     percent = F.coalesce(F.try_divide(100 * F.col("present_records"), "total_records"), F.lit(0.0))
     status = {"OK": percent >= _GOOD_PRESENCE_PERCENT, "LOW": percent > 0, "MISSING": F.lit(True)}
     return (
-        _records(lines)
-        .agg(F.inline(F.array(*counts)))
+        computed_once(_records(lines), **{name: value.keys() for name, value in _PARENTS.items()})
+        .agg(F.inline(F.array(*map(counts, EXPECTED_KEYS + EXPECTED_NESTED_KEYS))))
         .withColumns({"present_pct": percent, "status": first_label(status)})
     )
 
@@ -189,10 +191,9 @@ def coercion_nulls(lines: DataFrame) -> DataFrame:
 
 def json_types(lines: DataFrame) -> DataFrame:
     """Which keys occur at the top and within actor and repo, and with what kinds of values."""
-    parents = {"root": _EVENT.root, "actor": _EVENT["actor"], "repo": _EVENT["repo"]}
     entries = (
         F.struct(F.lit(name).alias("parent_key"), parent.entries().alias("entries"))
-        for name, parent in parents.items()
+        for name, parent in _PARENTS.items()
     )
     found = (
         _objects(lines)

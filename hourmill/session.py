@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a key keeps the last value instead of counting as malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The JVM never compiles a longer method, so very wide projections are better off split up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression slows down building wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -17,10 +17,11 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
+from datetime import MAXYEAR, MINYEAR, date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourmill.functions.times import utc_date
@@ -56,12 +57,16 @@ class Table:
             raise ValueError(f"{self.name!r} is no table name")
 
     def with_day(self, rows: DataFrame) -> DataFrame:
-        """Rows with the partition column filled in."""
-        return rows.withColumn(self.day, utc_date(self.day_of)) if self.day_of else rows
+        """Rows with the partition column filled in. Outside the years 1 to 9999 it is null."""
+        if not self.day:
+            return rows
+        day = utc_date(self.day_of) if self.day_of else F.col(self.day)
+        return rows.withColumn(self.day, F.when(F.year(day).between(MINYEAR, MAXYEAR), day))
 
     def days_in(self, rows: DataFrame) -> set[date | None]:
         """The partitions that rows belong to. The calendar bounds their number."""
-        dated = rows if self.day in rows.columns else self.with_day(rows)
+        is_stored = self.day_of and self.day in rows.columns
+        dated = rows if is_stored else self.with_day(rows)
         return {row[0] for row in dated.select(self.day).distinct().collect()}
 
 
@@ -128,15 +133,19 @@ class Warehouse:
         for table in self.tables():
             self.read(table).createOrReplaceTempView(table.name)
 
-    def append(self, table: Table, rows: DataFrame) -> set[date | None]:
+    def append(self, table: Table, rows: DataFrame, regroup: bool = True) -> set[date | None]:
         """Add rows, creating the table if need be. Returns the days that got rows.
 
         Columns that the table lacks are left out, and columns that the rows lack are null.
+
+        Args:
+            regroup: Shuffle the rows by day, which gives each day few files and still splits a
+                large day over many tasks. Needless if each task has only a day or two anyway.
         """
         with self.atomically():
             rows = table.with_day(rows)
             schema = self.schema(table) or rows.schema.toNullable()
-            added = self._write(table, rows.to(schema))
+            added = self._write(table, rows.to(schema), regroup)
             self._set(table, schema, self._folders(table) + added)
         return {_day_of_folder(folder) for folder in added}
 
@@ -187,17 +196,16 @@ class Warehouse:
     @contextmanager
     def atomically(self) -> Iterator[None]:
         """Publish all changes of the block at its end, or none if it fails. Blocks may nest."""
-        if self._draft is not None:
-            yield
-            return
-        _, before = self._published()
-        self._draft = {section: dict(entries) for section, entries in before.items()}
+        outer, before = self._draft, self._listing()
+        self._draft = draft = {section: dict(entries) for section, entries in before.items()}
         try:
             yield
-            if self._draft != before:
-                self._publish(before, self._draft)
         finally:
-            self._draft = None
+            self._draft = outer
+        if outer:
+            outer.update(draft)
+        elif draft != before:
+            self._publish(before, draft)
 
     def unused_folders(self) -> list[str]:
         """Folders that no table lists: replaced, dropped, left by a stop or still being written."""
@@ -220,12 +228,11 @@ class Warehouse:
         for folder in self._written.keys() - self._published_folders():
             self._written.pop(folder).remove(self.folder.path_of(folder))
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, regroup: bool) -> list[str]:
         target = OwnFolder(self.spark, self.folder.path_of(table.name), _WRITE_PREFIX)
         write = f"{table.name}/{target.name}"
         if table.day:
-            # Gives each day few files, and still splits a large day over many tasks.
-            by_day = rows.hint("rebalance", table.day)
+            by_day = rows.hint("rebalance", table.day) if regroup else rows
             clustered = by_day.sortWithinPartitions(table.day, *table.cluster_by)
             with parallel_writing(self.spark):
                 clustered.write.partitionBy(table.day).parquet(target.path)

@@ -59,11 +59,11 @@ def stop_at(monkeypatch):
     def arrange(table, occurrence: int = 1) -> None:
         append, seen = Warehouse.append, []
 
-        def failing(self, target, rows):
+        def failing(self, target, rows, **options):
             seen.append(target.name)
             if target.name == table.name and seen.count(table.name) == occurrence:
                 raise InterruptedError(f"stopped before writing {table.name}")
-            return append(self, target, rows)
+            return append(self, target, rows, **options)
 
         monkeypatch.setattr(Warehouse, "append", failing)
 

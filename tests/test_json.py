@@ -6,6 +6,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from hourmill.operators.json_parsing import SkimmedJson, WholeJson, is_parsed
@@ -127,7 +128,8 @@ def test_an_absent_key_differs_from_a_null_value(spark, parser_for):
     expected = [("{}", False, None), ('{"a":{}}', True, "object")]
     expected += [(f'{{"a":{value}}}', True, kind) for value, kind in kinds.items()]
     parser = parser_for({"a": TEXT})
+    is_present = F.array_contains(parser.root.keys(), "a")
     actual = parser.parse(texts(spark, (row[0] for row in expected))).select(
-        "text", parser["a"].is_present().alias("is_present"), parser["a"].kind().alias("kind")
+        "text", is_present.alias("is_present"), parser["a"].kind().alias("kind")
     )
     assert_same_rows(actual, expected)

@@ -41,6 +41,9 @@ def test_changes_of_a_block_appear_together_or_not_at_all(spark, warehouse):
     with warehouse.atomically():
         warehouse.append(NUMBERS, spark.range(2))
         warehouse.record_progress("counting", 2)
+        with pytest.raises(InterruptedError), warehouse.atomically():
+            warehouse.drop(NUMBERS)
+            raise InterruptedError
         assert (warehouse.read(NUMBERS).count(), reader.read(NUMBERS).count()) == (2, 0)
     assert (reader.read(NUMBERS).count(), reader.progress("counting")) == (2, 2)
     assert len(reader.unused_folders()) == 1
@@ -57,6 +60,12 @@ def test_replacing_days_leaves_other_days_and_earlier_readers_alone(spark, wareh
     assert set(kept.inputFiles()) < set(warehouse.read(EVENTS).inputFiles())
 
 
+def test_a_time_outside_the_calendar_is_stored_without_a_day(spark, warehouse):
+    ancient = "TIMESTAMP '0001-01-01 00:00:00+01:00' AS created_at"
+    assert warehouse.append(EVENTS, spark.range(1).selectExpr(ancient)) == {None}
+    assert warehouse.read(EVENTS).where("created_at IS NOT NULL").count() == 1
+
+
 def test_a_large_day_is_written_by_several_tasks_and_a_small_one_by_one(spark, warehouse):
     table = Table("skewed", day="day")
     rows = spark.range(0, 400_000, numPartitions=16).selectExpr(

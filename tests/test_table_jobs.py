@@ -133,14 +133,20 @@ def test_stamps_are_added_without_rewriting_a_row(spark, warehouse):
     stamped = warehouse.read(EVENTS).select("event_id", "etl_create_id")
     assert_same_rows(stamped, [("old", None), ("new", "EVENT_PROCESSOR")])
     assert old_files < files_of(warehouse, EVENTS)
+    with pytest.raises(ValueError, match="has stamps already"):
+        maintenance.migrate_to_stamped(warehouse)
 
 
 def test_a_migration_drops_the_old_table_only_if_no_row_is_lost(spark, warehouse, monkeypatch):
     rows = [event("a", payload_issue_labels=[]), event("a"), event(None, None)]
     warehouse.append(maintenance.UNSTAMPED_EVENTS, frame(spark, rows))
     append = Warehouse.append
+
+    def losing_a_row(self, table, rows, **options):
+        return append(self, table, rows.limit(2), **options)
+
     with monkeypatch.context() as lossy, pytest.raises(maintenance.RowCountMismatch):
-        lossy.setattr(Warehouse, "append", lambda self, to, rows: append(self, to, rows.limit(2)))
+        lossy.setattr(Warehouse, "append", losing_a_row)
         maintenance.migrate_to_stamped(warehouse)
     assert [table.name for table in warehouse.tables()] == ["events"]
 
