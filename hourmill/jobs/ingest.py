@@ -139,7 +139,7 @@ def write_staged(
     """Write events as gzip NDJSON, apart by their ``file_name``. All appear at once."""
     folder = OwnFolder(events.sparkSession, staging, "_run-")
     (
-        events.select(staged_name(F.col("file_name")).alias(files.PARTS_COLUMN), *EVENT.names)
+        events.select(files.parts_of(staged_name(F.col("file_name"))), *EVENT.names)
         .write.partitionBy(files.PARTS_COLUMN)
         .options(maxRecordsPerFile=rows_per_file, ignoreNullFields=False, **_STAGED_TIMES)
         .json(folder.path, compression="gzip")

@@ -95,14 +95,15 @@ def ingest_comments(
     with _new_list(warehouse, documents, "comments") as items:
         new = _stamped(snapshots.comments(items), run_time)
         stored = warehouse.read(COMMENTS)
+        orphans = stored.where(F.isnull("story_id")).select(*new.columns)
         story_ids = snapshots.stories(items).select("story_id")
         places = snapshots.comment_places(
-            new.union(stored.select(*new.columns)),
-            story_ids.union(warehouse.read(STORY_LISTINGS).select("story_id")),
-            known_items,
+            unplaced=new.union(orphans),
+            placed=stored.where(F.isnotnull("story_id")),
+            story_ids=story_ids.union(warehouse.read(STORY_LISTINGS).select("story_id")),
+            known_items=known_items,
         )
         latest = latest_per_key(new, "comment_id", snapshots.LISTING_VERSION)
-        orphans = stored.where(F.isnull("story_id")).select(*new.columns)
         adopted = orphans.join(places.where(F.isnotnull("story_id")), "comment_id")
         with cached(latest.join(places, "comment_id").union(adopted)) as changes:
             upsert(warehouse, COMMENTS, changes, "comment_id", _COMMENT_VERSION)

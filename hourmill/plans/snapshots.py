@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -119,31 +120,41 @@ def comments(items: DataFrame) -> DataFrame:
 
 
 def comment_places(
-    listed_comments: DataFrame, listed_stories: DataFrame, known_items: DataFrame
+    unplaced: DataFrame, placed: DataFrame, story_ids: DataFrame, known_items: DataFrame
 ) -> DataFrame:
-    """``story_id``, ``depth`` and ``parent_author`` per ``comment_id``.
+    """``story_id``, ``depth`` and ``parent_author`` per ``comment_id`` of the unplaced comments.
 
-    What an id stands for is decided by the listed comments first, then by the listed stories,
-    and only then by the fetches in ``known_items``.
+    What an id stands for is decided by the first argument that has it. A chain is followed only
+    as far as a placed comment, so the work grows with the new comments and not with history.
+
+    Args:
+        unplaced: Listings of comments.
+        placed: Stored comments that know their story and depth.
+        story_ids: The ``story_id`` of listed stories.
+        known_items: Fetches of further items.
     """
-    as_comments = listed_comments.select(
-        F.lit(3).alias("trust"),
-        F.col("comment_id").alias("item_id"),
-        F.lit("comment").alias("item_type"),
-        "parent_id",
-        "author",
-        *LISTING_VERSION,
-    )
-    as_stories = listed_stories.select(
-        F.lit(2).alias("trust"),
-        F.col("story_id").alias("item_id"),
-        F.lit("story").alias("item_type"),
+    parents = unplaced.select("parent_id").union(known_items.select("parent_id")).toDF("item_id")
+
+    def as_ends_of_chains(ids: DataFrame) -> DataFrame:
+        needed = ids.toDF("item_id").distinct().join(parents.distinct(), "item_id", "left_semi")
+        return needed.withColumn("item_type", F.lit("story"))
+
+    sources = [
+        unplaced.selectExpr("comment_id AS item_id", "'comment' AS item_type", "*"),
+        as_ends_of_chains(placed.select("comment_id").union(story_ids)),
+        known_items,
+    ]
+    candidates = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        (items.withColumn("trust", F.lit(-rank)) for rank, items in enumerate(sources)),
     )
-    as_known = known_items.select(
-        F.lit(1).alias("trust"), "item_id", "item_type", "parent_id", "author", "fetched_at"
+    places = place_comments(latest_per_key(candidates, "item_id", ["trust", *LISTING_VERSION]))
+    above = placed.select(
+        F.col("comment_id").alias("story_id"), F.struct("story_id", "depth", "author").alias("end")
     )
-    candidates = as_comments.unionByName(as_stories, allowMissingColumns=True).unionByName(
-        as_known, allowMissingColumns=True
+    return places.join(above, "story_id", "left").selectExpr(
+        "comment_id",
+        "coalesce(end.story_id, story_id) AS story_id",
+        "depth + coalesce(end.depth, 0) AS depth",
+        "IF(depth = 1, end.author, parent_author) AS parent_author",
     )
-    items = latest_per_key(candidates, "item_id", ["trust", *LISTING_VERSION])
-    return place_comments(items).select("comment_id", "story_id", "depth", "parent_author")

@@ -42,8 +42,10 @@ def parallel_writing(spark: SparkSession) -> Iterator[None]:
     Few bytes are still shared out, as each file takes its time to create. A large partition is
     cut into pieces whose size grows with the cluster, up to that of a good Parquet file.
     """
-    piece = f"{min(128, max(8, spark.sparkContext.defaultParallelism))}m"
+    cores = spark.sparkContext.defaultParallelism
+    piece = f"{min(128, max(8, cores))}m"
     with (
+        _default(spark, "spark.sql.files.minPartitionNum", 3 * cores),
         _default(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"),
         _default(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", piece),
     ):

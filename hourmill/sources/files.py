@@ -1,8 +1,8 @@
 """Delivered text files: finding the new ones, reading them in batches, and writing them.
 
 A file is named by its path below the delivery folder. Spark cannot give a file a name, and one
-task should not have to write a large one, so a file may also be a folder ``object=<name>`` of
-parts. If such a folder is delivered twice, the one whose path sorts last supersedes the other.
+task should not have to write a large one, so a file may also be a folder ``object=<name>.parts``.
+If such a folder is delivered twice, the one whose path sorts last supersedes the other.
 """
 
 from __future__ import annotations
@@ -34,9 +34,8 @@ PARTS_COLUMN = "object"
 ANY_FILE_AGE = "36500d"
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_PART = rf"(?:\A|/){PARTS_COLUMN}=([^/]*)/[^/]+\z"
-_FOLDER_OF_PART = rf"(?s)\A(.*/{PARTS_COLUMN}=[^/]*)/[^/]+\z"
-_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_NAME_OF_PART = rf"(?:\A|/){PARTS_COLUMN}=([^/]*)\.parts/[^/]+\z"
+_FOLDER_OF_PART = rf"(?s)\A(.*/{PARTS_COLUMN}=[^/]*\.parts)/[^/]+\z"
 _SCHEME_AND_HOST = r"\A[^:]+:(?://[^/]*)?"
 _READ_FAILURE = re.compile(r"\[FAILED_READ_FILE[^\]]*\] .*?reading file (\S+)\.\s")
 
@@ -164,10 +163,15 @@ def read_lines(spark: SparkSession, path: str, wanted: Column | None = None) ->
     return lines
 
 
+def parts_of(name: Column | str) -> Column:
+    """The column ``PARTS_COLUMN``. Partitioned by it, a write makes one file for each name."""
+    return F.concat(name, F.lit(".parts")).alias(PARTS_COLUMN)
+
+
 def write_lines(lines: DataFrame, name_column: str, path: str) -> None:
     """Turn a table of ``raw_line`` rows back into gzip files, in a folder that is new."""
     in_order = (
-        lines.select(F.col(name_column).alias(PARTS_COLUMN), "line_id", "raw_line")
+        lines.select(parts_of(name_column), "line_id", "raw_line")
         .repartitionByRange(PARTS_COLUMN, "line_id")
         .sortWithinPartitions(PARTS_COLUMN, "line_id")
         .drop("line_id")
@@ -196,8 +200,7 @@ def _file_name(folder: Folder) -> Column:
     depth = _without_host(folder.path).count("/")
     above = rf"{_SCHEME_AND_HOST}(?:/[^/]+){{{depth}}}/"
     below = _unescape(F.regexp_replace("_metadata.file_path", above, ""))
-    name_of_parts = F.replace(_unescape(first_match(below, _PART)), F.lit(_EMPTY_NAME))
-    return F.coalesce(name_of_parts, below).alias("file_name")
+    return F.coalesce(_unescape(first_match(below, _NAME_OF_PART)), below).alias("file_name")
 
 
 def _unescape(text: Column) -> Column:

@@ -29,6 +29,11 @@ def test_snapshots_load_once_and_orphans_find_their_story_later(warehouse, tmp_p
     assert_same_rows(run(), expected)
     assert_same_rows(run(), expected)
 
+    replies = [listed(13, parent=12), listed(14, parent=13), listed(15, parent=1)]
+    write_file(folder / "3.json", snapshot([], replies))
+    expected += [(13, 1, 4, "user12", None), (14, 1, 5, "user13", None), (15, 1, 1, None, None)]
+    assert_same_rows(run(), expected)
+
     assert_same_rows(warehouse.read(news.STORY_LISTINGS).select("score"), [[1], [5]])
     assert_same_rows(warehouse.read(news.CURRENT_STORIES).select("score"), [[5]])
     quarantined = warehouse.read(news.QUARANTINE).drop("raw_json")

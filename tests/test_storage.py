@@ -6,11 +6,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from hourmill.jobs.events import EVENTS
-from hourmill.schemas import LONG, TEXT, record
-from hourmill.sources.files import in_batches, list_files, read_lines
+from hourmill.schemas import ARCHIVE_LINE, LONG, TEXT, record
+from hourmill.sources.files import in_batches, list_files, read_lines, write_lines
 from hourmill.sources.folders import Folder, OwnFolder, materialize
 from hourmill.sources.warehouse import ConcurrentChange, Table, Warehouse
 from tests.builders import event, frame, write_file
@@ -132,6 +133,23 @@ def test_files_keep_their_names_and_their_lines(spark, tmp_path):
     assert_same_rows(read_lines(spark, str(root)).drop("line_id"), expected)
 
 
+def lines_named(spark, *names: str):
+    rows = [{"line_id": 1, "file_name": name, "raw_line": "x"} for name in names]
+    return frame(spark, rows, ARCHIVE_LINE)
+
+
+def test_lines_written_as_files_are_read_back_under_their_odd_names(spark, tmp_path):
+    names = ["é😀.gz", "a\nb\t", "", " ", "/..", "_a", "a._COPYING_", "__HIVE_DEFAULT_PARTITION__"]
+    write_lines(lines_named(spark, *names), "file_name", str(tmp_path / "files"))
+    lines = read_lines(spark, str(tmp_path / "files")).drop("line_id")
+    assert_same_rows(lines, [(name, "x") for name in names])
+
+
+def test_a_name_too_long_for_the_file_system_fails_the_write(spark, tmp_path):
+    with pytest.raises(Py4JJavaError, match="TASK_WRITE_FAILED"):
+        write_lines(lines_named(spark, "long" * 100), "file_name", str(tmp_path / "files"))
+
+
 def test_batches_cover_every_file_that_is_not_done(spark, tmp_path):
     for name in "abcdef":
         write_file(tmp_path / name, name)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 from datetime import date, timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -133,7 +132,7 @@ def test_watermarked_streams_append_each_result_once_and_drop_what_is_too_late(
 
 
 def test_raw_files_are_ingested_once_across_restarts(warehouse, tmp_path, stop_after_publishing):
-    landing: Path = tmp_path / "landing"
+    landing = tmp_path / "landing"
 
     def catch_up() -> None:
         stream = arrivals.ingest_arriving_files(warehouse, str(landing), run_time=at("03-11 01:00"))
@@ -150,10 +149,23 @@ def test_raw_files_are_ingested_once_across_restarts(warehouse, tmp_path, stop_a
     assert warehouse.read(ingest.FILE_RESULTS).count() == 2
 
 
+def test_a_file_whose_parts_are_announced_in_different_batches_loads_wholly_and_once(
+    warehouse, tmp_path
+):
+    parts = tmp_path / "staging" / "object=processed%2Flarge.ndjson.gz.parts"
+    for event_id in "abc":
+        write_file(parts / f"part-{event_id}.gz", staged_event(event_id))
+    stream = arrivals.load_arriving_files(warehouse, str(parts.parent), files_per_batch=1)
+    stream.awaitTermination()
+    assert stream.lastProgress.batchId == 2
+    assert ids(warehouse.read(EVENTS)) == ["a", "b", "c"]
+    assert_same_rows(loading.load_attempts(warehouse).select("rows_loaded"), [[3]])
+
+
 def test_a_stop_before_the_ledger_doubles_no_rows_and_a_bad_file_stops_nothing(
     warehouse, tmp_path, stop_at
 ):
-    staging: Path = tmp_path / "staging"
+    staging = tmp_path / "staging"
     write_file(staging / "processed/good.ndjson.gz", staged_event("a"))
     write_file(staging / "processed/bad.ndjson.gz", staged_event("b"), "{")
     stop_at(loading.LOAD_LEDGER)
