@@ -60,9 +60,15 @@ class JsonValue:
         """The value as ``data_type``, by the rules of this module."""
         return F.expr(self._converted(data_type))
 
-    def misfits(self, data_type: DataType) -> Column:
-        """Whether converting to ``data_type`` would lose a non-null value, at any depth."""
-        return F.expr(self._misfits(data_type))
+    def misfits(self, schema: StructType, converted: str) -> Column:
+        """The fields of an object whose conversion lost a non-null value, at any depth.
+
+        Args:
+            converted: The column that holds this value converted to ``schema``.
+        """
+        lost = self._lost_in_fields(schema, converted)
+        names = (f"IF({is_lost}, '{name}', '')" for name, is_lost in lost.items())
+        return F.expr(f"array_remove(array({', '.join(names)}), '')")
 
     def keys(self) -> Column:
         """The keys of an object, also those with a null value; null if the value is no object."""
@@ -131,17 +137,20 @@ class JsonValue:
                 return f"transform({items}, item -> {item})"
         raise TypeError(f"JSON values do not convert to {data_type.simpleString()}")
 
-    def _misfits(self, data_type: DataType) -> str:
+    def _lost_in_fields(self, schema: StructType, converted: str) -> dict[str, str]:
+        return {f.name: self[f.name]._lost(f.dataType, f"{converted}.`{f.name}`") for f in schema}
+
+    def _lost(self, data_type: DataType, converted: str) -> str:
         is_filled = f"{self._content()} IS NOT NULL"
         match data_type:
             case StructType():
-                in_fields = " OR ".join(self[f.name]._misfits(f.dataType) for f in data_type)
-                return f"IF({self._is_object()}, {in_fields}, {is_filled})"
+                in_fields = " OR ".join(self._lost_in_fields(data_type, converted).values())
+                return f"IF({converted} IS NULL, {is_filled}, {in_fields})"
             case ArrayType():
-                item = JsonValue("item")._misfits(data_type.elementType)
-                in_items = f"exists({self._get('array<variant>')}, item -> {item})"
-                return f"coalesce({in_items}, {is_filled})"
-        return f"({self._converted(data_type)} IS NULL AND {is_filled})"
+                item = JsonValue("item")._lost(data_type.elementType, f"{converted}[place]")
+                in_items = f"transform({self._get('array<variant>')}, (item, place) -> {item})"
+                return f"coalesce(array_contains({in_items}, true), {is_filled})"
+        return f"({converted} IS NULL AND {is_filled})"
 
     def _child(self, key: str) -> JsonValue:
         return JsonValue(self.source, f"{self.path}.{key}")

@@ -38,7 +38,8 @@ def upsert(
         rivals = stored.join(keys, key, "left_semi").unionByName(changes, allowMissingColumns=True)
         winners = latest_per_key(rivals, key, [*version, "_is_stored"])
         untouched = stored.join(keys, key, "left_anti")
-        return warehouse.replace_days(table, days, untouched.union(winners[untouched.columns]))
+        rows = untouched.unionByName(winners, allowMissingColumns=True)
+        return warehouse.replace_days(table, days, rows)
 
 
 def upsert_repositories(warehouse: Warehouse, fetches: DataFrame) -> DataFrame:

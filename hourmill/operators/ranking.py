@@ -15,20 +15,23 @@ from pyspark.sql import functions as F
 def latest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by the ``version`` columns, with null lowest."""
     newest_first = [F.desc_nulls_last(column) for column in version]
-    return top_per_group(rows, key, newest_first, 1).select(*rows.columns)
+    return _ranked(rows, key, newest_first, 1).drop("row_rank")
 
 
 def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     """One whole row per non-null key: the lowest in ``order``."""
-    keyed = rows.where(F.isnotnull(key))
-    return top_per_group(keyed, key, [F.asc(order)], 1).select(*rows.columns)
+    return _ranked(rows.where(F.isnotnull(key)), key, [F.asc(order)], 1).drop("row_rank")
 
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], limit: int) -> DataFrame:
     """Each group's first ``limit`` rows, numbered from 1 in ``row_rank``."""
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     others = [column for column in rows.columns if column != group]
-    return rows.select(group, rank.alias("row_rank"), *others).where(F.col("row_rank") <= limit)
+    return _ranked(rows, group, order, limit).select(group, "row_rank", *others)
+
+
+def _ranked(rows: DataFrame, group: str, order: Sequence[Column], limit: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("row_rank", rank).where(f"row_rank <= {limit:d}")
 
 
 def top(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:

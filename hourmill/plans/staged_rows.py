@@ -12,7 +12,6 @@ from pyspark.sql.types import DataType, StructField
 
 from hourmill.functions.file_names import staged_name_error
 from hourmill.functions.json_values import JsonValue
-from hourmill.functions.text import all_labels
 from hourmill.operators.json_parsing import SkimmedJson, is_parsed
 from hourmill.plans.raw_events import is_record
 from hourmill.schemas import DOUBLE, EVENT, FLAG, LONG, TEXT
@@ -34,21 +33,20 @@ def typed_rows(lines: DataFrame, keep_unknown_keys: bool = False) -> DataFrame:
         lines: Rows with ``file_name`` and ``raw_line``.
         keep_unknown_keys: Also give ``unknown``, a map from all other keys to their values.
     """
-    values = (_ROW[field.name].to(field.dataType).alias(field.name) for field in EVENT)
-    misfits = all_labels({f.name: _ROW[f.name].misfits(f.dataType) for f in EVENT})
-    unknown = F.map_filter(_ROW.root.entries(), lambda key, _: ~key.isin(EVENT.names))
-    rows = (
-        _ROW.parse(lines)
-        .where(is_record())
-        .select(
-            F.col("file_name").alias("object_name"),
-            "raw_line",
-            F.struct(*values).alias("event"),
-            F.concat(all_labels({"malformed": ~is_parsed()}), misfits).alias("misfits"),
-            *([unknown.alias("unknown")] if keep_unknown_keys else []),
-        )
+    rows = _ROW.parse(lines).where(is_record()).withColumn("event", _ROW.root.to(EVENT))
+    misfits = F.when(is_parsed(), _ROW.root.misfits(EVENT, "event")).otherwise(F.lit(["malformed"]))
+    checked = rows.select(
+        F.col("file_name").alias("object_name"),
+        "raw_line",
+        "event",
+        misfits.alias("misfits"),
+        *([_unknown_entries()] if keep_unknown_keys else []),
     )
-    return rows.withColumn("raw_line", F.when(_is_bad(), F.col("raw_line")))
+    return checked.withColumn("raw_line", F.when(_is_bad(), F.col("raw_line")))
+
+
+def _unknown_entries() -> Column:
+    return F.map_filter(_ROW.root.entries(), lambda key, _: ~key.isin(EVENT.names)).alias("unknown")
 
 
 def _is_bad() -> Column:
@@ -99,7 +97,7 @@ def discover_columns(rows: DataFrame) -> list[StructField]:
         .groupBy("key")
         .agg(
             F.array_remove(F.collect_set(value.kind()), "null").alias("kinds"),
-            F.bool_or(value.misfits(LONG)).alias("needs_fractions"),
+            (F.count(value.to(LONG)) < F.count(value.content())).alias("needs_fractions"),
         )
         .orderBy("key")
         .take(MAX_NEW_COLUMNS + 1)

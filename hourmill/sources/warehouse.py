@@ -126,7 +126,7 @@ class Warehouse:
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path_of(table.name))
         paths = [no_glob(self.folder.path_of(folder)) for folder in folders]
         with bundled_listing(self.spark):
-            return reader.parquet(*paths).select(*schema.names)
+            return _conformed(reader.parquet(*paths), schema)
 
     def register_views(self) -> None:
         """Make every table, as it is now, available to ``spark.sql`` under its name."""
@@ -145,7 +145,7 @@ class Warehouse:
         with self.atomically():
             rows = table.with_day(rows)
             schema = self.schema(table) or rows.schema.toNullable()
-            added = self._write(table, rows.to(schema), regroup)
+            added = self._write(table, _conformed(rows, schema), regroup)
             self._set(table, schema, self._folders(table) + added)
         return {_day_of_folder(folder) for folder in added}
 
@@ -279,6 +279,17 @@ class Warehouse:
                 return
 
 
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Like ``DataFrame.to``, but without rebuilding nested columns that are right already."""
+    types = dict(rows.dtypes)
+
+    def value(name: str, wanted: str) -> str:
+        given = f"`{name}`" if name in types else "NULL"
+        return given if types.get(name) == wanted else f"CAST({given} AS {wanted}) AS `{name}`"
+
+    return rows.selectExpr(*(value(field.name, field.dataType.simpleString()) for field in schema))
+
+
 def _merge(before: dict, ours: dict, latest: dict) -> dict:
     """Our changes on top of what other jobs have published since we began."""
     changed = {name for name in before | ours if before.get(name) != ours.get(name)}

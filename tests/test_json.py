@@ -82,16 +82,14 @@ def texts(spark, values):
 @pytest.mark.parametrize("data_type", CONVERSIONS, ids=lambda data_type: data_type.simpleString())
 def test_a_value_converts_or_becomes_null_without_harming_others(spark, parser_for, data_type):
     expected = [
-        (f'{{"value": {value}, "next": 1}}', converted, is_lost, 1)
+        (f'{{"value": {value}, "next": 1}}', converted, ["value"] if is_lost else [], 1)
         for value, converted, is_lost in CONVERSIONS[data_type]
     ]
     parser = parser_for({"value": data_type, "next": LONG})
-    value = parser["value"]
-    actual = parser.parse(texts(spark, (row[0] for row in expected))).select(
-        "text",
-        value.to(data_type).alias("converted"),
-        value.misfits(data_type).alias("is_lost"),
-        parser["next"].to(LONG).alias("next"),
+    schema = record(value=data_type, next=LONG)
+    parsed = parser.parse(texts(spark, (row[0] for row in expected)))
+    actual = parsed.withColumn("typed", parser.root.to(schema)).select(
+        "text", "typed.value", parser.root.misfits(schema, "typed").alias("misfits"), "typed.next"
     )
     assert_same_rows(actual, expected)
 
