@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmill import schemas
+from hourmill.operators.caching import cached
 from hourmill.operators.ranking import latest_per_key
 from hourmill.plans.dimensions import FETCH_VERSION, with_change_kind
 from hourmill.sources.warehouse import Table, Warehouse
@@ -22,24 +23,33 @@ def upsert(
 ) -> set[date | None]:
     """Insert new keys, and replace stored rows by changes of a strictly greater ``version``.
 
-    Neither the order of changes nor applying them twice makes a difference. Only the stored rows
-    of changed keys are compared. Of a partitioned table only the key column is scanned, and only
-    the days that hold a changed key are rewritten. ``changes`` is read several times.
+    Neither the order of changes nor applying them twice makes a difference. Of a partitioned
+    table only the key column is scanned, and only the days that lose a row are rewritten.
+    ``changes`` is read several times.
 
     Returns:
         The days that were rewritten or added to.
     """
-    keys = changes.select(key).distinct()
+
+    def stored_rows(keys: DataFrame, days: set[date | None]) -> DataFrame:
+        return warehouse.read(table, days).join(keys, key, "left_semi")
+
+    def days_holding(keys: DataFrame, days: set[date | None]) -> set[date | None]:
+        return table.days_in(stored_rows(keys, days)) if table.day else days
+
     with warehouse.atomically():
-        days = warehouse.days(table)
-        if table.day and days:
-            days = table.days_in(warehouse.read(table).join(keys, key, "left_semi"))
-        stored = warehouse.read(table, days).withColumn("_is_stored", F.lit(True))
-        rivals = stored.join(keys, key, "left_semi").unionByName(changes, allowMissingColumns=True)
-        winners = latest_per_key(rivals, key, [*version, "_is_stored"])
-        untouched = stored.join(keys, key, "left_anti")
-        rows = untouched.unionByName(winners, allowMissingColumns=True)
-        return warehouse.replace_days(table, days, rows)
+        if not warehouse.has_rows(table):
+            return warehouse.append(table, latest_per_key(changes, key, version))
+        changed_keys = changes.select(key).distinct()
+        contested = days_holding(changed_keys, warehouse.days(table))
+        rivals = stored_rows(changed_keys, contested).withColumn("_is_stored", F.lit(True))
+        candidates = rivals.unionByName(changes, allowMissingColumns=True)
+        latest = latest_per_key(candidates, key, [*version, "_is_stored"])
+        with cached(latest.where("_is_stored IS NULL").drop("_is_stored")) as winners:
+            outdated = days_holding(winners, contested)
+            kept = warehouse.read(table, outdated).join(winners, key, "left_anti")
+            rows = kept.unionByName(winners, allowMissingColumns=True)
+            return warehouse.replace_days(table, outdated, rows)
 
 
 def upsert_repositories(warehouse: Warehouse, fetches: DataFrame) -> DataFrame:

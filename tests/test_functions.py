@@ -58,6 +58,7 @@ def test_an_hour_is_named_in_utc_without_a_leading_zero(spark):
 
 
 def test_registered_domains(spark):
+    # The links, and the user name in one of them, are made up for the test.
     expected = {
         "https://www.example.com/path": "example.com",
         "http://blog.example.co.uk/article": "example.co.uk",

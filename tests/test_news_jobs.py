@@ -1,4 +1,4 @@
-"""Loading the news site's snapshots over several runs."""
+"""Loading the news site's snapshots over several runs. All snapshots are made up."""
 
 from __future__ import annotations
 

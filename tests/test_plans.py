@@ -7,6 +7,7 @@ import re
 import pytest
 
 from hourmill.jobs.events import EVENTS
+from hourmill.operators.joins import not_yet_stored
 from hourmill.plans import activity, integrity, raw_events
 from hourmill.queries import marts, monitoring, named_queries
 from hourmill.schemas import LOG_ENTRY, LONG, TEXT, record
@@ -32,6 +33,7 @@ def sample(test_data) -> str:
 
 
 def test_a_lookup_opens_only_its_days_and_takes_parameters_as_data(spark, warehouse, plan_of):
+    # The injection attempt is made up for the test.
     rows = [
         event("first", "03-01 00:00"),
         event("last", "03-01 23:59", repo_id=1),
@@ -66,6 +68,11 @@ def test_filtering_accepted_events_does_not_parse_a_line_again(spark, sample, pl
     assert plan_of(events.where("actor_id > 5 AND public")).count("from_json(") == 1
 
 
+def test_a_few_new_rows_are_checked_against_a_huge_table_before_any_shuffle(spark, plan_of):
+    plan = plan_of(not_yet_stored(spark.range(5), spark.range(10**11), "id"))
+    assert re.search(r"BroadcastHashJoin .* LeftSemi.*\n.*Range \(0, 100000000000", plan)
+
+
 @pytest.mark.parametrize(
     "name", ["most_active_users", "push_statistics", "largest_pushes", "archive_issue_samples"]
 )

@@ -1,4 +1,7 @@
-"""Streams give the batch result, in any order and batching, and when a batch is run twice."""
+"""Streams give the batch result, in any order and batching, and when a batch is run twice.
+
+The damaged lines are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Jobs that change stored tables: merges, marts, retention, migration, dead letters and logs."""
+"""Jobs that change stored tables: merges, marts, retention, migration, dead letters and logs.
+
+The damaged lines are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -75,8 +78,10 @@ def test_refreshed_marts_equal_rebuilt_ones_and_other_days_keep_their_files(spar
     untouched = [files_of(warehouse, mart.table, march(1)) for mart in marts.CORE_MARTS]
 
     warehouse.append(EVENTS, frame(spark, new))
-    for _ in range(2):
-        marts.refresh_marts(warehouse, frame(spark, new))
+    marts.refresh_marts(warehouse, frame(spark, new))
+    after_first_refresh = files_of(warehouse, marts.DEVELOPER_DAYS.table)
+    marts.refresh_marts(warehouse, frame(spark, new))
+    assert files_of(warehouse, marts.DEVELOPER_DAYS.table) == after_first_refresh
     assert [files_of(warehouse, mart.table, march(1)) for mart in marts.CORE_MARTS] == untouched
     assert march(2) not in warehouse.days(marts.DEVELOPER_DAYS.table)
     refreshed = [warehouse.read(mart.table) for mart in marts.CORE_MARTS]
