@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 from hourmill.functions.file_names import hourly_file_name
 from hourmill.functions.times import HOUR
 from hourmill.operators.calendar import every_hour
-from hourmill.schemas import TEXT, record
-from hourmill.sources.files import list_files
+from hourmill.schemas import LONG, TEXT, record
+from hourmill.sources.files import list_files, parts_folder, write_lines
 from hourmill.sources.folders import Folder, OwnFolder
 from hourmill.sources.literals import literal_rows
 
 logger = logging.getLogger(__name__)
 
+# About four times the uncompressed size of a usual hour.
+LARGEST_SINGLE_FILE_BYTES = 2 << 30
+
+_OUTCOME = record(file_name=TEXT, status=TEXT, line_count=LONG, raw_bytes=LONG)
+
 
 def land_hours(
     source: DataFrame,
@@ -26,6 +31,7 @@ def land_hours(
     first_run: datetime,
     last_run: datetime,
     landed_before: DataFrame | None = None,
+    largest_single_file: int = LARGEST_SINGLE_FILE_BYTES,
 ) -> DataFrame:
     """Do the hourly runs of a range at once. Each copies the file of the hour before its own.
 
@@ -34,6 +40,8 @@ def land_hours(
     Args:
         source: The source's files, as ``file_name``, ``line_id`` and ``raw_line``.
         landed_before: The ``file_name`` of files that landed once but may be gone by now.
+        largest_single_file: A gzip file has one writer. An hour of more bytes than this lands as
+            a folder of parts instead, which many tasks write and every job reads like a file.
 
     Returns:
         One row per run: landed, skipped or failed, and the size of a landed file.
@@ -46,51 +54,51 @@ def land_hours(
     due = runs.select("file_name").join(list_files(folder), "file_name", "left_anti")
     if landed_before is not None:
         due = due.join(landed_before.select("file_name").distinct(), "file_name", "left_anti")
-    # The range of runs bounds the number of names, whatever the size of the files.
-    outcomes = _copy(source, [row.file_name for row in due.collect()], folder)
 
-    statuses = literal_rows(spark, outcomes.items(), record(file_name=TEXT, status=TEXT))
-    landed = [name for name, status in outcomes.items() if status == "landed"]
-    sizes = (
-        source.where(F.col("file_name").isin(landed))
+    # The range of runs bounds both lists, whatever the size of the files.
+    names = [row.file_name for row in due.collect()]
+    measured = (
+        _lines_of(source, names)
         .groupBy("file_name")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum(F.octet_length("raw_line") + 1).alias("raw_bytes"),
-        )
-    )
-    return (
-        runs.join(statuses, "file_name", "left")
-        .join(sizes, "file_name", "left")
-        .fillna({"status": "skipped"})
-        .select("run_time", "file_name", "status", "line_count", "raw_bytes")
+        .agg(F.count("*"), F.sum(F.octet_length("raw_line") + 1))
     )
+    sizes = {name: (lines, size) for name, lines, size in measured.collect()}
+    if absent := sorted(set(names) - sizes.keys()):
+        logger.warning("The source lacks %d hours, the first being %s", len(absent), absent[0])
+
+    is_large = {name: size > largest_single_file for name, (_, size) in sizes.items()}
+    statuses = dict.fromkeys(absent, "failed") | _copy(source, is_large, folder)
+    outcomes = [
+        (name, status, *(sizes[name] if status == "landed" else (None, None)))
+        for name, status in statuses.items()
+    ]
+    report = runs.join(literal_rows(spark, outcomes, _OUTCOME), "file_name", "left")
+    return report.fillna({"status": "skipped"}).select("run_time", *_OUTCOME.names)
+
+
+def _lines_of(source: DataFrame, names: list[str]) -> DataFrame:
+    return source.where(F.col("file_name").isin(names))
 
 
-def _copy(source: DataFrame, names: list[str], landing: Folder) -> dict[str, str]:
-    """Write the named files to a hidden folder, one task each, and then move each into place."""
+def _copy(source: DataFrame, is_large: dict[str, bool], landing: Folder) -> dict[str, str]:
+    """Write the named files to a hidden folder, and then move each into place."""
     drafts = OwnFolder(landing.spark, landing.path, "_incoming-")
+    may_split = F.col("file_name").isin([name for name in is_large if is_large[name]])
     try:
-        (
-            source.where(F.col("file_name").isin(names))
-            .repartition("file_name")
-            .sortWithinPartitions("file_name", "line_id")
-            .select("file_name", "raw_line")
-            .write.partitionBy("file_name")
-            .option("maxRecordsPerFile", 0)
-            .text(drafts.path, compression="gzip")
-        )
-        return {name: _move_into_place(drafts, landing, name) for name in names}
+        write_lines(_lines_of(source, list(is_large)), "file_name", drafts.path, may_split)
+        return {name: _move_into_place(drafts, landing, name) for name in is_large}
     finally:
         drafts.remove()
 
 
 def _move_into_place(drafts: Folder, landing: Folder, name: str) -> str:
-    partition = f"file_name={name}"
+    draft = parts_folder(name)
     try:
-        if not (parts := drafts.names(partition)):
-            raise FileNotFoundError("the source has no such file")
-        is_new = landing.take(drafts.path_of(f"{partition}/{parts[0]}"), name)
+        match drafts.names(draft):
+            case [only_part]:
+                is_new = landing.take(drafts.path_of(f"{draft}/{only_part}"), name)
+            case _:
+                is_new = landing.take(drafts.path_of(draft), draft)
     except (OSError, Py4JError) as error:
         logger.warning("Could not land %s: %s", name, error)
         return "failed"

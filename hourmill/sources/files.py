@@ -168,13 +168,25 @@ def parts_of(name: Column | str) -> Column:
     return F.concat(name, F.lit(".parts")).alias(PARTS_COLUMN)
 
 
-def write_lines(lines: DataFrame, name_column: str, path: str) -> None:
-    """Turn a table of ``raw_line`` rows back into gzip files, in a folder that is new."""
+def parts_folder(name: str) -> str:
+    """The folder that such a write makes for a name that needs no escaping."""
+    return f"{PARTS_COLUMN}={name}.parts"
+
+
+def write_lines(
+    lines: DataFrame, name_column: str, path: str, may_split: Column | bool = True
+) -> None:
+    """Turn a table of ``raw_line`` rows back into gzip files, in a folder that is new.
+
+    Args:
+        may_split: Whether several tasks may write a row's file. If not, it gets a single part.
+    """
+    cut_by = F.when(F.lit(may_split), F.col("line_id")).alias("cut_by")
     in_order = (
-        lines.select(parts_of(name_column), "line_id", "raw_line")
-        .repartitionByRange(PARTS_COLUMN, "line_id")
+        lines.select(parts_of(name_column), cut_by, "line_id", "raw_line")
+        .repartitionByRange(PARTS_COLUMN, "cut_by")
         .sortWithinPartitions(PARTS_COLUMN, "line_id")
-        .drop("line_id")
+        .drop("cut_by", "line_id")
     )
     with parallel_writing(lines.sparkSession):
         in_order.write.partitionBy(PARTS_COLUMN).text(path, compression="gzip")

@@ -67,6 +67,26 @@ def test_landing_copies_each_hour_unchanged_and_overwrites_nothing(spark, landin
     assert not any(path.is_dir() for path in landing.iterdir())
 
 
+def test_an_oversized_hour_lands_in_parts_that_together_are_the_file(spark, tmp_path):
+    source = spark.range(6000).selectExpr(
+        "id AS line_id",
+        "format_string('2026-03-08-%d.json.gz', IF(id < 4000, 1, 2)) AS file_name",
+        "concat(id, ' ', md5(string(id))) AS raw_line",
+    )
+
+    def land():
+        runs = at("03-08 02:30"), at("03-08 03:30")
+        return land_hours(source, str(tmp_path), *runs, largest_single_file=100_000)
+
+    assert_same_rows(land().select("status", "line_count"), [("landed", 4000), ("landed", 2000)])
+    assert (tmp_path / "2026-03-08-2.json.gz").is_file()
+    parts = sorted(tmp_path.glob("object=2026-03-08-1.json.gz.parts/part-*"))
+    lines = gzip.decompress(b"".join(part.read_bytes() for part in parts)).splitlines()
+    assert len(parts) > 1
+    assert [int(line.split()[0]) for line in lines] == list(range(4000))
+    assert_same_rows(land().select("status"), [["skipped"]] * 2)
+
+
 def test_the_flow_resumes_after_a_stop_without_losing_or_repeating_a_file(
     warehouse, landing, staging, stop_at
 ):
