@@ -39,13 +39,8 @@ def file_name_errors(name: Column) -> Column:
     A name of the wrong shape has one error. A name of the right shape has one for each number
     that is out of range; the day is not checked against the month.
     """
-    shape_error = first_label(
-        {
-            "not_gz": ~name.endswith(".gz"),
-            "not_json_gz": ~name.endswith(RAW_ENDING),
-            "bad_format": F.lit(True),
-        }
-    )
+    endings = {"not_gz": ~name.endswith(".gz"), "not_json_gz": ~name.endswith(RAW_ENDING)}
+    shape_error = first_label(endings, otherwise="bad_format")
     range_errors = all_labels(
         {
             f"bad_{number}": ~name.rlike(rf"\A(?:\d+-){{{earlier}}}{in_range}\D")

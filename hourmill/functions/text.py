@@ -18,9 +18,9 @@ def first_match(text: Column | str, pattern: str) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
 
 
-def first_label(tests: Mapping[str, Column]) -> Column:
-    """The label of the first test that holds, or null."""
-    return F.coalesce(*(F.when(test, label) for label, test in tests.items()))
+def first_label(tests: Mapping[str, Column], otherwise: str | None = None) -> Column:
+    """The label of the first test that holds."""
+    return F.coalesce(*(F.when(test, label) for label, test in tests.items()), F.lit(otherwise))
 
 
 def all_labels(tests: Mapping[str, Column]) -> Column:

@@ -65,17 +65,18 @@ def load_files(
 
 def load_batch(warehouse: Warehouse, batch: FileBatch, table: Table) -> None:
     """Load the good files of a batch, and keep the rows that make the others fail."""
+    added = staged_rows.discovered_earlier(warehouse.schema(table))
 
     def load(readable: FileBatch) -> None:
         job_id = new_job_id()
-        typed = staged_rows.typed_rows(readable.lines(_is_staged()))
+        typed = staged_rows.typed_rows(readable.lines(_is_staged()), keep_unknown_keys=bool(added))
         with cached(typed) as rows, warehouse.atomically():
             bad = staged_rows.bad_rows(rows)
             warehouse.append(BAD_STAGED_ROWS, bad.select(job_id, "*").hint("rebalance"))
             # A batch has a bounded number of files, so their names can be broadcast.
             failed = F.broadcast(staged_rows.failed_files(rows))
             good = rows.join(failed, "object_name", "left_anti")
-            warehouse.append(table, good.select("object_name", "event.*"))
+            warehouse.append(table, staged_rows.with_new_columns(good, added))
             outcomes = staged_rows.load_outcomes(rows, readable.names())
             record_loads(warehouse, table, outcomes, job_id)
 

@@ -62,8 +62,8 @@ def retry(messages: DataFrame, run_time: datetime) -> DataFrame:
             "not_retryable": F.col("error_type").isin(*PERMANENT_ERRORS),
             "exhausted": F.col("retry_count") >= F.col("max_retries"),
             "requeued": F.size(broken_rules(FLAT_EVENT, run_time)) > 0,
-            "recovered": F.lit(True),
-        }
+        },
+        otherwise="recovered",
     )
     results = {
         "next_retry_count": F.col("retry_count") + (F.col("outcome") == "requeued").cast("int"),

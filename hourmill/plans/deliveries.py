@@ -148,14 +148,13 @@ def load_audit(notices: DataFrame, jobs: DataFrame) -> DataFrame:
         "loaded_again": F.expr("successes > 1"),
         "never_tried": F.expr("attempts = 0"),
         "unfinished": F.expr("attempts > successes + failures"),
-        "failed": F.lit(True),
     }
     return (
         _staged_objects(notices)
         .join(attempts, _OBJECT, "left")
         .fillna(0)
         .where(F.col("successes") != 1)
-        .withColumn("status", first_label(status))
+        .withColumn("status", first_label(status, otherwise="failed"))
     )
 
 

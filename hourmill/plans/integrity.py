@@ -100,7 +100,7 @@ def hour_checks(
     )
     rows = F.col("row_count")
     status = first_label(
-        {"missing": rows == 0, "low": rows < least_rows, "high": rows > most_rows, "ok": rows > 0}
+        {"missing": rows == 0, "low": rows < least_rows, "high": rows > most_rows}, otherwise="ok"
     )
     passed = F.isnotnull("hour") & (status == "ok") & (F.col("duplicate_ids") == 0)
     return hours.withColumns({"volume_status": status, "passed": passed})

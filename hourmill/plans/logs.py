@@ -127,8 +127,8 @@ def message_counts(logs: DataFrame, zone: str = DASHBOARD_ZONE) -> DataFrame:
             "loaded": text.rlike(_LOADED_ROWS),
             "load_failed": text.contains("Failed to load"),
             "deleted": text.contains("Deleted source file"),
-            "other": F.lit(True),
-        }
+        },
+        otherwise="other",
     )
     rows = F.when(F.col("message_class") == "loaded", F.coalesce(_number(_LOADED_ROWS), F.lit(0)))
     return (

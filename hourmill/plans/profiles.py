@@ -164,11 +164,11 @@ def field_presence(lines: DataFrame) -> DataFrame:
         )
 
     percent = F.coalesce(F.try_divide(100 * F.col("present_records"), "total_records"), F.lit(0.0))
-    status = {"OK": percent >= _GOOD_PRESENCE_PERCENT, "LOW": percent > 0, "MISSING": F.lit(True)}
+    status = {"OK": percent >= _GOOD_PRESENCE_PERCENT, "LOW": percent > 0}
     return (
         computed_once(_records(lines), **{name: value.keys() for name, value in _PARENTS.items()})
         .agg(F.inline(F.array(*map(counts, EXPECTED_KEYS + EXPECTED_NESTED_KEYS))))
-        .withColumns({"present_pct": percent, "status": first_label(status)})
+        .withColumns({"present_pct": percent, "status": first_label(status, otherwise="MISSING")})
     )
 
 
@@ -207,12 +207,12 @@ def json_types(lines: DataFrame) -> DataFrame:
         [("root", key, 0) for key in EXPECTED_KEYS],
         record(parent_key=TEXT, key_name=TEXT, count=LONG),
     )
-    status = {
-        "nested": F.col("parent_key") != "root",
-        "missing": F.col("record_count") == 0,
-        "expected": F.col("key_name").isin(*EXPECTED_KEYS),
-        "unexpected": F.lit(True),
-    }
+    status = (
+        F.when(F.col("parent_key") != "root", "nested")
+        .when(F.col("record_count") == 0, "missing")
+        .when(F.col("key_name").isin(*EXPECTED_KEYS), "expected")
+        .otherwise("unexpected")
+    )
     return (
         found.unionByName(expected, allowMissingColumns=True)
         .groupBy("parent_key", "key_name")
@@ -220,7 +220,7 @@ def json_types(lines: DataFrame) -> DataFrame:
             F.sum("count").alias("record_count"),
             F.sort_array(F.collect_set("kind")).alias("json_types"),
         )
-        .withColumns({"is_mixed": F.size("json_types") > 1, "status": first_label(status)})
+        .withColumns({"is_mixed": F.size("json_types") > 1, "status": status})
     )
 
 

@@ -152,7 +152,11 @@ def rule_counts(validated: DataFrame) -> DataFrame:
 
 
 def file_results(validated: DataFrame, seconds: float) -> DataFrame:
-    """Per file its counts, whether it succeeded, and the completion line that monitoring reads."""
+    """Per file its counts, whether it succeeded, and the completion line that monitoring reads.
+
+    Args:
+        seconds: How long the batch took. Its files are processed together, so all state this.
+    """
     counts = validated.groupBy("file_name").agg(
         F.count("reasons").alias("records_in"),
         F.count_if(is_accepted()).alias("records_out"),

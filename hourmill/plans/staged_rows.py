@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField
+from pyspark.sql.types import DataType, StructField, StructType
 
 from hourmill.functions.file_names import staged_name_error
 from hourmill.functions.json_values import JsonValue
@@ -18,8 +18,8 @@ from hourmill.schemas import DOUBLE, EVENT, FLAG, LONG, TEXT
 
 MAX_NEW_COLUMNS = 10_000
 
-# Names that the stored table uses for its folders, so that no new column may take them.
-_RESERVED_NAMES = ("event_date", "write")
+# The names of a stored table's folders and of a row's origin, which no new column may take.
+_RESERVED_NAMES = ("event_date", "write", "file_name", "object_name")
 
 _ROW = SkimmedJson("raw_line", {field.name: field.dataType for field in EVENT})
 
@@ -129,16 +129,24 @@ def _column_names(keys: Iterable[str]) -> dict[str, str]:
 
 
 def with_new_columns(rows: DataFrame, columns: Sequence[StructField]) -> DataFrame:
-    """The events of typed rows, followed by the discovered columns."""
-    return rows.select(
-        "event.*",
-        *(
-            F.try_element_at("unknown", F.lit(column.metadata["key"]))
-            .cast(column.dataType)
-            .alias(column.name, metadata=column.metadata)
-            for column in columns
-        ),
-    )
+    """The events of typed rows and their discovered columns, in which a misfit becomes null."""
+
+    def raw(column: StructField) -> Column:
+        return F.try_element_at("unknown", F.lit(column.metadata["key"])).alias(column.name)
+
+    def typed(column: StructField) -> Column:
+        value = JsonValue(f"`{column.name}`")
+        if column.dataType in (LONG, FLAG):
+            return value.to(column.dataType)
+        return value.content().try_cast(column.dataType)
+
+    events = rows.select("object_name", "event.*", *map(raw, columns))
+    return events.withColumns({column.name: typed(column) for column in columns})
+
+
+def discovered_earlier(schema: StructType) -> list[StructField]:
+    """Those columns of a table that :func:`discover_columns` made."""
+    return [column for column in schema if "key" in column.metadata]
 
 
 def column_fill(events: DataFrame) -> DataFrame:

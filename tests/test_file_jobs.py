@@ -210,7 +210,9 @@ def test_a_reload_replaces_all_or_nothing_and_types_the_new_columns(
     assert ids(warehouse.read(EVENTS)) == ["old"]
 
     loading.reload_table(warehouse, str(staging))
+    write_file(staging / "processed/later.ndjson.gz", staged_event("c", count=1.5, ratio=2, more=3))
     loading.load_files(warehouse, str(staging))
     added = warehouse.read(EVENTS).select("count", "ratio", "ok", "mixed")
     assert [data_type for _, data_type in added.dtypes] == ["bigint", "double", "boolean", "string"]
-    assert_same_rows(added, [(1, 1.0, None, "1"), (None, 0.5, True, "[2]")])
+    expected = [(1, 1.0, None, "1"), (None, 0.5, True, "[2]"), (None, 2.0, None, None)]
+    assert_same_rows(added, expected)
