@@ -64,11 +64,11 @@ class Folder:
         with closing(self._fs.open(self._locate(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_text(self, name: str, text: str) -> bool:
+    def create_file(self, name: str, content: bytes) -> bool:
         """Make a small file appear whole. Returns false if the name is taken."""
         draft = f".{unique_name()}"
         with closing(self._fs.create(self._locate(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         return self.take(self.path_of(draft), name)
 
     def take(self, source_path: str, name: str) -> bool:

@@ -275,7 +275,7 @@ class Warehouse:
         while True:
             number, latest = self._published()
             merged = {part: _merge(before[part], after[part], latest[part]) for part in latest}
-            if self._listings.create_text(f"{number + 1:010d}.json", json.dumps(merged)):
+            if self._listings.create_file(f"{number + 1:010d}.json", json.dumps(merged).encode()):
                 return
 
 

@@ -113,8 +113,8 @@ def test_an_own_folder_removes_nothing_outside_itself(spark, tmp_path):
 
 def test_a_small_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    assert folder.create_text("note", "é")
-    assert not folder.create_text("note", "other")
+    assert folder.create_file("note", "é".encode())
+    assert not folder.create_file("note", b"other")
     assert folder.read_text("note") == "é"
 
 
