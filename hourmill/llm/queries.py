@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourmill.llm.decontamination import find_benchmark_items
+from hourmill.llm.encoded_corpus import encode_corpus
 from hourmill.llm.expressions import in_fold, or_empty
 from hourmill.llm.inputs import read_table
 from hourmill.llm.language_id import identify_languages, train_identifier
+from hourmill.llm.language_model import score_corpus, train_model
+from hourmill.llm.near_duplicates import jaccard_groups
+from hourmill.llm.repeats import remove_repeats
 from hourmill.llm.token_counts import count_prefix_tokens
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -30,6 +34,21 @@ def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = N
     )
 
 
+def ngram_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a trigram model that never saw a seventh of them."""
+    corpus = encode_corpus(read_table(spark, sf_dir, "documents"), training=~in_fold(7, 2))
+    model = train_model(corpus)
+    return score_corpus(model, corpus).select(
+        "doc_id",
+        (~F.col("training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by a network that never saw a fifth of them."""
     docs = read_table(spark, sf_dir, "documents").withColumn("held_out", in_fold(5, 0))
@@ -37,6 +56,22 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identify_languages(docs.select("doc_id", "held_out", "text"), identifier).drop("text")
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses if every 100-byte string may occur only once in the corpus."""
+    return remove_repeats(read_table(spark, sf_dir, "documents"), length=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group, where documents link by a 4-word-shingle similarity of 0.85."""
+    return jaccard_groups(read_table(spark, sf_dir, "documents"), shingle_words=4, threshold=0.85)
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and how close the closest is."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
