@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourmill.llm.decontamination import find_benchmark_items
+from hourmill.llm.defaults import CONTEXT_TOKENS, RECIPE, TOKENIZER_FILE, surrogate_secret
 from hourmill.llm.encoded_corpus import encode_corpus
-from hourmill.llm.expressions import in_fold, or_empty
+from hourmill.llm.expressions import in_fold, or_empty, word_count
 from hourmill.llm.inputs import read_table
 from hourmill.llm.language_id import identify_languages, train_identifier
 from hourmill.llm.language_model import score_corpus, train_model
+from hourmill.llm.mixing import choose_blocks
 from hourmill.llm.near_duplicates import jaccard_groups
+from hourmill.llm.quality import score_quality
 from hourmill.llm.repeats import remove_repeats
+from hourmill.llm.scratch import Stored
+from hourmill.llm.surrogates import replace_entities
 from hourmill.llm.token_counts import count_prefix_tokens
 
-TOKENIZER_FILE = "piece_bpe_32k.model"
-CONTEXT_TOKENS = 4096
-
 
 def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's tokens, whether they overflow the context, and how much of it would fit."""
@@ -34,6 +36,12 @@ def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = N
     )
 
 
+def surrogate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and how many there are."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return replace_entities(docs, surrogate_secret(spark))
+
+
 def ngram_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability, by a trigram model that never saw a seventh of them."""
     corpus = encode_corpus(read_table(spark, sf_dir, "documents"), training=~in_fold(7, 2))
@@ -56,6 +64,24 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identify_languages(docs.select("doc_id", "held_out", "text"), identifier).drop("text")
 
 
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents to keep: those not too short or repetitive, and more likely good than not."""
+    scored, _ = score_quality(read_table(spark, sf_dir, "documents"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return scored.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & (F.col("quality") >= 0.5)).alias("kept"),
+        "quality",
+        "n_insults",
+    )
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses if every 100-byte string may occur only once in the corpus."""
     return remove_repeats(read_table(spark, sf_dir, "documents"), length=100).select(
@@ -81,3 +107,12 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("matches").cast("long").alias("n_items"),
         F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
     )
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words the default mix takes from each document, beside its source's target."""
+    docs = read_table(spark, sf_dir, "documents")
+    sized = Stored(docs.select("doc_id", "source", word_count("text").alias("size"))).rows
+    return choose_blocks(sized, F.col("size"), RECIPE).select(
+        "doc_id", "size", "source_size", "target", "taken", "source"
+    )
