@@ -16,8 +16,6 @@ from hourmill.operators.json_parsing import SkimmedJson, is_parsed
 from hourmill.plans.raw_events import is_record
 from hourmill.schemas import DOUBLE, EVENT, FLAG, LONG, TEXT
 
-MAX_NEW_COLUMNS = 10_000
-
 # The names of a stored table's folders and of a row's origin, which no new column may take.
 _RESERVED_NAMES = ("event_date", "write", "file_name", "object_name")
 
@@ -100,10 +98,8 @@ def discover_columns(rows: DataFrame) -> list[StructField]:
             (F.count(value.to(LONG)) < F.count(value.content())).alias("needs_fractions"),
         )
         .orderBy("key")
-        .take(MAX_NEW_COLUMNS + 1)
+        .collect()
     )
-    if len(keys) > MAX_NEW_COLUMNS:
-        raise ValueError(f"the staged files carry more than {MAX_NEW_COLUMNS} unknown keys")
     names = _column_names(row.key for row in keys)
     return [
         StructField(names[key], _type_for(kinds, needs_fractions), metadata={"key": key})
