@@ -39,6 +39,9 @@ _HUGE_INTEGER = r"\A-?\d{19,}\z"
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 _END_OF_TIME_WITHOUT_ZONE = r":\d\d:[\d.]+\z"
 _LIKE_OTHER_JSON = r"(?s)\A(?:true|false|-?\d++[.eE][\d.eE+-]++|[\[{].*[\]}])\z"
+_MAY_HAVE_FRACTION = r"[:,\[]\s*+-?\d++[.eE][\d.eE+-]++\s*+[,\]}]"
+# Whatever comes before the next number with a fraction or an exponent, and that number.
+_UP_TO_FRACTION = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
 
 # Casts to these types succeed for every object and for every array, and copy none of its content.
 _ANY_OBJECT = "struct<_: boolean>"
@@ -192,9 +195,18 @@ class SkimmedValue(JsonValue):
     shape: DataType
 
     def json(self) -> Column:
-        # Copied from the text, an object keeps the order of its keys.
-        copied = F.get_json_object(self.document, self.path)
-        return F.when(self.is_object(), copied).otherwise(super().json())
+        # Copied from the text, an object keeps the order of its keys. Spark would turn fractions
+        # into doubles on the way, so they travel as strings, marked with the document's hash.
+        document = F.col(self.document)
+        mark = F.format_string("%x:", F.xxhash64(document))
+        quoted = F.regexp_replace(document, _UP_TO_FRACTION, F.format_string('$1"%s$2"', mark))
+        marked = F.format_string(r'"?%s([\d.eE+-]+)"?', mark)
+        exact = F.regexp_replace(F.get_json_object(quoted, self.path), marked, "$1")
+        return (
+            F.when(~self.is_object() & (self.kind() == "string"), super().json())
+            .when(document.rlike(_MAY_HAVE_FRACTION), exact)
+            .otherwise(F.get_json_object(document, self.path))
+        )
 
     def _child(self, key: str) -> JsonValue:
         if not isinstance(self.shape, StructType) or key not in self.shape.names:

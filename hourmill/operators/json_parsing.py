@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 from hourmill.functions.json_values import JsonValue, SkimmedValue
 from hourmill.operators.caching import computed_once
 from hourmill.schemas import LONG, TEXT, record
+from hourmill.session import accept_repeated_keys
 
 PARSED_COLUMN = "parsed"
 
@@ -39,6 +40,7 @@ class WholeJson:
 
     def parse(self, rows: DataFrame) -> DataFrame:
         """Add the column that this parser's values and :func:`is_parsed` read."""
+        accept_repeated_keys(rows.sparkSession)
         enveloped = computed_once(rows, _envelope=F.try_parse_json(F.expr(self._envelope())))
         checked = F.when(self._holds_one_object("_envelope"), F.col("_envelope"))
         return computed_once(enveloped, **{PARSED_COLUMN: checked}).drop("_envelope")
@@ -73,6 +75,7 @@ class SkimmedJson(WholeJson):
         self.root = SkimmedValue(whole, document=text_column, field=PARSED_COLUMN, shape=shape)
 
     def parse(self, rows: DataFrame) -> DataFrame:
+        accept_repeated_keys(rows.sparkSession)
         shape = self.root.shape
         schema = record(items=ArrayType(shape), end=LONG, trouble=TEXT)
         skim = F.from_json(F.expr(self._envelope()), schema, _STRICT_SYNTAX)

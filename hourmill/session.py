@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -15,20 +17,30 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A JSON object that repeats a key keeps the last value instead of counting as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM never compiles a longer method, so very wide projections are better off split up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression slows down building wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many blocks, in any thread, are using each default of each session.
+_users: Counter[tuple[SparkSession, str]] = Counter()
+_users_lock = threading.Lock()
+
 
 def build_session(name: str = "hourmill", extra: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the sizing are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=SETTINGS | dict(extra or {})).getOrCreate()
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """From now on, a JSON object that repeats a key keeps the last value instead of being malformed.
+
+    Spark reads this from the session when a plan runs, and has no option for a single parse.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
 def bundled_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, list paths with one task per core instead of one task per path."""
     cores = spark.sparkContext.defaultParallelism
@@ -59,12 +71,18 @@ def adaptive_caching(spark: SparkSession) -> AbstractContextManager[None]:
 
 @contextmanager
 def _default(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
-    """Use a setting for the length of a block, unless the session has one of its own."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+    """Use a setting until the last block that wants it ends, unless the session has its own."""
+    with _users_lock:
+        is_ours = (spark, key) in _users or spark.conf.get(key, None) is None
+        if is_ours:
+            spark.conf.set(key, value)
+            _users[spark, key] += 1
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        with _users_lock:
+            if is_ours:
+                _users[spark, key] -= 1
+                if not _users[spark, key]:
+                    del _users[spark, key]
+                    spark.conf.unset(key)

@@ -131,3 +131,11 @@ def test_an_absent_key_differs_from_a_null_value(spark, parser_for):
         "text", is_present.alias("is_present"), parser["a"].kind().alias("kind")
     )
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("parser", [WholeJson("text"), SkimmedJson("text", {"id": LONG})])
+def test_a_repeated_key_keeps_its_last_value_in_any_session(spark, parser):
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.variant.allowDuplicateKeys", False)
+    parsed = parser.parse(frame(strict, [{"text": '{"id": 1, "id": 2}'}], record(text=TEXT)))
+    assert_same_rows(parsed.select(is_parsed(), parser["id"].to(LONG).alias("id")), [(True, 2)])
