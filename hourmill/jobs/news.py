@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hourmill import schemas
 from hourmill.functions.times import instant
+from hourmill.functions.urls import TWO_LABEL_SUFFIXES
 from hourmill.jobs.upsert import upsert
 from hourmill.operators.caching import cached
 from hourmill.operators.ranking import latest_per_key
@@ -58,7 +59,11 @@ _COMMENT_VERSION = (*snapshots.LISTING_VERSION, "depth")
 
 
 def ingest_snapshot_files(
-    warehouse: Warehouse, folder_path: str, run_time: datetime, known_items: DataFrame | None = None
+    warehouse: Warehouse,
+    folder_path: str,
+    run_time: datetime,
+    known_items: DataFrame | None = None,
+    suffixes: Sequence[str] = TWO_LABEL_SUFFIXES,
 ) -> None:
     """Load the stories and comments of all new snapshot files, and update the current stories."""
     folder = Folder(warehouse.spark, folder_path)
@@ -66,15 +71,24 @@ def ingest_snapshot_files(
     done = loaded_lists.where(F.col("count") == len(snapshots.LIST_NAMES))
     for batch in in_batches(folder, list_files(folder), done):
         with cached(batch.documents()) as documents, warehouse.atomically():
-            ingest_stories(warehouse, documents, run_time)
+            ingest_stories(warehouse, documents, run_time, suffixes)
             ingest_comments(warehouse, documents, run_time, known_items)
             merge_listed_stories(warehouse, documents)
 
 
-def ingest_stories(warehouse: Warehouse, documents: DataFrame, run_time: datetime) -> None:
-    """Append every story that the snapshots list, unless their file was loaded before."""
+def ingest_stories(
+    warehouse: Warehouse,
+    documents: DataFrame,
+    run_time: datetime,
+    suffixes: Sequence[str] = TWO_LABEL_SUFFIXES,
+) -> None:
+    """Append every story that the snapshots list, unless their file was loaded before.
+
+    Args:
+        suffixes: The endings of two labels, such as com.au, under which domains are registered.
+    """
     with _new_list(warehouse, documents, "stories") as items:
-        warehouse.append(STORY_LISTINGS, _stamped(snapshots.stories(items), run_time))
+        warehouse.append(STORY_LISTINGS, _stamped(snapshots.stories(items, suffixes), run_time))
 
 
 def ingest_comments(

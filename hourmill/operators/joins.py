@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.02
 
+_KEY_RANGES = 32
+# The Bloom filter has at most this many 64-bit words, and sets this many bits of one per key.
+_BLOOM_WORDS, _BLOOM_BITS_PER_KEY = 1 << 21, 4
+
 
 def hot_keys(facts: DataFrame, *keys: str) -> dict[str, list[Any]]:
     """Per key column, at most ``1 / HOT_SHARE`` values, among them all that exceed that share."""
@@ -36,8 +42,9 @@ def lookup(
         hot = hot_keys(facts, key)[key]
     ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isin(*hot)
-    # Unlike a random number, the input partition is the same when a lost task runs again.
-    fact_salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % ways).otherwise(0)
+    # A hash of the row is the same when a lost task runs again, and lets filters pass to the scan.
+    spread = F.pmod(F.hash(*facts.columns), F.lit(ways))
+    fact_salt = F.when(is_hot | F.isnull(key), spread).otherwise(0)
     dimension_salts = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
     added = [column for column in dimension.columns if column != key]
     return (
@@ -47,11 +54,30 @@ def lookup(
     )
 
 
-def not_yet_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Of rows with distinct keys, those that a far larger table lacks. They are read twice.
+def among(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key a far smaller one has. That one is read several times.
 
-    A plain anti join would shuffle every stored key. Asking first which stored keys are among
-    the rows lets Spark broadcast the rows' keys when they are few, and only scan the table.
+    A plain semi join would shuffle the whole table once the wanted keys are too many to broadcast.
+    Here their ranges go to the scan, and a Bloom filter of bounded size thins out the rest.
     """
-    known = stored.select(key).distinct().join(rows.select(key), key, "left_semi")
-    return rows.join(known, key, "left_anti")
+    keys = wanted.select(F.col(key).cast(stored.schema[key].dataType)).where(F.isnotnull(key))
+    slices = keys.repartitionByRange(_KEY_RANGES, key).groupBy(F.spark_partition_id())
+    bounds = slices.agg(F.min(key), F.max(key)).collect()
+    in_range = reduce(or_, (F.col(key).between(low, high) for _, low, high in bounds), F.lit(False))
+
+    word, bits = _bloom_place(key)
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_be_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    likely = stored.where(in_range).join(F.broadcast(bloom), may_be_wanted, "left_semi")
+    return likely.join(keys, key, "left_semi")
+
+
+def _bloom_place(key: str) -> tuple[Column, Column]:
+    # A shift looks only at the lowest six bits of its distance.
+    bits = (f"shiftleft(1L, hash({key}) >> {6 * number})" for number in range(_BLOOM_BITS_PER_KEY))
+    return F.pmod(F.xxhash64(key), F.lit(_BLOOM_WORDS)), F.expr(" | ".join(bits))
+
+
+def not_yet_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Of rows with distinct keys, those that a far larger table lacks. They are read repeatedly."""
+    return rows.join(among(stored.select(key), rows, key).distinct(), key, "left_anti")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourmill.functions.measures import estimate_distinct, event_type_list
-from hourmill.functions.times import as_utc, instant, utc_hour_of_day
+from hourmill.functions.times import DAY, as_utc, instant, utc_hour_of_day
 from hourmill.operators.ranking import falling, top, top_per_group
 from hourmill.operators.sequences import with_previous
 from hourmill.plans.marts import event_day, event_hour
@@ -37,6 +39,20 @@ def between(events: DataFrame, start: datetime | None, end: datetime | None = No
     return events
 
 
+def on_days(events: DataFrame, unix_days: Iterable[int]) -> DataFrame:
+    """The events of some UTC days, counted from 1970. As in :func:`between`, no other is opened."""
+    days, time = [F.lit(day) for day in sorted(unix_days)], F.col("created_at")
+
+    def start_of(day: Column) -> Column:
+        return F.timestamp_seconds(day.cast("long") * DAY)
+
+    if "event_date" in events.columns:
+        is_wanted = F.col("event_date").isin([F.date_from_unix_date(day) for day in days])
+        events = events.where(is_wanted | F.isnull("event_date"))
+    spans = ((time >= start_of(day)) & (time < start_of(day + 1)) for day in days)
+    return events.where(reduce(or_, spans, F.lit(False)))
+
+
 def find_events(
     events: DataFrame,
     event_type: str,

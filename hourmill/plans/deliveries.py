@@ -22,6 +22,7 @@ from hourmill.functions.times import (
 )
 from hourmill.operators.calendar import every_hour
 from hourmill.operators.ranking import falling, top
+from hourmill.plans.activity import on_days
 
 # Each reason not to process a landed object, with the status that it leads to.
 _STATUS_FOR_REASON = {
@@ -205,7 +206,8 @@ def latest_loads(
     """The latest load jobs of a table, each with the number of events on the job's UTC day."""
     loads = _loads(jobs).where(F.col("table_id") == table_id)
     latest = top(loads, falling("creation_time", "job_id"), limit)
-    daily = events.groupBy(utc_date("created_at").alias("day")).count()
+    days = {row[0] for row in latest.select(F.unix_date(utc_date("creation_time"))).collect()}
+    daily = on_days(events, days - {None}).groupBy(utc_date("created_at").alias("day")).count()
     status = F.coalesce(first_label({"success": _succeeded(), "failed": _failed()}), "job_state")
     return (
         latest.join(daily, utc_date("creation_time") == F.col("day"), "left")

@@ -62,8 +62,11 @@ def language_days(events: DataFrame, repositories: DataFrame) -> DataFrame:
     languages = repositories.select("repo_id", "main_language")
     # Looking for hot keys before deduplication takes one narrow scan instead of a second shuffle.
     hot = hot_keys(events, "repo_id")["repo_id"]
+    facts = deduplicate(events, through="payload_distinct_size").select(
+        "created_at", "event_type", "repo_id", "actor_id", "payload_distinct_size"
+    )
     return (
-        lookup(deduplicate(events, through="payload_distinct_size"), languages, "repo_id", hot)
+        lookup(facts, languages, "repo_id", hot)
         .groupBy(event_day(), "main_language")
         .agg(
             F.count("*").alias("event_count"),

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.functions.times import HOUR, from_unix_seconds, instant, period_start, utc_date
+from hourmill.functions.times import HOUR, as_utc, from_unix_seconds, period_start, utc_date
 from hourmill.functions.urls import TWO_LABEL_SUFFIXES, registered_domain
+from hourmill.operators.joins import among
 from hourmill.operators.ranking import falling, latest_per_key, top, top_per_group
 from hourmill.schemas import CURRENT_STORY
 
@@ -55,10 +57,12 @@ def with_story_change(after: DataFrame, before: DataFrame) -> DataFrame:
 
 
 def best_stories(
-    items: DataFrame, until: datetime, span: timedelta = timedelta(hours=24), limit: int = 100
+    fetches: DataFrame, until: datetime, span: timedelta = timedelta(hours=24), limit: int = 100
 ) -> DataFrame:
-    """The highest-scoring stories posted in a span of time."""
-    recent = items.where(is_story() & _posted_at().between(instant(until - span), instant(until)))
+    """The highest-scoring stories that, by their latest fetch, were posted in a span of time."""
+    first, last = (as_utc(moment).timestamp() for moment in (until - span, until))
+    is_recent = is_story() & F.col("unix_time").between(math.ceil(first), math.floor(last))
+    recent = current_items(among(fetches, fetches.where(is_recent), "item_id")).where(is_recent)
     stories = recent.select(
         F.col("item_id").alias("story_id"),
         "title",

@@ -14,9 +14,10 @@ from hourmill.functions.text import first_label
 from hourmill.functions.times import from_unix_seconds
 from hourmill.functions.urls import TWO_LABEL_SUFFIXES, registered_domain
 from hourmill.operators.caching import computed_once
+from hourmill.operators.joins import lookup
 from hourmill.operators.json_parsing import WholeJson, is_parsed
 from hourmill.operators.ranking import latest_per_key
-from hourmill.plans.threads import place_comments
+from hourmill.plans.threads import items_above, place_comments
 from hourmill.schemas import FLAG, IDS, LONG, TEXT, TIME
 
 LIST_NAMES = ("stories", "comments")
@@ -81,7 +82,7 @@ def listed_items(documents: DataFrame) -> DataFrame:
             "fetched_at": ~is_usable,
             "id": _ITEM["id"].to(LONG).isNull(),
             "time": F.isnull("posted_at"),
-            "type": (F.col("list_name") == "stories") & _ITEM["type"].to(TEXT).isNull(),
+            "type": (F.col("list_name") == "stories") & _ITEM["type"].string().isNull(),
         }
     )
     return items.select(
@@ -103,7 +104,11 @@ def unusable(items: DataFrame) -> DataFrame:
 def _typed(
     items: DataFrame, list_name: str, columns: Mapping[str, tuple[str, DataType]]
 ) -> DataFrame:
-    values = (_ITEM[key].to(data_type).alias(name) for name, (key, data_type) in columns.items())
+    # Unlike in an event, a number does not pass for text here.
+    values = (
+        (_ITEM[key].string() if data_type == TEXT else _ITEM[key].to(data_type)).alias(name)
+        for name, (key, data_type) in columns.items()
+    )
     good = items.where((F.col("list_name") == list_name) & F.isnull("problem"))
     return good.select(*values, "posted_at", *LISTING_VERSION)
 
@@ -133,6 +138,7 @@ def comment_places(
         story_ids: The ``story_id`` of listed stories.
         known_items: Fetches of further items.
     """
+    known_items = items_above(known_items, unplaced.select("parent_id"))
     parents = unplaced.select("parent_id").union(known_items.select("parent_id")).toDF("item_id")
 
     def as_ends_of_chains(ids: DataFrame) -> DataFrame:
@@ -152,7 +158,7 @@ def comment_places(
     above = placed.select(
         F.col("comment_id").alias("story_id"), F.struct("story_id", "depth", "author").alias("end")
     )
-    return places.join(above, "story_id", "left").selectExpr(
+    return lookup(places, above, "story_id").selectExpr(
         "comment_id",
         "coalesce(end.story_id, story_id) AS story_id",
         "depth + coalesce(end.depth, 0) AS depth",

@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.operators.joins import lookup
+from hourmill.operators.joins import among, lookup
 from hourmill.operators.sequences import with_running_total
 from hourmill.operators.trees import inherit_from_root
-from hourmill.plans.news import is_comment, is_story
+from hourmill.plans.news import current_items, is_comment, is_story
 from hourmill.sources.folders import materialize
 
 _LINK_COLUMNS = ("item_id", "item_type", "parent_id", "author")
+# How many of its lowest bits an id may differ in from those that are fetched with it, pass by pass.
+_NEIGHBOURHOOD_BITS = (16, 24, 32, 63, 63)
 
 
 def _reply_trees(links: DataFrame, root_label: Column, *carried: str) -> DataFrame:
@@ -42,6 +44,32 @@ def _discussions(items: DataFrame, *carried: str) -> DataFrame:
     return _reply_trees(links, F.when(is_story(), F.col("item_id")), "item_type", *carried)
 
 
+def items_above(fetches: DataFrame, ids: DataFrame) -> DataFrame:
+    """The latest fetch of the given items, of all their ancestors, and of few others.
+
+    A scan per level would take as many as the deepest chain is long. But the items of a thread have
+    nearby ids, so a pass takes the whole neighbourhood of each missing item and follows the chains
+    through it. The neighbourhoods widen until they hold all ids, so that no chain is cut short.
+    """
+    fetches = fetches.select(*_LINK_COLUMNS, "fetched_at")
+    missing = asked = ids.toDF("item_id")
+    found = fetches.limit(0)
+    for bits in _NEIGHBOURHOOD_BITS:
+        block = F.shiftright("item_id", bits).alias("block")
+        near = among(fetches.select("*", block), missing.select(block), "block").drop("block")
+        found = materialize(current_items(near.unionByName(found)))
+        parents = found.where(is_comment()).select(F.col("parent_id").alias("item_id")).dropna()
+        beyond = parents.select("*", block).join(missing.select(block).distinct(), "block", "anti")
+        if beyond.isEmpty():
+            break
+        ends = _reply_trees(found, F.col("parent_id")).join(asked, "item_id", "left_semi")
+        open_ends = ends.select(F.col("root").alias("item_id")).distinct()
+        missing = materialize(open_ends.join(beyond, "item_id", "left_semi"))
+        if missing.isEmpty():
+            break
+    return found
+
+
 def place_comments(items: DataFrame) -> DataFrame:
     """Every comment with its story, its depth below that story and the author it replies to.
 

@@ -27,6 +27,11 @@ def text(path: str, doc: str = "j") -> str:
     return f"if({kind(path, doc)} IN ('VARCHAR', 'BIGINT', 'UBIGINT'), {content(path, doc)}, NULL)"
 
 
+def string(path: str, doc: str = "j") -> str:
+    """A JSON string."""
+    return f"if({kind(path, doc)} = 'VARCHAR', {content(path, doc)}, NULL)"
+
+
 def integer(path: str, doc: str = "j") -> str:
     """A bare or quoted JSON integer."""
     return f"try_cast(regexp_extract({content(path, doc)}, '^-?[0-9]+$') AS BIGINT)"

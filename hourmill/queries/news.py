@@ -25,11 +25,14 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_story_ingest(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    suffixes: Sequence[str] = TWO_LABEL_SUFFIXES,
 ) -> DataFrame:
     """The stories that the snapshot files list, as they are stored."""
     warehouse = new_warehouse(spark)
-    stored.ingest_stories(warehouse, _documents(spark, data_dir), run_time)
+    stored.ingest_stories(warehouse, _documents(spark, data_dir), run_time, suffixes)
     return warehouse.read(stored.STORY_LISTINGS).drop(*_BOOKKEEPING)
 
 
@@ -81,7 +84,7 @@ def top_stories(
     spark: SparkSession, data_dir: str, report_time: datetime = REPORT_TIME
 ) -> DataFrame:
     """The 100 highest-scoring stories of the last 24 hours."""
-    return news.best_stories(_items(spark, data_dir), report_time)
+    return news.best_stories(read_input(spark, data_dir, "news_items"), report_time)
 
 
 def top_commenters(spark: SparkSession, data_dir: str) -> DataFrame:

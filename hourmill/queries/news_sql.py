@@ -10,7 +10,7 @@ from hourmill.queries.common_sql import (
     integer,
     json_object,
     rank,
-    text,
+    string,
     time,
 )
 
@@ -75,17 +75,17 @@ def _threads(items: str) -> str:
 
 
 _STORY_LISTINGS = f"""(
-    SELECT *, {integer("id", "e")} AS story_id, {text("type", "e")} AS story_type,
-           {text("url", "e")} AS url
+    SELECT *, {integer("id", "e")} AS story_id, {string("type", "e")} AS story_type,
+           {string("url", "e")} AS url
     FROM {_listed("stories")}
     WHERE story_id IS NOT NULL AND story_type IS NOT NULL AND {integer("time", "e")} {_IN_RANGE}
 )"""
 
 NEWS_STORY_INGEST = f"""
-SELECT file_name, list_position, story_id, {text("by", "e")} AS author,
+SELECT file_name, list_position, story_id, {string("by", "e")} AS author,
        to_timestamp({integer("time", "e")}) AS posted_at, story_type,
-       {text("title", "e")} AS title, url, domain, {integer("score", "e")} AS score,
-       {integer("descendants", "e")} AS descendants, {text("text", "e")} AS story_text,
+       {string("title", "e")} AS title, url, domain, {integer("score", "e")} AS score,
+       {integer("descendants", "e")} AS descendants, {string("text", "e")} AS story_text,
        {_ids("kids")} AS kids, {_ids("parts")} AS poll_options, {integer("poll", "e")} AS poll_id,
        {flag("dead", "e")} AS is_dead, {flag("deleted", "e")} AS is_deleted, fetched_at
 FROM {_with_domain(_STORY_LISTINGS)}
@@ -96,7 +96,7 @@ _LATEST_LISTING = "ORDER BY fetched_at DESC, file_name DESC, list_position DESC"
 NEWS_COMMENT_INGEST = f"""
 WITH new_comments AS (
     SELECT *, {integer("id", "e")} AS item_id, {integer("parent", "e")} AS parent_id,
-           {text("by", "e")} AS author
+           {string("by", "e")} AS author
     FROM {_listed("comments")}
     WHERE item_id IS NOT NULL AND {integer("time", "e")} {_IN_RANGE}
     QUALIFY row_number() OVER (PARTITION BY item_id {_LATEST_LISTING}) = 1
@@ -109,7 +109,7 @@ WITH new_comments AS (
     QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY turn) = 1
 )
 SELECT comment_id, placed.parent_id, story_id, depth, placed.author, parent_author,
-       to_timestamp({integer("time", "e")}) AS posted_at, {text("text", "e")} AS comment_text,
+       to_timestamp({integer("time", "e")}) AS posted_at, {string("text", "e")} AS comment_text,
        {_ids("kids")} AS kids, {flag("dead", "e")} AS is_dead,
        {flag("deleted", "e")} AS is_deleted, fetched_at
 FROM new_comments JOIN ({_threads("all_items")}) AS placed ON comment_id = item_id
@@ -123,7 +123,7 @@ UNION ALL
 SELECT file_name, list_name, list_position,
        CASE WHEN {integer("id", "e")} IS NULL THEN 'id'
             WHEN NOT coalesce({integer("time", "e")} {_IN_RANGE}, false) THEN 'time'
-            WHEN list_name = 'stories' AND {text("type", "e")} IS NULL THEN 'type' END AS reason
+            WHEN list_name = 'stories' AND {string("type", "e")} IS NULL THEN 'type' END AS reason
 FROM (FROM {_listed("stories")} UNION ALL FROM {_listed("comments")}) WHERE reason IS NOT NULL
 """
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from hourmill import schemas
 from hourmill.jobs import news
-from tests.builders import at, frame, listed, snapshot, write_file
+from hourmill.plans.threads import items_above
+from tests.builders import at, frame, listed, news_item, snapshot, write_file
 from tests.comparing import assert_same_rows
 
 RUN = at("03-11 01:00")
@@ -41,6 +44,28 @@ def test_snapshots_load_once_and_orphans_find_their_story_later(warehouse, tmp_p
     assert_same_rows(quarantined, expected)
 
 
+def test_a_number_is_no_text_and_the_suffixes_reach_the_stored_domain(warehouse, tmp_path):
+    stories = [listed(1, title=404, url="https://www.example.com.au/"), listed(2, type=7)]
+    write_file(tmp_path / "snapshots/1.json", snapshot(stories))
+    news.ingest_snapshot_files(warehouse, str(tmp_path / "snapshots"), RUN, suffixes=["com.au"])
+    stored = warehouse.read(news.STORY_LISTINGS).select("story_id", "title", "domain")
+    assert_same_rows(stored, [(1, None, "example.com.au")])
+    assert_same_rows(warehouse.read(news.QUARANTINE).select("reason"), [["type"]])
+
+
+def test_ancestors_are_found_however_far_their_ids_lie_and_other_threads_are_not(spark):
+    chain = [5, 6, 10**6, 10**9, -7, 10**15]
+    rows = [news_item(item, parent_id=parent) for item, parent in pairwise(chain)]
+    rows += [news_item(chain[-1], "story"), news_item(10**12, "story")]
+    fetches = frame(spark, rows, schemas.NEWS_ITEM)
+
+    def above(item: int) -> set[int]:
+        return {row.item_id for row in items_above(fetches, spark.range(item, item + 1)).collect()}
+
+    assert above(5) >= set(chain)
+    assert above(10**12) == {10**12}
+
+
 def test_rebuilding_users_replaces_the_table_and_counts_rejected_fetches(spark, warehouse):
     def rebuild(**created) -> int:
         rows = [

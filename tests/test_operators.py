@@ -9,11 +9,13 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from hourmill.operators import trees
 from hourmill.operators.joins import lookup
 from hourmill.operators.ranking import falling, latest_per_key, top
 from hourmill.operators.sequences import with_previous, with_running_total
 from hourmill.operators.trees import inherit_from_root
 from hourmill.schemas import LONG, record
+from hourmill.sources.folders import materialize
 from tests.builders import frame
 from tests.comparing import assert_same_rows
 
@@ -118,3 +120,19 @@ def test_trees_of_any_depth_inherit_from_their_roots_and_loops_get_nothing(spark
     nodes = numbers(spark, "id parent label", [(n, parent, -n) for n, parent in parents.items()])
     expected = [(n, parent, *climbed(n)) for n, parent in parents.items()]
     assert_same_rows(inherit_from_root(nodes, "id", "parent", "label"), expected)
+
+
+def test_a_much_used_ancestor_is_split_over_tasks(spark, configure, monkeypatch, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+
+    def explained(rows):
+        rows.collect()
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(trees, "materialize", explained)
+    star = spark.range(20_000).selectExpr("id", "IF(id > 0, 0L, NULL) AS parent", "id AS label")
+    assert inherit_from_root(star, "id", "parent", "label").where("depth = 1").count() == 19_999
+    assert "skew=true" in capsys.readouterr().out

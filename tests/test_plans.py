@@ -18,7 +18,7 @@ from tests.comparing import assert_same_rows, ids
 
 @pytest.fixture
 def plan_of(capsys, configure):
-    configure("spark.sql.maxMetadataStringLength", "1000")
+    configure("spark.sql.maxMetadataStringLength", "10000")
 
     def explained(rows) -> str:
         rows.explain()
@@ -68,9 +68,32 @@ def test_filtering_accepted_events_does_not_parse_a_line_again(spark, sample, pl
     assert plan_of(events.where("actor_id > 5 AND public")).count("from_json(") == 1
 
 
-def test_a_few_new_rows_are_checked_against_a_huge_table_before_any_shuffle(spark, plan_of):
-    plan = plan_of(not_yet_stored(spark.range(5), spark.range(10**11), "id"))
-    assert re.search(r"BroadcastHashJoin .* LeftSemi.*\n.*Range \(0, 100000000000", plan)
+def test_new_rows_are_checked_without_shuffling_the_stored_keys(spark, tmp_path, configure, plan_of):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.range(100_000).write.parquet(str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    new = not_yet_stored(spark.range(90_000, 100_021, 7), stored, "id")
+    plan = plan_of(new)
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(id,90000\)", plan)
+    assert re.search(r"BroadcastHashJoin .* LeftSemi.*\n.*Filter.*\n.*FileScan", plan)
+    assert_same_rows(new, [[100_003], [100_010], [100_017]])
+
+
+def test_a_filter_on_enriched_events_reaches_the_scan(spark, sample, plan_of):
+    enriched = named_queries()["events_with_dimensions"](spark, sample)
+    assert "EqualTo(event_type,ForkEvent)" in plan_of(enriched.where("event_type = 'ForkEvent'"))
+
+
+@pytest.mark.parametrize(
+    ("name", "column"), [("load_job_summary", "created_at"), ("top_stories", "item_id")]
+)
+def test_a_short_report_does_not_read_all_history(spark, sample, plan_of, name, column):
+    assert f"GreaterThanOrEqual({column}," in plan_of(named_queries()[name](spark, sample))
+
+
+def test_repeated_ids_take_one_shuffle_of_unexpanded_rows(spark, sample, plan_of):
+    plan = plan_of(named_queries()["duplicate_event_ids"](spark, sample))
+    assert (plan.count("Exchange"), plan.count("Expand")) == (1, 0)
 
 
 @pytest.mark.parametrize(
