@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from hourmill import schemas
 from hourmill.functions.times import instant
+from hourmill.functions.urls import TWO_LABEL_SUFFIXES
 from hourmill.jobs import dead_letters, events, loading, logs, maintenance, marts, news, upsert
 from hourmill.jobs.dashboard import reports
 from hourmill.jobs.events import EVENTS
 from hourmill.jobs.ingest import ingest_files, stage_files
 from hourmill.jobs.landing import land_hours
-from hourmill.plans import activity, integrity, raw_events
+from hourmill.plans import activity, integrity, profiles
 from hourmill.plans.logs import DASHBOARD_ZONE
 from hourmill.queries import named_queries
 from hourmill.sources.files import read_lines
@@ -32,6 +33,15 @@ _STREAMS = {
     "job-failures": (tables.watch_job_failures, schemas.LOG_ENTRY),
     "stories": (tables.keep_current_stories, schemas.NEWS_ITEM),
 }
+_PROFILES = {
+    "verdict": profiles.schema_verdicts,
+    "issues": profiles.issue_samples,
+    "presence": profiles.field_presence,
+    "json-types": profiles.json_types,
+    "event-types": profiles.type_mix,
+    "payloads": profiles.payload_coverage,
+    "conversions": profiles.coercion_nulls,
+}
 
 
 def land(
@@ -66,8 +76,20 @@ def reload(warehouse: Warehouse, *, staging: str) -> None:
 
 def merge(warehouse: Warehouse, *, landing: str, run_time: datetime) -> events.MergeReport:
     """Insert those events of landed files whose id the event table lacks."""
-    lines = read_lines(warehouse.spark, landing)
-    return events.merge_events(warehouse, raw_events.accepted_events(lines, run_time), "line_id")
+    return events.merge_files(warehouse, landing, run_time)
+
+
+def profile(spark: SparkSession, *, landing: str, report: str = "verdict") -> DataFrame:
+    """Examine the raw files of a folder.
+
+    The reports are verdict, issues, presence, json-types, event-types, payloads and conversions.
+    """
+    return _choose(report, _PROFILES)(read_lines(spark, landing))
+
+
+def reconcile(warehouse: Warehouse, *, landing: str) -> DataFrame:
+    """Compare the distinct values of each field in the event table and in a folder's raw files."""
+    return integrity.reconcile(warehouse.read(EVENTS), read_lines(warehouse.spark, landing))
 
 
 def build_event_shapes(warehouse: Warehouse, *, landing: str, run_time: datetime) -> None:
@@ -136,11 +158,19 @@ def export_logs(warehouse: Warehouse, *, entries: str, file_format: str = "json"
 
 
 def ingest_news(
-    warehouse: Warehouse, *, snapshots: str, run_time: datetime, items: str = ""
+    warehouse: Warehouse,
+    *,
+    snapshots: str,
+    run_time: datetime,
+    items: str = "",
+    suffixes: str = ",".join(TWO_LABEL_SUFFIXES),
 ) -> None:
-    """Load the stories and comments of new snapshot files; known items may link them."""
+    """Load the stories and comments of new snapshot files; known items may link them.
+
+    The suffixes are the endings of two labels under which domains are registered.
+    """
     known = read_rows(warehouse.spark, items, schemas.NEWS_ITEM) if items else None
-    news.ingest_snapshot_files(warehouse, snapshots, run_time, known)
+    news.ingest_snapshot_files(warehouse, snapshots, run_time, known, suffixes.split(","))
 
 
 def rebuild_news_users(warehouse: Warehouse, *, profiles: str) -> None:

@@ -16,6 +16,8 @@ RAW_FOLDER = "event-archive/raw/"
 RAW_ENDING = ".json.gz"
 STAGED_FOLDER = "processed/"
 STAGED_ENDING = ".ndjson.gz"
+# Other processors number their chunks from 1. Chunk 0 is a whole hour, in however many parts.
+_WHOLE_HOUR_CHUNK = "-chunk-000"
 
 # An hourly file is named YYYY-MM-DD-H.json.gz. Its year lies in 2011 to 2100, its month in 1 to
 # 12, its day in 1 to 31 and its hour in 0 to 23.
@@ -33,6 +35,11 @@ def hourly_file_name(hour: Column | str) -> Column:
     return F.concat(F.concat_ws("-", utc_date(hour), utc_hour_of_day(hour)), F.lit(RAW_ENDING))
 
 
+def in_hour_order(name: Column | str) -> Column:
+    """A sort key for the names of hourly files, under which hour 9 comes before hour 10."""
+    return F.regexp_replace(name, r"-(?=\d\.json\.gz\z)", "-0")
+
+
 def file_name_errors(name: Column) -> Column:
     """What is wrong with the name of an hourly file; an empty array if nothing is.
 
@@ -80,9 +87,10 @@ def name_between(name: Column, prefix: str, ending: str) -> Column:
 def staged_name(file_name: Column) -> Column:
     """The staged object that holds the events of an hourly file."""
     hour = name_between(file_name, "", RAW_ENDING)
-    return F.concat(F.lit(STAGED_FOLDER), hour, F.lit(STAGED_ENDING))
+    return F.concat(F.lit(STAGED_FOLDER), hour, F.lit(_WHOLE_HOUR_CHUNK + STAGED_ENDING))
 
 
 def source_name(object_name: Column) -> Column:
     """The hourly file behind a staged object; the inverse of :func:`staged_name`."""
-    return F.concat(name_between(object_name, STAGED_FOLDER, STAGED_ENDING), F.lit(RAW_ENDING))
+    chunk = name_between(object_name, STAGED_FOLDER, STAGED_ENDING)
+    return F.concat(F.regexp_replace(chunk, rf"{_WHOLE_HOUR_CHUNK}\z", ""), F.lit(RAW_ENDING))

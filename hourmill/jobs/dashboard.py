@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourmill.jobs.ingest import FILE_RESULTS
 from hourmill.jobs.loading import load_attempts
 from hourmill.jobs.logs import read_logs
 from hourmill.jobs.marts import BOT_AND_HUMAN_DAYS, DEVELOPER_DAYS, REPO_DAYS, read_mart
@@ -16,7 +17,8 @@ from hourmill.sources.warehouse import Warehouse
 def reports(warehouse: Warehouse, zone: str = logs.DASHBOARD_ZONE) -> dict[str, DataFrame]:
     """Every report by name, all of one moment. One whose table does not exist yet is empty."""
     with warehouse.atomically():
-        entries = read_logs(warehouse)
+        own = logs.as_entries(warehouse.read(FILE_RESULTS))
+        entries = read_logs(warehouse).unionByName(own, allowMissingColumns=True)
         processed = logs.processed_files(entries, zone)
         bots = read_mart(warehouse, BOT_AND_HUMAN_DAYS)
         return {

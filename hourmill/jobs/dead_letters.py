@@ -23,6 +23,7 @@ RETRY_OUTCOMES = Table(
         next_retry_count=INT,
         event_id=TEXT,
         inserted=FLAG,
+        body_digest=TEXT,
     ),
 )
 REQUEUED = Table("requeued_messages", DEAD_LETTER)
@@ -42,13 +43,14 @@ def replay_queue(
     """Load the events that can be recovered, queue the others again, and file the hopeless ones.
 
     A message is tried once per retry count. So running again on the same queue adds nothing,
-    while running on the table of requeued messages gives each of them its next attempt.
+    while running on the table of requeued messages gives each of them its next attempt. A message
+    is known by its id and its body together, so two whose ids collide are both tried.
     """
-    attempt = ["message_id", "retry_count"]
-    outcome = F.col("outcome")
-    untried = dead_letters.distinct_messages(queue).join(
-        warehouse.read(RETRY_OUTCOMES), attempt, "left_anti"
-    )
+    attempt = ["message_id", "body_digest", "retry_count"]
+    outcome, digest = F.col("outcome"), F.sha2(F.coalesce("original_event", F.lit("")), 256)
+    messages = dead_letters.distinct_messages(queue).withColumn("body_digest", digest)
+    warehouse.add_columns(RETRY_OUTCOMES, RETRY_OUTCOMES.columns)
+    untried = messages.join(warehouse.read(RETRY_OUTCOMES), attempt, "left_anti")
     with (
         cached(dead_letters.retry(untried, run_time)) as retried,
         cached(dead_letters.recovered_new_events(retried, warehouse.read(table))) as new_events,
@@ -59,7 +61,7 @@ def replay_queue(
         warehouse.append(REQUEUED, retried.where(outcome == "requeued").withColumns(waiting_again))
         hopeless = retried.where(outcome.isin("not_retryable", "exhausted"))
         warehouse.append(PERMANENT_FAILURES, hopeless)
-        inserted = new_events.select("message_id", F.lit(True).alias("inserted"))
+        inserted = new_events.select("message_id", "event_id", F.lit(True).alias("inserted"))
         outcomes = retried.select(*attempt, "outcome", "next_retry_count", "event.event_id")
-        outcomes = outcomes.join(inserted, "message_id", "left").fillna({"inserted": False})
-        warehouse.append(RETRY_OUTCOMES, outcomes)
+        outcomes = outcomes.join(inserted, ["message_id", "event_id"], "left")
+        warehouse.append(RETRY_OUTCOMES, outcomes.fillna({"inserted": False}))

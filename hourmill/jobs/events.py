@@ -7,12 +7,16 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hourmill import schemas
+from hourmill.functions.file_names import in_hour_order
 from hourmill.operators.caching import cached
 from hourmill.operators.joins import not_yet_stored
 from hourmill.operators.ranking import first_per_key
-from hourmill.plans import event_shapes
+from hourmill.plans import event_shapes, raw_events
+from hourmill.sources.files import FileBatch, in_batches, list_files
+from hourmill.sources.folders import Folder
 from hourmill.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -62,13 +66,33 @@ def merge_events(
     return report
 
 
+def merge_files(
+    warehouse: Warehouse, landing: str, run_time: datetime, table: Table = EVENTS
+) -> MergeReport:
+    """:func:`merge_events` for landed files. One that cannot be read is logged and set aside.
+
+    Of several lines with one id, the first of the earliest hour is taken.
+    """
+    folder, hour, reports = Folder(warehouse.spark, landing), in_hour_order("file_name"), []
+
+    def merge(readable: FileBatch) -> None:
+        lines = readable.lines_by_part().withColumn("place", F.struct(hour, "part", "line_id"))
+        offered = raw_events.accepted_events(lines.drop("part", "line_id"), run_time)
+        reports.append(merge_events(warehouse, offered, "place", table))
+
+    for batch in in_batches(folder, list_files(folder), order=hour):
+        batch.process(merge)
+    return MergeReport(sum(part.inserted for part in reports), sum(part.skipped for part in reports))
+
+
 def build_wide_table(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> int:
     """Rebuild the wide event table. Returns how many lines lacked an id, a type or a time."""
     with warehouse.atomically():
-        # Those lines land in the partition without a day, where counting them costs nothing.
+        # Those lines land in the partition without a day, where counting them costs little.
         warehouse.replace(WIDE_EVENTS, event_shapes.wide_records(lines, run_time))
-        dropped = warehouse.read(WIDE_EVENTS, [None]).count()
-        warehouse.drop_days(WIDE_EVENTS, [None])
+        undated = warehouse.read(WIDE_EVENTS, [None])
+        dropped = undated.where(F.isnull("created_at")).count()
+        warehouse.replace_days(WIDE_EVENTS, [None], undated.where(F.isnotnull("created_at")))
     logger.info("Built %s: %d lines dropped", WIDE_EVENTS.name, dropped)
     return dropped
 

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from hourmill.functions.file_names import source_name, staged_name
+from hourmill.functions.file_names import is_hourly_name, source_name, staged_name
 from hourmill.functions.times import instant
 from hourmill.jobs import loading
 from hourmill.jobs.events import EVENTS
+from hourmill.jobs.upsert import replace_groups
 from hourmill.operators.caching import cached
 from hourmill.plans import raw_events
 from hourmill.schemas import EVENT, FLAG, LONG, TEXT, TIME, record
@@ -95,7 +96,10 @@ def ingest_batch(
         if staged:
             loading.discard_all([staged.path], staged.remove)
 
-    loading.record_unreadable(warehouse, table, batch.process(ingest), object_name)
+    unreadable = batch.process(ingest)
+    with warehouse.atomically():
+        loading.record_unreadable(warehouse, table, unreadable, object_name)
+        _record_unreadable(warehouse, unreadable, run_time)
 
 
 def ingested_files(warehouse: Warehouse, table: Table) -> DataFrame:
@@ -110,20 +114,21 @@ def stage_files(
 ) -> None:
     """Validate and flatten landed files, and leave them staged for the loader.
 
-    Staging a file again supersedes what was staged for it before.
+    Staging a file again supersedes its staged events, its rejected lines and its result, also if
+    it has no event any more. A file that cannot be read gets a failed result without counts.
 
     Args:
-        only_new: Pass over the files that have a result already.
+        only_new: Pass over the files that were read before.
     """
 
     def stage(readable: files.FileBatch) -> None:
         with _processing(warehouse, readable, run_time) as events:
-            write_staged(events, staging)
+            write_staged(events, staging, sources=readable.names())
 
     folder = Folder(warehouse.spark, landing)
-    done = warehouse.read(FILE_RESULTS) if only_new else None
+    done = warehouse.read(FILE_RESULTS).where(F.isnotnull("records_in")) if only_new else None
     for batch in files.in_batches(folder, files.list_files(folder), done):
-        batch.process(stage)
+        _record_unreadable(warehouse, batch.process(stage), run_time)
 
 
 def screen_lines(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> None:
@@ -134,9 +139,16 @@ def screen_lines(warehouse: Warehouse, lines: DataFrame, run_time: datetime) ->
 
 
 def write_staged(
-    events: DataFrame, staging: str, rows_per_file: int = ROWS_PER_STAGED_FILE
+    events: DataFrame,
+    staging: str,
+    rows_per_file: int = ROWS_PER_STAGED_FILE,
+    sources: DataFrame | None = None,
 ) -> OwnFolder:
-    """Write events as gzip NDJSON, apart by their ``file_name``. All appear at once."""
+    """Write events as gzip NDJSON, apart by their ``file_name``. All appear at once.
+
+    Args:
+        sources: The ``file_name`` of a batch's files. An hour without events is staged as empty.
+    """
     folder = OwnFolder(events.sparkSession, staging, "_run-")
     (
         events.select(files.parts_of(staged_name(F.col("file_name"))), *EVENT.names)
@@ -144,6 +156,11 @@ def write_staged(
         .options(maxRecordsPerFile=rows_per_file, ignoreNullFields=False, **_STAGED_TIMES)
         .json(folder.path, compression="gzip")
     )
+    if sources is not None:
+        hours = sources.where(is_hourly_name(F.col("file_name")))
+        wanted = hours.select(staged_name(F.col("file_name"))).collect()
+        for parts in {files.parts_folder(name) for (name,) in wanted} - set(folder.names()):
+            folder.create_file(f"{parts}/part-empty.json.gz", files.EMPTY_GZIP)
     folder.reveal()
     return folder
 
@@ -172,13 +189,20 @@ def _processing(
 def _record_results(
     warehouse: Warehouse, lines: DataFrame, run_time: datetime, started: float
 ) -> None:
-    stamp = instant(run_time).alias("run_time")
+    stamp, names = instant(run_time).alias("run_time"), lines.select("file_name").distinct()
     with warehouse.atomically():
-        recorded = warehouse.read(FILE_RESULTS).select("file_name")
-
-        def unrecorded(rows: DataFrame) -> DataFrame:
-            return rows.join(recorded, "file_name", "left_anti").select("*", stamp)
-
-        warehouse.append(QUARANTINE, unrecorded(raw_events.rejected_lines(lines)))
+        rejected = raw_events.rejected_lines(lines).select("*", stamp)
+        replace_groups(warehouse, QUARANTINE, names, "file_name", rejected)
         results = raw_events.file_results(lines, seconds=time.monotonic() - started)
-        warehouse.append(FILE_RESULTS, unrecorded(results))
+        replace_groups(warehouse, FILE_RESULTS, names, "file_name", results.select("*", stamp))
+
+
+def _record_unreadable(warehouse: Warehouse, batch: files.FileBatch, run_time: datetime) -> None:
+    if batch.files:
+        failure = {
+            "success": F.lit(False),
+            "log_line": F.format_string("Failed to process %s: unreadable", "file_name"),
+            "run_time": instant(run_time),
+        }
+        names = batch.names()
+        replace_groups(warehouse, FILE_RESULTS, names, "file_name", names.withColumns(failure))

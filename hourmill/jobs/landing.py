@@ -13,15 +13,12 @@ from hourmill.functions.file_names import hourly_file_name
 from hourmill.functions.times import HOUR
 from hourmill.operators.calendar import every_hour
 from hourmill.schemas import LONG, TEXT, record
-from hourmill.sources.files import list_files, parts_folder, write_lines
+from hourmill.sources.files import join_parts, list_files, parts_folder, write_lines
 from hourmill.sources.folders import Folder, OwnFolder
 from hourmill.sources.literals import literal_rows
 
 logger = logging.getLogger(__name__)
 
-# About four times the uncompressed size of a usual hour.
-LARGEST_SINGLE_FILE_BYTES = 2 << 30
-
 _OUTCOME = record(file_name=TEXT, status=TEXT, line_count=LONG, raw_bytes=LONG)
 
 
@@ -31,17 +28,15 @@ def land_hours(
     first_run: datetime,
     last_run: datetime,
     landed_before: DataFrame | None = None,
-    largest_single_file: int = LARGEST_SINGLE_FILE_BYTES,
 ) -> DataFrame:
     """Do the hourly runs of a range at once. Each copies the file of the hour before its own.
 
-    A file appears whole or not at all, and one that is there is never overwritten.
+    A file appears whole or not at all, and one that is there is never overwritten. Whatever its
+    size, its lines are sorted and compressed by many tasks, and only their bytes are joined by one.
 
     Args:
         source: The source's files, as ``file_name``, ``line_id`` and ``raw_line``.
         landed_before: The ``file_name`` of files that landed once but may be gone by now.
-        largest_single_file: A gzip file has one writer. An hour of more bytes than this lands as
-            a folder of parts instead, which many tasks write and every job reads like a file.
 
     Returns:
         One row per run: landed, skipped or failed, and the size of a landed file.
@@ -66,8 +61,7 @@ def land_hours(
     if absent := sorted(set(names) - sizes.keys()):
         logger.warning("The source lacks %d hours, the first being %s", len(absent), absent[0])
 
-    is_large = {name: size > largest_single_file for name, (_, size) in sizes.items()}
-    statuses = dict.fromkeys(absent, "failed") | _copy(source, is_large, folder)
+    statuses = dict.fromkeys(absent, "failed") | _copy(source, list(sizes), folder)
     outcomes = [
         (name, status, *(sizes[name] if status == "landed" else (None, None)))
         for name, status in statuses.items()
@@ -80,13 +74,14 @@ def _lines_of(source: DataFrame, names: list[str]) -> DataFrame:
     return source.where(F.col("file_name").isin(names))
 
 
-def _copy(source: DataFrame, is_large: dict[str, bool], landing: Folder) -> dict[str, str]:
+def _copy(source: DataFrame, names: list[str], landing: Folder) -> dict[str, str]:
     """Write the named files to a hidden folder, and then move each into place."""
     drafts = OwnFolder(landing.spark, landing.path, "_incoming-")
-    may_split = F.col("file_name").isin([name for name in is_large if is_large[name]])
+    parts, whole = (Folder(landing.spark, drafts.path_of(step)) for step in ("parts", "whole"))
     try:
-        write_lines(_lines_of(source, list(is_large)), "file_name", drafts.path, may_split)
-        return {name: _move_into_place(drafts, landing, name) for name in is_large}
+        write_lines(_lines_of(source, names), "file_name", parts.path)
+        join_parts(parts, whole.path)
+        return {name: _move_into_place(whole, landing, name) for name in names}
     finally:
         drafts.remove()
 
@@ -94,11 +89,8 @@ def _copy(source: DataFrame, is_large: dict[str, bool], landing: Folder) -> dict
 def _move_into_place(drafts: Folder, landing: Folder, name: str) -> str:
     draft = parts_folder(name)
     try:
-        match drafts.names(draft):
-            case [only_part]:
-                is_new = landing.take(drafts.path_of(f"{draft}/{only_part}"), name)
-            case _:
-                is_new = landing.take(drafts.path_of(draft), draft)
+        (only_part,) = drafts.names(draft)
+        is_new = landing.take(drafts.path_of(f"{draft}/{only_part}"), name)
     except (OSError, Py4JError) as error:
         logger.warning("Could not land %s: %s", name, error)
         return "failed"

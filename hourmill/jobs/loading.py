@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from dataclasses import replace
 
 from py4j.protocol import Py4JError
@@ -17,8 +18,9 @@ from hourmill.operators.caching import cached
 from hourmill.operators.ranking import latest_per_key
 from hourmill.plans import staged_rows
 from hourmill.schemas import LONG, TEXT, TIME, record
-from hourmill.sources.files import FILES_PER_BATCH, FileBatch, in_batches, list_files, read_lines
+from hourmill.sources.files import FILES_PER_BATCH, FileBatch, in_batches, list_files
 from hourmill.sources.folders import Folder, materialize, unique_name
+from hourmill.sources.literals import no_rows
 from hourmill.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -78,17 +80,34 @@ def load_batch(warehouse: Warehouse, batch: FileBatch, table: Table) -> None:
             good = rows.join(failed, "object_name", "left_anti")
             warehouse.append(table, staged_rows.with_new_columns(good, added))
             outcomes = staged_rows.load_outcomes(rows, readable.names())
+            # An empty file is looked at in every run, but entered only once.
+            empty = load_attempts(warehouse, table).where(_is_empty_load())
+            outcomes = outcomes.join(empty, ["object_name", "status", "rows_loaded"], "left_anti")
             record_loads(warehouse, table, outcomes, job_id)
 
     record_unreadable(warehouse, table, batch.process(load), F.col("file_name"))
 
 
 def reload_table(warehouse: Warehouse, staging: str, table: Table = EVENTS) -> None:
-    """Replace a table by all good staged files, with a new column for every unknown key."""
-    lines = read_lines(warehouse.spark, staging, _is_staged())
-    typed = staged_rows.typed_rows(lines, keep_unknown_keys=True)
-    with cached(typed) as rows, warehouse.atomically():
-        outcomes = materialize(staged_rows.load_outcomes(rows))
+    """Replace a table by all good staged files, with a new column for every unknown key.
+
+    A file that cannot be read is entered as failed, like one with a bad row.
+    """
+    folder = Folder(warehouse.spark, staging)
+    no_lines = no_rows(warehouse.spark, record(file_name=TEXT, raw_line=TEXT))
+    rows = staged_rows.typed_rows(no_lines, keep_unknown_keys=True)
+    outcomes = staged_rows.load_outcomes(rows)
+
+    def read(readable: FileBatch) -> None:
+        nonlocal rows, outcomes
+        typed = staged_rows.typed_rows(readable.lines(_is_staged()), keep_unknown_keys=True)
+        typed = kept.enter_context(cached(typed))
+        outcomes = outcomes.union(materialize(staged_rows.load_outcomes(typed)))
+        rows = rows.union(typed)
+
+    with ExitStack() as kept, warehouse.atomically():
+        for batch in in_batches(folder, list_files(folder)):
+            record_unreadable(warehouse, table, batch.process(read), F.col("file_name"))
         good = rows.join(outcomes.where(F.col("status") == "failed"), "object_name", "left_anti")
         added = staged_rows.discover_columns(good)
         widened = replace(table, columns=StructType(table.columns.fields + added))
@@ -112,8 +131,12 @@ def record_unreadable(
 ) -> None:
     """Enter damaged files as failed, so that they are tried again once they are replaced."""
     if batch.files:
-        failure = {"status": "failed", "reason": "unreadable", "rows_loaded": 0}
-        columns = {name: F.lit(value) for name, value in failure.items()}
+        misnamed = staged_name_error(F.col("object_name"))
+        columns = {
+            "status": F.when(misnamed.isNull(), "failed").otherwise("skipped"),
+            "reason": F.coalesce(misnamed, F.lit("unreadable")),
+            "rows_loaded": F.lit(0),
+        }
         outcomes = batch.names().select(object_name.alias("object_name")).withColumns(columns)
         record_loads(warehouse, table, outcomes, new_job_id())
 
@@ -129,8 +152,12 @@ def latest_attempts(warehouse: Warehouse, table: Table = EVENTS) -> DataFrame:
 
 
 def settled_files(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The ``file_name`` of each staged file that needs no further attempt."""
-    settled = load_attempts(warehouse, table).where(F.col("status") != "failed")
+    """The ``file_name`` of each staged file that needs no further attempt.
+
+    An empty one does, as it may be staged again with events.
+    """
+    is_settled = (F.col("status") != "failed") & ~_is_empty_load()
+    settled = load_attempts(warehouse, table).where(is_settled)
     return settled.select(F.col("object_name").alias("file_name"))
 
 
@@ -143,6 +170,10 @@ def discard_all(paths: Iterable[str], discard: Callable[[str], None]) -> None:
             logger.warning("Could not remove %s: %s", path, error)
 
 
+def _is_empty_load() -> Column:
+    return (F.col("status") == "success") & (F.col("rows_loaded") == 0)
+
+
 def _is_staged() -> Column:
     return staged_name_error(F.col("file_name")).isNull()
 

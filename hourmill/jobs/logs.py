@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import re
-from functools import reduce
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from hourmill.functions.times import utc_date
 from hourmill.operators.caching import cached
 from hourmill.plans import logs
-from hourmill.schemas import FLAT_LOG_ENTRY
-from hourmill.sources.literals import no_rows
+from hourmill.schemas import FLAT_LOG_ENTRY, INT, TEXT, record
+from hourmill.sources.literals import literal_rows, no_rows
 from hourmill.sources.warehouse import Table, Warehouse
 
 SERVICE_NAME_PART = "event-archive"
-MAX_LOGS = 1000
 
 _TABLE_PREFIX = "log_"
+_ENTRY = ["log_name", "insert_id", "logged_at"]
 
 
 def log_table(log_name: str) -> Table:
@@ -31,19 +32,21 @@ def export_logs(
 ) -> None:
     """Store the entries of the flow's services that are not stored yet, by the day of logging."""
     with cached(logs.of_services(logs.flatten_entries(entries), name_part)) as kept:
-        days_per_log = kept.groupBy("log_name").agg(F.collect_set("log_date")).take(MAX_LOGS + 1)
-        if len(days_per_log) > MAX_LOGS:
-            raise ValueError(f"the entries name more than {MAX_LOGS} logs, each to be a table")
+        # Each name is a table, which the warehouse's listing holds anyway.
+        if not (names := [row.log_name for row in kept.select("log_name").distinct().collect()]):
+            return
+        tables = [log_table(name) for name in names]
+        numbers = literal_rows(warehouse.spark, enumerate(names), record(log=INT, log_name=TEXT))
         with warehouse.atomically():
-            for log_name, days in days_per_log:
-                table = log_table(log_name)
-                stored = warehouse.read(table, days).select("insert_id", "logged_at").distinct()
-                of_log = kept.where(F.col("log_name") == log_name)
-                warehouse.append(table, of_log.join(stored, stored.columns, "left_anti"))
+            stored = read_logs(warehouse, tables[0].days_in(kept)).select(*_ENTRY).distinct()
+            new = kept.join(stored, _ENTRY, "left_anti").join(numbers, "log_name")
+            warehouse.append_each(tables, new, "log")
 
 
-def read_logs(warehouse: Warehouse) -> DataFrame:
-    """All exported logs as one table, which is empty while there is none."""
+def read_logs(warehouse: Warehouse, days: Iterable[date | None] | None = None) -> DataFrame:
+    """All exported logs, or some of their days, as one table. It is empty while there is none."""
     tables = [table for table in warehouse.tables() if table.name.startswith(_TABLE_PREFIX)]
-    nothing = no_rows(warehouse.spark, FLAT_LOG_ENTRY)
-    return reduce(DataFrame.unionByName, map(warehouse.read, tables), nothing)
+    if not tables:
+        return no_rows(warehouse.spark, FLAT_LOG_ENTRY)
+    entries = warehouse.read_together(tables, days).withColumn("log_date", utc_date("logged_at"))
+    return entries.select(*FLAT_LOG_ENTRY.names)

@@ -169,7 +169,7 @@ def summarise_hours(
             reached = max(end, last_end)
         rows = marts.hourly_activity(activity.between(events, start, end))
         rows = rows.withColumn("etl_processed_at", instant(run_time))
-        days = {day for day in warehouse.days(table) if start.date() <= day <= end.date()}
+        days = {day for day in warehouse.days(table) if day and start.date() <= day <= end.date()}
         if days:
             is_other_hour = (F.col("hour") < instant(start)) | (F.col("hour") >= instant(end))
             rows = rows.unionByName(warehouse.read(table, days).where(is_other_hour).drop("day"))

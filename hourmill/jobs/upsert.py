@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from hourmill import schemas
 from hourmill.operators.caching import cached
+from hourmill.operators.joins import among
 from hourmill.operators.ranking import latest_per_key
 from hourmill.plans.dimensions import FETCH_VERSION, with_change_kind
-from hourmill.sources.warehouse import Table, Warehouse
+from hourmill.sources.warehouse import FOLDER_COLUMN, Table, Warehouse
 
-REPOSITORIES = Table("repositories", schemas.REPOSITORY, cluster_by=("repo_id",))
-USERS = Table("users", schemas.USER, cluster_by=("user_id",))
+# What is fetched again was mostly last fetched recently, so an upsert rewrites few days.
+_BY_FETCH_DAY = {"day": "fetch_date", "day_of": "last_updated"}
+REPOSITORIES = Table("repositories", schemas.REPOSITORY, cluster_by=("repo_id",), **_BY_FETCH_DAY)
+USERS = Table("users", schemas.USER, cluster_by=("user_id",), **_BY_FETCH_DAY)
 
 
 def upsert(
@@ -23,33 +26,35 @@ def upsert(
 ) -> set[date | None]:
     """Insert new keys, and replace stored rows by changes of a strictly greater ``version``.
 
-    Neither the order of changes nor applying them twice makes a difference. Of a partitioned
-    table only the key column is scanned, and only the days that lose a row are rewritten.
-    ``changes`` is read several times.
+    Neither the order of changes nor applying them twice makes a difference. The scan skips what
+    lies outside the changes' key ranges, only their rivals are shuffled, and only the folders that
+    lose a row are rewritten. ``changes`` is read several times.
 
     Returns:
-        The days that were rewritten or added to.
+        The days that lost or gained a row.
     """
-
-    def stored_rows(keys: DataFrame, days: set[date | None]) -> DataFrame:
-        return warehouse.read(table, days).join(keys, key, "left_semi")
-
-    def days_holding(keys: DataFrame, days: set[date | None]) -> set[date | None]:
-        return table.days_in(stored_rows(keys, days)) if table.day else days
-
     with warehouse.atomically():
         if not warehouse.has_rows(table):
             return warehouse.append(table, latest_per_key(changes, key, version))
-        changed_keys = changes.select(key).distinct()
-        contested = days_holding(changed_keys, warehouse.days(table))
-        rivals = stored_rows(changed_keys, contested).withColumn("_is_stored", F.lit(True))
-        candidates = rivals.unionByName(changes, allowMissingColumns=True)
-        latest = latest_per_key(candidates, key, [*version, "_is_stored"])
-        with cached(latest.where("_is_stored IS NULL").drop("_is_stored")) as winners:
-            outdated = days_holding(winners, contested)
-            kept = warehouse.read(table, outdated).join(winners, key, "left_anti")
-            rows = kept.unionByName(winners, allowMissingColumns=True)
-            return warehouse.replace_days(table, outdated, rows)
+        stored = warehouse.read_located(table).select(*dict.fromkeys([key, *version, FOLDER_COLUMN]))
+        with cached(among(stored, changes, key)) as rivals:
+            candidates = rivals.unionByName(changes, allowMissingColumns=True)
+            latest = latest_per_key(candidates, key, [*version, FOLDER_COLUMN])
+            with cached(latest.where(F.isnull(FOLDER_COLUMN)).drop(FOLDER_COLUMN)) as winners:
+                rows, days = warehouse.take_out(table, rivals.join(winners, key, "left_semi"))
+                kept = rows.join(winners, key, "left_anti")
+                return days | warehouse.append(table, kept.unionByName(winners, True))
+
+
+def replace_groups(
+    warehouse: Warehouse, table: Table, keys: DataFrame, key: str, rows: DataFrame
+) -> None:
+    """Put ``rows`` in the place of all stored rows that have one of the ``keys``."""
+    with warehouse.atomically():
+        if warehouse.has_rows(table):
+            near, _ = warehouse.take_out(table, among(warehouse.read_located(table), keys, key))
+            rows = near.join(keys, key, "left_anti").unionByName(rows, allowMissingColumns=True)
+        warehouse.append(table, rows)
 
 
 def upsert_repositories(warehouse: Warehouse, fetches: DataFrame) -> DataFrame:
@@ -66,5 +71,7 @@ def _upsert_dimension(
     warehouse: Warehouse, table: Table, fetches: DataFrame, key: str
 ) -> DataFrame:
     before = warehouse.read(table)
+    if table.day not in before.columns:
+        warehouse.replace(table, before)  # It was written before dimensions had days.
     upsert(warehouse, table, fetches, key, FETCH_VERSION)
-    return with_change_kind(warehouse.read(table), before, fetches, key)
+    return with_change_kind(warehouse.read(table).drop(table.day), before, fetches, key)

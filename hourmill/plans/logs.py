@@ -44,6 +44,18 @@ def of_services(logs: DataFrame, name_part: str) -> DataFrame:
     return logs.where(F.col("resource_type").isin(*PHASE_RESOURCES.values()) & is_named)
 
 
+def as_entries(file_results: DataFrame) -> DataFrame:
+    """The results of processed files as the entries that a processor service would have logged."""
+    return file_results.select(
+        F.col("file_name").alias("insert_id"),
+        F.lit("stderr").alias("log_name"),
+        F.col("run_time").alias("logged_at"),
+        F.when(F.col("success"), "INFO").otherwise("ERROR").alias("severity"),
+        F.col("log_line").alias("text_payload"),
+        F.lit(PHASE_RESOURCES["phase2_processing"]).alias("resource_type"),
+    )
+
+
 def _number(pattern: str, sql_type: str = "bigint") -> Column:
     return first_match("text_payload", pattern).try_cast(sql_type)
 
@@ -88,6 +100,9 @@ def throughput_per_day(files: DataFrame, highest_error_percent: float = 5) -> Da
     """Daily totals of :func:`processed_files`, with the days of too many errors flagged."""
     # Decimals, so that a mean of exactly 0.25 goes up, whatever order the rows are added in.
     seconds = F.col("duration_seconds").try_cast("decimal(28, 12)")
+    # A duration beyond that type leaves no decimal in the mean for the order to change.
+    all_fit = F.count(seconds) == F.count("duration_seconds")
+    exact_mean = F.when(all_fit, F.round(F.avg(seconds), 1).cast("double"))
     errors, records = F.try_sum("errors").cast("decimal(19, 0)"), F.try_sum("records_in")
     error_percent = F.round(F.try_divide(100 * errors, records), 2).cast("double")
     return files.groupBy(F.col("processing_date").alias("day")).agg(
@@ -95,7 +110,7 @@ def throughput_per_day(files: DataFrame, highest_error_percent: float = 5) -> Da
         F.try_sum("records_in").alias("total_records_in"),
         F.try_sum("records_out").alias("total_records_out"),
         F.try_sum("errors").alias("total_errors"),
-        F.round(F.avg(seconds), 1).cast("double").alias("avg_duration_s"),
+        F.coalesce(exact_mean, F.round(F.avg("duration_seconds"), 1)).alias("avg_duration_s"),
         error_percent.alias("error_rate_pct"),
         F.coalesce(error_percent > highest_error_percent, F.lit(False)).alias("is_flagged"),
     )

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourmill.jobs.events import EVENTS
 from hourmill.sources.files import write_lines
@@ -33,13 +34,18 @@ def warehouse_with_events(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def landing_folder(spark: SparkSession, data_dir: str) -> OwnFolder:
     """A new folder with the hourly gzip files whose lines ``archive_lines`` holds."""
-    folder = scratch_folder(spark, "landing")
-    write_lines(read_input(spark, data_dir, "archive_lines"), "file_name", folder.path)
-    return folder
+    return _as_files(read_input(spark, data_dir, "archive_lines"), "file_name", "landing")
 
 
 def staging_folder(spark: SparkSession, data_dir: str) -> OwnFolder:
     """A new folder with the staged gzip files whose lines ``staged_lines`` holds."""
-    folder = scratch_folder(spark, "staging")
-    write_lines(read_input(spark, data_dir, "staged_lines"), "object_name", folder.path)
+    return _as_files(read_input(spark, data_dir, "staged_lines"), "object_name", "staging")
+
+
+def _as_files(lines: DataFrame, name_column: str, purpose: str) -> OwnFolder:
+    # Readers drop a byte-order mark that opens a part. After a blank line, it stays in its line.
+    line = F.col("raw_line")
+    guarded = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
+    folder = scratch_folder(lines.sparkSession, purpose)
+    write_lines(lines.withColumn("raw_line", guarded), name_column, folder.path)
     return folder

@@ -151,4 +151,4 @@ def dead_letter_retry(
     """Replay the dead-letter queue, and say what became of each message."""
     warehouse = warehouse_with_events(spark, data_dir)
     dead_letters.replay_queue(warehouse, read_input(spark, data_dir, "dead_letters"), run_time)
-    return warehouse.read(dead_letters.RETRY_OUTCOMES).drop("retry_count")
+    return warehouse.read(dead_letters.RETRY_OUTCOMES).drop("retry_count", "body_digest")

@@ -7,14 +7,17 @@ If such a folder is delivered twice, the one whose path sorts last supersedes th
 
 from __future__ import annotations
 
+import gzip
 import logging
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +32,7 @@ logger = logging.getLogger(__name__)
 
 FILES_PER_BATCH = 10_000
 PARTS_COLUMN = "object"
+EMPTY_GZIP = gzip.compress(b"", mtime=0)
 
 # By default a stream passes over files a week older than the newest, such as a backfill.
 ANY_FILE_AGE = "36500d"
@@ -36,14 +40,15 @@ ANY_FILE_AGE = "36500d"
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _NAME_OF_PART = rf"(?:\A|/){PARTS_COLUMN}=([^/]*)\.parts/[^/]+\z"
 _FOLDER_OF_PART = rf"(?s)\A(.*/{PARTS_COLUMN}=[^/]*\.parts)/[^/]+\z"
+_NUMBERS_OF_PART = (r"\Apart-(\d+)-", r"[.-]c(\d+)\.[a-z]{3}")
 _SCHEME_AND_HOST = r"\A[^:]+:(?://[^/]*)?"
 _READ_FAILURE = re.compile(r"\[FAILED_READ_FILE[^\]]*\] .*?reading file (\S+)\.\s")
 
 # Sizes of compressed input, and the length of a run of lines: 2**12.
 _NOT_WORTH_SPREADING_BYTES = 1 << 20
 _PARSING_TASK_BYTES = 32 << 20
-_PACKED_TASK_BYTES = 128 << 20
 _RUN_LENGTH_BITS = 12
+_LINES_PER_PART = 20_000
 
 
 @dataclass(frozen=True)
@@ -61,54 +66,85 @@ class FileBatch:
     def lines(self, wanted: Column | None = None) -> DataFrame:
         """Every line, as ``file_name``, ``raw_line`` and a ``line_id`` that rises within a part.
 
-        A gzip file can only be unpacked by one task, and Spark gives a task several small ones.
-        Unless even the largest such load is a small part of a core's share of the batch, runs of
-        lines are dealt out afresh, so that parsing them, the costly part, uses every core.
-
         Args:
             wanted: A test on ``file_name``. Files that fail it are not opened.
         """
-        lines = self._text("raw_line", lineSep="\n")
-        if wanted is not None:
-            lines = lines.where(wanted)
-        lines = lines.withColumn("line_id", F.monotonically_increasing_id())
-        total = sum(file.size for file in self.files)
-        largest_task = max(_PACKED_TASK_BYTES, *(file.largest for file in self.files))
+        return self.lines_by_part(wanted).drop("part")
+
+    def lines_by_part(self, wanted: Column | None = None) -> DataFrame:
+        """:meth:`lines` with their ``part``, by which and ``line_id`` a file's lines are in order.
+
+        A gzip file can only be unpacked by one task. If it is more than a core's share of the
+        batch, runs of its lines are dealt out afresh, so that parsing them, the costly part, uses
+        every core. All other files are parsed where they are read.
+        """
         cores = self.folder.spark.sparkContext.defaultParallelism
-        if total < _NOT_WORTH_SPREADING_BYTES or largest_task < total / cores / 4:
-            return lines
-        tasks = max(cores, total // _PARSING_TASK_BYTES)
+        share = max(sum(file.size for file in self.files) / cores, _NOT_WORTH_SPREADING_BYTES)
+
+        def read(files: list[Row]) -> DataFrame:
+            lines = self._text(files, "raw_line", lineSep="\n")
+            lines = lines if wanted is None else lines.where(wanted)
+            return lines.withColumn("line_id", F.monotonically_increasing_id())
+
+        small = [file for file in self.files if file.largest <= share]
+        if not (large := [file for file in self.files if file.largest > share]):
+            return read(small)
+        tasks = max(cores, sum(file.size for file in large) // _PARSING_TASK_BYTES)
         turn = F.shiftright("line_id", _RUN_LENGTH_BITS) + F.spark_partition_id()
-        return lines.repartitionById(tasks, (turn % tasks).cast("int"))
+        dealt = read(large).repartitionById(tasks, (turn % tasks).cast("int"))
+        return dealt.union(read(small)) if small else dealt
 
     def documents(self) -> DataFrame:
         """Every file's whole text, as ``file_name`` and ``raw_json``."""
-        return self._text("raw_json", wholetext=True)
+        return self._text(self.files, "raw_json", wholetext=True).drop("part")
 
     def process(self, handle: Callable[[FileBatch], None]) -> FileBatch:
         """Hand the readable files to ``handle``, and return the others, such as a cut-off gzip.
 
-        A damaged file shows only when it is read. It is then set aside and the rest are handed
-        over again, so ``handle`` must leave no trace when it fails.
+        A damaged file shows only when it is read. All files are then tested in one pass, and the
+        sound ones are handed over again, so ``handle`` must leave no trace when it fails.
         """
-        readable, unreadable = list(self.files), []
+        readable, damaged = self.files, set()
         while readable:
             try:
-                handle(FileBatch(self.folder, tuple(readable)))
+                handle(FileBatch(self.folder, readable))
                 break
             except (Py4JJavaError, PySparkException) as error:
                 if (culprit := _file_that_failed(readable, str(error))) is None:
                     raise
-                logger.error("Could not read %s", culprit.path)
-                readable.remove(culprit)
-                unreadable.append(culprit)
-        return FileBatch(self.folder, tuple(unreadable))
+                damaged = (damaged or self._damaged_paths()) | {culprit.path}
+                readable = tuple(file for file in readable if file.path not in damaged)
+        for path in sorted(damaged):
+            logger.error("Could not read %s", path)
+        return FileBatch(self.folder, tuple(file for file in self.files if file.path in damaged))
+
+    def _damaged_paths(self) -> set[str]:
+        """The files that cannot be unpacked to their end, as far as Arrow can reach them."""
+
+        def test(batches):
+            for part in (row for batch in batches for row in batch.to_pylist()):
+                try:
+                    system, name = fs.FileSystem.from_uri(part["uri"])
+                    stream = system.open_input_stream(name)
+                except (OSError, pa.ArrowException):
+                    continue
+                try:
+                    with stream:
+                        while stream.read(1 << 20):
+                            pass
+                except OSError:
+                    yield pa.record_batch({"path": [part["path"]]})
+
+        reader = self.folder.spark.read.format("binaryFile")
+        with bundled_listing(self.folder.spark):
+            parts = reader.load([no_glob(file.path) for file in self.files])
+        named = parts.select(F.col("_metadata.file_path").alias("uri"), _path_of_file())
+        return {row.path for row in named.mapInArrow(test, "path string").distinct().collect()}
 
-    def _text(self, name: str, **options: str | bool) -> DataFrame:
-        paths = [no_glob(file.path) for file in self.files]
+    def _text(self, files: Sequence[Row], name: str, **options: str | bool) -> DataFrame:
         with bundled_listing(self.folder.spark):
-            text = self.folder.spark.read.text(paths, **options)
-        return text.select(_file_name(self.folder), F.col("value").alias(name))
+            text = self.folder.spark.read.text([no_glob(file.path) for file in files], **options)
+        return text.select(_file_name(self.folder), F.col("value").alias(name), _part())
 
 
 def list_files(folder: Folder) -> DataFrame:
@@ -138,6 +174,7 @@ def in_batches(
     listing: DataFrame,
     done: DataFrame | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    order: Column | None = None,
 ) -> Iterator[FileBatch]:
     """The listed files whose ``file_name`` is not in ``done``, a bounded number at a time."""
     if done is not None:
@@ -150,6 +187,8 @@ def in_batches(
         .agg(F.max(F.struct("path", "size", "largest")).alias("newest"))
         .select("file_name", "newest.*")
     )
+    if order is not None:
+        deliveries = deliveries.orderBy(order)
     for files in batched(deliveries.toLocalIterator(), files_per_batch):
         yield FileBatch(folder, files)
 
@@ -169,30 +208,56 @@ def parts_of(name: Column | str) -> Column:
 
 
 def parts_folder(name: str) -> str:
-    """The folder that such a write makes for a name that needs no escaping."""
-    return f"{PARTS_COLUMN}={name}.parts"
-
+    """The folder that such a write makes for a name of letters, digits, dots, dashes and slashes."""
+    return f"{PARTS_COLUMN}={quote(name, safe='')}.parts"
 
-def write_lines(
-    lines: DataFrame, name_column: str, path: str, may_split: Column | bool = True
-) -> None:
-    """Turn a table of ``raw_line`` rows back into gzip files, in a folder that is new.
 
-    Args:
-        may_split: Whether several tasks may write a row's file. If not, it gets a single part.
-    """
-    cut_by = F.when(F.lit(may_split), F.col("line_id")).alias("cut_by")
+def write_lines(lines: DataFrame, name_column: str, path: str) -> None:
+    """Turn a table of ``raw_line`` rows back into files of gzip parts, in a folder that is new."""
     in_order = (
-        lines.select(parts_of(name_column), cut_by, "line_id", "raw_line")
-        .repartitionByRange(PARTS_COLUMN, "cut_by")
+        lines.select(parts_of(name_column), "line_id", "raw_line")
+        .repartitionByRange(PARTS_COLUMN, "line_id")
         .sortWithinPartitions(PARTS_COLUMN, "line_id")
-        .drop("cut_by", "line_id")
+        .drop("line_id")
     )
+    writer = in_order.write.partitionBy(PARTS_COLUMN).option("maxRecordsPerFile", _LINES_PER_PART)
     with parallel_writing(lines.sparkSession):
-        in_order.write.partitionBy(PARTS_COLUMN).text(path, compression="gzip")
+        writer.text(path, compression="gzip")
+
+
+def join_parts(folder: Folder, path: str) -> None:
+    """Copy the files that :func:`write_lines` made to a new folder, each as a single part.
+
+    Gzip members one after the other are a gzip file, so the executors only copy bytes. The text
+    writer insists on a separator between them, and is given an empty member.
+    """
+    spark = folder.spark
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    with bundled_listing(spark):
+        parts = reader.load(no_glob(folder.path))
+    in_order = (
+        parts.select(parts_of(_file_name(folder)), _part(), F.col("content").cast("string"))
+        .repartition(PARTS_COLUMN)
+        .sortWithinPartitions(PARTS_COLUMN, "part")
+        .drop("part")
+    )
+    writer = in_order.write.partitionBy(PARTS_COLUMN).option("encoding", "ISO-8859-1")
+    with parallel_writing(spark):
+        writer.text(path, lineSep=EMPTY_GZIP.decode("latin-1"))
+
+
+def _part() -> Column:
+    """A key that sorts the parts of a file, and the splits of a part, as they were written."""
+    name = F.col("_metadata.file_name")
+    numbers = (first_match(name, pattern).try_cast("long") for pattern in _NUMBERS_OF_PART)
+    return F.array(*numbers, "_metadata.file_block_start").alias("part")
+
+
+def _path_of_file() -> Column:
+    return F.coalesce(first_match("path", _FOLDER_OF_PART), "path").alias("path")
 
 
-def _file_that_failed(files: list[Row], message: str) -> Row | None:
+def _file_that_failed(files: Sequence[Row], message: str) -> Row | None:
     if not (failure := _READ_FAILURE.search(message)):
         return None
     failed = f"{_without_host(unquote(failure[1]))}/"
@@ -204,8 +269,7 @@ def _without_host(path: str) -> str:
 
 
 def _describe(files: DataFrame, folder: Folder) -> DataFrame:
-    path = F.coalesce(first_match("path", _FOLDER_OF_PART), "path")
-    return files.select(_file_name(folder), path.alias("path"), F.col("length").alias("size"))
+    return files.select(_file_name(folder), _path_of_file(), F.col("length").alias("size"))
 
 
 def _file_name(folder: Folder) -> Column:

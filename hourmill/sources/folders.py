@@ -54,6 +54,11 @@ class Folder:
         found = (item.getPath().getName() for item in self._fs.listStatus(self._locate(subfolder)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def file_sizes(self, name: str) -> tuple[int, int]:
+        """How many files are at or below a name, and how many bytes they have."""
+        summary = self._fs.getContentSummary(self._locate(name))
+        return summary.getFileCount(), summary.getLength()
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern."""
         matches = self._fs.globStatus(self._path_class(f"{no_glob(self.path)}/{pattern}"))
@@ -75,6 +80,7 @@ class Folder:
         """Move a finished file or folder here. Returns false if the name is taken."""
         if self.exists(name):
             return False
+        self._fs.mkdirs(self._locate(name).getParent())
         if self._fs.rename(self._path_class(source_path), self._locate(name)):
             return True
         if self.exists(name):

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import MAXYEAR, MINYEAR, date
@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourmill.functions.times import utc_date
-from hourmill.schemas import DATE, extended
+from hourmill.schemas import DATE, TEXT, extended
 from hourmill.session import bundled_listing, parallel_writing
-from hourmill.sources.folders import Folder, OwnFolder, no_glob
+from hourmill.sources.folders import Folder, OwnFolder, no_glob, unique_name
 from hourmill.sources.literals import no_rows
 
+FOLDER_COLUMN = "_folder"
+
 _WRITE_PREFIX = "write="
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -81,6 +83,7 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._listings = Folder(spark, self.folder.path_of("_listings"))
+        self._last_seen = 0
         self._draft: dict[str, dict] | None = None
         self._written: dict[str, OwnFolder] = {}
 
@@ -114,19 +117,19 @@ class Warehouse:
 
         A declared table that does not exist yet reads as empty.
         """
+        return self.read_located(table, days).drop(FOLDER_COLUMN)
+
+    def read_located(self, table: Table, days: Iterable[date | None] | None = None) -> DataFrame:
+        """:meth:`read`, with the folder of each row in ``FOLDER_COLUMN``."""
         with self.atomically():
-            schema, folders = self.schema(table), self._folders(table)
-        if schema is None:
-            raise LookupError(f"{self.folder.path} has no table {table.name}")
-        if days is not None:
-            wanted = set(days)
-            folders = [folder for folder in folders if _day_of_folder(folder) in wanted]
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path_of(table.name))
-        paths = [no_glob(self.folder.path_of(folder)) for folder in folders]
-        with bundled_listing(self.spark):
-            return _conformed(reader.parquet(*paths), schema)
+            return self._scan(table, self._folders(table, days))
+
+    def read_together(self, tables: Iterable[Table], days: Iterable | None = None) -> DataFrame:
+        """One or more tables of the same columns, in one scan and without their day column."""
+        (first, *others), days = tables, None if days is None else set(days)
+        with self.atomically():
+            folders = [folder for table in (first, *others) for folder in self._folders(table, days)]
+            return self._scan(first, folders, recursiveFileLookup=True).drop(FOLDER_COLUMN, first.day)
 
     def register_views(self) -> None:
         """Make every table, as it is now, available to ``spark.sql`` under its name."""
@@ -149,6 +152,34 @@ class Warehouse:
             self._set(table, schema, self._folders(table) + added)
         return {_day_of_folder(folder) for folder in added}
 
+    def append_each(self, tables: Sequence[Table], rows: DataFrame, number: str) -> None:
+        """Add each row to ``tables[row[number]]``, in one write. All have one layout, with days."""
+        layout, drafts = tables[0], OwnFolder(self.spark, self.folder.path, "_incoming-")
+        keys = number, layout.day
+        by_table = layout.with_day(rows).hint("rebalance", *keys)
+        writer = by_table.sortWithinPartitions(*keys, *layout.cluster_by).write.partitionBy(*keys)
+        with self.atomically(), parallel_writing(self.spark):
+            writer.parquet(drafts.path)
+            for draft in drafts.names():
+                table = tables[int(draft.partition("=")[2])]
+                write = f"{table.name}/{_WRITE_PREFIX}{unique_name()}"
+                self.folder.take(drafts.path_of(draft), write)
+                self._set(table, self.schema(table), self._folders(table) + self._day_folders(write))
+        drafts.remove()
+
+    def take_out(self, table: Table, located: DataFrame) -> tuple[DataFrame, set[date | None]]:
+        """Unlist the folders that hold some rows of :meth:`read_located`.
+
+        Returns all rows of those folders, and their days. Within the same :meth:`atomically`, the
+        caller appends the rows that are to stay.
+        """
+        holding = {row[0] for row in located.select(FOLDER_COLUMN).distinct().collect()}
+        if holding:
+            others = [folder for folder in self._folders(table) if folder not in holding]
+            self._set(table, self.schema(table), others)
+        rows = self._scan(table, sorted(holding)).drop(FOLDER_COLUMN)
+        return rows, set(map(_day_of_folder, holding))
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace a table's content and columns."""
         with self.atomically():
@@ -246,8 +277,27 @@ class Warehouse:
     def _day_folders(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self.folder.names(write) if "=" in name]
 
-    def _folders(self, table: Table) -> list[str]:
-        return self._listing()["tables"].get(table.name, {}).get("folders", [])
+    def _folders(self, table: Table, days: Iterable[date | None] | None = None) -> list[str]:
+        folders = self._listing()["tables"].get(table.name, {}).get("folders", [])
+        if days is None:
+            return folders
+        wanted = set(days)
+        return [folder for folder in folders if _day_of_folder(folder) in wanted]
+
+    def _scan(self, table: Table, folders: list[str], **options: bool) -> DataFrame:
+        if (schema := self.schema(table)) is None:
+            raise LookupError(f"{self.folder.path} has no table {table.name}")
+        located = extended(schema, **{FOLDER_COLUMN: TEXT})
+        if not folders:
+            return no_rows(self.spark, located)
+        reader = self.spark.read.schema(schema).options(
+            **options or {"basePath": self.folder.path_of(table.name)}
+        )
+        with bundled_listing(self.spark):
+            rows = reader.parquet(*(no_glob(self.folder.path_of(folder)) for folder in folders))
+        depth = folders[0].count("/") + 1
+        below = F.substring_index("_metadata.file_path", "/", -depth - 1)
+        return _conformed(rows.withColumn(FOLDER_COLUMN, F.substring_index(below, "/", depth)), located)
 
     def _set(self, table: Table, schema: StructType, folders: list[str]) -> None:
         self._draft["tables"][table.name] = {
@@ -266,19 +316,29 @@ class Warehouse:
         return {folder for table in tables for folder in table["folders"]}
 
     def _published(self) -> tuple[int, dict[str, dict]]:
-        name = self._listings.last_name("*.json")
-        if name is None:
+        """The last listing and its number. Once one is known, only its successors are looked for."""
+        number = self._last_seen
+        if not self._listings.exists(_listing_name(number)):
+            number = int((self._listings.last_name("*.json") or "0").removesuffix(".json"))
+        while self._listings.exists(_listing_name(number + 1)):
+            number += 1
+        self._last_seen = number
+        if not number:
             return 0, {"tables": {}, "progress": {}}
-        return int(name.removesuffix(".json")), json.loads(self._listings.read_text(name))
+        return number, json.loads(self._listings.read_text(_listing_name(number)))
 
     def _publish(self, before: dict[str, dict], after: dict[str, dict]) -> None:
         while True:
             number, latest = self._published()
             merged = {part: _merge(before[part], after[part], latest[part]) for part in latest}
-            if self._listings.create_file(f"{number + 1:010d}.json", json.dumps(merged).encode()):
+            if self._listings.create_file(_listing_name(number + 1), json.dumps(merged).encode()):
                 return
 
 
+def _listing_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     """Like ``DataFrame.to``, but without rebuilding nested columns that are right already."""
     types = dict(rows.dtypes)

@@ -42,6 +42,26 @@ def test_landed_files_can_be_queried_with_sql(tmp_path, run):
     assert "05:00:00" in shown and "04:00:00" not in shown
 
 
+def test_ingested_files_show_on_the_dashboard_and_can_be_profiled(tmp_path, run, capsys):
+    landing = f"--landing={tmp_path}/landing"
+    write_file(tmp_path / "landing/2026-03-08-4.json.gz", raw_event("a"), "{")
+    write_file(tmp_path / "landing/2026-03-08-5.json.gz", raw_event("b"), raw_event("c", repo=None))
+    run("ingest", landing, "--run-time=2026-03-08T06:30")
+
+    def result(*columns: str) -> list[tuple]:
+        table = pq.read_table(max(tmp_path.glob("answer-*")), columns=list(columns))
+        return sorted(zip(*table.to_pydict().values()))
+
+    run("dashboard", "--report=throughput", f"--output={tmp_path}/answer-1")
+    assert result("files_processed", "total_records_in", "total_errors") == [(2, 4, 2)]
+    run("dashboard", "--report=processing", f"--output={tmp_path}/answer-2")
+    assert result("file_name") == [("2026-03-08-4.json.gz",), ("2026-03-08-5.json.gz",)]
+    run("reconcile", landing, f"--output={tmp_path}/answer-3")
+    assert ("event_id", 2, 3) in result("field_name", "table_distinct", "landing_distinct")
+    assert main(["profile", landing, "--report=event-types"]) == 0
+    assert "PushEvent" in capsys.readouterr().out
+
+
 def test_the_dashboard_is_empty_until_there_is_something_to_show(spark, warehouse, run):
     assert not any(report.count() for report in reports(warehouse).values())
     warehouse.append(EVENTS, frame(spark, [event()]))

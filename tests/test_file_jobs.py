@@ -9,11 +9,12 @@ from pathlib import Path
 import pytest
 
 from hourmill.jobs import ingest, loading
-from hourmill.jobs.events import EVENTS
+from hourmill.jobs.events import EVENTS, MergeReport, merge_files
 from hourmill.jobs.landing import land_hours
 from hourmill.plans import logs, raw_events
 from hourmill.schemas import ARCHIVE_LINE, EVENT
-from hourmill.sources.files import read_lines
+from hourmill.sources.files import EMPTY_GZIP, in_batches, list_files, read_lines
+from hourmill.sources.folders import Folder
 from tests.builders import at, event, frame, raw_event, staged_event, write_file
 from tests.comparing import assert_same_rows, ids
 
@@ -67,23 +68,22 @@ def test_landing_copies_each_hour_unchanged_and_overwrites_nothing(spark, landin
     assert not any(path.is_dir() for path in landing.iterdir())
 
 
-def test_an_oversized_hour_lands_in_parts_that_together_are_the_file(spark, tmp_path):
-    source = spark.range(6000).selectExpr(
+def test_an_hour_of_many_parts_lands_as_one_file_like_a_small_one(spark, tmp_path):
+    source = spark.range(90_002).selectExpr(
         "id AS line_id",
-        "format_string('2026-03-08-%d.json.gz', IF(id < 4000, 1, 2)) AS file_name",
-        "concat(id, ' ', md5(string(id))) AS raw_line",
+        "format_string('2026-03-08-%d.json.gz', IF(id < 90000, 1, 2)) AS file_name",
+        "concat(id, ' é ', md5(string(id))) AS raw_line",
     )
 
     def land():
-        runs = at("03-08 02:30"), at("03-08 03:30")
-        return land_hours(source, str(tmp_path), *runs, largest_single_file=100_000)
-
-    assert_same_rows(land().select("status", "line_count"), [("landed", 4000), ("landed", 2000)])
-    assert (tmp_path / "2026-03-08-2.json.gz").is_file()
-    parts = sorted(tmp_path.glob("object=2026-03-08-1.json.gz.parts/part-*"))
-    lines = gzip.decompress(b"".join(part.read_bytes() for part in parts)).splitlines()
-    assert len(parts) > 1
-    assert [int(line.split()[0]) for line in lines] == list(range(4000))
+        return land_hours(source, str(tmp_path), at("03-08 02:30"), at("03-08 03:30"))
+
+    assert_same_rows(land().select("status", "line_count"), [("landed", 90_000), ("landed", 2)])
+    assert not any(path.is_dir() for path in tmp_path.iterdir())
+    content = (tmp_path / "2026-03-08-1.json.gz").read_bytes()
+    assert content.count(EMPTY_GZIP) > 4, "many tasks compressed it"
+    assert [int(line.split()[0]) for line in gzip.decompress(content).splitlines()] == [*range(90_000)]
+    assert_same_rows(read_lines(spark, str(tmp_path)).drop("line_id"), source.drop("line_id"))
     assert_same_rows(land().select("status"), [["skipped"]] * 2)
 
 
@@ -116,7 +116,7 @@ def test_a_damaged_file_waits_for_its_repair_while_the_others_load(warehouse, la
     ingest.ingest_files(warehouse, str(landing), None, RUN)
     assert ids(warehouse.read(EVENTS)) == ["a", "b", "late"]
     failed = attempts(warehouse).where("status = 'failed'")
-    assert_same_rows(failed, [("processed/2026-03-08-6.ndjson.gz", "failed", "unreadable")])
+    assert_same_rows(failed, [("processed/2026-03-08-6-chunk-000.ndjson.gz", "failed", "unreadable")])
 
     write_file(landing / "2026-03-08-6.json.gz", raw_event("c"))
     ingest.ingest_files(warehouse, str(landing), None, RUN)
@@ -159,6 +159,81 @@ def test_staging_again_supersedes_and_the_loader_takes_the_result(
     assert warehouse.read(ingest.QUARANTINE).count() == 1
 
 
+def test_staging_again_replaces_events_rejects_and_result_even_if_no_event_is_left(
+    spark, warehouse, landing, staging
+):
+    hour = "2026-03-08-5.json.gz"
+
+    def stage(*lines: str) -> list:
+        write_file(landing / hour, *lines)
+        ingest.stage_files(warehouse, str(landing), str(staging), RUN)
+        of_hour = f"file_name = '{hour}'"
+        results = warehouse.read(ingest.FILE_RESULTS).where(of_hour).collect()
+        return [
+            ids(ingest.read_staged(spark, str(staging)).where(of_hour)),
+            [row.raw_line for row in warehouse.read(ingest.QUARANTINE).where(of_hour).collect()],
+            [(row.records_out, row.errors, row.success) for row in results],
+        ]
+
+    assert stage(raw_event("withdrawn")) == [["withdrawn"], [], [(1, 0, True)]]
+    for _ in range(2):
+        assert stage("bad") == [[], ["bad"], [(0, 1, False)]]
+        loading.load_files(warehouse, str(staging))
+    assert (ids(warehouse.read(EVENTS)), loading.load_attempts(warehouse).count()) == (["a", "late"], 2)
+    assert stage(raw_event("mended")) == [["mended"], [], [(1, 0, True)]]
+    loading.load_files(warehouse, str(staging))
+    assert ids(warehouse.read(EVENTS)) == ["a", "late", "mended"]
+    assert warehouse.read(ingest.QUARANTINE).count() == 1, "the other hour keeps its reject"
+
+
+def test_staging_records_an_unreadable_file_and_tries_it_again(warehouse, landing, staging):
+    def stage():
+        ingest.stage_files(warehouse, str(landing), str(staging), RUN, only_new=True)
+        results = warehouse.read(ingest.FILE_RESULTS).where("file_name = '2026-03-08-5.json.gz'")
+        return results.select("records_in", "success")
+
+    cut_off(landing / "2026-03-08-5.json.gz")
+    assert_same_rows(stage(), [(None, False)])
+    write_file(landing / "2026-03-08-5.json.gz", raw_event("b"))
+    assert_same_rows(stage(), [(1, True)])
+
+
+def test_a_batch_with_ten_damaged_files_is_handled_twice(spark, tmp_path):
+    for number in range(14):
+        write_file(tmp_path / f"file {number}%.gz", raw_event(str(number)))
+        if number < 10:
+            cut_off(tmp_path / f"file {number}%.gz")
+    folder, handled = Folder(spark, str(tmp_path)), []
+
+    def handle(readable) -> None:
+        handled.append(len(readable.files))
+        readable.lines().collect()
+
+    (batch,) = in_batches(folder, list_files(folder))
+    assert (len(batch.process(handle).files), handled) == (10, [14, 4])
+
+
+def test_a_merge_takes_the_first_copy_of_the_earliest_hour_and_sets_damage_aside(warehouse, tmp_path):
+    def copy(actor: int) -> str:
+        return raw_event("same", actor={"id": actor})
+
+    write_file(tmp_path / "landing/2026-03-08-9.json.gz", copy(1), copy(2))
+    write_file(tmp_path / "landing/2026-03-08-10.json.gz", *map(copy, range(3, 100)))
+    write_file(tmp_path / "landing/2026-03-08-8.json.gz", copy(0))
+    cut_off(tmp_path / "landing/2026-03-08-8.json.gz")
+    assert merge_files(warehouse, str(tmp_path / "landing"), RUN) == MergeReport(1, 98)
+    assert_same_rows(warehouse.read(EVENTS).select("actor_id"), [[1]])
+
+
+def test_a_reload_sets_a_damaged_file_aside(warehouse, staging):
+    for name in ("good", "cut"):
+        write_file(staging / f"processed/{name}.ndjson.gz", staged_event(name))
+    cut_off(staging / "processed/cut.ndjson.gz")
+    loading.reload_table(warehouse, str(staging))
+    assert ids(warehouse.read(EVENTS)) == ["good"]
+    assert_same_rows(attempts(warehouse).drop("object_name"), [("success", None), ("failed", "unreadable")])
+
+
 def test_a_file_loads_wholly_and_once_and_a_failed_one_is_tried_again(warehouse, staging, stop_at):
     good, bad = staging / "processed/good.ndjson.gz", staging / "processed/bad.ndjson.gz"
     write_file(good, staged_event("a"), staged_event("a"))

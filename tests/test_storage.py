@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
+import random
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hourmill.jobs.events import EVENTS
 from hourmill.schemas import ARCHIVE_LINE, LONG, TEXT, record
+from hourmill.session import bundled_listing
 from hourmill.sources.files import in_batches, list_files, read_lines, write_lines
 from hourmill.sources.folders import Folder, OwnFolder, materialize
 from hourmill.sources.warehouse import ConcurrentChange, Table, Warehouse
@@ -166,3 +170,20 @@ def test_the_lines_of_one_large_gzip_file_reach_several_tasks(spark, tmp_path):
     per_task = lines.groupBy(F.spark_partition_id()).agg(F.count("raw_line")).collect()
     assert len(per_task) > 2
     assert sum(count for _, count in per_task) == 200_000
+
+
+def test_files_of_even_size_that_outnumber_the_cores_are_parsed_without_a_shuffle(spark, tmp_path, capsys):
+    content = gzip.compress(random.Random(0).randbytes(1 << 20).hex().encode(), 1)
+    for number in range(spark.sparkContext.defaultParallelism + 1):
+        (tmp_path / f"{number}.gz").write_bytes(content)
+    read_lines(spark, str(tmp_path)).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_a_setting_lasts_until_the_last_of_its_overlapping_users_is_done(spark):
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with ExitStack() as later:
+        with bundled_listing(spark):
+            later.enter_context(bundled_listing(spark))
+        assert spark.conf.get(key, None) is not None
+    assert spark.conf.get(key, None) is None

@@ -8,6 +8,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from hourmill import schemas
 from hourmill.jobs import dead_letters, events, ingest, logs, maintenance, marts, upsert
@@ -44,6 +45,30 @@ def test_the_wide_table_counts_the_lines_that_it_drops(spark, warehouse):
     assert ids(warehouse.read(events.WIDE_EVENTS)) == ["1"]
 
 
+def test_the_wide_table_keeps_every_readable_time_and_every_digit(spark, warehouse):
+    payloads = ['{"a":[1e400,-0.10000000000000000000001,7],"b":"1.50\\" ,2.50,"}', "1.50", '"1.5"']
+    times = ["9999-12-31T23:59:59-05:00", "0001-01-01T00:00:00+01:00", "2026-03-08 04:00:00.5"]
+    rows = [
+        {"raw_line": raw_event(created_at=time, payload="?").replace('"?"', payload)}
+        for time, payload in zip(times, payloads, strict=True)
+    ]
+    assert events.build_wide_table(warehouse, frame(spark, rows, schemas.ARCHIVE_LINE), RUN) == 0
+    assert_same_rows(warehouse.read(events.WIDE_EVENTS).select("payload"), list(zip(payloads)))
+
+
+def test_an_upsert_rewrites_only_the_folder_that_loses_a_row(spark, warehouse):
+    def apply(user: int, fetched: str) -> set[str]:
+        rows = [{"user_id": user, "last_updated": at(fetched)}]
+        upsert.upsert_users(warehouse, frame(spark, rows, schemas.USER))
+        return files_of(warehouse, upsert.USERS)
+
+    outdated = apply(1, "03-01 10:00")
+    apply(2, "03-01 11:00")
+    before = apply(3, "03-02 10:00")
+    assert before - apply(1, "03-02 11:00") == outdated
+    assert_same_rows(warehouse.read(upsert.USERS).select("user_id"), [[1], [2], [3]])
+
+
 def test_a_dimension_keeps_the_newest_fetch_in_any_order_and_through_a_stop(
     spark, warehouse, stop_at
 ):
@@ -109,6 +134,14 @@ def test_hourly_runs_replace_their_own_hours_and_catch_up_after_a_stop(spark, wa
     assert run("03-02 05:35", copies=5) == {21: 4, 22: 4, 23: 3, 0: 3, 4: 5}
 
 
+def test_an_event_outside_the_calendar_does_not_stop_later_hourly_runs(spark, warehouse):
+    rows = frame(spark, [event()])
+    ancient = rows.withColumn("created_at", F.expr("timestamp '0001-01-01 00:00:00+01:00'"))
+    for run_time in ("03-01 11:05", "03-01 12:05"):
+        marts.summarise_hours(warehouse, rows.union(ancient), at(run_time))
+    assert warehouse.read(marts.HOURLY_SUMMARY).count() == 2
+
+
 def test_retention_drops_only_days_beyond_the_period(spark, warehouse):
     rows = [event("old"), event("edge", "03-02 00:00"), event("timeless", None)]
     warehouse.append(EVENTS, frame(spark, rows))
@@ -182,6 +215,13 @@ def test_a_dead_letter_is_tried_once_per_count_until_it_is_exhausted(spark, ware
     assert_same_rows(failures.select("message_id", "outcome", "error_context"), expected)
 
 
+def test_messages_whose_ids_collide_are_both_tried(spark, warehouse):
+    for name in ("first", "second"):
+        queue = frame(spark, [dead_letter(1, raw_event(name))], schemas.DEAD_LETTER)
+        dead_letters.replay_queue(warehouse, queue, RUN)
+    assert ids(warehouse.read(EVENTS)) == ["first", "second"]
+
+
 def test_a_quarantined_event_is_recovered_once_its_time_has_come(spark, warehouse):
     texts = [raw_event("early", created_at="2026-03-11T01:30:00Z"), raw_event("broken", repo=None)]
     rows = [{"file_name": "2026-03-11-0.json.gz", "raw_line": text} for text in texts]
@@ -199,3 +239,10 @@ def test_the_log_sink_writes_a_table_per_log_and_stores_no_entry_again(spark, wa
     logs.export_logs(warehouse, frame(spark, [*entries, log_entry(4)], schemas.LOG_ENTRY))
     assert [table.name for table in warehouse.tables()] == ["log_a_2f__42_", "log_stderr"]
     assert_same_rows(logs.read_logs(warehouse).select("insert_id"), [["1"], ["1"], ["2"], ["4"]])
+
+
+def test_the_log_sink_takes_any_number_of_logs(spark, warehouse):
+    entries = [log_entry(number, log_name=f"log{number}") for number in range(1001)]
+    logs.export_logs(warehouse, frame(spark, entries, schemas.LOG_ENTRY))
+    assert len(warehouse.tables()) == 1001
+    assert_same_rows(warehouse.read(logs.log_table("log7"))["insert_id", "log_date"], [("7", march(1))])
