@@ -1,9 +1,9 @@
 """Cutting texts so that equal strings are known to lie in pieces with the same anchor.
 
-The anchor of a string is its short substring with the smallest hash, so equal strings have equal
-anchors. A piece is a run of positions whose strings share one occurrence of an anchor. A piece
-that equals an earlier piece needs no suffix sorting, because all its strings are repeats. Nor does
-a piece whose anchor is in no different piece, because none of its strings is.
+The anchor of a string is the one of its half-length substrings with the smallest hash, so equal
+strings have equal anchors. A piece is a run of positions whose strings share one occurrence of an
+anchor. A piece that equals an earlier piece needs no suffix sorting, because all its strings are
+repeats. Nor does a piece whose anchor is in no different piece, because none of its strings is.
 """
 
 from __future__ import annotations
@@ -64,8 +64,8 @@ def _pieces(texts: Texts, origin: int, length: int) -> tuple[np.ndarray, ...]:
     """The anchor, content hash, start and stop of the pieces in one stretch of positions."""
     data = texts.data[origin : origin + _POSITIONS_IN_CACHE + length - 1]
     hashes, width = mix(eight_bytes_at(data)[:-7]), 8
-    while 4 * width <= length:
-        hashes, width = mix(hashes[:-width] * np.uint64(3) + hashes[width:]), 2 * width
+    while step := min(width, length // 2 - width):
+        hashes, width = mix(hashes[:-step] * np.uint64(3) + hashes[step:]), width + step
 
     # With its position in its low bits, the smallest hash also tells where it is.
     low = len(hashes).bit_length()

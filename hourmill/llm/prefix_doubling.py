@@ -9,6 +9,7 @@ start no repeat and leaves. The passes end when none is left or the ranks reach
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -22,13 +23,14 @@ from hourmill.llm.tasks import gather, ship_library, text_batches
 from hourmill.llm.texts import Texts, eight_bytes_at
 
 SPANS = "ordinal long, variant long, start long, stop long"
-_CHUNKS = (
-    "chunk long, passages binary, positions binary, pairs binary, sample array<array<long>>"
-)
+_CHUNKS = "chunk long, passages binary, ranking binary, sample array<array<long>>"
 _CHUNK_SCHEMA = pa.schema(
-    {"chunk": pa.int64()}
-    | dict.fromkeys(("passages", "positions", "pairs"), pa.binary())
-    | {"sample": pa.list_(pa.list_(pa.int64()))}
+    {
+        "chunk": pa.int64(),
+        "passages": pa.binary(),
+        "ranking": pa.binary(),
+        "sample": pa.list_(pa.list_(pa.int64())),
+    }
 )
 # The most bytes whose value is a non-negative 64-bit integer.
 _FIRST_WIDTH = 7
@@ -47,27 +49,67 @@ def repeated_starts(passages: DataFrame, length: int, task_rows: int) -> DataFra
     width = min(_FIRST_WIDTH, length - 1)
     steps = list(_steps(width, length))
     ordered = passages.orderBy("ordinal", "variant", "start")
-    rows = ordered.mapInArrow(partial(_first_pairs, width, steps[0], task_rows), _CHUNKS)
+    rows = ordered.mapInArrow(partial(_first_ranks, width, steps[0], task_rows), _CHUNKS)
     stored = Stored(rows, rows_per_file=1)
-    for step in [*steps[1:], None]:
-        chunks = stored.rows
-        if chunks.isEmpty():
+    for step, next_step in zip(steps, [*steps[1:], None]):
+        if stored.rows.isEmpty():
             return spark.createDataFrame([], SPANS)
-        splitters = blocks.choose_splitters(chunks)
-        pairs = chunks.select("chunk", "pairs").mapInArrow(partial(_deal, splitters), blocks.BLOCKS)
+        splitters, chunks = blocks.choose_splitters(stored.rows), stored.rows.drop("sample")
+        pairs = chunks.mapInArrow(partial(_deal, step, splitters), blocks.BLOCKS)
         sort, receive, schema = (
-            (_rank_shard, partial(_next_pairs, step, task_rows), _CHUNKS)
-            if step
-            else (_mark_later_chunks, _later_positions, SPANS)
+            (_rank_shard, partial(_rerank, step, next_step, task_rows), _CHUNKS)
+            if next_step
+            else (_mark_later_chunks, partial(_later_positions, step), SPANS)
         )
         answers = pairs.groupBy("shard").applyInArrow(sort, blocks.BLOCKS)
-        rows = blocks.with_answers(chunks.drop("pairs", "sample"), answers, receive, schema)
-        previous, stored = stored, Stored(rows, rows_per_file=1 if step else 0)
+        rows = blocks.with_answers(chunks, answers, receive, schema)
+        previous, stored = stored, Stored(rows, rows_per_file=1 if next_step else 0)
         previous.release()
         release_shuffles(spark)
     return stored.rows
 
 
+@dataclass(frozen=True)
+class _Ranking:
+    """The positions of a chunk that are still tied, in order. Their ranks are ``ranks[slots]``."""
+
+    positions: np.ndarray
+    slots: np.ndarray
+    ranks: np.ndarray
+
+    @classmethod
+    def of(cls, row: dict) -> _Ranking:
+        position_gaps, slots, rank_gaps = blocks.unpack(row["ranking"])
+        return cls(np.cumsum(position_gaps), slots, np.cumsum(rank_gaps))
+
+    def to_row(self, chunk: int, passages: bytes, step: int, task_rows: int) -> pa.Table:
+        """The chunk's row for a pass with this step, or none if it has no pair left to sort."""
+        positions, halves = self._halves(step)
+        if not len(positions):
+            return _CHUNK_SCHEMA.empty_table()
+        gaps = np.diff(self.positions, prepend=0), np.diff(self.ranks, prepend=0)
+        row = {
+            "chunk": chunk,
+            "passages": passages,
+            "ranking": blocks.pack([gaps[0], self.slots, gaps[1]]),
+            "sample": blocks.sample_rows([self.ranks[half] for half in halves], task_rows, chunk),
+        }
+        return pa.Table.from_pylist([row], _CHUNK_SCHEMA)
+
+    def pairs(self, step: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """The positions that have a pair, which one each has, and the distinct pairs in order."""
+        positions, halves = self._halves(step)
+        distinct, slots = rank_rows(halves)
+        return positions, slots, [self.ranks[half[distinct]] for half in halves]
+
+    def _halves(self, step: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        slot_at = np.full(self.positions.max(initial=0) + step + 1, -1)
+        slot_at[self.positions] = self.slots
+        ahead = slot_at[self.positions + step]
+        both = ahead >= 0
+        return self.positions[both], [self.slots[both], ahead[both]]
+
+
 def _steps(width: int, length: int) -> Iterator[int]:
     """The offsets of the passes. The last may be short, so that its two halves overlap."""
     while width < length:
@@ -76,7 +118,7 @@ def _steps(width: int, length: int) -> Iterator[int]:
         width += step
 
 
-def _first_pairs(width: int, step: int, task_rows: int, batches) -> Iterator[pa.RecordBatch]:
+def _first_ranks(width: int, step: int, task_rows: int, batches) -> Iterator[pa.RecordBatch]:
     parts = text_batches(batches, task_rows // 8)
     groups = gather(parts, lambda part: len(Texts.of(part["text"]).data), task_rows)
     for chunk, group in zip(blocks.chunk_numbers(), groups):
@@ -86,47 +128,17 @@ def _first_pairs(width: int, step: int, task_rows: int, batches) -> Iterator[pa.
         starts = ranges(texts.offsets[:-1], counts)
         values = (eight_bytes_at(texts.data, ">u8")[starts] >> 8 * (8 - width)).astype(np.int64)
         distinct, slots = rank_rows([values])
+        # An unused position after each passage keeps pairs from reaching into the next.
+        ranking = _Ranking(starts + owners_of(counts), slots, values[distinct])
         keys = [rows[name].to_numpy() for name in ("ordinal", "variant", "start")]
         passages = blocks.pack([*keys, texts.lengths])
-        # An unused position after each passage keeps pairs from reaching into the next.
-        positions = starts + owners_of(counts)
-        paired = _pair_up(chunk, passages, positions, slots, values[distinct], step, task_rows)
-        yield from paired.to_batches()
-
-
-def _pair_up(
-    chunk: int,
-    passages: bytes,
-    positions: np.ndarray,
-    slots: np.ndarray,
-    ranks: np.ndarray,
-    step: int,
-    task_rows: int,
-) -> pa.Table:
-    """A chunk's row for the next sort, if any position is left. ``ranks[slots]`` are their ranks."""
-    slot_at = np.full(positions.max(initial=0) + step + 1, -1)
-    slot_at[positions] = slots
-    ahead = slot_at[positions + step]
-    both = ahead >= 0
-    if not both.any():
-        return _CHUNK_SCHEMA.empty_table()
-    halves = slots[both], ahead[both]
-    distinct, slots = rank_rows(halves)
-    pairs = [ranks[half[distinct]] for half in halves]
-    row = {
-        "chunk": chunk,
-        "passages": passages,
-        "positions": blocks.pack([np.diff(positions[both], prepend=0), slots]),
-        "pairs": blocks.pack(blocks.to_gaps(pairs)),
-        "sample": blocks.sample_rows(pairs, task_rows, chunk),
-    }
-    return pa.Table.from_pylist([row], _CHUNK_SCHEMA)
+        yield from ranking.to_row(chunk, passages, step, task_rows).to_batches()
 
 
-def _deal(splitters: list[list[int]], batches) -> Iterator[pa.RecordBatch]:
+def _deal(step: int, splitters: list[list[int]], batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk, pairs in zip(batch["chunk"].to_pylist(), batch["pairs"]):
-            yield blocks.deal(chunk, blocks.from_gaps(blocks.unpack(pairs.as_py())), splitters)
+        for row in batch.to_pylist():
+            yield blocks.deal(row["chunk"], _Ranking.of(row).pairs(step)[2], splitters)
 
 
 def _rank_shard(dealt: pa.Table) -> pa.Table:
@@ -136,12 +148,13 @@ def _rank_shard(dealt: pa.Table) -> pa.Table:
     return shard.answer([(shard.number << 32) + ranks, np.bincount(ranks)[ranks] > 1])
 
 
-def _next_pairs(step: int, task_rows: int, chunk: pa.Table, answers: list) -> pa.Table:
+def _rerank(step: int, next_step: int, task_rows: int, chunk: pa.Table, answers: list) -> pa.Table:
     (row,), (ranks, elsewhere) = chunk.to_pylist(), answers
-    gaps, slots = blocks.unpack(row["positions"])
-    tied = (np.bincount(slots) + elsewhere > 1)[slots]
-    positions = np.cumsum(gaps)[tied]
-    return _pair_up(row["chunk"], row["passages"], positions, slots[tied], ranks, step, task_rows)
+    positions, slots, _ = _Ranking.of(row).pairs(step)
+    tied = np.bincount(slots) + elsewhere > 1
+    stay = tied[slots]
+    ranking = _Ranking(positions[stay], (np.cumsum(tied) - 1)[slots[stay]], ranks[tied])
+    return ranking.to_row(row["chunk"], row["passages"], next_step, task_rows)
 
 
 def _mark_later_chunks(dealt: pa.Table) -> pa.Table:
@@ -150,10 +163,10 @@ def _mark_later_chunks(dealt: pa.Table) -> pa.Table:
     return shard.answer([_seen_before(rank_rows(shard.rows)[1])])
 
 
-def _later_positions(chunk: pa.Table, answers: list) -> pa.Table:
+def _later_positions(step: int, chunk: pa.Table, answers: list) -> pa.Table:
     (row,), (in_earlier_chunk,) = chunk.to_pylist(), answers
-    gaps, slots = blocks.unpack(row["positions"])
-    later = np.cumsum(gaps)[(in_earlier_chunk[slots] > 0) | _seen_before(slots)]
+    positions, slots, _ = _Ranking.of(row).pairs(step)
+    later = positions[(in_earlier_chunk[slots] > 0) | _seen_before(slots)]
     starts, stops = merge_spans(later, later + 1)
     ordinals, variants, origins, lengths = blocks.unpack(row["passages"])
     offsets = offsets_of(lengths + 1)

@@ -41,14 +41,14 @@ def remove_repeats(docs: DataFrame, length: int = 100, task_rows: int = 1_500_00
     )
     pieces = Stored(classify_pieces(keyed, length))
     release_shuffles(spark)
-    contested = _merged(pieces.rows.where(~F.col("is_copy")))
+    contested = _covered_bytes(pieces.rows.where(~F.col("is_copy")), length)
     passages = Stored(_passages(keyed, contested, length, task_rows // 8))
     release_shuffles(spark)
 
     starts = repeated_starts(passages.rows, length, task_rows).unionByName(
         pieces.rows.where("is_copy").drop("is_copy")
     )
-    removed = Stored(_by_document(_merged(starts.withColumn("stop", F.col("stop") + length - 1))))
+    removed = Stored(_by_document(_covered_bytes(starts, length)))
     pieces.release()
     passages.release()
     release_shuffles(spark)
@@ -62,14 +62,15 @@ def remove_repeats(docs: DataFrame, length: int = 100, task_rows: int = 1_500_00
     )
 
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """The maximal runs that each document's spans cover."""
+def _covered_bytes(spans: DataFrame, length: int) -> DataFrame:
+    """The maximal runs of bytes in the strings that start within each document's spans."""
     in_order = Window.partitionBy(*_DOCUMENT).orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.col("start") > F.coalesce(reached, F.lit(-1)), F.col("start"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        spans.withColumn("opening", opening)
+        spans.withColumn("stop", F.col("stop") + length - 1)
+        .withColumn("opening", opening)
         .withColumn("start", F.max("opening").over(so_far))
         .groupBy(*_DOCUMENT, "start")
         .agg(F.max("stop").alias("stop"))
@@ -82,13 +83,13 @@ def _by_document(spans: DataFrame) -> DataFrame:
 
 
 def _passages(keyed: DataFrame, spans: DataFrame, length: int, longest: int) -> DataFrame:
-    """The bytes of all strings that start in the spans, in passages of ``longest`` starts at most."""
-    cuts = F.sequence("start", F.col("stop") - 1, F.lit(longest))
+    """The bytes of the spans, in passages in each of which at most ``longest`` strings start."""
+    cuts = F.sequence("start", F.col("stop") - length, F.lit(longest))
     short = spans.withColumn("start", F.explode(cuts))
-    short = short.withColumn("stop", F.least("stop", F.col("start") + longest))
+    short = short.withColumn("stop", F.least("stop", F.col("start") + longest + length - 1))
 
     def passage(span: Column) -> Column:
-        text = F.substring("text", span.start + 1, span.stop - span.start + length - 1)
+        text = F.substring("text", span.start + 1, span.stop - span.start)
         return F.struct(span.start.cast("long").alias("start"), text.alias("text"))
 
     located = keyed.join(_by_document(short), _DOCUMENT)
