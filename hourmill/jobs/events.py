@@ -82,7 +82,9 @@ def merge_files(
 
     for batch in in_batches(folder, list_files(folder), order=hour):
         batch.process(merge)
-    return MergeReport(sum(part.inserted for part in reports), sum(part.skipped for part in reports))
+    return MergeReport(
+        sum(part.inserted for part in reports), sum(part.skipped for part in reports)
+    )
 
 
 def build_wide_table(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> int:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -43,7 +42,7 @@ def export_logs(
             warehouse.append_each(tables, new, "log")
 
 
-def read_logs(warehouse: Warehouse, days: Iterable[date | None] | None = None) -> DataFrame:
+def read_logs(warehouse: Warehouse, days: set[date | None] | None = None) -> DataFrame:
     """All exported logs, or some of their days, as one table. It is empty while there is none."""
     tables = [table for table in warehouse.tables() if table.name.startswith(_TABLE_PREFIX)]
     if not tables:

@@ -36,7 +36,9 @@ def upsert(
     with warehouse.atomically():
         if not warehouse.has_rows(table):
             return warehouse.append(table, latest_per_key(changes, key, version))
-        stored = warehouse.read_located(table).select(*dict.fromkeys([key, *version, FOLDER_COLUMN]))
+        stored = warehouse.read_located(table).select(
+            *dict.fromkeys([key, *version, FOLDER_COLUMN])
+        )
         with cached(among(stored, changes, key)) as rivals:
             candidates = rivals.unionByName(changes, allowMissingColumns=True)
             latest = latest_per_key(candidates, key, [*version, FOLDER_COLUMN])

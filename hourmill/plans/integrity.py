@@ -113,8 +113,8 @@ def repeated_events(events: DataFrame) -> DataFrame:
         .groupBy("event_id")
         .agg(
             F.count("*").alias("copies"),
-            # Sets take one shuffle where distinct counts take two, and no id has more loads or hours
-            # than the table. Wrapped in a struct, null counts as a value.
+            # Sets take one shuffle where distinct counts take two, and no id has more loads or
+            # hours than the table. Wrapped in a struct, null counts as a value.
             F.size(F.collect_set(F.struct("etl_create_ts"))).cast("long").alias("loads"),
             F.size(F.collect_set(F.struct(event_hour()))).cast("long").alias("event_hours"),
             F.min("etl_create_ts").alias("first_loaded"),

@@ -34,7 +34,7 @@ def build_session(name: str = "hourmill", extra: Mapping[str, str] | None = None
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:
-    """From now on, a JSON object that repeats a key keeps the last value instead of being malformed.
+    """From now on, a JSON object that repeats a key is well-formed and keeps the last value.
 
     Spark reads this from the session when a plan runs, and has no option for a single parse.
     """

@@ -208,7 +208,7 @@ def parts_of(name: Column | str) -> Column:
 
 
 def parts_folder(name: str) -> str:
-    """The folder that such a write makes for a name of letters, digits, dots, dashes and slashes."""
+    """The folder that such a write makes for a name whose only special character is the slash."""
     return f"{PARTS_COLUMN}={quote(name, safe='')}.parts"
 
 

@@ -124,12 +124,12 @@ class Warehouse:
         with self.atomically():
             return self._scan(table, self._folders(table, days))
 
-    def read_together(self, tables: Iterable[Table], days: Iterable | None = None) -> DataFrame:
+    def read_together(self, tables: Sequence[Table], days: set | None = None) -> DataFrame:
         """One or more tables of the same columns, in one scan and without their day column."""
-        (first, *others), days = tables, None if days is None else set(days)
         with self.atomically():
-            folders = [folder for table in (first, *others) for folder in self._folders(table, days)]
-            return self._scan(first, folders, recursiveFileLookup=True).drop(FOLDER_COLUMN, first.day)
+            folders = [folder for table in tables for folder in self._folders(table, days)]
+            rows = self._scan(tables[0], folders, recursiveFileLookup=True)
+        return rows.drop(FOLDER_COLUMN, tables[0].day)
 
     def register_views(self) -> None:
         """Make every table, as it is now, available to ``spark.sql`` under its name."""
@@ -164,7 +164,9 @@ class Warehouse:
                 table = tables[int(draft.partition("=")[2])]
                 write = f"{table.name}/{_WRITE_PREFIX}{unique_name()}"
                 self.folder.take(drafts.path_of(draft), write)
-                self._set(table, self.schema(table), self._folders(table) + self._day_folders(write))
+                self._set(
+                    table, self.schema(table), self._folders(table) + self._day_folders(write)
+                )
         drafts.remove()
 
     def take_out(self, table: Table, located: DataFrame) -> tuple[DataFrame, set[date | None]]:
@@ -297,7 +299,8 @@ class Warehouse:
             rows = reader.parquet(*(no_glob(self.folder.path_of(folder)) for folder in folders))
         depth = folders[0].count("/") + 1
         below = F.substring_index("_metadata.file_path", "/", -depth - 1)
-        return _conformed(rows.withColumn(FOLDER_COLUMN, F.substring_index(below, "/", depth)), located)
+        folder = F.substring_index(below, "/", depth)
+        return _conformed(rows.withColumn(FOLDER_COLUMN, folder), located)
 
     def _set(self, table: Table, schema: StructType, folders: list[str]) -> None:
         self._draft["tables"][table.name] = {
@@ -316,7 +319,7 @@ class Warehouse:
         return {folder for table in tables for folder in table["folders"]}
 
     def _published(self) -> tuple[int, dict[str, dict]]:
-        """The last listing and its number. Once one is known, only its successors are looked for."""
+        """The last listing and its number. Once one is known, only its successors are sought."""
         number = self._last_seen
         if not self._listings.exists(_listing_name(number)):
             number = int((self._listings.last_name("*.json") or "0").removesuffix(".json"))

@@ -82,7 +82,9 @@ def test_an_hour_of_many_parts_lands_as_one_file_like_a_small_one(spark, tmp_pat
     assert not any(path.is_dir() for path in tmp_path.iterdir())
     content = (tmp_path / "2026-03-08-1.json.gz").read_bytes()
     assert content.count(EMPTY_GZIP) > 4, "many tasks compressed it"
-    assert [int(line.split()[0]) for line in gzip.decompress(content).splitlines()] == [*range(90_000)]
+    assert [int(line.split()[0]) for line in gzip.decompress(content).splitlines()] == [
+        *range(90_000)
+    ]
     assert_same_rows(read_lines(spark, str(tmp_path)).drop("line_id"), source.drop("line_id"))
     assert_same_rows(land().select("status"), [["skipped"]] * 2)
 
@@ -116,7 +118,9 @@ def test_a_damaged_file_waits_for_its_repair_while_the_others_load(warehouse, la
     ingest.ingest_files(warehouse, str(landing), None, RUN)
     assert ids(warehouse.read(EVENTS)) == ["a", "b", "late"]
     failed = attempts(warehouse).where("status = 'failed'")
-    assert_same_rows(failed, [("processed/2026-03-08-6-chunk-000.ndjson.gz", "failed", "unreadable")])
+    assert_same_rows(
+        failed, [("processed/2026-03-08-6-chunk-000.ndjson.gz", "failed", "unreadable")]
+    )
 
     write_file(landing / "2026-03-08-6.json.gz", raw_event("c"))
     ingest.ingest_files(warehouse, str(landing), None, RUN)
@@ -179,7 +183,9 @@ def test_staging_again_replaces_events_rejects_and_result_even_if_no_event_is_le
     for _ in range(2):
         assert stage("bad") == [[], ["bad"], [(0, 1, False)]]
         loading.load_files(warehouse, str(staging))
-    assert (ids(warehouse.read(EVENTS)), loading.load_attempts(warehouse).count()) == (["a", "late"], 2)
+    assert (ids(warehouse.read(EVENTS)), loading.load_attempts(warehouse).count()) == (
+        ["a", "late"], 2
+    )
     assert stage(raw_event("mended")) == [["mended"], [], [(1, 0, True)]]
     loading.load_files(warehouse, str(staging))
     assert ids(warehouse.read(EVENTS)) == ["a", "late", "mended"]
@@ -213,7 +219,9 @@ def test_a_batch_with_ten_damaged_files_is_handled_twice(spark, tmp_path):
     assert (len(batch.process(handle).files), handled) == (10, [14, 4])
 
 
-def test_a_merge_takes_the_first_copy_of_the_earliest_hour_and_sets_damage_aside(warehouse, tmp_path):
+def test_a_merge_takes_the_first_copy_of_the_earliest_hour_and_sets_damage_aside(
+    warehouse, tmp_path
+):
     def copy(actor: int) -> str:
         return raw_event("same", actor={"id": actor})
 
@@ -231,7 +239,9 @@ def test_a_reload_sets_a_damaged_file_aside(warehouse, staging):
     cut_off(staging / "processed/cut.ndjson.gz")
     loading.reload_table(warehouse, str(staging))
     assert ids(warehouse.read(EVENTS)) == ["good"]
-    assert_same_rows(attempts(warehouse).drop("object_name"), [("success", None), ("failed", "unreadable")])
+    assert_same_rows(
+        attempts(warehouse).drop("object_name"), [("success", None), ("failed", "unreadable")]
+    )
 
 
 def test_a_file_loads_wholly_and_once_and_a_failed_one_is_tried_again(warehouse, staging, stop_at):

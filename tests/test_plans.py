@@ -68,7 +68,9 @@ def test_filtering_accepted_events_does_not_parse_a_line_again(spark, sample, pl
     assert plan_of(events.where("actor_id > 5 AND public")).count("from_json(") == 1
 
 
-def test_new_rows_are_checked_without_shuffling_the_stored_keys(spark, tmp_path, configure, plan_of):
+def test_new_rows_are_checked_without_shuffling_the_stored_keys(
+    spark, tmp_path, configure, plan_of
+):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.range(100_000).write.parquet(str(tmp_path / "stored"))
     stored = spark.read.parquet(str(tmp_path / "stored"))

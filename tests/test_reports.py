@@ -86,7 +86,9 @@ def test_throughput_follows_the_local_day_and_flags_only_rates_above_five(report
         log_entry(4, "03-01 18:31", "Completed d: ? in, ? out, ? errors, 0s"),
         log_entry(5, "03-01 18:32", "Completed e: 9 in, 0 out, 9 errors, 1s", log_name="stdout"),
     ]
-    expected = [(MARCH_1, 2, 100, 95, 5, 0.3, 5.0, False), (MARCH_2, 2, 19, 18, 1, 2e16, 5.26, True)]
+    expected = [
+        (MARCH_1, 2, 100, 95, 5, 0.3, 5.0, False), (MARCH_2, 2, 19, 18, 1, 2e16, 5.26, True)
+    ]
     assert_same_rows(report("daily_throughput", service_logs=entries), expected)
 
 
@@ -143,7 +145,9 @@ def test_a_key_in_nine_of_ten_lines_is_missing_once_but_not_rare(report):
 
 def test_top_stories_take_both_ends_of_the_day_and_only_the_latest_fetch(report):
     def story(item_id: int, posted: str, score: int | None, **changes) -> dict:
-        return news_item(item_id, "story", unix_time=int(at(posted).timestamp()), score=score, **changes)
+        return news_item(
+            item_id, "story", unix_time=int(at(posted).timestamp()), score=score, **changes
+        )
 
     rows = [
         story(1, "03-05 20:34:59", 99),

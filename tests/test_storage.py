@@ -172,7 +172,9 @@ def test_the_lines_of_one_large_gzip_file_reach_several_tasks(spark, tmp_path):
     assert sum(count for _, count in per_task) == 200_000
 
 
-def test_files_of_even_size_that_outnumber_the_cores_are_parsed_without_a_shuffle(spark, tmp_path, capsys):
+def test_files_of_even_size_that_outnumber_the_cores_are_parsed_without_a_shuffle(
+    spark, tmp_path, capsys
+):
     content = gzip.compress(random.Random(0).randbytes(1 << 20).hex().encode(), 1)
     for number in range(spark.sparkContext.defaultParallelism + 1):
         (tmp_path / f"{number}.gz").write_bytes(content)

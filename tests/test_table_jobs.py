@@ -245,4 +245,6 @@ def test_the_log_sink_takes_any_number_of_logs(spark, warehouse):
     entries = [log_entry(number, log_name=f"log{number}") for number in range(1001)]
     logs.export_logs(warehouse, frame(spark, entries, schemas.LOG_ENTRY))
     assert len(warehouse.tables()) == 1001
-    assert_same_rows(warehouse.read(logs.log_table("log7"))["insert_id", "log_date"], [("7", march(1))])
+    assert_same_rows(
+        warehouse.read(logs.log_table("log7"))["insert_id", "log_date"], [("7", march(1))]
+    )
