@@ -156,4 +156,5 @@ def with_answers(
         parts.clear()
         return receive(chunk, columns)
 
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(join_blocks, schema)
+    by_chunk = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+    return by_chunk.applyInArrow(join_blocks, schema)

@@ -31,7 +31,9 @@ class ChatTemplate:
         openers = {control[:1] for control in self._controls}
         rests = [control[1:] for control in self._controls]
         if not all(rests) or "\\" in "".join(self._controls) or openers & set("".join(rests)):
-            raise ValueError("control strings must not overlap, be one character or have backslashes")
+            raise ValueError(
+                "control strings must not overlap, be one character or have backslashes"
+            )
 
     @property
     def _controls(self) -> tuple[str, ...]:

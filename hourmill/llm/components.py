@@ -51,5 +51,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _all_stars(edges: DataFrame) -> bool:
     ends = edges.select(F.posexplode(F.array("vertex", "root")).alias("as_root", "vertex"))
-    uses = ends.groupBy("vertex").agg(F.count("*").alias("edges"), F.min("as_root").alias("is_root"))
+    uses = ends.groupBy("vertex").agg(
+        F.count("*").alias("edges"), F.min("as_root").alias("is_root")
+    )
     return uses.where((F.col("edges") > 1) & (F.col("is_root") == 0)).isEmpty()

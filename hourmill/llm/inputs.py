@@ -4,13 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourmill.sources.folders import Folder
+
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "conversations": "conv_id long, turn long, role string, text string",
     "benchmark": "item_id long, text string",
 }
+_LEAST_BYTES_PER_TASK, _ROW_GROUP_BYTES = 1 << 20, 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared columns. Any others that its files have are not read."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt out if they fit one row group, which only one task could read."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    n_files, size = Folder(spark, data_dir).file_sizes("documents.parquet")
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    is_narrow = n_files < tasks and size < _ROW_GROUP_BYTES
+    return docs.repartition(tasks, "doc_id") if is_narrow else docs

@@ -36,7 +36,9 @@ def fit_label_model(
     """Expectation-maximisation over the number of documents with each pattern of votes."""
     model, ordered = LabelModel(0.5, (_PRIOR_ACCURACY,) * n_rules), sorted(patterns.items())
     for _ in range(most_steps):
-        good, right, cast = 1.0, [_PRIOR_ACCURACY * _PRIOR_CASES] * n_rules, [_PRIOR_CASES] * n_rules
+        good, right, cast = 1.0, [_PRIOR_ACCURACY * _PRIOR_CASES] * n_rules, [
+            _PRIOR_CASES
+        ] * n_rules
         for votes, count in ordered:
             posterior = 1 / (1 + math.exp(-model.log_odds(votes)))
             good += count * posterior

@@ -51,7 +51,7 @@ def repeating(*weights: float) -> Callable[[list[str | None]], list[float]]:
 
 
 def choose_blocks(docs: DataFrame, size: Column, recipe: Recipe) -> DataFrame:
-    """Add ``size``, ``source_size``, the source's ``target``, ``taken`` and ``pieces`` to documents.
+    """Add ``size``, ``source_size``, the source's ``target``, ``taken`` and ``pieces``.
 
     A piece is the part of a document in a chosen block: its ``shard``, the ``block`` among those of
     its source, its ``start`` from 0 and its ``length``. ``taken`` is the sum of those lengths; over
@@ -70,7 +70,9 @@ def choose_blocks(docs: DataFrame, size: Column, recipe: Recipe) -> DataFrame:
             F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
         )
         .withColumn("draw", F.xxhash64(F.lit(recipe.seed), "row.doc_id", "size"))
-        .withColumn("slice", F.struct("row.source", F.shiftright("draw", 64 - slice_bits).alias("n")))
+        .withColumn(
+            "slice", F.struct("row.source", F.shiftright("draw", 64 - slice_bits).alias("n"))
+        )
     )
     slices = Stored(placed.groupBy("slice").agg(F.sum("size").alias("total"))).rows
     sizes = dict(slices.groupBy("slice.source").agg(F.sum("total")).collect())
@@ -81,12 +83,12 @@ def choose_blocks(docs: DataFrame, size: Column, recipe: Recipe) -> DataFrame:
     origins = Stored(origins.join(plan, F.col("slice.source").eqNullSafe(F.col("source")))).rows
     in_slice = Window.partitionBy("slice").orderBy("draw")
     laid = placed.withColumn("offset", _before("size", in_slice)).join(origins, "slice")
-    laid = laid.withColumn("offset", F.col("origin") + F.col("offset")).withColumn("pieces", _pieces())
+    laid = laid.withColumn("offset", F.col("origin") + F.col("offset"))
 
     taken = array_sum(F.col("pieces.length"))
     added = ["size", "source_size", "target", "taken", "pieces"]
     kept = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)
-    return laid.withColumn("taken", taken).select(*kept, *added)
+    return laid.withColumn("pieces", _pieces()).withColumn("taken", taken).select(*kept, *added)
 
 
 def mix_texts(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -111,7 +113,9 @@ def mix_texts(docs: DataFrame, recipe: Recipe) -> DataFrame:
     spaced_words = F.regexp_extract_all("row.text", F.lit(f"{SPACE}*+{WORD}{SPACE}*+"), 0)
     passages = F.aggregate("pieces", F.slice("pieces", 1, 0), _extended)
     texts = let(spaced_words, lambda words: F.transform(passages, lambda piece: cut(words, piece)))
-    cuts = chosen.select(F.col("row").dropFields("text").alias("row"), F.explode(texts).alias("cut"))
+    cuts = chosen.select(
+        F.col("row").dropFields("text").alias("row"), F.explode(texts).alias("cut")
+    )
     added = cuts.schema["cut"].dataType.names
     kept = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)
     return cuts.select(*kept, "cut.*")
@@ -151,7 +155,8 @@ def _plan(sizes: dict[str | None, int], recipe: Recipe) -> list[tuple]:
         size, generator = sizes[source], random.Random(f"{recipe.seed} {source!r}")
         passes = quotas[-1] * block // max(size, 1)
         complete = -(-passes * size // block)
-        partial = max(-(-min((passes + 1) * size, math.floor(cap)) // block) - complete, 1)
+        # The choice is among the next pass's whole blocks, so that a short one comes last.
+        partial = max(min((passes + 1) * size, math.floor(cap)) // block - complete, 1)
         choice = (complete, partial, generator.randrange(partial), list(quotas))
         rows.append((source, size, float(target), block, math.floor(cap), *choice))
     return rows
@@ -167,7 +172,7 @@ def _pieces() -> Column:
         def piece(block: Column) -> Column:
             later = block - complete
             drawn = complete + F.pmod(later + F.col("shift"), F.col("partial"))
-            seat = F.when(later < 0, block).when(later < F.col("partial"), drawn)
+            seat = F.when((later >= 0) & (later < F.col("partial")), drawn).otherwise(block)
             start = F.greatest(block * block_size, begin)
             return let(
                 seat,

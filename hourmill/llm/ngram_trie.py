@@ -139,7 +139,9 @@ class NgramTrie:
             above, tokens = prefix_of[heads], column[heads]
             nodes, wanted = np.full(len(tokens), -1), known[above]
             among_known = np.cumsum(known) - 1
-            nodes[wanted] = level.children(parents[known], among_known[above[wanted]], tokens[wanted])
+            nodes[wanted] = level.children(
+                parents[known], among_known[above[wanted]], tokens[wanted]
+            )
             parents, prefix_of = nodes, np.cumsum(heads) - 1
             yield np.where(nodes >= 0, level.shares[nodes], _IMPOSSIBLE)[prefix_of]
             yield backoffs

@@ -28,8 +28,8 @@ class Rule:
         return vote.cast("byte").alias(self.name)
 
 
-# Being free of one defect is no sign of quality, so only rules that see prose vote for a text. Their
-# ratios prove nothing about a text that is very short or says the same over and over.
+# Being free of one defect is no sign of quality, so only rules that see prose vote for a text.
+# Their ratios prove nothing about a text that is very short or says the same over and over.
 _TELLING = "n_words >= 10 AND greatest(n_repeat_words, n_echoes) <= 0.2 * n_words"
 RULES = (
     Rule("too_short", bad="n_words < 10"),

@@ -11,7 +11,7 @@ from hourmill.llm.decontamination import find_benchmark_items
 from hourmill.llm.defaults import CONTEXT_TOKENS, RECIPE, TOKENIZER_FILE, surrogate_secret
 from hourmill.llm.encoded_corpus import encode_corpus
 from hourmill.llm.expressions import in_fold, or_empty, word_count
-from hourmill.llm.inputs import read_table
+from hourmill.llm.inputs import read_documents, read_table
 from hourmill.llm.language_id import identify_languages, train_identifier
 from hourmill.llm.language_model import score_corpus, train_model
 from hourmill.llm.mixing import choose_blocks
@@ -26,7 +26,7 @@ from hourmill.llm.token_counts import count_prefix_tokens
 def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's tokens, whether they overflow the context, and how much of it would fit."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     return count_prefix_tokens(docs.select("doc_id", "text"), model, CONTEXT_TOKENS).select(
         "doc_id",
         F.octet_length(or_empty("text")).cast("long").alias("n_bytes"),
@@ -38,13 +38,13 @@ def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = N
 
 def surrogate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text with surrogates for its personal data, and how many there are."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, sf_dir).select("doc_id", "text")
     return replace_entities(docs, surrogate_secret(spark))
 
 
 def ngram_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability, by a trigram model that never saw a seventh of them."""
-    corpus = encode_corpus(read_table(spark, sf_dir, "documents"), training=~in_fold(7, 2))
+    corpus = encode_corpus(read_documents(spark, sf_dir), training=~in_fold(7, 2))
     model = train_model(corpus)
     return score_corpus(model, corpus).select(
         "doc_id",
@@ -59,14 +59,14 @@ def ngram_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by a network that never saw a fifth of them."""
-    docs = read_table(spark, sf_dir, "documents").withColumn("held_out", in_fold(5, 0))
+    docs = read_documents(spark, sf_dir).withColumn("held_out", in_fold(5, 0))
     identifier = train_identifier(docs.where(~F.col("held_out")))
     return identify_languages(docs.select("doc_id", "held_out", "text"), identifier).drop("text")
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents to keep: those not too short or repetitive, and more likely good than not."""
-    scored, _ = score_quality(read_table(spark, sf_dir, "documents"))
+    scored, _ = score_quality(read_documents(spark, sf_dir))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return scored.select(
         "doc_id",
@@ -84,7 +84,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses if every 100-byte string may occur only once in the corpus."""
-    return remove_repeats(read_table(spark, sf_dir, "documents"), length=100).select(
+    return remove_repeats(read_documents(spark, sf_dir), length=100).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -95,12 +95,12 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group, where documents link by a 4-word-shingle similarity of 0.85."""
-    return jaccard_groups(read_table(spark, sf_dir, "documents"), shingle_words=4, threshold=0.85)
+    return jaccard_groups(read_documents(spark, sf_dir), shingle_words=4, threshold=0.85)
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and how close the closest is."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, sf_dir).select("doc_id", "text")
     return find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark")).select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
@@ -111,7 +111,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the default mix takes from each document, beside its source's target."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     sized = Stored(docs.select("doc_id", "source", word_count("text").alias("size"))).rows
     return choose_blocks(sized, F.col("size"), RECIPE).select(
         "doc_id", "size", "source_size", "target", "taken", "source"

@@ -38,7 +38,9 @@ class ReplyTrees:
     """
 
     def __init__(self, messages: DataFrame) -> None:
-        version = F.struct(F.col("score").cast("double").alias("score"), "parent_id", "role", "text")
+        version = F.struct(
+            F.col("score").cast("double").alias("score"), "parent_id", "role", "text"
+        )
         self._messages = Stored(
             messages.where(F.col("message_id").isNotNull())
             .groupBy("conv_id", "message_id")
@@ -53,7 +55,9 @@ class ReplyTrees:
             )
         ).rows
         self._jumps: list[DataFrame] = []
-        replies = self._messages.where(F.col("above.id").isNotNull()).select("node", "above", "gain")
+        replies = self._messages.where(F.col("above.id").isNotNull()).select(
+            "node", "above", "gain"
+        )
         jump = replies.join(self._messages.select(F.col("node").alias("above")), "above", "semi")
         # Each doubling leaves some messages behind, until only those in or below a loop go on.
         earlier_count = None
@@ -68,7 +72,9 @@ class ReplyTrees:
         """
         parents = self._messages.select(F.col("above").alias("node")).distinct()
         climbers = self._messages.join(parents, "node", "anti").select(
-            "node", F.col("node").alias("leaf"), F.lit(1).alias("n_turns"), F.lit(0.0).alias("total")
+            "node", F.col("node").alias("leaf"), F.lit(1).alias("n_turns"), F.lit(0.0).alias(
+                "total"
+            )
         )
         for distance, jump in self._longest_first():
             climbers = climbers.join(jump, "node", "left").select(
@@ -95,7 +101,7 @@ class ReplyTrees:
         )
 
     def best_paths(self, per_conversation: int = 1) -> DataFrame:
-        """The turns of the best branches: ``BRANCH``, ``position`` from 0, ``role`` and ``text``."""
+        """The best branches' turns: ``BRANCH``, ``position`` from 0, ``role`` and ``text``."""
         chosen = self.branches().where(F.col("rank") <= per_conversation)
         steps = Stored(chosen).rows.select(
             *BRANCH,

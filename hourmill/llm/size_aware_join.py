@@ -53,14 +53,18 @@ def similar_components(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def choose_boundary(sets: DataFrame) -> int:
-    """The longest ``prefix`` at which sets are light: that of the fewest subsets and list entries."""
-    postings = sets.select("prefix", F.explode(F.slice("tokens", 1, F.col("prefix"))).alias("token"))
+    """The longest light ``prefix``, chosen for the fewest subsets and scanned list entries."""
+    postings = sets.select(
+        "prefix", F.explode(F.slice("tokens", 1, F.col("prefix"))).alias("token")
+    )
     prefix = F.least("prefix", F.lit(_LONGEST_LIGHT_PREFIX + 1)).alias("prefix")
     lists = (
         postings.groupBy("token", prefix)
         .count()
         .groupBy("token")
-        .agg(F.sum("count").alias("length"), F.collect_list(F.struct("prefix", "count")).alias("by"))
+        .agg(
+            F.sum("count").alias("length"), F.collect_list(F.struct("prefix", "count")).alias("by")
+        )
     )
     # Each of a set's postings stands for one list to scan, or for its share of the subsets.
     saving = F.col("count") * (F.col("length") - 1 - (F.col("prefix") + 1) / 2)
@@ -152,14 +156,17 @@ def _unconnected_pairs(members: DataFrame, components: DataFrame, threshold: Fra
     open_ = labelled.join(mixed, "bucket")
     member = F.struct("set_id", "root", "size", "reach", "probes")
     strays = open_.where(F.col("root") != F.col("largest")).select(
-        "bucket", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), member.alias("one")
+        "bucket", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), member.alias(
+            "one"
+        )
     )
     tile = F.pmod(F.xxhash64("set_id"), "tiles").alias("tile")
     overlap, sizes = F.least("one.reach", "other.reach"), F.col("one.size") + F.col("other.size")
+    tiled = open_.select("bucket", tile, "largest", member.alias("other"))
     return (
-        strays.join(open_.select("bucket", tile, "largest", member.alias("other")), ["bucket", "tile"])
-        .where((F.col("other.root") == F.col("largest")) | (F.col("other.root") < F.col("one.root")))
-        .where((F.col("one.probes") | F.col("other.probes")) & _within_reach(overlap, sizes, threshold))
+        strays.join(tiled, ["bucket", "tile"])
+        .where("(other.root = largest OR other.root < one.root) AND (one.probes OR other.probes)")
+        .where(_within_reach(overlap, sizes, threshold))
         .select("one.set_id", "other.set_id")
     )
 

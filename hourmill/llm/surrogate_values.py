@@ -90,7 +90,9 @@ def _kept(kind: Column, value: Column, patterns: dict[str, str], anchored: str)
 def _scrambled(kind: Column, value: Column, seed: Column, extra: Column) -> Column:
     """A value with each letter and digit redrawn from its own class, and ``extra`` more of them."""
     start, end = _kept(kind, value, _KEPT_START, "^(?:{})"), _kept(kind, value, _KEPT_END, "{}$")
-    body = F.substring(value, F.length(start) + 1, F.length(value) - F.length(start) - F.length(end))
+    body = F.substring(
+        value, F.length(start) + 1, F.length(value) - F.length(start) - F.length(end)
+    )
     grown = F.concat(body, F.repeat(F.regexp_extract(body, r"[\p{L}\d]", 0), extra))
 
     def redraw(character: Column, place: Column) -> Column:

@@ -66,7 +66,9 @@ def _attempts_by_text(docs: DataFrame, secret: str) -> DataFrame:
     )
     redrawn = _settle_collisions(found.rows.select("entity").distinct(), secret)
     attempts = F.map_from_entries(F.collect_list(F.struct("entity", "attempt")))
-    by_text = Stored(found.rows.join(redrawn, "entity").groupBy("digest").agg(attempts.alias("map")))
+    by_text = Stored(
+        found.rows.join(redrawn, "entity").groupBy("digest").agg(attempts.alias("map"))
+    )
     found.release()
     return by_text.rows
 

@@ -66,7 +66,9 @@ def _repeated_words(words: Column) -> Column:
 
     def with_equal_neighbour(ordered: Column) -> Column:
         def is_repeated(window: Column, place: Column) -> Column:
-            return window.words.isin(F.get(ordered, place - 1).words, F.get(ordered, place + 1).words)
+            return window.words.isin(
+                F.get(ordered, place - 1).words, F.get(ordered, place + 1).words
+            )
 
         return F.sort_array(F.filter(ordered, is_repeated)["start"])
 

@@ -92,7 +92,7 @@ class PrefixCounter:
         return Texts(np.delete(steps, spaces), offsets - inserted).to_arrow()
 
     def _segment_steps(self, segment: str) -> bytes:
-        # last[i] ends the encoding of the first i characters: a lone character, unless a piece fits.
+        # last[i] ends the encoding of the first i characters: the i-th alone, unless a piece fits.
         last, settled, can_follow = ["", *segment], -1, self._can_follow
         for end, (piece, length) in self._merged_pieces.iter(segment):
             if end != settled and can_follow(last[end + 1 - length], piece):
@@ -103,7 +103,7 @@ class PrefixCounter:
         return array("b", map(sub, counts[1:], counts)).tobytes()
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces, best and leftmost first, gives them back."""
+        """Whether merging two pieces' characters, best and leftmost first, gives them back."""
         symbols = list(left + right)
         while merges := [
             (-self._scores[first + second], index)
