@@ -7,13 +7,16 @@ takes nulls in any column, texts of any length and repeated rows, and gives no r
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourmill.llm import decontamination, language_id, mixing, near_duplicates, surrogates
 from hourmill.llm.defaults import RECIPE, surrogate_secret
-from hourmill.llm.inputs import read_table
+from hourmill.llm.inputs import read_documents, read_table
 from hourmill.llm.scratch import Stored, release_shuffles
+from hourmill.session import build_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -41,7 +44,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data. Every row stays, and one without any is unchanged."""
+    """Replace personal data by surrogates. Every row stays, and one without any is unchanged."""
     replaced = surrogates.replace_entities(docs.select(COLUMNS), surrogate_secret(spark))
     n_chars = F.when(F.col("n_replaced") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return replaced.withColumn("n_chars", n_chars).select(COLUMNS)
@@ -67,7 +70,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. What one keeps is written as Parquet for the next."""
-    docs, previous = read_table(spark, sf_dir, "documents"), None
+    docs, previous = read_documents(spark, sf_dir), None
     for _, stage in STAGES:
         kept = Stored(stage(spark, docs, sf_dir))
         if previous:
@@ -75,3 +78,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release_shuffles(spark)
         docs, previous = kept.rows, kept
     return docs
+
+
+def main() -> None:
+    """Write the mix of a corpus as Parquet, with a folder for each training shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    options = parser.parse_args()
+    mix = run(build_session("hourmill corpus"), options.tables)
+    mix.hint("rebalance", "shard").write.partitionBy("shard").parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
