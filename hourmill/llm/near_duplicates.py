@@ -37,9 +37,8 @@ def jaccard_groups(
     ).rows
     named = sets.where(F.col("set_id").isNotNull()).drop("sample")
 
-    shared = shared_shingles(docs, sets, shingle_words, task_rows)
-    enough = F.size("tokens").cast("long") * exact.denominator >= F.col("size") * exact.numerator
-    linkable = Stored(shared.where(enough).join(named, SET).drop("digest"))
+    shared = shared_shingles(docs, sets, shingle_words, exact, task_rows)
+    linkable = Stored(shared.join(named, SET).drop("digest"))
     release_shuffles(docs.sparkSession)
     between_sets = similar_components(linkable.rows, exact)
     linkable.release()
@@ -64,7 +63,9 @@ def drop_near_duplicates(
     groups = jaccard_groups(docs, shingle_words, threshold)
     dropped = Stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")).rows
     rows = docs.select("doc_id", F.sha2("text", 256).alias("digest"), F.struct("*").alias("row"))
-    same = Window.partitionBy("doc_id", "digest").orderBy(F.to_json(F.col("row").dropFields("text")))
+    same = Window.partitionBy("doc_id", "digest").orderBy(
+        F.to_json(F.col("row").dropFields("text"))
+    )
     return (
         rows.join(dropped, "doc_id", "left_anti")
         .withColumn("copy", F.row_number().over(same))

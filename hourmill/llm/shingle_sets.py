@@ -7,8 +7,9 @@ that copies, however many, count as one set from the first task on.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -24,6 +25,10 @@ from hourmill.llm.tasks import gather, ship_library, text_batches
 from hourmill.llm.texts import Texts, Words, not_space
 
 SET = ["digest", "size"]
+_BLOCKS = "shard long, block binary"
+_TOKENS = "digest long, size long, tokens array<long>"
+# Counting shingles takes less memory than dealing them out, so a shard can be larger than a chunk.
+_CHUNKS_PER_SHARD = 3
 _SHINGLE_BITS = 56
 _MOST_FREQUENT = 127
 # One occurrence in this part of a task's rows is sampled; so many samples make a shingle hot.
@@ -46,30 +51,49 @@ class _Sets:
         batch = Texts.of(pc.ascii_lower(texts))
         hashes, offsets = Words.of(batch, not_space(batch.data)).shingles(width)
         hashes >>= 64 - _SHINGLE_BITS
-        for part in np.split(hashes, offsets[1:-1]):
-            part.sort()
+        _sort_runs(hashes, offsets)
         distinct = run_heads(owners_of(np.diff(offsets)), hashes)
         sizes, hashes = run_sums(distinct, offsets), hashes[distinct]
         digests = run_sums(mix(hashes), offsets_of(sizes), np.uint64) >> 1
         return cls(digests.view(np.int64), sizes, sizes, hashes.view(np.int64))
 
     @classmethod
-    def distinct(cls, parts: list[_Sets]) -> _Sets:
-        columns = zip(*(part.columns() for part in parts))
-        digests, sizes, counts, shingles = map(np.concatenate, columns)
-        one = rank_rows([digests, sizes])[0]
-        kept = shingles[ranges(offsets_of(counts)[one], counts[one])]
-        return cls(digests[one], sizes[one], counts[one], kept)
+    def joined(cls, parts: Iterable[_Sets]) -> _Sets:
+        return cls(*map(np.concatenate, zip(*(part.columns() for part in parts))))
+
+    @classmethod
+    def received(cls, dealt: pa.Table) -> _Sets:
+        return cls.joined(cls(*blocks.unpack(block.as_py())) for block in dealt["block"])
 
     def columns(self) -> list[np.ndarray]:
         return [self.digests, self.sizes, self.counts, self.shingles]
 
+    def where(self, wanted: np.ndarray) -> _Sets:
+        kept = self.shingles[np.repeat(wanted, self.counts)]
+        return _Sets(self.digests[wanted], self.sizes[wanted], self.counts[wanted], kept)
+
+    def distinct(self) -> _Sets:
+        one_of_each = rank_rows([self.digests, self.sizes])[0]
+        return self.where(np.bincount(one_of_each, minlength=len(self.sizes)) > 0)
+
     def part(self, owners: np.ndarray, shingles: np.ndarray) -> _Sets:
         """Some shingles, given in the order of the sets that own them."""
         heads = np.flatnonzero(run_heads(owners))
         counts = np.diff(heads, append=len(owners))
         return _Sets(self.digests[owners[heads]], self.sizes[owners[heads]], counts, shingles)
 
+    def dealt(self, shards: np.ndarray) -> pa.RecordBatch:
+        """A block for each shard, with the shingles that go there and the sets that own them."""
+        owners, counts = owners_of(self.counts), np.bincount(shards)
+        order = np.argsort(shards.astype(np.uint16), kind="stable")
+        packed = [
+            blocks.pack(self.part(owners[chosen], self.shingles[chosen]).columns())
+            for chosen in np.split(order, np.cumsum(counts[counts > 0]))[:-1]
+        ]
+        return pa.record_batch(
+            {"shard": np.flatnonzero(counts), "block": pa.array(packed, "binary")}
+        )
+
 
 def describe_sets(docs: DataFrame, width: int, task_rows: int) -> DataFrame:
     """For each row, ``doc_id``, its set's ``digest`` and ``size``, and a thin ``sample`` of it."""
@@ -92,34 +116,33 @@ def describe_sets(docs: DataFrame, width: int, task_rows: int) -> DataFrame:
     )
 
 
-def shared_shingles(docs: DataFrame, sets: DataFrame, width: int, task_rows: int) -> DataFrame:
+def shared_shingles(
+    docs: DataFrame, sets: DataFrame, width: int, least_share: Fraction, task_rows: int
+) -> DataFrame:
     """For each distinct set, the ``tokens`` that stand for its shingles that other sets have too.
 
     ``sets`` has one row of :func:`describe_sets` per distinct set. Most shingles occur once and
     are left out, which changes no intersection. A token is its shingle behind the order of
     magnitude of its frequency, so the sorted tokens have the rarest first.
 
-    Shingles are counted in shards of about ``task_rows``. One that the samples show to be in very
-    many sets needs no count, and is spread over all shards instead of swamping one.
+    A set that shares less than ``least_share`` cannot be that similar to any, and has no row.
+    Shingles are counted in shards of a few times ``task_rows``. One that the samples show to be in
+    very many sets needs no count, and is spread over all shards instead of swamping one.
     """
     total = sets.agg(F.sum("size")).first()[0] or 0
-    n_shards = min(max(math.ceil(total / task_rows), 1), blocks.MOST_SHARDS)
+    n_shards = min(max(math.ceil(total / task_rows / _CHUNKS_PER_SHARD), 1), blocks.MOST_SHARDS)
     sampled = sets.select(F.explode("sample").alias("shingle")).groupBy("shingle").count()
     frequent = sampled.where(F.col("count") >= _HOT_SAMPLES).orderBy(F.desc("count"), "shingle")
     hot = np.array([row.shingle for row in frequent.take(_MOST_HOT_SHINGLES)], np.int64)
     hot = docs.sparkSession.sparkContext.broadcast(np.sort(hot))
 
-    def find_shared(dealt: pa.Table) -> pa.Table:
-        return _find_shared(dealt, hot.value)
-
     return (
         docs.select("text")
-        .mapInArrow(partial(_deal, width, task_rows, n_shards, hot), blocks.BLOCKS)
+        .mapInArrow(partial(_deal, width, task_rows, n_shards, hot), _BLOCKS)
+        .groupBy("shard")
+        .applyInArrow(lambda dealt: _find_shared(dealt, n_shards, hot.value), _BLOCKS)
         .groupBy("shard")
-        .applyInArrow(find_shared, "digest long, size long, tokens array<long>")
-        .repartition(*SET)
-        .groupBy(*SET)
-        .agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+        .applyInArrow(lambda dealt: _assemble(dealt, least_share), _TOKENS)
     )
 
 
@@ -131,27 +154,43 @@ def _deal(
     width: int, task_rows: int, n_shards: int, hot: Broadcast, batches
 ) -> Iterator[pa.RecordBatch]:
     parts = (_Sets.of(batch["text"], width) for batch in text_batches(batches))
-    groups = gather(parts, lambda part: len(part.shingles) + len(part.sizes), task_rows)
-    for chunk, group in zip(blocks.chunk_numbers(), groups):
-        sets = _Sets.distinct(group)
-        owners = owners_of(sets.counts)
-        route = np.where(_among(sets.shingles, hot.value), sets.digests[owners], sets.shingles)
-        shards = (route % n_shards).astype(np.uint16)
-        order, counts = np.argsort(shards, kind="stable"), np.bincount(shards)
-        packed = [
-            blocks.pack(sets.part(owners[chosen], sets.shingles[chosen]).columns())
-            for chosen in np.split(order, np.cumsum(counts[counts > 0]))[:-1]
-        ]
-        yield blocks.block_rows(np.flatnonzero(counts), [chunk] * len(packed), packed)
-
-
-def _find_shared(dealt: pa.Table, hot: np.ndarray) -> pa.Table:
-    sets = _Sets.distinct([_Sets(*blocks.unpack(block.as_py())) for block in dealt["block"]])
-    ranks = rank_rows([sets.shingles])[1]
-    frequency, is_hot = np.bincount(ranks)[ranks], _among(sets.shingles, hot)
-    chosen = np.flatnonzero((frequency > 1) | is_hot)
-    magnitude = np.where(is_hot[chosen], _MOST_FREQUENT, 2 * np.log2(frequency[chosen]))
-    tokens = magnitude.astype(np.int64) << _SHINGLE_BITS | sets.shingles[chosen]
-    shared = sets.part(owners_of(sets.counts)[chosen], tokens)
-    lists = pa.ListArray.from_arrays(offsets_of(shared.counts), tokens)
-    return pa.table([shared.digests, shared.sizes, lists], [*SET, "tokens"])
+    for group in gather(parts, lambda part: len(part.shingles) + len(part.sizes), task_rows):
+        sets = _Sets.joined(group).distinct()
+        by_set = np.repeat(sets.digests, sets.counts)
+        yield sets.dealt(
+            np.where(_among(sets.shingles, hot.value), by_set, sets.shingles) % n_shards
+        )
+
+
+def _find_shared(dealt: pa.Table, n_shards: int, hot: np.ndarray) -> pa.Table:
+    """The tokens of a shard's shared shingles, dealt out again by their sets."""
+    sets = _Sets.received(dealt).distinct()
+    ordered = np.sort(sets.shingles)
+    repeated, repeats = np.unique(ordered[~run_heads(ordered)], return_counts=True)
+    del ordered
+    chosen = np.flatnonzero(_among(sets.shingles, np.union1d(repeated, hot)))
+    shingles = sets.shingles[chosen]
+    frequency = np.append(repeats, 0)[np.searchsorted(repeated, shingles)] + 1
+    magnitude = np.where(_among(shingles, hot), _MOST_FREQUENT, 2 * np.log2(frequency))
+    owners = np.searchsorted(np.cumsum(sets.counts), chosen, "right")
+    shared = sets.part(owners, magnitude.astype(np.int64) << _SHINGLE_BITS | shingles)
+    return pa.table(shared.dealt(np.repeat(shared.digests % n_shards, shared.counts)))
+
+
+def _assemble(dealt: pa.Table, least_share: Fraction) -> pa.Table:
+    parts = _Sets.received(dealt)
+    one_of_each, owners = rank_rows([parts.digests, parts.sizes])
+    totals = np.bincount(owners, parts.counts).astype(np.int64)
+    enough = totals * least_share.denominator >= parts.sizes[one_of_each] * least_share.numerator
+    order = np.argsort(owners)
+    order = order[enough[owners[order]]]
+    tokens = parts.shingles[ranges(offsets_of(parts.counts)[order], parts.counts[order])]
+    offsets, kept = offsets_of(totals[enough]), one_of_each[enough]
+    _sort_runs(tokens, offsets)
+    lists = pa.ListArray.from_arrays(offsets, tokens)
+    return pa.table([parts.digests[kept], parts.sizes[kept], lists], [*SET, "tokens"])
+
+
+def _sort_runs(values: np.ndarray, offsets: np.ndarray) -> None:
+    for run in np.split(values, offsets[1:-1]):
+        run.sort()
