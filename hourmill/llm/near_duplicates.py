@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hourmill.llm.components import connected_components
 from hourmill.llm.scratch import Stored, release_shuffles
 from hourmill.llm.shingle_sets import SET, describe_sets, shared_shingles
-from hourmill.llm.size_aware_join import similar_components
+from hourmill.llm.size_aware_join import similar_components, similar_pairs
 
 
 def jaccard_groups(
@@ -26,20 +26,8 @@ def jaccard_groups(
     whole. Rows with one id are one vertex and get one component. A row without an id links with
     nothing and has a null component. No rows give no rows, and other columns are ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
-    members = Stored(describe_sets(docs, shingle_words, task_rows)).rows
-    sets = Stored(
-        members.where(F.col("size") > 0)
-        .groupBy(*SET)
-        .agg(F.min("doc_id").alias("set_id"), F.first("sample").alias("sample"))
-    ).rows
-    named = sets.where(F.col("set_id").isNotNull()).drop("sample")
-
-    shared = shared_shingles(docs, sets, shingle_words, exact, task_rows)
-    linkable = Stored(shared.join(named, SET).drop("digest"))
-    release_shuffles(docs.sparkSession)
+    exact = _as_fraction(threshold)
+    members, named, linkable = _distinct_sets(docs, shingle_words, exact, task_rows)
     between_sets = similar_components(linkable.rows, exact)
     linkable.release()
 
@@ -53,6 +41,20 @@ def jaccard_groups(
     )
 
 
+def jaccard_pairs(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, task_rows: int = 1_500_000
+) -> tuple[DataFrame, DataFrame]:
+    """All links behind :func:`jaccard_groups`, between representatives, and their members.
+
+    Documents with equal sets are represented by the smallest of their ids. A link has two such
+    ids, ``one`` and ``other``, and their ``similarity``; a member has ``doc_id`` and ``set_id``.
+    Near copies have links by the square of their number, so take the groups where those will do.
+    """
+    exact = _as_fraction(threshold)
+    members, named, linkable = _distinct_sets(docs, shingle_words, exact, task_rows)
+    return similar_pairs(linkable.rows, exact), members.join(named, SET).select("doc_id", "set_id")
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
@@ -72,3 +74,26 @@ def drop_near_duplicates(
         .where(F.col("copy") == 1)
         .select("row.*")
     )
+
+
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _distinct_sets(
+    docs: DataFrame, shingle_words: int, threshold: Fraction, task_rows: int
+) -> tuple[DataFrame, DataFrame, Stored]:
+    """The set of each row, the id of each distinct set, and the tokens of those that may link."""
+    members = Stored(describe_sets(docs, shingle_words, task_rows)).rows
+    sets = Stored(
+        members.where(F.col("size") > 0)
+        .groupBy(*SET)
+        .agg(F.min("doc_id").alias("set_id"), F.first("sample").alias("sample"))
+    ).rows
+    named = sets.where(F.col("set_id").isNotNull()).drop("sample")
+    shared = shared_shingles(docs, sets, shingle_words, threshold, task_rows)
+    linkable = Stored(shared.join(named, SET).drop("digest"))
+    release_shuffles(docs.sparkSession)
+    return members, named, linkable

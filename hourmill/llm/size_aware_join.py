@@ -32,6 +32,25 @@ def similar_components(sets: DataFrame, threshold: Fraction) -> DataFrame:
     ``sets`` has ``set_id``, ``size``, and the sorted ``tokens`` that may be in other sets too.
     It is read several times, and so should be a stored table.
     """
+    members = _bucket_members(sets, threshold)
+    links = _verified(_pivot_pairs(members.rows, threshold), sets, threshold)
+    found = connected_components(links.drop("similarity"))
+    rest = _verified(_unconnected_pairs(members.rows, found, threshold), sets, threshold)
+    components = connected_components(found.union(rest.drop("similarity")))
+    members.release()
+    return components
+
+
+def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every link between such sets, once: the larger id ``one``, ``other`` and ``similarity``."""
+    members = _bucket_members(sets, threshold)
+    pairs = _unconnected_pairs(members.rows, sets.select("set_id", "set_id").limit(0), threshold)
+    members.release()
+    return _verified(pairs, sets, threshold)
+
+
+def _bucket_members(sets: DataFrame, threshold: Fraction) -> Stored:
+    """The sets in each bucket that could link with another there, each with the bucket's pivot."""
     overlap = F.expr(f"(size * {threshold.numerator} - 1) div {threshold.denominator} + 1")
     with_prefix = sets.withColumn("prefix", (F.size("tokens") - overlap + 1).cast("int"))
     candidates = with_prefix.where(F.col("prefix") > 0)
@@ -42,14 +61,9 @@ def similar_components(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .where(_within_reach(F.col("reach"), F.col("size") + F.col("smallest"), threshold))
         .drop("oddity", "smallest")
     )
-
-    links = _verified(_pivot_pairs(members.rows, threshold), candidates, threshold)
-    found = connected_components(links)
-    rest = _unconnected_pairs(members.rows, found, threshold)
-    components = connected_components(found.union(_verified(rest, candidates, threshold)))
-    for table in (entries, buckets, members):
-        table.release()
-    return components
+    entries.release()
+    buckets.release()
+    return members
 
 
 def choose_boundary(sets: DataFrame) -> int:
@@ -113,7 +127,11 @@ def _buckets(entries: DataFrame) -> DataFrame:
     pivot = F.when(F.col("probes"), F.struct("oddity", "set_id", "size", "reach"))
     return (
         entries.groupBy("bucket")
-        .agg(F.count("*").alias("n_sets"), F.min("size").alias("smallest"), F.min(pivot).alias("pivot"))
+        .agg(
+            F.count("*").alias("n_sets"),
+            F.min("size").alias("smallest"),
+            F.min(pivot).alias("pivot"),
+        )
         .where((F.col("n_sets") > 1) & F.col("pivot").isNotNull())
         .withColumn("pivot", F.col("pivot").dropFields("oddity"))
         .drop("n_sets")
@@ -167,7 +185,7 @@ def _unconnected_pairs(members: DataFrame, components: DataFrame, threshold: Fra
         strays.join(tiled, ["bucket", "tile"])
         .where("(other.root = largest OR other.root < one.root) AND (one.probes OR other.probes)")
         .where(_within_reach(overlap, sizes, threshold))
-        .select("one.set_id", "other.set_id")
+        .select(F.greatest("one.set_id", "other.set_id"), F.least("one.set_id", "other.set_id"))
     )
 
 
@@ -179,4 +197,5 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
         pairs = pairs.join(named, side)
     overlap = F.size(F.array_intersect("one_tokens", "other_tokens"))
     sizes = F.col("one_size") + F.col("other_size")
-    return pairs.where(_within_reach(overlap, sizes, threshold)).select("one", "other")
+    similarity = (overlap / (sizes - overlap)).alias("similarity")
+    return pairs.where(_within_reach(overlap, sizes, threshold)).select("one", "other", similarity)

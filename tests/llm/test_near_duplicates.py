@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
 from hourmill.llm import queries, size_aware_join
 from hourmill.llm.components import connected_components
-from hourmill.llm.near_duplicates import drop_near_duplicates, jaccard_groups
+from hourmill.llm.near_duplicates import drop_near_duplicates, jaccard_groups, jaccard_pairs
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, table, with_clashes
@@ -35,6 +35,21 @@ def test_no_link_is_lost_within_or_between_light_and_heavy_sets(
     assert_same_rows(groups, brute_force.jaccard_groups(rows, width, threshold))
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    chance = random.Random(3)
+    originals = [prose(chance, size) for size in (20, 150)]
+    texts = [edited(chance, chance.choice(originals), chance.randrange(4)) for _ in range(80)]
+    sets = [brute_force.shingle_set(text, 5) for text in texts]
+    links, members = jaccard_pairs(documents(spark, enumerate(texts)))
+    expected = [
+        (sets.index(one), sets.index(other), len(one & other) / len(one | other))
+        for other, one in combinations(dict.fromkeys(sets), 2)
+        if 5 * len(one & other) >= 4 * len(one | other)
+    ]
+    assert_same_rows(links, expected)
+    assert_same_rows(members, [(doc_id, sets.index(found)) for doc_id, found in enumerate(sets)])
+
+
 def test_sets_are_light_only_where_their_lists_are_longer_than_their_subsets(spark):
     crowded = [(3, [1, 2, 3])] * 50
     rare = [(12, list(range(100 * (n // 2 + 1), 100 * (n // 2 + 1) + 12))) for n in range(50)]
