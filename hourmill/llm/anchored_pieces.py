@@ -35,7 +35,9 @@ def classify_pieces(docs: DataFrame, length: int) -> DataFrame:
     if both their anchors and their contents agree in a 64-bit hash.
     """
     ship_library(docs.sparkSession)
-    pieces = docs.select("ordinal", "variant", "text").mapInArrow(partial(_cut, length), _PIECES)
+    # In a fixed order, a task that has to run again cuts and settles its pieces as it did before.
+    in_order = docs.select("ordinal", "variant", "text").sortWithinPartitions("ordinal", "variant")
+    pieces = in_order.mapInArrow(partial(_cut, length), _PIECES)
     equal_pieces = Window.partitionBy("anchor", "content").orderBy("ordinal", "variant", "start")
     same_anchor = Window.partitionBy("anchor")
     contested = F.min("content").over(same_anchor) != F.max("content").over(same_anchor)
@@ -50,9 +52,7 @@ def classify_pieces(docs: DataFrame, length: int) -> DataFrame:
 
 def _cut(length: int, batches) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches, _SLICE_BYTES):
-        keys = [("ordinal", "ascending"), ("variant", "ascending")]
-        batch = batch.sort_by(keys)
-        batch = batch.filter(run_heads(*(batch[name].to_numpy() for name, _ in keys)))
+        batch = batch.filter(run_heads(batch["ordinal"].to_numpy(), batch["variant"].to_numpy()))
         texts = Texts.of(batch["text"])
         for first in range(0, len(texts.data) - length + 1, _SLICE_BYTES):
             last = min(first + _SLICE_BYTES, len(texts.data) - length + 1)
