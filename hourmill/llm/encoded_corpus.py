@@ -25,10 +25,12 @@ _END = ""
 # Chunks sample n-grams of this length, from which a model takes the bounds of its shards.
 HIGHEST_ORDER = 6
 
-_LOCAL_CHUNKS = (
+_DOCUMENTS = (
     "chunk long, doc_ids array<long>, training array<boolean>, tokens binary, "
-    "sample array<array<long>>, words array<string>, counts array<long>"
+    "sample array<array<long>>"
 )
+_LOCAL_CHUNKS = f"{_DOCUMENTS}, words array<string>, counts array<long>"
+_CHUNKS = f"{_DOCUMENTS}, words binary"
 
 
 @dataclass(frozen=True)
@@ -52,8 +54,7 @@ class Chunk:
         self.training = row["training"][0].values.to_numpy(False)
         self.lengths, self.slots = blocks.unpack(row["tokens"][0].as_py())
         self.offsets = offsets_of(self.lengths)
-        self.ids = row["ids"][0].values.to_numpy()
-        self.counts = row["counts"][0].values.to_numpy()
+        self.ids, self.counts = blocks.unpack(row["words"][0].as_py())
 
 
 def encode_corpus(
@@ -81,9 +82,8 @@ def encode_corpus(
     slots = local.rows.select("chunk", F.posexplode("words").alias("slot", "word"))
     known = slots.join(vocabulary, "word").select("chunk", "slot", "id", "count")
     chunks = local.rows.select("*", F.size("words").alias("n_words")).drop("words", "counts")
-    schema = _LOCAL_CHUNKS.replace("words array<string>", "ids array<long>")
     by_chunk = chunks.groupBy("chunk").cogroup(known.toDF(*known.columns).groupBy("chunk"))
-    encoded = Stored(by_chunk.applyInArrow(_with_ids, schema), rows_per_file=1)
+    encoded = Stored(by_chunk.applyInArrow(_with_ids, _CHUNKS), rows_per_file=1)
     local.release()
     release_shuffles(spark)
     return EncodedCorpus(encoded.rows, vocabulary)
@@ -110,7 +110,9 @@ def _split(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.Array, np.ndarray]
 
 def _tokenise(task_rows: int, batches) -> Iterator[pa.RecordBatch]:
     parts = map(_split, text_batches(batches, task_rows // 2))
-    groups = gather(parts, lambda part: len(part[0]) + len(part[1]) + part[1].nbytes // 64, task_rows)
+    groups = gather(
+        parts, lambda part: len(part[0]) + len(part[1]) + part[1].nbytes // 64, task_rows
+    )
     for chunk, group in zip(blocks.chunk_numbers(), groups):
         rows, words, counts = zip(*group)
         rows, n_words = pa.concat_batches(rows), np.concatenate(counts)
@@ -160,8 +162,7 @@ def _with_ids(chunk: pa.Table, known: pa.Table) -> pa.Table:
     return (
         chunk.select(["chunk", "doc_ids", "training", "tokens"])
         .append_column("sample", pa.array([sample.tolist()], chunk["sample"].type))
-        .append_column("ids", _one_list(ids))
-        .append_column("counts", _one_list(counts))
+        .append_column("words", pa.array([blocks.pack([ids, counts])]))
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -36,6 +36,8 @@ from hourmill.llm.tasks import gather
 from hourmill.sources.folders import Folder, scratch_folder, unique_name
 
 _BYTES_AT_ONCE = 4 << 20
+# Chunks are scored in waves, so that only a part of their questions and answers is on disk at once.
+_MOST_WAVES, _LEAST_CHUNKS_PER_WAVE = 3, 32
 _COUNTED = (
     "shard long, grams binary, edges array<struct<context: array<long>, kinds: long, total: long>>"
 )
@@ -92,14 +94,23 @@ def score_corpus(model: NgramModel, corpus: EncodedCorpus) -> DataFrame:
     scored by itself, also a repeated one or one without an id. No rows give no rows, and a model
     without training rows gives every text the score 0.
     """
-    asked = corpus.chunks.mapInArrow(partial(_deal_questions, model), blocks.BLOCKS)
+    n_chunks = corpus.chunks.count()
+    waves = min(max(n_chunks // _LEAST_CHUNKS_PER_WAVE, 1), _MOST_WAVES)
     # A corpus far larger than the model has several tasks read each shard.
-    readers = max(corpus.chunks.count() // (4 * len(model.splitters) + 4), 1)
-    by_shard = asked.repartition("shard", F.pmod(F.xxhash64("chunk"), F.lit(readers)))
-    answers = by_shard.sortWithinPartitions("shard").mapInArrow(
-        partial(_look_up, model), blocks.BLOCKS
-    )
-    return blocks.with_answers(corpus.chunks, answers, partial(_score, model), _SCORES)
+    readers = max(n_chunks // waves // (len(model.splitters) + 1), 1)
+    wave_of_chunk, scores = F.pmod(F.xxhash64("chunk", F.lit("wave")), F.lit(waves)), []
+    for wave in range(waves):
+        chunks = corpus.chunks.where(wave_of_chunk == wave).drop("sample")
+        answers = (
+            chunks.mapInArrow(partial(_deal_questions, model), blocks.BLOCKS)
+            .repartition("shard", F.pmod(F.xxhash64("chunk"), F.lit(readers)))
+            .sortWithinPartitions("shard")
+            .mapInArrow(partial(_look_up, model), blocks.BLOCKS)
+        )
+        scored = blocks.with_answers(chunks, answers, partial(_score, model), _SCORES)
+        scores.append(Stored(scored).rows)
+        release_shuffles(chunks.sparkSession)
+    return reduce(DataFrame.union, scores)
 
 
 def _distinct_grams(chunk: Chunk, order: int) -> tuple[list[np.ndarray], np.ndarray]:
