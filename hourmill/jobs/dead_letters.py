@@ -50,7 +50,10 @@ def replay_queue(
     outcome, digest = F.col("outcome"), F.sha2(F.coalesce("original_event", F.lit("")), 256)
     messages = dead_letters.distinct_messages(queue).withColumn("body_digest", digest)
     warehouse.add_columns(RETRY_OUTCOMES, RETRY_OUTCOMES.columns)
-    untried = messages.join(warehouse.read(RETRY_OUTCOMES), attempt, "left_anti")
+    tried = warehouse.read(RETRY_OUTCOMES).select(*attempt).toDF("id", "digest", "count")
+    # Outcomes that were stored without a digest stand for any body.
+    is_same = "id = message_id AND count = retry_count AND (digest = body_digest) IS NOT FALSE"
+    untried = messages.join(tried, F.expr(is_same), "left_anti")
     with (
         cached(dead_letters.retry(untried, run_time)) as retried,
         cached(dead_letters.recovered_new_events(retried, warehouse.read(table))) as new_events,
