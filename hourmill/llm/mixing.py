@@ -55,7 +55,7 @@ def choose_blocks(docs: DataFrame, size: Column, recipe: Recipe) -> DataFrame:
 
     A piece is the part of a document in a chosen block: its ``shard``, the ``block`` among those of
     its source, its ``start`` from 0 and its ``length``. ``taken`` is the sum of those lengths; over
-    a source, it is the target to about a block. Only a row per source reaches the driver, and a
+    a source, it is the target to about a block. Only a row per source is collected, and a
     source of any size is spread over the cluster. The result does not depend on the partitioning.
 
     A null source is a source of its own, and a null size is 0; nothing is taken from such a row. A
