@@ -78,13 +78,17 @@ def encode_corpus(
     local = Stored(texts.mapInArrow(partial(_tokenise, task_rows), _LOCAL_CHUNKS), rows_per_file=1)
     if vocabulary is None:
         vocabulary = Stored(_count_words(local.rows)).rows
+        release_shuffles(spark)
 
     slots = local.rows.select("chunk", F.posexplode("words").alias("slot", "word"))
-    known = slots.join(vocabulary, "word").select("chunk", "slot", "id", "count")
-    chunks = local.rows.select("*", F.size("words").alias("n_words")).drop("words", "counts")
-    by_chunk = chunks.groupBy("chunk").cogroup(known.toDF(*known.columns).groupBy("chunk"))
-    encoded = Stored(by_chunk.applyInArrow(_with_ids, _CHUNKS), rows_per_file=1)
+    matches = slots.join(vocabulary, "word").select("chunk", "slot", "id", "count")
+    known = Stored(matches.groupBy("chunk").applyInArrow(_pack_known, blocks.BLOCKS))
+    release_shuffles(spark)
+
+    chunks = local.rows.select("*", F.size("counts").alias("n_words")).drop("words", "counts")
+    encoded = Stored(blocks.with_answers(chunks, known.rows, _with_ids, _CHUNKS), rows_per_file=1)
     local.release()
+    known.release()
     release_shuffles(spark)
     return EncodedCorpus(encoded.rows, vocabulary)
 
@@ -154,10 +158,19 @@ def _count_words(local: DataFrame) -> DataFrame:
     )
 
 
-def _with_ids(chunk: pa.Table, known: pa.Table) -> pa.Table:
-    n_words, slots = chunk["n_words"][0].as_py(), known["slot"].to_numpy()
+def _pack_known(matches: pa.Table) -> pa.Table:
+    ordered = matches.sort_by("slot")
+    slots, ids, counts = (ordered[name].to_numpy() for name in ("slot", "id", "count"))
+    block = blocks.pack([np.diff(slots, prepend=0), ids, counts])
+    return pa.table(blocks.block_rows([0], [matches["chunk"][0].as_py()], [block]))
+
+
+def _with_ids(chunk: pa.Table, known: list[np.ndarray]) -> pa.Table:
+    n_words = chunk["n_words"][0].as_py()
     ids, counts = np.full(n_words, UNKNOWN), np.zeros(n_words, np.int64)
-    ids[slots], counts[slots] = known["id"].to_numpy(), known["count"].to_numpy()
+    if known:
+        slots = np.cumsum(known[0])
+        ids[slots], counts[slots] = known[1:]
     sample = np.append(ids, OUTSIDE)[np.array(chunk["sample"][0].as_py(), np.int64)]
     return (
         chunk.select(["chunk", "doc_ids", "training", "tokens"])

@@ -27,6 +27,8 @@ class Stored:
 def release_shuffles(spark: SparkSession) -> None:
     """Have Spark drop the shuffle files of finished steps now rather than within half an hour.
 
-    Its cleaner only learns that a shuffle is out of use when the JVM collects garbage.
+    Its cleaner only learns that a shuffle is out of use when the JVM collects garbage. The
+    scheduler holds on to its latest job, so a trivial one takes that place first.
     """
+    spark.range(1, numPartitions=1).collect()
     spark._jvm.System.gc()
