@@ -16,8 +16,6 @@ RAW_FOLDER = "event-archive/raw/"
 RAW_ENDING = ".json.gz"
 STAGED_FOLDER = "processed/"
 STAGED_ENDING = ".ndjson.gz"
-# Other processors number their chunks from 1. Chunk 0 is a whole hour, in however many parts.
-_WHOLE_HOUR_CHUNK = "-chunk-000"
 
 # An hourly file is named YYYY-MM-DD-H.json.gz. Its year lies in 2011 to 2100, its month in 1 to
 # 12, its day in 1 to 31 and its hour in 0 to 23.
@@ -84,13 +82,14 @@ def name_between(name: Column, prefix: str, ending: str) -> Column:
     return F.when(has_both, F.substr(name, F.lit(len(prefix) + 1), length))
 
 
-def staged_name(file_name: Column) -> Column:
-    """The staged object that holds the events of an hourly file."""
+def staged_name(file_name: Column, chunk: Column | int = 1) -> Column:
+    """The staged object that holds a chunk of an hourly file's events. Chunks count from 1."""
     hour = name_between(file_name, "", RAW_ENDING)
-    return F.concat(F.lit(STAGED_FOLDER), hour, F.lit(_WHOLE_HOUR_CHUNK + STAGED_ENDING))
+    ending = F.format_string(f"-chunk-%03d{STAGED_ENDING}", F.lit(chunk))
+    return F.concat(F.lit(STAGED_FOLDER), hour, ending)
 
 
 def source_name(object_name: Column) -> Column:
     """The hourly file behind a staged object; the inverse of :func:`staged_name`."""
     chunk = name_between(object_name, STAGED_FOLDER, STAGED_ENDING)
-    return F.concat(F.regexp_replace(chunk, rf"{_WHOLE_HOUR_CHUNK}\z", ""), F.lit(RAW_ENDING))
+    return F.concat(F.regexp_replace(chunk, r"-chunk-\d+\z", ""), F.lit(RAW_ENDING))

@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.jobs.ingest import FILE_RESULTS
 from hourmill.jobs.loading import load_attempts
 from hourmill.jobs.logs import read_logs
 from hourmill.jobs.marts import BOT_AND_HUMAN_DAYS, DEVELOPER_DAYS, REPO_DAYS, read_mart
+from hourmill.jobs.run_records import RUN_LOG, STORED_OBJECTS, load_jobs
 from hourmill.operators.ranking import falling, top
-from hourmill.plans import logs, marts
+from hourmill.plans import deliveries, logs, marts, traces
 from hourmill.sources.warehouse import Warehouse
 
 
 def reports(warehouse: Warehouse, zone: str = logs.DASHBOARD_ZONE) -> dict[str, DataFrame]:
     """Every report by name, all of one moment. One whose table does not exist yet is empty."""
     with warehouse.atomically():
-        own = logs.as_entries(warehouse.read(FILE_RESULTS))
-        entries = read_logs(warehouse).unionByName(own, allowMissingColumns=True)
+        entries = read_logs(warehouse).unionByName(warehouse.read(RUN_LOG))
+        objects, jobs = warehouse.read(STORED_OBJECTS), load_jobs(warehouse)
         processed = logs.processed_files(entries, zone)
         bots = read_mart(warehouse, BOT_AND_HUMAN_DAYS)
         return {
@@ -27,7 +27,17 @@ def reports(warehouse: Warehouse, zone: str = logs.DASHBOARD_ZONE) -> dict[str,
             "processing": processed.orderBy(F.desc("timestamp_ist")),
             "loads": top(load_attempts(warehouse), falling("attempted_at", "job_id"), 50),
             "errors": logs.latest_errors(entries, zone),
+            "latency": deliveries.file_latency(objects, jobs).orderBy(F.desc("landed_at")),
+            "unloaded": deliveries.load_audit(objects, jobs),
+            "files": file_trace(warehouse, zone),
             "repositories": marts.busiest_repo_days(read_mart(warehouse, REPO_DAYS)),
             "developers": marts.busiest_developer_days(read_mart(warehouse, DEVELOPER_DAYS)),
             "bots": bots.orderBy(F.desc("day"), F.desc("event_count")),
         }
+
+
+def file_trace(warehouse: Warehouse, zone: str = logs.DASHBOARD_ZONE) -> DataFrame:
+    """What became of each file that was ingested or staged, by the records of those runs."""
+    with warehouse.atomically():
+        entries, objects = warehouse.read(RUN_LOG), warehouse.read(STORED_OBJECTS)
+        return traces.file_trace(entries, objects, load_jobs(warehouse), zone)

@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from hourmill.functions.file_names import is_hourly_name, source_name, staged_name
+from hourmill.functions.file_names import source_name, staged_name
 from hourmill.functions.times import instant
-from hourmill.jobs import loading
+from hourmill.jobs import loading, run_records
 from hourmill.jobs.events import EVENTS
 from hourmill.jobs.upsert import replace_groups
 from hourmill.operators.caching import cached
 from hourmill.plans import raw_events
 from hourmill.schemas import EVENT, FLAG, LONG, TEXT, TIME, record
+from hourmill.session import fixed_packing
 from hourmill.sources import files
 from hourmill.sources.folders import Folder, OwnFolder
 from hourmill.sources.warehouse import Table, Warehouse
@@ -81,25 +82,28 @@ def ingest_batch(
     table: Table,
 ) -> None:
     """:func:`ingest_files` for one batch of files."""
-    object_name = F.coalesce(staged_name(F.col("file_name")), "file_name").alias("object_name")
 
     def ingest(readable: files.FileBatch) -> None:
         staged = None
         with _processing(warehouse, readable, run_time) as events:
-            loads = events.groupBy(object_name).agg(
-                F.lit("success").alias("status"), F.count("*").alias("rows_loaded")
-            )
             if staging:
                 staged = write_staged(events, staging)
-            warehouse.append(table, read_staged(warehouse.spark, staged.path) if staged else events)
+                run_records.record_objects(warehouse, readable.listing(), files.list_files(staged))
+                lines = files.read_lines(warehouse.spark, staged.path)
+                events, chunks = _staged_events(lines), lines.groupBy("file_name").count()
+            else:
+                chunks = _chunk_sizes(events, ROWS_PER_STAGED_FILE)
+            loads = chunks.toDF("object_name", "rows_loaded").withColumn("status", F.lit("success"))
+            warehouse.append(table, events)
             loading.record_loads(warehouse, table, loads, loading.new_job_id())
         if staged:
             loading.discard_all([staged.path], staged.remove)
 
-    unreadable = batch.process(ingest)
-    with warehouse.atomically():
-        loading.record_unreadable(warehouse, table, unreadable, object_name)
-        _record_unreadable(warehouse, unreadable, run_time)
+    if (unreadable := _newly_failed(warehouse, batch.process(ingest))).files:
+        first_chunk = F.coalesce(staged_name(F.col("file_name")), "file_name")
+        with warehouse.atomically():
+            loading.record_unreadable(warehouse, table, unreadable, first_chunk)
+            _record_unreadable(warehouse, unreadable, run_time)
 
 
 def ingested_files(warehouse: Warehouse, table: Table) -> DataFrame:
@@ -128,7 +132,7 @@ def stage_files(
     folder = Folder(warehouse.spark, landing)
     done = warehouse.read(FILE_RESULTS).where(F.isnotnull("records_in")) if only_new else None
     for batch in files.in_batches(folder, files.list_files(folder), done):
-        _record_unreadable(warehouse, batch.process(stage), run_time)
+        _record_unreadable(warehouse, _newly_failed(warehouse, batch.process(stage)), run_time)
 
 
 def screen_lines(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> None:
@@ -144,22 +148,28 @@ def write_staged(
     rows_per_file: int = ROWS_PER_STAGED_FILE,
     sources: DataFrame | None = None,
 ) -> OwnFolder:
-    """Write events as gzip NDJSON, apart by their ``file_name``. All appear at once.
+    """Write the events of each ``file_name`` as numbered gzip NDJSON chunks. All appear at once.
 
     Args:
-        sources: The ``file_name`` of a batch's files. An hour without events is staged as empty.
+        events: They are read twice, so cache them if they are costly.
+        sources: The ``file_name`` of a batch's files. Chunks that they had in the staging folder
+            and no longer fill are superseded by empty ones.
     """
     folder = OwnFolder(events.sparkSession, staging, "_run-")
-    (
-        events.select(files.parts_of(staged_name(F.col("file_name"))), *EVENT.names)
-        .write.partitionBy(files.PARTS_COLUMN)
-        .options(maxRecordsPerFile=rows_per_file, ignoreNullFields=False, **_STAGED_TIMES)
-        .json(folder.path, compression="gzip")
-    )
-    if sources is not None:
-        hours = sources.where(is_hourly_name(F.col("file_name")))
-        wanted = hours.select(staged_name(F.col("file_name"))).collect()
-        for parts in {files.parts_folder(name) for (name,) in wanted} - set(folder.names()):
+    with fixed_packing(events.sparkSession):
+        (
+            _in_chunks(events, rows_per_file)
+            .select(files.parts_of("object_name"), *EVENT.names)
+            .write.partitionBy(files.PARTS_COLUMN)
+            .options(ignoreNullFields=False, **_STAGED_TIMES)
+            .json(folder.path, compression="gzip")
+        )
+    earlier = Folder(events.sparkSession, staging)
+    if sources is not None and earlier.names():
+        chunks = files.list_files(earlier).select(F.col("file_name").alias("chunk"))
+        replaced = chunks.join(sources, source_name(F.col("chunk")) == F.col("file_name"), "semi")
+        wanted = {files.parts_folder(name) for (name,) in replaced.distinct().toLocalIterator()}
+        for parts in wanted - set(folder.names()):
             folder.create_file(f"{parts}/part-empty.json.gz", files.EMPTY_GZIP)
     folder.reveal()
     return folder
@@ -167,10 +177,37 @@ def write_staged(
 
 def read_staged(spark: SparkSession, staging: str) -> DataFrame:
     """The events that :func:`write_staged` wrote, with the ``file_name`` that they came from."""
+    return _staged_events(files.read_lines(spark, staging))
+
+
+def _staged_events(lines: DataFrame) -> DataFrame:
     event = F.from_json("raw_line", EVENT, {"mode": "FAILFAST", "timeZone": "UTC"})
-    return files.read_lines(spark, staging).select(
-        source_name(F.col("file_name")).alias("file_name"), F.inline(F.array(event))
+    file_name = source_name(F.col("file_name")).alias("file_name")
+    return lines.select(file_name, F.inline(F.array(event)))
+
+
+def _in_chunks(events: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """Events with the ``object_name`` of their chunk. They stay in the tasks that parsed them.
+
+    Chunks follow the order of the file, so the same file always gives the same chunks.
+    """
+    if "part" not in events.columns:
+        events = events.withColumn("part", F.spark_partition_id())
+    in_order = events.sortWithinPartitions("file_name", "part", "line_id")
+    numbered = files.with_line_numbers(
+        in_order.withColumn("line_id", F.monotonically_increasing_id())
     )
+    chunk = F.expr(f"(line_id - 1) div {rows_per_chunk:d} + 1")
+    return numbered.withColumn("object_name", staged_name(F.col("file_name"), chunk))
+
+
+def _chunk_sizes(events: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """The name and the row count of each chunk that staging the events would make."""
+    rows, size = F.col("count"), F.lit(rows_per_chunk)
+    starts = F.posexplode(F.sequence(F.lit(0), rows - 1, size)).alias("earlier", "start")
+    chunks = events.groupBy("file_name").count().select("*", starts)
+    name = staged_name(F.col("file_name"), F.col("earlier") + 1)
+    return chunks.select(name, F.least(size, rows - F.col("start")))
 
 
 @contextmanager
@@ -180,9 +217,11 @@ def _processing(
     """Give a block the events of a batch, and publish its writes along with the files' results."""
     started = time.monotonic()
     # One more blank line per file makes sure that an empty file gets a result too.
-    lines = batch.lines().drop("line_id").union(batch.names().withColumn("raw_line", F.lit("")))
+    blank = batch.names().withColumn("raw_line", F.lit(""))
+    lines = batch.lines_by_part().unionByName(blank, allowMissingColumns=True)
     with cached(raw_events.sort_lines(lines, run_time)) as sorted_lines, warehouse.atomically():
-        yield sorted_lines.where(raw_events.is_accepted()).select("file_name", "event.*")
+        accepted = sorted_lines.where(raw_events.is_accepted())
+        yield accepted.select("file_name", "part", "line_id", "event.*")
         _record_results(warehouse, sorted_lines, run_time, started)
 
 
@@ -194,7 +233,17 @@ def _record_results(
         rejected = raw_events.rejected_lines(lines).select("*", stamp)
         replace_groups(warehouse, QUARANTINE, names, "file_name", rejected)
         results = raw_events.file_results(lines, seconds=time.monotonic() - started)
-        replace_groups(warehouse, FILE_RESULTS, names, "file_name", results.select("*", stamp))
+        _replace_results(warehouse, results.select("*", stamp))
+
+
+def _newly_failed(warehouse: Warehouse, unreadable: files.FileBatch) -> files.FileBatch:
+    """A damaged file is tried in every run, but entered only once."""
+    if not unreadable.files:
+        return unreadable
+    failures = warehouse.read(FILE_RESULTS).where(F.isnull("records_in"))
+    known = {row.file_name for row in failures.join(unreadable.names(), "file_name").collect()}
+    new = tuple(file for file in unreadable.files if file.file_name not in known)
+    return files.FileBatch(unreadable.folder, new)
 
 
 def _record_unreadable(warehouse: Warehouse, batch: files.FileBatch, run_time: datetime) -> None:
@@ -204,5 +253,12 @@ def _record_unreadable(warehouse: Warehouse, batch: files.FileBatch, run_time: d
             "log_line": F.format_string("Failed to process %s: unreadable", "file_name"),
             "run_time": instant(run_time),
         }
-        names = batch.names()
-        replace_groups(warehouse, FILE_RESULTS, names, "file_name", names.withColumns(failure))
+        with warehouse.atomically():
+            _replace_results(warehouse, batch.names().withColumns(failure))
+            run_records.record_objects(warehouse, batch.listing(), staged=None)
+
+
+def _replace_results(warehouse: Warehouse, results: DataFrame) -> None:
+    with cached(results):
+        replace_groups(warehouse, FILE_RESULTS, results.select("file_name"), "file_name", results)
+        run_records.log_results(warehouse, results)

@@ -200,6 +200,16 @@ def file_latency(
     )
 
 
+def rows_loaded_per_file(jobs: DataFrame) -> DataFrame:
+    """Per hourly ``file_name``, the rows that the successful loads of its chunks brought."""
+    return (
+        _loads(jobs)
+        .where(_succeeded())
+        .groupBy(names.source_name(F.col("object_name")).alias("file_name"))
+        .agg(F.sum("output_rows").alias("rows_loaded"))
+    )
+
+
 def latest_loads(
     jobs: DataFrame, events: DataFrame, table_id: str, zone: str, limit: int = 50
 ) -> DataFrame:

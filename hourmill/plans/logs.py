@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourmill.functions.file_names import file_name_errors, is_hourly_name
 from hourmill.functions.text import first_label, first_match
 from hourmill.functions.times import MINUTE, local_date, period_start, utc_date, wall_clock
 from hourmill.operators.ranking import falling, top
@@ -19,6 +20,7 @@ PHASE_RESOURCES = {
     "phase3_bq_load": "cloud_function",
 }
 
+_REFUSALS_LOG = "refusals"
 _DOWNLOAD_PHRASE = "Download completed"
 _LOADED_ROWS = r"Loaded (\d+) rows"
 
@@ -45,17 +47,32 @@ def of_services(logs: DataFrame, name_part: str) -> DataFrame:
 
 
 def as_entries(file_results: DataFrame) -> DataFrame:
-    """The results of processed files as the entries that a processor service would have logged."""
+    """The log entry of each processed file, with the file's name as its ``insert_id``.
+
+    A misnamed file logs an error and no completion. That goes to a log of its own, where no report
+    can take a part of the name for a message.
+    """
+    name = F.col("file_name")
+    is_taken = is_hourly_name(name)
+    refusal = F.format_string("Refused %s: %s", name, F.array_join(file_name_errors(name), ", "))
     return file_results.select(
-        F.col("file_name").alias("insert_id"),
-        F.lit("stderr").alias("log_name"),
+        name.alias("insert_id"),
+        F.when(is_taken, "stderr").otherwise(_REFUSALS_LOG).alias("log_name"),
+        utc_date("run_time").alias("log_date"),
         F.col("run_time").alias("logged_at"),
         F.when(F.col("success"), "INFO").otherwise("ERROR").alias("severity"),
-        F.col("log_line").alias("text_payload"),
+        F.when(is_taken, F.col("log_line")).otherwise(refusal).alias("text_payload"),
         F.lit(PHASE_RESOURCES["phase2_processing"]).alias("resource_type"),
     )
 
 
+def file_outcomes(entries: DataFrame) -> DataFrame:
+    """By the entries of :func:`as_entries`, whether each file was refused, completed or failed."""
+    tests = {"refused": F.col("log_name") == _REFUSALS_LOG, "completed": _is_completion()}
+    status = first_label(tests, otherwise="failed")
+    return entries.select(F.col("insert_id").alias("file_name"), status.alias("status"))
+
+
 def _number(pattern: str, sql_type: str = "bigint") -> Column:
     return first_match("text_payload", pattern).try_cast(sql_type)
 

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hourmill.functions.times import instant
-from hourmill.jobs import dead_letters, events, ingest, landing, loading
+from hourmill.jobs import dashboard, dead_letters, events, ingest, landing, loading
 from hourmill.plans import deliveries, integrity, raw_events, staged_rows
 from hourmill.plans.dead_letters import as_messages
 from hourmill.queries.defaults import (
@@ -92,6 +92,16 @@ def archive_to_warehouse(
     return integrity.partition_summary(before, warehouse.read(events.EVENTS))
 
 
+def ingest_to_dashboard(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Ingest the hourly files, and trace each through that run's logs, objects and load jobs."""
+    warehouse = new_warehouse(spark)
+    landed, staging = landing_folder(spark, data_dir), scratch_folder(spark, "staging")
+    ingest.ingest_files(warehouse, landed.path, staging.path, run_time)
+    return dashboard.file_trace(warehouse)
+
+
 def load_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged files into the event table, and return the ledger's entry for each."""
     warehouse, staging = warehouse_with_events(spark, data_dir), staging_folder(spark, data_dir)

@@ -94,6 +94,22 @@ SELECT file_name, {count_where("NOT is_blank")} AS records_in,
 FROM ({CHECKED_LINES}) GROUP BY file_name
 """
 
+FILE_TRACE_COUNTS = f"""
+WITH files AS (
+    SELECT *, len({name_errors("file_name")}) = 0 AS is_taken FROM ({ARCHIVE_FILE_COUNTS})
+)
+SELECT file_name, 'completed' AS status, DATE '2026-03-11' AS processing_date, records_in,
+       records_out, errors, count(*) OVER () AS day_files,
+       (20000 * sum(errors) OVER () + sum(records_in) OVER ())
+           // nullif(2 * sum(records_in) OVER (), 0) / 100 AS day_error_rate_pct,
+       coalesce(day_error_rate_pct > 5, false) AS day_flagged,
+       (records_out + 49999) // 50000 AS chunk_count, chunk_count AS chunks_loaded,
+       records_out AS rows_loaded
+FROM files WHERE is_taken
+UNION ALL BY NAME
+SELECT file_name, 'refused' AS status FROM files WHERE NOT is_taken
+"""
+
 STAGE_ARCHIVE_FILES = f"SELECT * EXCLUDE (line_id) FROM ({ACCEPTED_EVENTS})"
 
 ARCHIVE_TO_WAREHOUSE = f"""

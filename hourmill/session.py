@@ -47,6 +47,15 @@ def bundled_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return _default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
 
 
+def fixed_packing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, every scan of the same files deals them to its tasks in the same way.
+
+    Otherwise that follows the number of cores of the moment, and what other threads are doing.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return _default(spark, "spark.sql.files.minPartitionNum", 3 * cores)
+
+
 @contextmanager
 def parallel_writing(spark: SparkSession) -> Iterator[None]:
     """Within the block, a partitioned write keeps all cores busy.
@@ -57,7 +66,7 @@ def parallel_writing(spark: SparkSession) -> Iterator[None]:
     cores = spark.sparkContext.defaultParallelism
     piece = f"{min(128, max(8, cores))}m"
     with (
-        _default(spark, "spark.sql.files.minPartitionNum", 3 * cores),
+        fixed_packing(spark),
         _default(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"),
         _default(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", piece),
     ):

@@ -19,13 +19,13 @@ import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyarrow import fs
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourmill.functions.text import first_match
 from hourmill.schemas import LONG, TEXT, record
 from hourmill.session import bundled_listing, parallel_writing
-from hourmill.sources.folders import Folder, no_glob
+from hourmill.sources.folders import Folder, materialize, no_glob
 from hourmill.sources.literals import literal_rows, no_rows
 
 logger = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ _LINES_PER_PART = 20_000
 
 @dataclass(frozen=True)
 class FileBatch:
-    """A bounded number of files, as rows of ``file_name``, ``path``, ``size`` and ``largest``."""
+    """A bounded number of files: rows as from :func:`list_files`, with the ``largest`` part."""
 
     folder: Folder
     files: tuple[Row, ...]
@@ -63,6 +63,12 @@ class FileBatch:
         names = ([file.file_name] for file in self.files)
         return literal_rows(self.folder.spark, names, record(file_name=TEXT))
 
+    def listing(self) -> DataFrame:
+        """The ``file_name`` and ``size`` of each file, and when it was last ``modified``."""
+        rows = ([file.file_name, file.size, file.modified] for file in self.files)
+        schema = record(file_name=TEXT, size=LONG, modified=LONG)
+        return literal_rows(self.folder.spark, rows, schema)
+
     def lines(self, wanted: Column | None = None) -> DataFrame:
         """Every line, as ``file_name``, ``raw_line`` and a ``line_id`` that rises within a part.
 
@@ -76,7 +82,7 @@ class FileBatch:
 
         A gzip file can only be unpacked by one task. If it is more than a core's share of the
         batch, runs of its lines are dealt out afresh, so that parsing them, the costly part, uses
-        every core. All other files are parsed where they are read.
+        every core. Each such run is a part. All other files are parsed where they are read.
         """
         cores = self.folder.spark.sparkContext.defaultParallelism
         share = max(sum(file.size for file in self.files) / cores, _NOT_WORTH_SPREADING_BYTES)
@@ -90,8 +96,10 @@ class FileBatch:
         if not (large := [file for file in self.files if file.largest > share]):
             return read(small)
         tasks = max(cores, sum(file.size for file in large) // _PARSING_TASK_BYTES)
-        turn = F.shiftright("line_id", _RUN_LENGTH_BITS) + F.spark_partition_id()
-        dealt = read(large).repartitionById(tasks, (turn % tasks).cast("int"))
+        run = F.shiftright("line_id", _RUN_LENGTH_BITS)
+        turn = (run + F.spark_partition_id()) % tasks
+        dealt = read(large).repartitionById(tasks, turn.cast("int"))
+        dealt = dealt.withColumn("part", F.concat("part", F.array(run)))
         return dealt.union(read(small)) if small else dealt
 
     def documents(self) -> DataFrame:
@@ -148,9 +156,12 @@ class FileBatch:
 
 
 def list_files(folder: Folder) -> DataFrame:
-    """``file_name``, ``path`` and ``size`` of every file or part below a folder, unopened."""
+    """``file_name``, ``path`` and ``size`` of every file or part below a folder, unopened.
+
+    ``modified`` is the time of its last change, in Unix microseconds.
+    """
     if not folder.exists():
-        return no_rows(folder.spark, record(file_name=TEXT, path=TEXT, size=LONG))
+        return no_rows(folder.spark, record(file_name=TEXT, path=TEXT, size=LONG, modified=LONG))
     reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
     with bundled_listing(folder.spark):
         return _describe(reader.load(no_glob(folder.path)), folder)
@@ -182,9 +193,13 @@ def in_batches(
     deliveries = (
         listing.repartition("file_name")
         .groupBy("file_name", "path")
-        .agg(F.sum("size").alias("size"), F.max("size").alias("largest"))
+        .agg(
+            F.sum("size").alias("size"),
+            F.max("size").alias("largest"),
+            F.max("modified").alias("modified"),
+        )
         .groupBy("file_name")
-        .agg(F.max(F.struct("path", "size", "largest")).alias("newest"))
+        .agg(F.max(F.struct("path", "size", "largest", "modified")).alias("newest"))
         .select("file_name", "newest.*")
     )
     if order is not None:
@@ -202,6 +217,21 @@ def read_lines(spark: SparkSession, path: str, wanted: Column | None = None) ->
     return lines
 
 
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Turn a ``line_id`` that rises by one within each ``part`` into the number in the file.
+
+    The lines are read twice, and the job fails if their ids differ the second time. Only one row
+    per part is sorted. Those are stored, so Spark knows their size and need not shuffle the lines.
+    """
+    key, line_id = ["file_name", "part"], F.col("line_id")
+    parts = lines.groupBy(*key).agg(F.min(line_id).alias("low"), F.max(line_id).alias("high"))
+    so_far = F.sum(F.expr("high - low + 1")).over(Window.partitionBy("file_name").orderBy("part"))
+    ranges = materialize(parts.withColumn("shift", so_far - F.col("high")))
+    number = F.when(line_id.between(F.col("low"), F.col("high")), line_id + F.col("shift"))
+    checked = number.otherwise(F.raise_error("the lines changed their ids between two reads"))
+    return lines.join(ranges, key).withColumn("line_id", checked).select(*lines.columns)
+
+
 def parts_of(name: Column | str) -> Column:
     """The column ``PARTS_COLUMN``. Partitioned by it, a write makes one file for each name."""
     return F.concat(name, F.lit(".parts")).alias(PARTS_COLUMN)
@@ -269,7 +299,8 @@ def _without_host(path: str) -> str:
 
 
 def _describe(files: DataFrame, folder: Folder) -> DataFrame:
-    return files.select(_file_name(folder), _path_of_file(), F.col("length").alias("size"))
+    size, modified = F.col("length").alias("size"), F.unix_micros("modificationTime")
+    return files.select(_file_name(folder), _path_of_file(), size, modified.alias("modified"))
 
 
 def _file_name(folder: Folder) -> Column:

@@ -119,7 +119,7 @@ def test_a_damaged_file_waits_for_its_repair_while_the_others_load(warehouse, la
     assert ids(warehouse.read(EVENTS)) == ["a", "b", "late"]
     failed = attempts(warehouse).where("status = 'failed'")
     assert_same_rows(
-        failed, [("processed/2026-03-08-6-chunk-000.ndjson.gz", "failed", "unreadable")]
+        failed, [("processed/2026-03-08-6-chunk-001.ndjson.gz", "failed", "unreadable")]
     )
 
     write_file(landing / "2026-03-08-6.json.gz", raw_event("c"))

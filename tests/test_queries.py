@@ -35,7 +35,9 @@ ESTIMATING = {
         0.1,
     ),
 }
-EXACT = sorted(QUERIES.keys() - {*ESTIMATING, "archive_file_results", "wide_event_table"})
+# Queries with a duration or with JSON text, which have tests of their own.
+PARTLY_FREE = {"archive_file_results", "ingest_to_dashboard", "wide_event_table"}
+EXACT = sorted(QUERIES.keys() - ESTIMATING.keys() - PARTLY_FREE)
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
@@ -104,6 +106,17 @@ def test_file_results_state_their_counts_in_the_log_line(name, result_of, data_d
         assert duration == f"{float(duration[:-1]):.1f}s"
 
 
+@pytest.mark.parametrize("name", ["ingest_to_dashboard"])
+def test_the_file_trace_equals_its_sql_but_for_the_durations(name, result_of, data_dir):
+    counts = result_of(name).drop("duration_seconds")
+    expected = duckdb_result(ingest_sql.FILE_TRACE_COUNTS, data_dir)
+    assert counts.column_names == expected.column_names
+    assert_same_rows(counts, expected)
+    for row in result_of(name).to_pylist():
+        seconds = row["duration_seconds"]
+        assert seconds >= 0 if row["status"] == "completed" else seconds is None
+
+
 @pytest.mark.parametrize("name", ["wide_event_table"])
 def test_wide_table_equals_its_sql_up_to_the_spelling_of_json(name, result_of, data_dir):
     def respelled(table: pa.Table) -> list[dict]:
