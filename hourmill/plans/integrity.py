@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from hourmill.functions.measures import sum_or_zero
-from hourmill.functions.text import all_labels, first_label
+from hourmill.functions.text import all_labels, first_label, is_blank
 from hourmill.functions.times import instant
 from hourmill.operators.calendar import every_hour
+from hourmill.operators.joins import among
 from hourmill.plans.marts import event_hour
-from hourmill.plans.raw_events import FLAT_EVENT, RAW_PATHS
+from hourmill.plans.raw_events import FLAT_EVENT, RAW_PATHS, RULES_ONLY, is_accepted, validate_lines
 from hourmill.schemas import EVENT, FLAG, LONG, STAMPS, TEXT, TIME
 
 # How many events a normal hour has.
@@ -189,6 +190,50 @@ def reconcile(events: DataFrame, lines: DataFrame) -> DataFrame:
     return counts.withColumns({"status": status, "diff": diff, "diff_percent": percent})
 
 
+def landed_ids(lines: DataFrame, run_time: datetime) -> DataFrame:
+    """Each file's distinct non-blank event ids, and whether any line with the id is accepted."""
+    return (
+        validate_lines(lines, run_time)
+        .groupBy("file_name", RULES_ONLY["id"].to(TEXT).alias("event_id"))
+        .agg(F.bool_or(is_accepted()).alias("is_accepted"))
+        .where(~is_blank(F.col("event_id")))
+    )
+
+
+def file_audit(verdicts: DataFrame, ids: DataFrame, events: DataFrame) -> DataFrame:
+    """Per file, its schema verdict and what became of its :func:`landed_ids`.
+
+    An id is in the table if a row of any day has it. Otherwise it is missing if a line with it is
+    accepted, and else rejected. A file is reconciled if no id is missing. A file whose verdict has
+    no counts could not be read: it gets none here either, and is not reconciled.
+    """
+    stored = among(events.select("event_id"), ids, "event_id").distinct()
+    is_absent, is_due = F.isnull("is_stored"), F.col("is_accepted")
+    measures = {
+        "landing_ids": F.count("*"),
+        "ids_in_table": F.count("is_stored"),
+        "ids_missing": F.count_if(is_absent & is_due),
+        "ids_rejected": F.count_if(is_absent & ~is_due),
+    }
+    counts = (
+        ids.join(stored.withColumn("is_stored", F.lit(True)), "event_id", "left")
+        .groupBy("file_name")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+    )
+    zero_if_read = F.when(F.isnotnull("total_records"), 0)
+    return (
+        verdicts.join(counts, "file_name", "left")
+        .select(
+            "file_name",
+            "total_records",
+            "invalid_json",
+            F.col("passed").eqNullSafe(True).alias("schema_passed"),
+            *(F.coalesce(name, zero_if_read).alias(name) for name in measures),
+        )
+        .withColumn("reconciled", F.col("ids_missing").eqNullSafe(0))
+    )
+
+
 def _distinct_counts(rows: DataFrame, values: Mapping[str, Column], name: str) -> DataFrame:
     """Count all fields in one pass, as narrow pairs of field number and value."""
     pairs = rows.select(F.posexplode(F.array(*values.values())).alias("field", "value"))

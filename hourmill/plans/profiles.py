@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hourmill.functions.json_values import JsonValue
 from hourmill.functions.text import all_labels, first_label
-from hourmill.operators.caching import computed_once
 from hourmill.operators.json_parsing import SkimmedJson, WholeJson, is_parsed
 from hourmill.operators.ranking import top_per_group
 from hourmill.plans.raw_events import REQUIRED_KEYS, is_record
@@ -75,10 +74,6 @@ _EVENT = WholeJson("raw_line")
 _PARENTS = {"root": _EVENT.root, "actor": _EVENT["actor"], "repo": _EVENT["repo"]}
 
 
-def _records(lines: DataFrame, parser: WholeJson = _EVENT) -> DataFrame:
-    return parser.parse(lines).where(is_record())
-
-
 def _objects(lines: DataFrame, parser: WholeJson = _EVENT) -> DataFrame:
     return parser.parse(lines).where(is_parsed())
 
@@ -88,19 +83,35 @@ def _stated_type(event: WholeJson = _EVENT) -> Column:
 
 
 def _unknown_type() -> Column:
-    return F.when(~_EVENT["type"].content().isin(*KNOWN_TYPES), _stated_type())
+    return F.when(~F.col("event_type").isin(*KNOWN_TYPES), F.col("event_type"))
 
 
 def _missing_keys() -> Column:
     """The required keys that a line lacks, in their order; null if the line is no object."""
-    return F.array_except(F.lit(list(REQUIRED_KEYS)), _EVENT.root.keys())
+    return F.array_except(F.lit(list(REQUIRED_KEYS)), "root")
+
+
+def outlines(lines: DataFrame) -> DataFrame:
+    """Lines with ``is_record``, their type and their keys on two levels, in place of their text.
+
+    Verdicts, issue samples, field presence and the type mix take outlines as well as lines, so
+    that one parse can serve all four. Outlines pass through unchanged.
+    """
+    if "raw_line" not in lines.columns:
+        return lines
+    return _EVENT.parse(lines).select(
+        *lines.drop("raw_line").columns,
+        is_record().alias("is_record"),
+        _stated_type().alias("event_type"),
+        *(parent.keys().alias(name) for name, parent in _PARENTS.items()),
+    )
 
 
 def schema_verdicts(lines: DataFrame) -> DataFrame:
     """Per file, whether its lines have the expected shape, and in what ways they do not."""
-    findings = _EVENT.parse(lines).select(
+    findings = outlines(lines).select(
         "file_name",
-        is_record().alias("is_record"),
+        "is_record",
         _missing_keys().alias("missing"),
         _unknown_type().alias("unknown_type"),
     )
@@ -136,13 +147,14 @@ def issue_samples(lines: DataFrame, limit: int = 20) -> DataFrame:
     """The first schema issues of each file, with the ``line_id`` of each."""
     # An issue applies unless its detail is null; empty text stands for an issue without detail.
     details = {
-        "invalid_json": F.when(~is_parsed(), ""),
+        "invalid_json": F.when(F.isnull("root"), ""),
         "unknown_event_type": _unknown_type(),
-        "other_field_present": F.when(F.array_contains(_EVENT.root.keys(), "other"), ""),
+        "other_field_present": F.when(F.array_contains("root", "other"), ""),
         "missing_core_fields": F.nullif(F.array_join(_missing_keys(), ","), F.lit("")),
     }
     in_order = F.posexplode(F.array(*details.values())).alias("position", "detail")
-    issues = _records(lines).select("file_name", "line_id", in_order).where(F.isnotnull("detail"))
+    records = outlines(lines).where("is_record")
+    issues = records.select("file_name", "line_id", in_order).where(F.isnotnull("detail"))
     return top_per_group(issues, "file_name", [F.asc("line_id"), F.asc("position")], limit).select(
         "file_name",
         "row_rank",
@@ -166,7 +178,8 @@ def field_presence(lines: DataFrame) -> DataFrame:
     percent = F.coalesce(F.try_divide(100 * F.col("present_records"), "total_records"), F.lit(0.0))
     status = {"OK": percent >= _GOOD_PRESENCE_PERCENT, "LOW": percent > 0}
     return (
-        computed_once(_records(lines), **{name: value.keys() for name, value in _PARENTS.items()})
+        outlines(lines)
+        .where("is_record")
         .agg(F.inline(F.array(*map(counts, EXPECTED_KEYS + EXPECTED_NESTED_KEYS))))
         .withColumns({"present_pct": percent, "status": first_label(status, otherwise="MISSING")})
     )
@@ -226,11 +239,12 @@ def json_types(lines: DataFrame) -> DataFrame:
 
 def type_mix(lines: DataFrame) -> DataFrame:
     """Each event type's share of all non-blank lines, and whether the type is a known one."""
-    event = SkimmedJson("raw_line", {"type": TEXT})
+    if "raw_line" in lines.columns:
+        event = SkimmedJson("raw_line", {"type": TEXT})
+        needed = {"is_record": is_record(), "event_type": _stated_type(event)}
+        lines = event.parse(lines).withColumns(needed)
     counts = materialize(
-        _records(lines, event)
-        .groupBy(_stated_type(event).alias("event_type"))
-        .agg(F.count("*").alias("record_count"))
+        lines.where("is_record").groupBy("event_type").agg(F.count("*").alias("record_count"))
     )
     all_lines = counts.agg(F.sum("record_count")).scalar()
     return counts.withColumns(

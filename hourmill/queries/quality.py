@@ -6,8 +6,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourmill.jobs.audit import audit_landing
 from hourmill.plans import integrity, profiles, raw_events
-from hourmill.queries.defaults import FIRST_HOUR, LAST_HOUR, REPORT_TIME, RUN_TIME
+from hourmill.queries.defaults import (
+    FIRST_HOUR,
+    LAST_HOUR,
+    REPORT_TIME,
+    RUN_TIME,
+    landing_folder,
+    warehouse_with_events,
+)
+from hourmill.sources.folders import scratch_folder
 from hourmill.sources.inputs import read_input
 
 
@@ -66,6 +75,14 @@ def reconcile_landing_with_table(spark: SparkSession, data_dir: str) -> DataFram
     return integrity.reconcile(_events(spark, data_dir), _lines(spark, data_dir))
 
 
+def audit_landing_folder(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """For each landed file, its schema verdict and how many of its events the table lacks."""
+    warehouse, landed = warehouse_with_events(spark, data_dir), landing_folder(spark, data_dir)
+    return audit_landing(warehouse, landed.path, scratch_folder(spark, "audit").path, run_time)
+
+
 def verify_loaded_hours(
     spark: SparkSession,
     data_dir: str,

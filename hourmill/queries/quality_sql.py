@@ -20,6 +20,7 @@ from hourmill.queries.common_sql import (
     count_where,
     flag,
     integer,
+    is_blank,
     kind,
     labels_where,
     rank,
@@ -56,6 +57,23 @@ FROM (
 )
 """
 
+AUDIT_LANDING_FOLDER = f"""
+WITH ids AS (
+    SELECT file_name, {text("id")} AS landed_id, bool_or(len(reasons) = 0) AS is_accepted
+    FROM ({CHECKED_LINES}) WHERE NOT {is_blank("landed_id")} GROUP BY ALL
+), fates AS (
+    SELECT file_name, CASE WHEN landed_id IN (SELECT event_id FROM activity_events) THEN 'stored'
+                           WHEN is_accepted THEN 'missing' ELSE 'rejected' END AS fate
+    FROM ids
+)
+SELECT file_name, total_records, invalid_json, passed AS schema_passed, count(fate) AS landing_ids,
+       {count_where("fate = 'stored'")} AS ids_in_table,
+       {count_where("fate = 'missing'")} AS ids_missing,
+       {count_where("fate = 'rejected'")} AS ids_rejected, ids_missing = 0 AS reconciled
+FROM ({ARCHIVE_SCHEMA_VERDICT}) LEFT JOIN fates USING (file_name)
+GROUP BY file_name, total_records, invalid_json, passed
+"""
+
 ARCHIVE_ISSUE_SAMPLES = f"""
 {_DESCRIBED_LINES}
 SELECT file_name, {rank("line_id, place", within="file_name")}, line_id, issue, detail
