@@ -88,7 +88,7 @@ def ingest_stories(
         suffixes: The endings of two labels, such as com.au, under which domains are registered.
     """
     with _new_list(warehouse, documents, "stories") as items:
-        warehouse.append(STORY_LISTINGS, _stamped(snapshots.stories(items, suffixes), run_time))
+        warehouse.append(STORY_LISTINGS, stamped(snapshots.stories(items, suffixes), run_time))
 
 
 def ingest_comments(
@@ -107,7 +107,7 @@ def ingest_comments(
     if known_items is None:
         known_items = no_rows(warehouse.spark, schemas.NEWS_ITEM)
     with _new_list(warehouse, documents, "comments") as items:
-        new = _stamped(snapshots.comments(items), run_time)
+        new = stamped(snapshots.comments(items), run_time)
         stored = warehouse.read(COMMENTS)
         orphans = stored.where(F.isnull("story_id")).select(*new.columns)
         story_ids = snapshots.stories(items).select("story_id")
@@ -146,6 +146,12 @@ def rebuild_users(warehouse: Warehouse, profiles: DataFrame) -> int:
     return rejected
 
 
+def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
+    """Stories or comments with the two processing stamps."""
+    stamp = instant(run_time)
+    return rows.withColumns({"ingestion_timestamp": stamp, "processed_at": stamp})
+
+
 @contextmanager
 def _new_list(warehouse: Warehouse, documents: DataFrame, list_name: str) -> Iterator[DataFrame]:
     """The items of files whose list is not loaded yet. It counts as loaded if the block ends."""
@@ -161,8 +167,3 @@ def _new_list(warehouse: Warehouse, documents: DataFrame, list_name: str) -> Ite
             elements = unusable.where(F.col("list_name") == list_name)
             warehouse.append(QUARANTINE, files.union(elements).hint("rebalance"))
         warehouse.append(LOADED_LISTS, new.select("file_name", this_list).hint("rebalance"))
-
-
-def _stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
-    stamp = instant(run_time)
-    return rows.withColumns({"ingestion_timestamp": stamp, "processed_at": stamp})

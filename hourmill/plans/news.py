@@ -44,6 +44,20 @@ def story_rows(items: DataFrame) -> DataFrame:
     return items.where(is_story()).withColumnsRenamed(renamed).select(*CURRENT_STORY.names)
 
 
+def as_stories(items: DataFrame, suffixes: Sequence[str] = TWO_LABEL_SUFFIXES) -> DataFrame:
+    """The stories among items, named like listed ones, with their posting time and domain."""
+    renamed = {"item_id": "story_id", "item_type": "story_type", "item_text": "story_text"}
+    derived = {"posted_at": _posted_at(), "domain": registered_domain("url", suffixes)}
+    return items.where(is_story()).withColumns(derived).withColumnsRenamed(renamed)
+
+
+def as_comments(items: DataFrame) -> DataFrame:
+    """The comments among items, named like listed ones, with their posting time."""
+    renamed = {"item_id": "comment_id", "item_text": "comment_text"}
+    comments = items.where(is_comment()).withColumn("posted_at", _posted_at())
+    return comments.withColumnsRenamed(renamed)
+
+
 def with_story_change(after: DataFrame, before: DataFrame) -> DataFrame:
     """Current stories after a merge, each marked as inserted, updated or unchanged by it."""
     earlier = before.select("story_id", F.col("fetched_at").alias("fetched_before"))

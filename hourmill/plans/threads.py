@@ -10,11 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.operators.joins import among, lookup
+from hourmill.operators.ranking import first_per_key
 from hourmill.operators.sequences import with_running_total
 from hourmill.operators.trees import inherit_from_root
 from hourmill.plans.news import current_items, is_comment, is_story
 from hourmill.sources.folders import materialize
 
+PLACE_COLUMNS = ("thread_id", "story_id", "depth", "parent_author")
+
+# Chains that loop end nowhere. They count as one thread, under this id.
+_LOOPS = -(2**63)
 _LINK_COLUMNS = ("item_id", "item_type", "parent_id", "author")
 # How many of its lowest bits an id may differ in from those that are fetched with it, pass by pass.
 _NEIGHBOURHOOD_BITS = (16, 24, 32, 63, 63)
@@ -86,6 +91,29 @@ def place_comments(items: DataFrame) -> DataFrame:
     )
 
 
+def thread_places(comments: DataFrame, story_ids: DataFrame) -> DataFrame:
+    """The ``PLACE_COLUMNS`` of each ``comment_id``. An id of both kinds stands for the comment.
+
+    ``thread_id`` is the last id on the chain of parents, be it a story's, an unknown one or that of
+    a comment without a parent. Unlike ``story_id`` it is never null, and linked comments share it.
+    """
+    replies = comments.selectExpr(
+        "comment_id AS item_id", "'comment' AS item_type", "parent_id", "author"
+    )
+    stories = story_ids.selectExpr("story_id AS item_id", "'story' AS item_type")
+    items = replies.unionByName(stories, allowMissingColumns=True)
+    links = materialize(first_per_key(items, "item_id", "item_type"))
+    end = F.struct(F.coalesce("parent_id", "item_id").alias("id"), is_story().alias("is_story"))
+    trees = _reply_trees(links, end, "item_type", "parent_author")
+    return trees.where(is_comment()).select(
+        F.col("item_id").alias("comment_id"),
+        F.coalesce("root.id", F.lit(_LOOPS)).alias("thread_id"),
+        F.when(F.col("root.is_story"), F.col("root.id")).alias("story_id"),
+        F.when(F.col("root.is_story"), F.col("depth")).alias("depth"),
+        "parent_author",
+    )
+
+
 def list_trees(items: DataFrame) -> DataFrame:
     """The replies below each top comment, numbered level by level in the order of posting."""
     comments = items.where(is_comment()).select(*_LINK_COLUMNS, "unix_time", "item_text")

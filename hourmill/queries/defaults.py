@@ -42,6 +42,13 @@ def staging_folder(spark: SparkSession, data_dir: str) -> OwnFolder:
     return _as_files(read_input(spark, data_dir, "staged_lines"), "object_name", "staging")
 
 
+def snapshot_folder(spark: SparkSession, data_dir: str) -> OwnFolder:
+    """A new folder with the snapshot files whose texts ``news_snapshots`` holds."""
+    documents = read_input(spark, data_dir, "news_snapshots")
+    as_lines = documents.selectExpr("file_name", "0L AS line_id", "raw_json AS raw_line")
+    return _as_files(as_lines, "file_name", "snapshots")
+
+
 def _as_files(lines: DataFrame, name_column: str, purpose: str) -> OwnFolder:
     # Readers drop a byte-order mark that opens a part. After a blank line, it stays in its line.
     line = F.col("raw_line")

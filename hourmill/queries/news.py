@@ -8,10 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hourmill.functions.urls import TWO_LABEL_SUFFIXES
+from hourmill.jobs import discussions
 from hourmill.jobs import news as stored
 from hourmill.plans import news, snapshots, threads
-from hourmill.queries.defaults import REPORT_TIME, RUN_TIME, new_warehouse
+from hourmill.queries.defaults import REPORT_TIME, RUN_TIME, new_warehouse, snapshot_folder
 from hourmill.sources.inputs import read_input
+from hourmill.streaming.arrivals import merge_arriving_snapshots
 
 _BOOKKEEPING = ("ingestion_timestamp", "processed_at", "posting_date")
 
@@ -65,6 +67,20 @@ def merge_news_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.merge_listed_stories(warehouse, _documents(spark, data_dir))
 
 
+def news_to_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    suffixes: Sequence[str] = ("co.uk", "com.au", "co.test"),
+) -> DataFrame:
+    """The stories and comments after a stream of snapshot files was merged into the known items."""
+    warehouse, site = new_warehouse(spark), discussions.Site(suffixes=suffixes)
+    discussions.import_items(warehouse, read_input(spark, data_dir, "news_items"), site, run_time)
+    folder = snapshot_folder(spark, data_dir)
+    merge_arriving_snapshots(warehouse, folder.path, site, run_time).awaitTermination()
+    return discussions.current_rows(warehouse, site)
+
+
 def comment_thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment's story, its depth and the author that it replies to."""
     return threads.place_comments(_items(spark, data_dir))

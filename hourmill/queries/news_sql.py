@@ -41,13 +41,13 @@ def _ids(key: str) -> str:
     return f"list_transform({elements(key, 'e')}, lambda i: try_cast({digits} AS BIGINT))"
 
 
-def _with_domain(rows: str) -> str:
+def _with_domain(rows: str, suffixes: str = "'co.uk', 'co.test', 'ac.test'") -> str:
     return rf"""(
         SELECT *, regexp_replace(url, '^[A-Za-z][A-Za-z0-9+.-]*://', '') AS address,
                string_split(regexp_split_to_array(address, '[/?#]')[1], '@')[-1] AS server,
                regexp_replace(regexp_replace(server, ':[0-9]*$', ''), '\.$', '') AS host,
                string_split(lower(host), '.') AS parts,
-               if(parts[-2] || '.' || parts[-1] IN ('co.uk', 'co.test', 'ac.test'), 3, 2) AS wanted,
+               if(parts[-2] || '.' || parts[-1] IN ({suffixes}), 3, 2) AS wanted,
                if(len(parts) >= wanted AND NOT list_contains(parts, '')
                   AND NOT regexp_full_match(parts[-1], '[0-9]+'),
                   array_to_string(parts[-wanted:], '.'), NULL) AS domain
@@ -152,6 +152,39 @@ WITH target AS (
 FROM changed UNION ALL SELECT *, 'unchanged' FROM target ANTI JOIN changed USING (story_id)
 """
 
+_IMPORTED = f"""(
+    SELECT *, to_timestamp(if(unix_time {_IN_RANGE}, unix_time, NULL)) AS posted_at FROM {_ITEMS}
+)"""
+_LATER_OR_IMPORTED = "row_number() OVER (PARTITION BY item_id ORDER BY fetched_at DESC, turn) = 1"
+
+NEWS_TO_WAREHOUSE = f"""
+WITH stories AS (
+    FROM (
+        SELECT item_id, author, posted_at, fetched_at, score, url, 1 AS turn
+        FROM {_IMPORTED} WHERE {_IS_STORY}
+        UNION ALL
+        SELECT story_id, author, posted_at, fetched_at, score, url, 2 FROM ({NEWS_STORY_INGEST})
+        QUALIFY row_number() OVER (PARTITION BY story_id {_LATEST_LISTING}) = 1
+    ) QUALIFY {_LATER_OR_IMPORTED}
+), comments AS (
+    FROM (
+        SELECT item_id, author, posted_at, fetched_at, parent_id, 1 AS turn
+        FROM {_IMPORTED} WHERE item_type = 'comment'
+        UNION ALL
+        SELECT comment_id, author, posted_at, fetched_at, parent_id, 2 FROM ({NEWS_COMMENT_INGEST})
+    ) QUALIFY {_LATER_OR_IMPORTED}
+), final_items AS (
+    SELECT item_id, 'comment' AS item_type, parent_id, author FROM comments
+    UNION ALL SELECT item_id, 'story', NULL, NULL FROM stories ANTI JOIN comments USING (item_id)
+)
+SELECT 'stories' AS table_name, item_id, author, posted_at, fetched_at, score, domain
+FROM {_with_domain("stories", "'co.uk', 'com.au', 'co.test'")}
+UNION ALL BY NAME
+SELECT 'comments' AS table_name, item_id, placed.author, posted_at, fetched_at, placed.parent_id,
+       story_id, depth, parent_author
+FROM comments JOIN ({_threads("final_items")}) AS placed ON comment_id = item_id
+"""
+
 COMMENT_THREAD_DEPTH = _threads(_ITEMS)
 
 COMMENT_TREE_LISTING = f"""

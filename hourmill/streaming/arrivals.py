@@ -12,7 +12,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hourmill.jobs import ingest, loading
+from hourmill.jobs import discussions, ingest, loading
 from hourmill.jobs.events import EVENTS
 from hourmill.sources.files import FILES_PER_BATCH, in_batches, watch_files
 from hourmill.sources.folders import Folder
@@ -59,3 +59,28 @@ def load_arriving_files(
 
     announcements = watch_files(folder, files_per_batch)
     return start_stream(warehouse, f"load_{table.name}", announcements, handle, every)
+
+
+def merge_arriving_snapshots(
+    warehouse: Warehouse,
+    snapshots: str,
+    site: discussions.Site,
+    run_time: datetime | None = None,
+    every: timedelta | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Keep the stories and comments of a news site current as its snapshot files arrive.
+
+    This stream needs no ledger: merging a snapshot again changes nothing.
+
+    Args:
+        run_time: A fixed stamp for all batches. None takes the time at which each one starts.
+    """
+    folder = Folder(warehouse.spark, snapshots)
+
+    def handle(announced: DataFrame, _: int) -> None:
+        for batch in in_batches(folder, announced):
+            discussions.merge_snapshots(warehouse, batch, site, run_time or datetime.now(UTC))
+
+    name = f"merge_{site.stories.name}_{site.comments.name}"
+    return start_stream(warehouse, name, watch_files(folder, files_per_batch), handle, every)
