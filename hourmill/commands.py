@@ -14,7 +14,9 @@ from hourmill import schemas
 from hourmill.functions.times import instant
 from hourmill.functions.urls import TWO_LABEL_SUFFIXES
 from hourmill.jobs import dead_letters, events, loading, logs, maintenance, marts, news, upsert
+from hourmill.jobs.audit import audit_landing
 from hourmill.jobs.dashboard import reports
+from hourmill.jobs.discussions import Site, import_items
 from hourmill.jobs.events import EVENTS
 from hourmill.jobs.ingest import ingest_files, stage_files
 from hourmill.jobs.landing import land_hours
@@ -92,6 +94,17 @@ def reconcile(warehouse: Warehouse, *, landing: str) -> DataFrame:
     return integrity.reconcile(warehouse.read(EVENTS), read_lines(warehouse.spark, landing))
 
 
+def audit(
+    warehouse: Warehouse, *, landing: str, report_folder: str, run_time: datetime
+) -> DataFrame:
+    """Profile a landing folder, and tell per file which events never reached the event table.
+
+    All reports are stored in the report folder, which the sql command opens as a warehouse.
+    """
+    files = audit_landing(warehouse, landing, report_folder, run_time)
+    return files.orderBy("reconciled", "file_name")
+
+
 def build_event_shapes(warehouse: Warehouse, *, landing: str, run_time: datetime) -> None:
     """Rebuild the wide and the nested event table from landed files."""
     lines = read_lines(warehouse.spark, landing)
@@ -190,6 +203,28 @@ def watch_staging(warehouse: Warehouse, *, staging: str, every_seconds: int = 0)
     arrivals.load_arriving_files(warehouse, staging, every=every).awaitTermination()
 
 
+def watch_news(
+    warehouse: Warehouse,
+    *,
+    snapshots: str,
+    run_time: datetime,
+    items: str = "",
+    suffixes: str = ",".join(TWO_LABEL_SUFFIXES),
+    every_seconds: int = 0,
+) -> None:
+    """Keep the tables of stories and comments current as snapshot files arrive.
+
+    Fetched items, if given, are merged first. Without an interval, end when caught up; with one,
+    each batch is stamped with its own time.
+    """
+    site, every = Site(suffixes=suffixes.split(",")), timedelta(seconds=every_seconds)
+    if items:
+        fetches = read_rows(warehouse.spark, items, schemas.NEWS_ITEM)
+        import_items(warehouse, fetches, site, run_time)
+    stamp = None if every else run_time
+    arrivals.merge_arriving_snapshots(warehouse, snapshots, site, stamp, every).awaitTermination()
+
+
 def keep_current(warehouse: Warehouse, *, table: str, source: str, every_seconds: int = 0) -> None:
     """Keep a table current from a folder of arriving Parquet files.
 
@@ -232,7 +267,8 @@ def unused_paths(warehouse: Warehouse) -> str:
 def dashboard(warehouse: Warehouse, *, report: str, zone: str = DASHBOARD_ZONE) -> DataFrame:
     """Show one of the dashboard's reports.
 
-    They are throughput, downloads, processing, loads, errors, repositories, developers and bots.
+    They are throughput, downloads, processing, loads, errors, latency, unloaded, files,
+    repositories, developers and bots.
     """
     return _choose(report, reports(warehouse, zone))
 
