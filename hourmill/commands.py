@@ -23,7 +23,7 @@ from hourmill.jobs.landing import land_hours
 from hourmill.plans import activity, integrity, profiles
 from hourmill.plans.logs import DASHBOARD_ZONE
 from hourmill.queries import named_queries
-from hourmill.sources.files import read_lines
+from hourmill.sources.files import read_sound_lines
 from hourmill.sources.inputs import read_rows, stream_rows
 from hourmill.sources.warehouse import Warehouse
 from hourmill.streaming import arrivals, tables
@@ -86,12 +86,12 @@ def profile(spark: SparkSession, *, landing: str, report: str = "verdict") -> Da
 
     The reports are verdict, issues, presence, json-types, event-types, payloads and conversions.
     """
-    return _choose(report, _PROFILES)(read_lines(spark, landing))
+    return _choose(report, _PROFILES)(read_sound_lines(spark, landing))
 
 
 def reconcile(warehouse: Warehouse, *, landing: str) -> DataFrame:
     """Compare the distinct values of each field in the event table and in a folder's raw files."""
-    return integrity.reconcile(warehouse.read(EVENTS), read_lines(warehouse.spark, landing))
+    return integrity.reconcile(warehouse.read(EVENTS), read_sound_lines(warehouse.spark, landing))
 
 
 def audit(
@@ -107,7 +107,7 @@ def audit(
 
 def build_event_shapes(warehouse: Warehouse, *, landing: str, run_time: datetime) -> None:
     """Rebuild the wide and the nested event table from landed files."""
-    lines = read_lines(warehouse.spark, landing)
+    lines = read_sound_lines(warehouse.spark, landing)
     with warehouse.atomically():
         events.build_wide_table(warehouse, lines, run_time)
         events.build_nested_table(warehouse, lines, run_time)

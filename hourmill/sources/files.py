@@ -10,7 +10,7 @@ from __future__ import annotations
 import gzip
 import logging
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 from urllib.parse import quote, unquote
@@ -211,10 +211,20 @@ def in_batches(
 def read_lines(spark: SparkSession, path: str, wanted: Column | None = None) -> DataFrame:
     """:meth:`FileBatch.lines` for all files below a folder."""
     folder = Folder(spark, path)
-    lines = no_rows(spark, record(file_name=TEXT, raw_line=TEXT, line_id=LONG))
+    return _lines_of(spark, in_batches(folder, list_files(folder)), wanted)
+
+
+def read_sound_lines(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_lines` after one more pass that logs the damaged files and leaves them out."""
+    folder, sound = Folder(spark, path), []
+
+    def unpack(readable: FileBatch) -> None:
+        readable.lines().count()
+        sound.append(readable)
+
     for batch in in_batches(folder, list_files(folder)):
-        lines = lines.union(batch.lines(wanted))
-    return lines
+        batch.process(unpack)
+    return _lines_of(spark, sound)
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
@@ -276,6 +286,15 @@ def join_parts(folder: Folder, path: str) -> None:
         writer.text(path, lineSep=EMPTY_GZIP.decode("latin-1"))
 
 
+def _lines_of(
+    spark: SparkSession, batches: Iterable[FileBatch], wanted: Column | None = None
+) -> DataFrame:
+    lines = no_rows(spark, record(file_name=TEXT, raw_line=TEXT, line_id=LONG))
+    for batch in batches:
+        lines = lines.union(batch.lines(wanted))
+    return lines
+
+
 def _part() -> Column:
     """A key that sorts the parts of a file, and the splits of a part, as they were written."""
     name = F.col("_metadata.file_name")

@@ -46,6 +46,9 @@ def test_ingested_files_show_on_the_dashboard_and_can_be_profiled(tmp_path, run,
     landing = f"--landing={tmp_path}/landing"
     write_file(tmp_path / "landing/2026-03-08-4.json.gz", raw_event("a"), "{")
     write_file(tmp_path / "landing/2026-03-08-5.json.gz", raw_event("b"), raw_event("c", repo=None))
+    # A made-up cut-off file, which none of the commands below may stumble over.
+    whole = (tmp_path / "landing/2026-03-08-5.json.gz").read_bytes()
+    (tmp_path / "landing/2026-03-08-6.json.gz").write_bytes(whole[:-20])
     run("ingest", landing, "--run-time=2026-03-08T06:30")
 
     def result(*columns: str) -> list[tuple]:
