@@ -12,7 +12,7 @@ from hourmill.jobs.events import EVENTS
 from hourmill.plans import integrity, profiles
 from hourmill.schemas import IDS, LONG, TEXT, record
 from hourmill.sources.files import FileBatch, in_batches, list_files, with_line_numbers
-from hourmill.sources.folders import Folder, materialize
+from hourmill.sources.folders import Folder, materialize, scratch_scope
 from hourmill.sources.literals import no_rows
 from hourmill.sources.warehouse import Table, Warehouse
 
@@ -35,6 +35,7 @@ class _Contents:
     unreadable: DataFrame
 
 
+@scratch_scope()
 def audit_landing(
     warehouse: Warehouse,
     landing: str,

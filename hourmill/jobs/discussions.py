@@ -26,7 +26,7 @@ from hourmill.plans.news import as_comments, as_stories, current_items
 from hourmill.plans.threads import PLACE_COLUMNS, thread_places
 from hourmill.schemas import FLAG, LONG
 from hourmill.sources.files import FileBatch
-from hourmill.sources.folders import materialize
+from hourmill.sources.folders import materialize, scratch_scope
 from hourmill.sources.warehouse import Table, Warehouse
 
 STORIES = replace(
@@ -99,6 +99,7 @@ def current_rows(warehouse: Warehouse, site: Site) -> DataFrame:
     return stories.unionByName(comments, allowMissingColumns=True)
 
 
+@scratch_scope()
 def _merge(
     warehouse: Warehouse, stories: DataFrame, comments: DataFrame, site: Site, run_time: datetime
 ) -> None:

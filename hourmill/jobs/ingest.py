@@ -21,7 +21,7 @@ from hourmill.plans import raw_events
 from hourmill.schemas import EVENT, FLAG, LONG, TEXT, TIME, record
 from hourmill.session import fixed_packing
 from hourmill.sources import files
-from hourmill.sources.folders import Folder, OwnFolder
+from hourmill.sources.folders import Folder, OwnFolder, scratch_scope
 from hourmill.sources.warehouse import Table, Warehouse
 
 ROWS_PER_STAGED_FILE = 50_000
@@ -156,7 +156,7 @@ def write_staged(
             and no longer fill are superseded by empty ones.
     """
     folder = OwnFolder(events.sparkSession, staging, "_run-")
-    with fixed_packing(events.sparkSession):
+    with fixed_packing(events.sparkSession), scratch_scope():
         (
             _in_chunks(events, rows_per_file)
             .select(files.parts_of("object_name"), *EVENT.names)

@@ -10,7 +10,9 @@ import atexit
 import re
 import tempfile
 import uuid
-from contextlib import closing, suppress
+from collections.abc import Iterator
+from contextlib import ExitStack, closing, contextmanager, suppress
+from contextvars import ContextVar
 from datetime import UTC, datetime
 
 from py4j.protocol import Py4JError
@@ -18,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SCRATCH_SETTING = "spark.checkpoint.dir"
 
+# Takes a function and its arguments, and calls it when this thread's scratch is no longer needed.
+_afterwards = ContextVar("afterwards", default=atexit.register)
+
 
 def unique_name() -> str:
     """A name that nobody else uses. Later names sort after earlier ones."""
@@ -114,7 +119,10 @@ class OwnFolder(Folder):
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder in the cluster's shared checkpoint folder, kept until the program ends."""
+    """A new folder in the cluster's shared checkpoint folder.
+
+    It is kept until the enclosing :func:`scratch_scope` ends, or else the program.
+    """
     shared = spark.conf.get(_SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
@@ -122,10 +130,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
         shared = tempfile.mkdtemp(prefix="hourmill-")
         spark.sparkContext.setCheckpointDir(shared)
     folder = OwnFolder(spark, shared, f"{purpose}-")
-    atexit.register(_remove_if_reachable, folder)
+    _afterwards.get()(_remove_if_reachable, folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends. It must store its results."""
+    with ExitStack() as removals:
+        removals.callback(_afterwards.reset, _afterwards.set(removals.callback))
+        yield
+
+
 def _remove_if_reachable(folder: OwnFolder) -> None:
     with suppress(Py4JError, ConnectionError):
         folder.remove()

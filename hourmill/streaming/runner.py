@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hourmill.session import bundled_listing
+from hourmill.sources.folders import scratch_scope
 from hourmill.sources.literals import no_rows
 from hourmill.sources.warehouse import Warehouse
 
@@ -24,6 +25,8 @@ def start_stream(
 ) -> StreamingQuery:
     """Hand each batch and its number to ``handle``; after a stop the last one may come again.
 
+    Intermediate results are removed after each batch, so a stream can run for months.
+
     Args:
         name: Identifies the stream's checkpoint, which lives in the warehouse's folder.
         every: The time between batches. None works off what has arrived and then ends.
@@ -31,7 +34,9 @@ def start_stream(
 
     def in_main_session(batch: DataFrame, batch_id: int) -> None:
         # A batch belongs to the stream's own session, where adaptive execution may be turned off.
-        handle(no_rows(warehouse.spark, batch.schema.toNullable()).union(batch), batch_id)
+        adopted = no_rows(warehouse.spark, batch.schema.toNullable()).union(batch)
+        with scratch_scope():
+            handle(adopted, batch_id)
 
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else _UNTIL_CAUGHT_UP
     with bundled_listing(warehouse.spark):

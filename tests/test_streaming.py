@@ -18,9 +18,11 @@ from hourmill.jobs.marts import UNIQUE_EVENTS
 from hourmill.jobs.news import CURRENT_STORIES
 from hourmill.queries import streams_sql
 from hourmill.schemas import EVENT
+from hourmill.sources.folders import Folder, materialize
 from hourmill.sources.inputs import INPUT_SCHEMAS, stream_rows
 from hourmill.sources.warehouse import Warehouse
 from hourmill.streaming import arrivals, tables
+from hourmill.streaming.runner import start_stream
 from tests.builders import at, event, raw_event, staged_event, write_file, write_parquet
 from tests.comparing import assert_matches_sql, assert_same_rows, ids
 from tests.odd_tables import write_odd_tables
@@ -158,3 +160,16 @@ def test_a_stop_before_the_ledger_doubles_no_rows_and_a_bad_file_stops_nothing(
         stream.stop()
     assert ids(warehouse.read(EVENTS)) == ["a"]
     assert_same_rows(loading.load_attempts(warehouse).select("status"), [["success"], ["failed"]])
+
+
+def test_a_stream_removes_the_scratch_of_each_batch_and_no_other(spark, warehouse, tmp_path):
+    write_parquet(tmp_path / "loads/1.parquet", [event()])
+    earlier, made = materialize(spark.range(3)), []
+
+    def handle(batch, _) -> None:
+        made.extend(materialize(batch).inputFiles())
+
+    loads = stream_rows(spark, str(tmp_path / "loads"), EVENT)
+    start_stream(warehouse, "scratch", loads, handle).awaitTermination()
+    assert made and not any(Folder(spark, path).exists() for path in made)
+    assert earlier.count() == 3
