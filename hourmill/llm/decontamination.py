@@ -1,13 +1,12 @@
 """Finding benchmark items, verbatim or lightly edited, inside documents.
 
-A window as long as an item slides over each text, word by word. Its SimHash is looked up among the
-fingerprints of the items of that length, and each hit is verified by the exact weighted Jaccard
-similarity of the two bags of shingles. Shingles that many items share, such as those of a question
-template, weigh less.
-
-A window cannot be more similar to any item than the share of its weight that occurs in the
-benchmark at all. Windows below the threshold by that bound are not fingerprinted, which loses no
-match and makes clean text cheap.
+A window as long as an item slides over each text, word by word, and matches if the weighted Jaccard
+similarity of the two bags of shingles reaches a threshold. Shingles that many items share, such as
+those of a question template, weigh less.
+
+A window cannot be more similar to an item than the share of the item's weight that it holds. Only
+stretches of text that reach the threshold by that bound are scored, which loses no match and makes
+clean text cheap.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.llm.arrays import merge_spans, offsets_of, owners_of, run_heads
+from hourmill.llm.arrays import offsets_of, owners_of, ranges, run_heads, run_sums
 from hourmill.llm.expressions import spare_name
 from hourmill.llm.scratch import Stored
-from hourmill.llm.simhash import HammingIndex, fingerprints, running_votes
 from hourmill.llm.tasks import annotate
 from hourmill.llm.texts import Texts, Words
 
@@ -33,14 +32,14 @@ _MATCHES = "array<struct<item_id: long, similarity: double, first_word: long, n_
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _FULL_WEIGHT = 16
 _SIEVE_BITS = 22
-_WINDOWS_AT_ONCE = 1 << 14
+_HITS_AT_ONCE = 1 << 18
 # What an item costs in the index besides its text, counted as so many bytes of text.
 _ITEM_OVERHEAD = 100
 
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a match: a fingerprint within ``radius`` and at least ``min_similarity``.
+    """What counts as a match: a window with a similarity of at least ``min_similarity``.
 
     ``index_bytes`` bounds the benchmark text behind one broadcast index. A larger benchmark is
     split into several, each with its own weights and its own pass over the documents.
@@ -48,8 +47,6 @@ class Matching:
 
     shingle_words: int = 3
     min_similarity: float = 0.6
-    radius: int = 15
-    blocks: int = 8
     index_bytes: int = 16 << 20
 
 
@@ -72,92 +69,122 @@ def _full_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return shingles[np.repeat(enough, counts)], offsets_of(counts * enough)
 
 
+def _bags(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of each text in rising order, how often it has each, and offsets."""
+    owners = owners_of(np.diff(offsets))
+    ordered = shingles[np.lexsort((shingles, owners))]
+    heads = np.flatnonzero(run_heads(owners, ordered))
+    return ordered[heads], np.diff(heads, append=len(ordered)), np.searchsorted(heads, offsets)
+
+
 class BenchmarkIndex:
-    """The shingles, weights and fingerprints of some benchmark items."""
+    """Some benchmark items as weighted bags of shingles.
+
+    A shingle goes by its slot among the known ones. All others have the slot -1 and full weight.
+    """
 
     def __init__(self, item_ids: list[int | None], texts: pa.Array, matching: Matching) -> None:
         self._item_ids, self._matching = item_ids, matching
-        shingles, self._offsets = _full_shingles(texts, matching.shingle_words)
-        lengths = np.diff(self._offsets)
-        owners = owners_of(lengths)
-        self._shingles = shingles[np.lexsort((shingles, owners))]
-        once_per_item = self._shingles[run_heads(owners, self._shingles)]
-        self._known, n_items = np.unique(once_per_item, return_counts=True)
-        self._weights = np.ceil(_FULL_WEIGHT / (1 + np.log(n_items))).astype(np.int8)
+        shingles, offsets = _full_shingles(texts, matching.shingle_words)
+        self._lengths = np.diff(offsets)
+        distinct, self._repeats, self._offsets = _bags(shingles, offsets)
+        self._known, n_items = np.unique(distinct, return_counts=True)
+        self._slots = np.searchsorted(self._known, distinct)
+        self._weights = np.ceil(_FULL_WEIGHT / (1 + np.log(np.append(n_items, 1)))).astype(np.int8)
         self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self._sieve[self._known >> np.uint64(64 - _SIEVE_BITS)] = True
-        self._lengths = np.unique(lengths[lengths > 0]).tolist()
-        prints = [self.fingerprint(self._item(item)) for item in range(len(item_ids))]
-        self._index = HammingIndex(
-            np.array(prints, np.uint64), lengths, matching.radius, matching.blocks
-        )
+        masses = self._weights[self._slots] * self._repeats
+        self._totals = run_sums(masses, self._offsets)
+        self._sought = self._worth_seeking(masses, n_items[self._slots])
+        self._assumed = run_sums(masses * ~self._sought, self._offsets)
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the best window of every item that it holds; the first of equals."""
         width = self._matching.shingle_words
         shingles, offsets = _full_shingles(texts, width)
+        slots = self._look_up(shingles)
         best: list[dict] = [{} for _ in range(len(texts))]
-        for text, start, item in self._candidates(shingles, offsets):
-            wanted, item_id = self._item(item), self._item_ids[item]
-            similarity = self.similarity(shingles[start : start + len(wanted)], wanted)
+        for text, item, start, stop in self._stretches(slots, offsets):
+            size, item_id = int(self._lengths[item]), self._item_ids[item]
+            if stop - start < size:
+                continue
+            scores = self._similarities(slots[start:stop], item, size)
+            similarity, first = float(scores.max()), int(start + scores.argmax() - offsets[text])
             if similarity >= self._matching.min_similarity:
-                found = (-similarity, int(start - offsets[text]), len(wanted) + width - 1)
+                found = (-similarity, first, size + width - 1)
                 best[text][item_id] = min(found, best[text].get(item_id, found))
         return [
             [(item_id, -rank, first, count) for item_id, (rank, first, count) in found.items()]
             for found in best
         ]
 
-    def fingerprint(self, shingles: np.ndarray) -> np.uint64:
-        """The SimHash of a bag of shingles."""
-        return fingerprints(running_votes(shingles, self._weigh(shingles)[0]), 0, -1)[0]
-
-    def similarity(self, left: np.ndarray, right: np.ndarray) -> float:
-        """The weighted Jaccard similarity of two bags of shingles."""
-        distinct, slots = np.unique(np.concatenate([left, right]), return_inverse=True)
-        counts = [np.bincount(side, None, len(distinct)) for side in np.split(slots, [len(left)])]
-        weights = self._weigh(distinct)[0]
-        return float((np.minimum(*counts) @ weights) / (np.maximum(*counts) @ weights))
+    def _worth_seeking(self, masses: np.ndarray, n_items: np.ndarray) -> np.ndarray:
+        """All shingles of each item but its most shared ones, as far as those alone are no match.
 
-    def _item(self, item: int) -> np.ndarray:
-        return self._shingles[self._offsets[item] : self._offsets[item + 1]]
+        The bound takes those as present, so that a template does not lead to all of its items.
+        """
+        owners = owners_of(np.diff(self._offsets))
+        order = np.lexsort((-n_items, owners))
+        running = np.empty_like(masses)
+        running[order] = np.cumsum(masses[order]) - offsets_of(self._totals)[owners]
+        return (n_items == 1) | (running / self._totals[owners] >= self._matching.min_similarity)
 
-    def _weigh(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The weight of each shingle, and whether the benchmark has it."""
+    def _look_up(self, shingles: np.ndarray) -> np.ndarray:
+        """The slot of each shingle."""
         maybe = np.flatnonzero(self._sieve[shingles >> np.uint64(64 - _SIEVE_BITS)])
-        slots = np.minimum(np.searchsorted(self._known, shingles[maybe]), len(self._known) - 1)
-        equal = self._known[slots] == shingles[maybe]
-        weights = np.full(len(shingles), _FULL_WEIGHT, np.int8)
-        weights[maybe[equal]] = self._weights[slots[equal]]
-        known = np.zeros(len(shingles), bool)
-        known[maybe[equal]] = True
-        return weights, known
-
-    def _candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """The text, first shingle and item of each window whose fingerprint is near an item's."""
-        weights, known = self._weigh(shingles)
-        hits = np.flatnonzero(known)
-        if not len(hits):
-            return
-        reach = self._lengths[-1] - 1
-        around = merge_spans(np.maximum(hits - reach, 0), np.minimum(hits + reach + 1, len(known)))
-        near_hits = np.concatenate([np.arange(start, stop) for start, stop in zip(*around)])
-        for begin in range(0, len(near_hits), _WINDOWS_AT_ONCE):
-            at = near_hits[begin : begin + _WINDOWS_AT_ONCE + reach]
+        places = np.minimum(np.searchsorted(self._known, shingles[maybe]), len(self._known) - 1)
+        slots = np.full(len(shingles), -1)
+        slots[maybe] = np.where(self._known[places] == shingles[maybe], places, -1)
+        return slots
+
+    def _hits(self, slots: np.ndarray) -> Iterator[np.ndarray]:
+        """Where items' sought shingles occur, as sorted ``item * len(slots) + position``.
+
+        They come a few items at a time, which bounds the memory.
+        """
+        known = np.flatnonzero(slots >= 0)
+        known = known[np.argsort(slots[known])]
+        by_slot = offsets_of(np.bincount(slots[known], minlength=len(self._known)))
+        counts = np.diff(by_slot)[self._slots] * self._sought
+        per_item = run_sums(counts, self._offsets)
+        cuts = np.flatnonzero(run_heads(np.cumsum(per_item) // _HITS_AT_ONCE))
+        for first, last in pairwise([*cuts, len(per_item)]):
+            part = slice(self._offsets[first], self._offsets[last])
+            at = known[ranges(by_slot[self._slots[part]], counts[part])]
+            yield np.sort((first + owners_of(per_item[first:last])) * len(slots) + at)
+
+    def _stretches(self, slots: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """The text, item, start and stop of runs of shingles that hold every matching window."""
+        for hits in self._hits(slots):
+            items, at = np.divmod(hits, len(slots))
             texts = np.searchsorted(offsets, at, "right") - 1
-            runs = np.cumsum(run_heads(texts, at - np.arange(len(at))))
-            total, shared = offsets_of(weights[at]), offsets_of(weights[at] * known[at])
-            votes = running_votes(shingles[at], weights[at])
-            for length in self._lengths:
-                starts = np.arange(min(_WINDOWS_AT_ONCE, len(at) - length + 1))
-                stops = starts + length
-                bound = (shared[stops] - shared[starts]) / (total[stops] - total[starts])
-                whole = runs[starts] == runs[stops - 1]
-                starts = starts[whole & (bound >= self._matching.min_similarity)]
-                if len(starts):
-                    prints = fingerprints(votes, starts, starts + length)
-                    windows, items = self._index.search(prints, length)
-                    yield from zip(texts[starts[windows]], at[starts[windows]], items)
+            starts = np.maximum(at - self._lengths[items] + 1, offsets[texts])
+            stops = np.minimum(at + self._lengths[items], offsets[texts + 1])
+            # All hits of a window lie within an item's length from its first.
+            running = offsets_of(self._weights[slots[at]])
+            ahead = running[np.searchsorted(hits, hits + stops - at)] - running[:-1]
+            bound = (ahead + self._assumed[items]) / self._totals[items]
+            possible = bound >= self._matching.min_similarity
+            texts, items, starts, stops = (part[possible] for part in (texts, items, starts, stops))
+            opens = run_heads(items, texts)
+            opens[1:] |= starts[1:] > stops[:-1]
+            yield from zip(texts[opens], items[opens], starts[opens], stops[np.roll(opens, -1)])
+
+    def _similarities(self, slots: np.ndarray, item: int, size: int) -> np.ndarray:
+        """The weighted Jaccard similarity of an item to each window of ``size`` shingles."""
+        own = slice(self._offsets[item], self._offsets[item + 1])
+        wanted, weights = self._slots[own], self._weights[slots]
+        places = np.minimum(np.searchsorted(wanted, slots), len(wanted) - 1)
+        at = np.flatnonzero(wanted[places] == slots)
+        at = at[np.argsort(slots[at], kind="stable")]
+        # A shingle that the item has n times counts once its n-th last repeat has left the window.
+        back = np.arange(len(at)) - self._repeats[own][places[at]]
+        repeat = at[np.maximum(back, 0)]
+        freed = np.where((back >= 0) & (slots[repeat] == slots[at]), repeat + 1, 0)
+        gains = np.bincount(np.maximum(at - size + 1, freed), weights[at], len(slots) + 1)
+        common = np.cumsum(gains - np.bincount(at + 1, weights[at], len(slots) + 1))[:-size]
+        running = offsets_of(weights)
+        return common / (running[size:] - running[:-size] + self._totals[item] - common)
 
 
 def find_benchmark_items(
@@ -166,8 +193,8 @@ def find_benchmark_items(
     """Add ``matches`` to documents, without a shuffle: the items (``item_id``, ``text``) in each.
 
     A match has the item's id, the similarity, and the window as its first word (from 0) and its
-    number of words. Case, punctuation and spacing are ignored. A verbatim copy is always found; an
-    edited one if its fingerprint stays within the radius.
+    number of words. Case, punctuation and spacing are ignored. The search is exact: an item is
+    found whenever a window reaches ``min_similarity``.
 
     Null and empty texts match nothing, and neither do items with fewer words than a shingle. Texts
     of any length are searched whole. Repeated items count once; an item without an id is reported

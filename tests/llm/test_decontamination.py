@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 
-from hourmill.llm import queries
+from hourmill.llm import decontamination, queries
 from hourmill.llm.decontamination import (
     BenchmarkIndex,
     Matching,
     drop_contaminated,
     find_benchmark_items,
-    plain_words,
 )
 from hourmill.llm.inputs import SCHEMAS, read_table
 from tests.comparing import assert_same_rows
@@ -23,32 +23,66 @@ from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, table, with_c
 ITEMS = [prose(random.Random(size), size) for size in (8, 15, 16, 30, 45, 60)]
 
 
-def test_the_search_equals_trying_every_window_against_every_item():
-    chance, matching = random.Random(10), Matching()
-    index = BenchmarkIndex(list(range(len(ITEMS))), pa.array(ITEMS), matching)
-    planted = [edited(chance, chance.choice(ITEMS), chance.randrange(6)) for _ in range(60)]
-    texts = [f"{prose(chance, 5)} {item} {prose(chance, 9)}" for item in planted]
+def trying_every_window(texts: list[str], items: list[str], least: float = 0.6) -> list[list]:
+    """The best window of each item in each text, by the similarity alone."""
 
     def bag(words: list[str]) -> Counter:
         return Counter(zip(words, words[1:], words[2:]))
 
-    def fingerprint(words: list[str]) -> int:
-        return int(index.fingerprint(plain_words(pa.array([" ".join(words)])).shingles(3)[0]))
+    n_items = Counter(shingle for item in items for shingle in bag(item.split()))
+
+    def weight(shingles: Counter) -> int:
+        return sum(math.ceil(16 / (1 + math.log(n_items[one] or 1))) for one in shingles.elements())
 
     def best(text: list[str], item_id: int) -> list[tuple]:
-        item, found = ITEMS[item_id].split(), []
+        item, found = items[item_id].split(), []
         for start in range(len(text) - len(item) + 1):
             window = text[start : start + len(item)]
-            similarity = (bag(window) & bag(item)).total() / (bag(window) | bag(item)).total()
-            if similarity >= 0.6 and (fingerprint(window) ^ fingerprint(item)).bit_count() <= 15:
-                found.append((item_id, similarity, start, len(item)))
+            similarity = weight(bag(window) & bag(item)) / weight(bag(window) | bag(item))
+            if similarity >= least:
+                found.append((item_id, similarity, start, len(window)))
         return sorted(found, key=lambda match: -match[1])[:1]
 
-    expected = [sum((best(text.split(), n) for n in range(len(ITEMS))), []) for text in texts]
+    return [sum((best(text.split(), n) for n in range(len(items))), []) for text in texts]
+
+
+def searching(texts: list[str], items: list[str], least: float = 0.6) -> list[list]:
+    index = BenchmarkIndex(list(range(len(items))), pa.array(items), Matching(min_similarity=least))
+    return list(map(sorted, index.matches(pa.array(texts))))
+
+
+def test_the_search_equals_trying_every_window_against_every_item():
+    chance, matching = random.Random(10), Matching()
+    index = BenchmarkIndex(list(range(len(ITEMS))), pa.array(ITEMS), matching)
+    planted = [edited(chance, chance.choice(ITEMS), chance.randrange(6)) for _ in range(60)]
+    texts = [f"{prose(chance, 5)} {item} {prose(chance, 9)}" for item in planted]
+
+    expected = trying_every_window(texts, ITEMS)
     assert list(map(sorted, index.matches(pa.array(texts)))) == expected
     assert 30 < sum(map(len, expected)) < 60
 
 
+def test_no_edited_copy_that_reaches_the_threshold_is_lost():
+    chance = random.Random(11)
+    texts = [f"a b c {edited(chance, ITEMS[2], 1)} x y z" for _ in range(300)]
+    expected = trying_every_window(texts, ITEMS)
+    assert sum(map(len, expected)) > 250
+    assert searching(texts, ITEMS) == expected
+
+
+@pytest.mark.parametrize("least", [0.3, 0.6, 1.0])
+def test_repeated_and_shared_shingles_are_weighed_exactly(monkeypatch, least):
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 500)
+    chance = random.Random(12)
+
+    def babble(most: int) -> str:
+        return " ".join(chance.choices("abcd", [6, 3, 1, 1], k=chance.randint(3, most)))
+
+    items, texts = [babble(20) for _ in range(20)], [babble(60) for _ in range(40)]
+    expected = trying_every_window(texts + items, items, least)
+    assert searching(texts + items, items, least) == expected
+
+
 def test_a_template_that_all_items_share_is_not_enough():
     template = "choose the one best answer to the following question and explain why it is right"
     items = [f"{template} {prose(random.Random(number), 4)}" for number in range(200)]
