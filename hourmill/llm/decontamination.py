@@ -2,7 +2,7 @@
 
 A window as long as an item slides over each text, word by word, and matches if the weighted Jaccard
 similarity of the two bags of shingles reaches a threshold. Shingles that many items share, such as
-those of a question template, weigh less.
+those of a question template, weigh less. A text shorter than an item is its own only window.
 
 A window cannot be more similar to an item than the share of the item's weight that it holds. Only
 stretches of text that reach the threshold by that bound are scored, which loses no match and makes
@@ -105,9 +105,7 @@ class BenchmarkIndex:
         slots = self._look_up(shingles)
         best: list[dict] = [{} for _ in range(len(texts))]
         for text, item, start, stop in self._stretches(slots, offsets):
-            size, item_id = int(self._lengths[item]), self._item_ids[item]
-            if stop - start < size:
-                continue
+            size, item_id = int(min(self._lengths[item], stop - start)), self._item_ids[item]
             scores = self._similarities(slots[start:stop], item, size)
             similarity, first = float(scores.max()), int(start + scores.argmax() - offsets[text])
             if similarity >= self._matching.min_similarity:
@@ -194,7 +192,8 @@ def find_benchmark_items(
 
     A match has the item's id, the similarity, and the window as its first word (from 0) and its
     number of words. Case, punctuation and spacing are ignored. The search is exact: an item is
-    found whenever a window reaches ``min_similarity``.
+    found whenever a window reaches ``min_similarity``. A window is as long as the item, or is the
+    whole text if that is shorter.
 
     Null and empty texts match nothing, and neither do items with fewer words than a shingle. Texts
     of any length are searched whole. Repeated items count once; an item without an id is reported

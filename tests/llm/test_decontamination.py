@@ -36,7 +36,7 @@ def trying_every_window(texts: list[str], items: list[str], least: float = 0.6)
 
     def best(text: list[str], item_id: int) -> list[tuple]:
         item, found = items[item_id].split(), []
-        for start in range(len(text) - len(item) + 1):
+        for start in range(max(len(text) - len(item), 0) + 1):
             window = text[start : start + len(item)]
             similarity = weight(bag(window) & bag(item)) / weight(bag(window) | bag(item))
             if similarity >= least:
@@ -83,6 +83,13 @@ def test_repeated_and_shared_shingles_are_weighed_exactly(monkeypatch, least):
     assert searching(texts + items, items, least) == expected
 
 
+def test_a_text_shorter_than_an_item_is_compared_whole():
+    words = prose(random.Random(38), 38).split()
+    texts = [" ".join(part) for part in (words[1:], words[:-1], words[:24], words[24:], words[:23])]
+    expected = [[(0, 35 / 36, 0, 37)]] * 2 + [[(0, 22 / 36, 0, 24)], [], []]
+    assert searching(texts, [" ".join(words)]) == expected
+
+
 def test_a_template_that_all_items_share_is_not_enough():
     template = "choose the one best answer to the following question and explain why it is right"
     items = [f"{template} {prose(random.Random(number), 4)}" for number in range(200)]
