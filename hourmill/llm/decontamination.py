@@ -19,7 +19,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.llm.arrays import offsets_of, owners_of, ranges, run_heads, run_sums
@@ -42,7 +42,8 @@ class Matching:
     """What counts as a match: a window with a similarity of at least ``min_similarity``.
 
     ``index_bytes`` bounds the benchmark text behind one broadcast index. A larger benchmark is
-    split into several, each with its own weights and its own pass over the documents.
+    split into several, each with its own pass over the documents. That changes no result, because
+    every index also holds the weights of all shingles that several items of the benchmark share.
     """
 
     shingle_words: int = 3
@@ -81,14 +82,25 @@ class BenchmarkIndex:
     """Some benchmark items as weighted bags of shingles.
 
     A shingle goes by its slot among the known ones. All others have the slot -1 and full weight.
+    If the items are only a part of a benchmark, ``shared`` has the shingles that several items of
+    the whole have, and the number of items for each.
     """
 
-    def __init__(self, item_ids: list[int | None], texts: pa.Array, matching: Matching) -> None:
+    def __init__(
+        self,
+        item_ids: list[int | None],
+        texts: pa.Array,
+        matching: Matching,
+        shared: tuple[np.ndarray, np.ndarray] | None = None,
+    ) -> None:
         self._item_ids, self._matching = item_ids, matching
         shingles, offsets = _full_shingles(texts, matching.shingle_words)
         self._lengths = np.diff(offsets)
         distinct, self._repeats, self._offsets = _bags(shingles, offsets)
-        self._known, n_items = np.unique(distinct, return_counts=True)
+        counted, counts = shared or np.unique(distinct, return_counts=True)
+        self._known = np.union1d(distinct, counted)
+        n_items = np.ones(len(self._known), np.int64)
+        n_items[np.searchsorted(self._known, counted)] = counts
         self._slots = np.searchsorted(self._known, distinct)
         self._weights = np.ceil(_FULL_WEIGHT / (1 + np.log(np.append(n_items, 1)))).astype(np.int8)
         self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
@@ -210,7 +222,7 @@ def find_benchmark_items(
             if previous:
                 previous.release()
         found = _search(found.withColumnRenamed("matches", earlier), index)
-        found = found.withColumn("matches", F.sort_array(F.concat(earlier, "matches")))
+        found = found.withColumn("matches", _best_of_each_id(F.concat(earlier, "matches")))
         found = found.drop(earlier)
     return found
 
@@ -229,6 +241,35 @@ def _search(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
     return annotate(docs, lambda texts: [shared.value.matches(texts)], f"matches {_MATCHES}")
 
 
+def _best_of_each_id(matches: Column) -> Column:
+    """Matches by rising id. Items of one id give one match, also if they lie in several indexes."""
+
+    def rank(match: Column) -> Column:
+        order = match.item_id, -match.similarity, match.first_word, match.n_words
+        return F.struct(*order, match.alias("match"))
+
+    def add(kept: Column, match: Column) -> Column:
+        last = F.try_element_at(kept, F.lit(-1))
+        again = last.isNotNull() & last.item_id.eqNullSafe(match.item_id)
+        return F.when(again, kept).otherwise(F.array_append(kept, match))
+
+    ranked = F.sort_array(F.transform(matches, rank))["match"]
+    return F.aggregate(ranked, F.array().cast(_MATCHES), add)
+
+
+def _shared_shingles(items: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that several items have, and the number of items for each."""
+
+    def distinct_shingles(texts: pa.Array) -> list[pa.Array]:
+        shingles, _, offsets = _bags(*_full_shingles(texts, width))
+        return [pa.ListArray.from_arrays(offsets, shingles.view(np.int64))]
+
+    bags = annotate(items, distinct_shingles, "shingles array<long>")
+    counts = bags.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+    shared = counts.where(F.col("count") > 1).toArrow()
+    return shared["shingle"].to_numpy().view(np.uint64), shared["count"].to_numpy()
+
+
 def _indexes(benchmark: DataFrame, matching: Matching) -> Iterator[BenchmarkIndex]:
     items = benchmark.where(F.col("text").isNotNull()).select(
         F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text")
@@ -236,8 +277,9 @@ def _indexes(benchmark: DataFrame, matching: Matching) -> Iterator[BenchmarkInde
     items = items.distinct()
     size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD)).first()[0] or 0
     parts = math.ceil(size / matching.index_bytes)
+    shared = _shared_shingles(items, matching.shingle_words) if parts > 1 else None
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         if rows:
             ids, texts = zip(*rows)
-            yield BenchmarkIndex(list(ids), pa.array(texts, pa.large_string()), matching)
+            yield BenchmarkIndex(list(ids), pa.array(texts, pa.large_string()), matching, shared)

@@ -116,6 +116,24 @@ def test_items_are_found_in_any_case_and_place_but_not_across_documents(spark, i
     assert_same_rows(drop_contaminated(docs, benchmark), with_clashes(documents(spark, clean)))
 
 
+@pytest.mark.parametrize("index_bytes", [200, 350, 1 << 20])
+def test_splitting_the_benchmark_changes_no_match(spark, index_bytes):
+    chance = random.Random(13)
+    passage = prose(chance, 30)
+    items = [f"{passage} {prose(chance, 8)}" for _ in range(2)] + [ITEMS[3]]
+    # The second text's window ends in words that only the other two items share.
+    texts = [f"{passage} {prose(chance, 8)}", f"{ITEMS[3].rsplit(' ', 4)[0]} {passage}", items[0]]
+    expected = trying_every_window(texts, items)
+    assert list(map(len, expected)) == [0, 1, 1]
+    unnamed = [(None, ITEMS[1]), (None, ITEMS[2]), (None, ITEMS[4])]
+    texts.append(f"{ITEMS[1].rsplit(' ', 1)[0]} {ITEMS[4]} {ITEMS[2]}")
+    expected.append([(None, 1.0, 14, 45)])
+    benchmark = table(spark, [*enumerate(items), *unnamed], SCHEMAS["benchmark"])
+    docs, matching = documents(spark, enumerate(texts)), Matching(index_bytes=index_bytes)
+    found = find_benchmark_items(docs, benchmark, matching).orderBy("doc_id").collect()
+    assert [list(map(tuple, row.matches)) for row in found] == expected
+
+
 def test_empty_tables_give_no_matches(spark):
     docs, benchmark = documents(spark, [(1, ITEMS[0])]), table(
         spark, [(1, ITEMS[0])], SCHEMAS["benchmark"]
