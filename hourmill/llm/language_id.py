@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hourmill.llm.arrays import owners_of, ranges
 from hourmill.llm.byte_network import PADDING, ByteNetwork
+from hourmill.llm.spelling import Spelling
 from hourmill.llm.tasks import annotate
 from hourmill.llm.texts import Texts
 
@@ -41,11 +42,12 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A trained network, and the language that each of its outputs stands for."""
+    """A trained network, the language that each of its outputs stands for, and their spelling."""
 
     languages: tuple[str, ...]
     network: ByteNetwork
     window_bytes: int
+    spelling: Spelling
 
     def windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Fixed-length windows that cover all of each text, their texts and their bytes in use.
@@ -92,7 +94,11 @@ def train_identifier(labelled: DataFrame, training: Training = Training()) -> La
         training.dimensions,
         training.seed,
     )
-    identifier = LanguageIdentifier(tuple(languages), network, training.window_bytes)
+    examples = {language: [] for language in languages}
+    for row in sample:
+        examples[row.lang].append(row.excerpt.decode(errors="ignore"))
+    spelling = Spelling.learn(examples)
+    identifier = LanguageIdentifier(tuple(languages), network, training.window_bytes, spelling)
     if len(languages) > 1:
         windows, owners, _ = identifier.windows(pa.array([row.excerpt for row in sample]))
         network.fit(windows, labels[owners], training.steps)
@@ -132,7 +138,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     A text that is null, empty or without a letter gets ``und`` and 0, as does every text if the
     identifier knows no language. Of tied languages the first by name wins. Rows are independent,
     so repeated rows and null ids stay as they are, and no rows give no rows. Other columns are
-    kept, unless they have one of the new names. The weights, a few kilobytes, go with the tasks.
+    kept, unless they have one of the new names. The identifier is small and goes with the tasks.
     """
     return annotate(docs, identifier.predict, "lang_pred string, score double")
 
@@ -142,10 +148,21 @@ def keep_identified(
 ) -> DataFrame:
     """The documents, unchanged, that have a letter and a language with at least ``min_score``.
 
+    The score only compares the taught languages. To rule out others, a text must also have
+    ``min_score`` times the share of familiar spelling that held-out texts of its language have. An
+    untaught language still passes in a text of a few words, if it is spelled much like a taught
+    one, or if it is taken for a language with fewer than five labelled texts.
+
     The default lets a text in two languages through. An identifier that knows no language has no
     ground to reject a text with a letter.
     """
     if not identifier.languages:
         return docs.where(F.col("text").rlike(_LETTER))
-    scored = identify_languages(docs.select(F.struct("*").alias("row"), "text"), identifier)
-    return scored.where((F.col("score") > 0) & (F.col("score") >= min_score)).select("row.*")
+
+    def identified(texts: pa.Array) -> list[np.ndarray]:
+        languages, scores = identifier.predict(texts)
+        taught = identifier.spelling.fits(texts.to_pylist(), languages, min_score)
+        return [taught & (scores > 0) & (scores >= min_score)]
+
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return annotate(rows, identified, "identified boolean").where("identified").select("row.*")

@@ -47,6 +47,20 @@ def test_the_whole_text_decides_and_one_without_a_letter_is_undetermined(spark,
     assert_same_rows(keep_identified(docs, identifier), with_clashes(documents(spark, rows[:3])))
 
 
+@pytest.mark.parametrize("taught", [["ka"], ["ka", "ak"]])
+def test_texts_in_untaught_languages_go_and_those_in_taught_ones_stay(spark, labelled, taught):
+    chance = random.Random(7)
+    examples = documents(spark, [row for row in labelled if row[2] in taught])
+    staying = [prose(chance, size, SYLLABLES[lang]) for lang in taught for size in (1, 40, 900)]
+    staying += [" ".join(prose(chance, 50, SYLLABLES[lang]) for lang in taught)]
+    # The name, the key and the other languages are made up for the test.
+    staying += ["Zybworth!", f"kalmir nus = {'3fa9c1be' * 30}"]
+    going = [prose(chance, 40, syllables) for syllables in ("zo pe fy", "ki mu na", "да ве жи")]
+    docs = documents(spark, enumerate(staying + going))
+    kept = keep_identified(docs, train_identifier(examples, QUICK))
+    assert_same_rows(kept, documents(spark, enumerate(staying)))
+
+
 def test_training_does_not_depend_on_the_order_of_the_rows(spark, labelled):
     bounded = Training(sample_rows=30, steps=5)
     one, other = (train_identifier(documents(spark, labelled[::way]), bounded) for way in (1, -1))
