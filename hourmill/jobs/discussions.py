@@ -19,7 +19,7 @@ from hourmill.functions.urls import TWO_LABEL_SUFFIXES
 from hourmill.jobs import news
 from hourmill.jobs.upsert import replace_groups, upsert
 from hourmill.operators.caching import cached
-from hourmill.operators.joins import among
+from hourmill.operators.joins import among, never_broadcast
 from hourmill.operators.ranking import latest_per_key
 from hourmill.plans import snapshots
 from hourmill.plans.news import as_comments, as_stories, current_items
@@ -141,7 +141,8 @@ def _new_places(members: DataFrame, offered: DataFrame, story_ids: DataFrame) ->
     parents = latest.select(F.col("parent_id").alias("story_id"))
     places = thread_places(latest, among(story_ids, parents, "story_id"))
     place = F.struct(*PLACE_COLUMNS)
-    compared = places.join(latest.select("comment_id", place.alias("before")), "comment_id")
+    earlier = latest.select("comment_id", place.alias("before"))
+    compared = places.join(never_broadcast(earlier), "comment_id")
     return compared.where(~place.eqNullSafe(F.col("before"))).drop("before")
 
 
@@ -152,4 +153,4 @@ def _winners(stored: DataFrame, offered: DataFrame) -> DataFrame:
 
 
 def _placed(comments: DataFrame, places: DataFrame) -> DataFrame:
-    return comments.drop(*PLACE_COLUMNS).join(places, "comment_id")
+    return comments.drop(*PLACE_COLUMNS).join(never_broadcast(places), "comment_id")

@@ -15,6 +15,16 @@ HOT_SHARE = 0.02
 _KEY_RANGES = 32
 # The Bloom filter has at most this many 64-bit words, and sets this many bits of one per key.
 _BLOOM_WORDS, _BLOOM_BITS_PER_KEY = 1 << 21, 4
+_KEYS_PER_BLOOM_WORD = 4
+_MOST_KEYS_TO_BROADCAST = 10_000
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the data, so that it stays off the driver.
+
+    Spark judges by the size of Parquet files, but rows of ids take many times that in memory.
+    """
+    return rows.hint("merge")
 
 
 def hot_keys(facts: DataFrame, *keys: str) -> dict[str, list[Any]]:
@@ -62,20 +72,24 @@ def among(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """
     keys = wanted.select(F.col(key).cast(stored.schema[key].dataType)).where(F.isnotnull(key))
     slices = keys.repartitionByRange(_KEY_RANGES, key).groupBy(F.spark_partition_id())
-    bounds = slices.agg(F.min(key), F.max(key)).collect()
-    in_range = reduce(or_, (F.col(key).between(low, high) for _, low, high in bounds), F.lit(False))
+    bounds = slices.agg(F.min(key), F.max(key), F.approx_count_distinct(key)).collect()
+    ranges = (F.col(key).between(low, high) for _, low, high, _ in bounds)
+    in_range = reduce(or_, ranges, F.lit(False))
+    key_count = sum(count for *_, count in bounds)
 
-    word, bits = _bloom_place(key)
+    word, bits = _bloom_place(key, min(key_count // _KEYS_PER_BLOOM_WORD + 1, _BLOOM_WORDS))
     bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_be_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
     likely = stored.where(in_range).join(F.broadcast(bloom), may_be_wanted, "left_semi")
+    if key_count > _MOST_KEYS_TO_BROADCAST:
+        keys = never_broadcast(keys)
     return likely.join(keys, key, "left_semi")
 
 
-def _bloom_place(key: str) -> tuple[Column, Column]:
+def _bloom_place(key: str, words: int) -> tuple[Column, Column]:
     # A shift looks only at the lowest six bits of its distance.
     bits = (f"shiftleft(1L, hash({key}) >> {6 * number})" for number in range(_BLOOM_BITS_PER_KEY))
-    return F.pmod(F.xxhash64(key), F.lit(_BLOOM_WORDS)), F.expr(" | ".join(bits))
+    return F.pmod(F.xxhash64(key), F.lit(words)), F.expr(" | ".join(bits))
 
 
 def not_yet_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourmill.operators.joins import never_broadcast
 from hourmill.sources.folders import materialize
 
 _JUMPS_PER_PASS = 3
@@ -50,7 +51,7 @@ def _jump(pointers: DataFrame, node: str) -> DataFrame:
     another row of the result, and the next pass needs nothing else. Both sides of each join come
     straight from a shuffle, which lets adaptive execution split a much-used ancestor.
     """
-    onward = pointers.select(F.col(node).alias("_key"), F.col("_up").alias("_next"))
+    onward = never_broadcast(pointers.selectExpr(f"{node} AS _key", "_up AS _next"))
     moved = """struct(_next.target, _next.arrived, _next.label,
                       _up.distance + _next.distance AS distance)"""
     carried = [column for column in pointers.columns if column != "_up"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.operators.joins import among, lookup
+from hourmill.operators.joins import among, lookup, never_broadcast
 from hourmill.operators.ranking import first_per_key
 from hourmill.operators.sequences import with_running_total
 from hourmill.operators.trees import inherit_from_root
@@ -36,7 +36,7 @@ def _reply_trees(links: DataFrame, root_label: Column, *carried: str) -> DataFra
         F.when(is_comment(), F.col("author")).alias("parent_author"),
     )
     children = links.withColumn("parent_id", F.when(is_comment(), F.col("parent_id")))
-    nodes = lookup(children, parents, "parent_id").select(
+    nodes = lookup(children, never_broadcast(parents), "parent_id").select(
         "item_id", "known_parent", root_label.alias("root"), *carried
     )
     return inherit_from_root(nodes, "item_id", "known_parent", "root")

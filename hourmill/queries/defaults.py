@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourmill.jobs.events import EVENTS
-from hourmill.sources.files import write_lines
+from hourmill.sources.files import write_documents, write_lines
 from hourmill.sources.folders import OwnFolder, scratch_folder
 from hourmill.sources.inputs import read_input
 from hourmill.sources.warehouse import Warehouse
@@ -46,13 +47,18 @@ def snapshot_folder(spark: SparkSession, data_dir: str) -> OwnFolder:
     """A new folder with the snapshot files whose texts ``news_snapshots`` holds."""
     documents = read_input(spark, data_dir, "news_snapshots")
     as_lines = documents.selectExpr("file_name", "0L AS line_id", "raw_json AS raw_line")
-    return _as_files(as_lines, "file_name", "snapshots")
+    return _as_files(as_lines, "file_name", "snapshots", write_documents)
 
 
-def _as_files(lines: DataFrame, name_column: str, purpose: str) -> OwnFolder:
+def _as_files(
+    lines: DataFrame,
+    name_column: str,
+    purpose: str,
+    write: Callable[[DataFrame, str, str], None] = write_lines,
+) -> OwnFolder:
     # Readers drop a byte-order mark that opens a part. After a blank line, it stays in its line.
     line = F.col("raw_line")
     guarded = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
     folder = scratch_folder(lines.sparkSession, purpose)
-    write_lines(lines.withColumn("raw_line", guarded), name_column, folder.path)
+    write(lines.withColumn("raw_line", guarded), name_column, folder.path)
     return folder

@@ -10,6 +10,7 @@ from __future__ import annotations
 import gzip
 import logging
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
@@ -41,6 +42,8 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, conte
 _NAME_OF_PART = rf"(?:\A|/){PARTS_COLUMN}=([^/]*)\.parts/[^/]+\z"
 _FOLDER_OF_PART = rf"(?s)\A(.*/{PARTS_COLUMN}=[^/]*\.parts)/[^/]+\z"
 _NUMBERS_OF_PART = (r"\Apart-(\d+)-", r"[.-]c(\d+)\.[a-z]{3}")
+# Under such a name, no reader hides a file, unpacks it or takes it for something else.
+_PLAIN_NAME = r"\A[a-z0-9][a-z0-9._-]{0,200}\.json\z"
 _SCHEME_AND_HOST = r"\A[^:]+:(?://[^/]*)?"
 _READ_FAILURE = re.compile(r"\[FAILED_READ_FILE[^\]]*\] .*?reading file (\S+)\.\s")
 
@@ -103,8 +106,13 @@ class FileBatch:
         return dealt.union(read(small)) if small else dealt
 
     def documents(self) -> DataFrame:
-        """Every file's whole text, as ``file_name`` and ``raw_json``."""
-        return self._text(self.files, "raw_json", wholetext=True).drop("part")
+        """Every file's whole text, as ``file_name`` and ``raw_json``.
+
+        The number of tasks follows the bytes. Spark would start one for every few small files.
+        """
+        cores = self.folder.spark.sparkContext.defaultParallelism
+        tasks = max(cores, sum(file.size for file in self.files) // _PARSING_TASK_BYTES)
+        return self._text(self.files, "raw_json", wholetext=True).drop("part").coalesce(tasks)
 
     def process(self, handle: Callable[[FileBatch], None]) -> FileBatch:
         """Hand the readable files to ``handle``, and return the others, such as a cut-off gzip.
@@ -265,6 +273,42 @@ def write_lines(lines: DataFrame, name_column: str, path: str) -> None:
         writer.text(path, compression="gzip")
 
 
+def write_documents(lines: DataFrame, name_column: str, path: str) -> None:
+    """:func:`write_lines` for many small JSON files, each of which is read as a whole.
+
+    The executors write them as plain files, since a folder for each would be reported to the driver
+    by the write and by every listing. Only unusual names, and file systems that Arrow cannot reach,
+    still get folders of parts.
+    """
+    spark = lines.sparkSession
+    try:
+        system, root = fs.FileSystem.from_uri(quote(Folder(spark, path).path, safe="/:@"))
+    except (OSError, pa.ArrowException):
+        write_lines(lines, name_column, path)
+        return
+
+    def write(batches):
+        for batch in batches:
+            for file in batch.to_pylist():
+                draft = f"{root}/.{uuid.uuid4().hex}"
+                with system.open_output_stream(draft) as stream:
+                    stream.write(file["content"])
+                system.move(draft, f"{root}/{file['name']}")
+            yield batch.select(["name"])
+
+    is_plain = F.coalesce(F.col(name_column).rlike(_PLAIN_NAME), F.lit(False))
+    write_lines(lines.where(~is_plain), name_column, path)
+    line = F.concat_ws("", "raw_line", F.lit("\n")).alias("line")
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", line)))["line"]
+    files = (
+        lines.where(is_plain)
+        .groupBy(F.col(name_column).alias("name"))
+        .agg(F.array_join(in_order, "").cast("binary").alias("content"))
+    )
+    with parallel_writing(spark):
+        files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+
+
 def join_parts(folder: Folder, path: str) -> None:
     """Copy the files that :func:`write_lines` made to a new folder, each as a single part.
 

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack, suppress
 from datetime import timedelta
+from threading import Thread
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,13 +43,23 @@ def start_stream(
             handle(adopted, batch_id)
 
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else _UNTIL_CAUGHT_UP
-    with bundled_listing(warehouse.spark):
-        return (
+    with ExitStack() as settings:
+        # A file source looks this up in the main session whenever it lists, not only at the start.
+        settings.enter_context(bundled_listing(warehouse.spark))
+        stream = (
             rows.writeStream.foreachBatch(in_main_session)
             .option("checkpointLocation", warehouse.folder.path_of(f"_checkpoints/{name}"))
             .trigger(**trigger)
             .start()
         )
+        Thread(target=_keep_until_end, args=(settings.pop_all(), stream), daemon=True).start()
+    return stream
+
+
+def _keep_until_end(settings: ExitStack, stream: StreamingQuery) -> None:
+    # Whoever started the stream learns of a failure by waiting for it too.
+    with suppress(PySparkException, Py4JError, ConnectionError), settings:
+        stream.awaitTermination()
 
 
 def exactly_once(
