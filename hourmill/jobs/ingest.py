@@ -85,17 +85,12 @@ def ingest_batch(
 
     def ingest(readable: files.FileBatch) -> None:
         staged = None
-        with _processing(warehouse, readable, run_time) as events:
+        with _processing(warehouse, readable, run_time, loaded_into=table) as events:
             if staging:
-                staged = write_staged(events, staging)
+                staged = write_staged(events, staging, ROWS_PER_STAGED_FILE)
                 run_records.record_objects(warehouse, readable.listing(), files.list_files(staged))
-                lines = files.read_lines(warehouse.spark, staged.path)
-                events, chunks = _staged_events(lines), lines.groupBy("file_name").count()
-            else:
-                chunks = _chunk_sizes(events, ROWS_PER_STAGED_FILE)
-            loads = chunks.toDF("object_name", "rows_loaded").withColumn("status", F.lit("success"))
+                events = _staged_events(files.read_lines(warehouse.spark, staged.path))
             warehouse.append(table, events)
-            loading.record_loads(warehouse, table, loads, loading.new_job_id())
         if staged:
             loading.discard_all([staged.path], staged.remove)
 
@@ -201,20 +196,27 @@ def _in_chunks(events: DataFrame, rows_per_chunk: int) -> DataFrame:
     return numbered.withColumn("object_name", staged_name(F.col("file_name"), chunk))
 
 
-def _chunk_sizes(events: DataFrame, rows_per_chunk: int) -> DataFrame:
-    """The name and the row count of each chunk that staging the events would make."""
-    rows, size = F.col("count"), F.lit(rows_per_chunk)
+def _chunk_sizes(results: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """The name and the row count of each chunk that staging makes of files with these results."""
+    rows, size = F.col("records_out"), F.lit(rows_per_chunk)
     starts = F.posexplode(F.sequence(F.lit(0), rows - 1, size)).alias("earlier", "start")
-    chunks = events.groupBy("file_name").count().select("*", starts)
+    chunks = results.where(rows > 0).select("*", starts)
     name = staged_name(F.col("file_name"), F.col("earlier") + 1)
     return chunks.select(name, F.least(size, rows - F.col("start")))
 
 
 @contextmanager
 def _processing(
-    warehouse: Warehouse, batch: files.FileBatch, run_time: datetime
+    warehouse: Warehouse,
+    batch: files.FileBatch,
+    run_time: datetime,
+    loaded_into: Table | None = None,
 ) -> Iterator[DataFrame]:
-    """Give a block the events of a batch, and publish its writes along with the files' results."""
+    """Give a block the events of a batch, and publish its writes along with the files' results.
+
+    Args:
+        loaded_into: The table to which the block appends all events. Their chunks enter its ledger.
+    """
     started = time.monotonic()
     # One more blank line per file makes sure that an empty file gets a result too.
     blank = batch.names().withColumn("raw_line", F.lit(""))
@@ -222,18 +224,31 @@ def _processing(
     with cached(raw_events.sort_lines(lines, run_time)) as sorted_lines, warehouse.atomically():
         accepted = sorted_lines.where(raw_events.is_accepted())
         yield accepted.select("file_name", "part", "line_id", "event.*")
-        _record_results(warehouse, sorted_lines, run_time, started)
+        _record_results(warehouse, sorted_lines, run_time, started, loaded_into)
 
 
 def _record_results(
-    warehouse: Warehouse, lines: DataFrame, run_time: datetime, started: float
+    warehouse: Warehouse,
+    lines: DataFrame,
+    run_time: datetime,
+    started: float,
+    loaded_into: Table | None = None,
 ) -> None:
     stamp, names = instant(run_time).alias("run_time"), lines.select("file_name").distinct()
     with warehouse.atomically():
         rejected = raw_events.rejected_lines(lines).select("*", stamp)
         replace_groups(warehouse, QUARANTINE, names, "file_name", rejected)
         results = raw_events.file_results(lines, seconds=time.monotonic() - started)
-        _replace_results(warehouse, results.select("*", stamp))
+        with cached(results.select("*", stamp)) as stamped:
+            _replace_results(warehouse, stamped)
+            if loaded_into:
+                _record_chunks(warehouse, loaded_into, stamped)
+
+
+def _record_chunks(warehouse: Warehouse, table: Table, results: DataFrame) -> None:
+    chunks = _chunk_sizes(results, ROWS_PER_STAGED_FILE)
+    loads = chunks.toDF("object_name", "rows_loaded").withColumn("status", F.lit("success"))
+    loading.record_loads(warehouse, table, loads, loading.new_job_id())
 
 
 def _newly_failed(warehouse: Warehouse, unreadable: files.FileBatch) -> files.FileBatch:
@@ -253,12 +268,11 @@ def _record_unreadable(warehouse: Warehouse, batch: files.FileBatch, run_time: d
             "log_line": F.format_string("Failed to process %s: unreadable", "file_name"),
             "run_time": instant(run_time),
         }
-        with warehouse.atomically():
-            _replace_results(warehouse, batch.names().withColumns(failure))
+        with cached(batch.names().withColumns(failure)) as results, warehouse.atomically():
+            _replace_results(warehouse, results)
             run_records.record_objects(warehouse, batch.listing(), staged=None)
 
 
 def _replace_results(warehouse: Warehouse, results: DataFrame) -> None:
-    with cached(results):
-        replace_groups(warehouse, FILE_RESULTS, results.select("file_name"), "file_name", results)
-        run_records.log_results(warehouse, results)
+    replace_groups(warehouse, FILE_RESULTS, results.select("file_name"), "file_name", results)
+    run_records.log_results(warehouse, results)
