@@ -145,12 +145,22 @@ def rows_per_stamp(events: DataFrame) -> DataFrame:
     return events.groupBy(*STAMPS.names).agg(F.count("*").alias("row_count"))
 
 
-def partition_summary(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per day and type, what the event table holds after a load and how much of it is new."""
+def partition_summary(
+    before: DataFrame, after: DataFrame, unchanged: DataFrame | None = None
+) -> DataFrame:
+    """Per day and type, what the event table holds after a load and how much of it is new.
+
+    Args:
+        unchanged: Rows that the table holds both before and after. Given here instead of in both
+            of those, they are read only once.
+    """
     partition = ("event_date", "event_type")
-    now = after.groupBy(*partition).agg(
+    held = after.withColumn("is_new", F.lit(True))
+    if unchanged is not None:
+        held = held.unionByName(unchanged.withColumn("is_new", F.lit(False)))
+    now = held.groupBy(*partition).agg(
         F.count("*").alias("row_count"),
-        F.count("*").alias("new_rows"),
+        F.count_if("is_new").alias("new_rows"),
         F.count_distinct("event_id").alias("distinct_events"),
         sum_or_zero("payload_size").alias("total_commits"),
     )

@@ -86,10 +86,11 @@ def archive_to_warehouse(
 ) -> DataFrame:
     """Run the whole flow, and summarise the event table afterwards by day and type."""
     warehouse = warehouse_with_events(spark, data_dir)
-    before = warehouse.read(events.EVENTS)
+    before = warehouse.folders(events.EVENTS)
     landed, staging = landing_folder(spark, data_dir), scratch_folder(spark, "staging")
     ingest.ingest_files(warehouse, landed.path, staging.path, run_time)
-    return integrity.partition_summary(before, warehouse.read(events.EVENTS))
+    lost, gained, kept = warehouse.read_changes(events.EVENTS, since=before)
+    return integrity.partition_summary(lost, gained, unchanged=kept)
 
 
 def ingest_to_dashboard(

@@ -99,6 +99,10 @@ class Warehouse:
         """Whether anything is stored in a table."""
         return bool(self._folders(table))
 
+    def folders(self, table: Table) -> set[str]:
+        """The folders that make up a table now. The rows in a folder never change."""
+        return set(self._folders(table))
+
     def days(self, table: Table, least_writes: int = 1) -> set[date | None]:
         """The partitions that a table has, or those that were added to at least so often."""
         writes = Counter(map(_day_of_folder, self._folders(table)))
@@ -124,6 +128,18 @@ class Warehouse:
         with self.atomically():
             return self._scan(table, self._folders(table, days))
 
+    def read_changes(self, table: Table, since: set[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The rows that a table has lost, gained and kept since it had those :meth:`folders`.
+
+        A row that was rewritten to another folder is both lost and gained.
+        """
+        with self.atomically():
+            now = self.folders(table)
+            return tuple(
+                self._scan(table, sorted(folders)).drop(FOLDER_COLUMN)
+                for folders in (since - now, now - since, now & since)
+            )
+
     def read_together(self, tables: Sequence[Table], days: set | None = None) -> DataFrame:
         """One or more tables of the same columns, in one scan and without their day column."""
         with self.atomically():

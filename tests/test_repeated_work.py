@@ -9,8 +9,11 @@ from contextlib import contextmanager
 
 from hourmill.jobs import ingest, loading
 from hourmill.jobs.events import EVENTS
+from hourmill.plans.integrity import partition_summary
+from hourmill.queries.ingest import archive_to_warehouse
+from hourmill.schemas import ARCHIVE_LINE
 from hourmill.sources.files import read_lines
-from tests.builders import at, raw_event, write_file
+from tests.builders import at, event, frame, raw_event, write_file, write_parquet
 from tests.comparing import assert_same_rows
 
 RUN = at("03-11 01:00")
@@ -63,3 +66,32 @@ def test_the_ledger_states_what_each_staged_chunk_holds(spark, warehouse, tmp_pa
     ledger = loading.load_attempts(warehouse)
     assert_same_rows(ledger.select("object_name", "rows_loaded"), expected)
     assert_same_rows(read_lines(spark, staging).groupBy("file_name").count(), expected)
+
+
+def test_the_summary_of_a_load_reads_each_stored_row_once(spark, tmp_path):
+    stored = (event(str(number)) for number in range(ROWS))
+    write_parquet(tmp_path / "activity_events.parquet", stored)
+    late = raw_event("0", created_at="2026-03-01T10:00:00Z")
+    lines = [{"line_id": 1, "file_name": HOURS[0], "raw_line": late}]
+    write_parquet(tmp_path / "archive_lines.parquet", lines, ARCHIVE_LINE)
+    summary = archive_to_warehouse(spark, str(tmp_path))
+    with counting_rows(spark) as rows:
+        assert summary.collect() == [(at("03-01 10:00").date(), "PushEvent", ROWS + 1, 1, ROWS, 2)]
+    assert rows["read"] == ROWS + 1
+
+
+def test_a_summary_of_changes_equals_that_of_both_whole_states(spark, warehouse):
+    odd = [event("a"), event("a"), event(None), event("b", None, event_type=None, payload_size=3)]
+    warehouse.append(EVENTS, frame(spark, [*odd, event("c", "03-02 10:00")]))
+    before, folders = warehouse.read(EVENTS), warehouse.folders(EVENTS)
+
+    def new_rows() -> list[int]:
+        summary = partition_summary(*warehouse.read_changes(EVENTS, since=folders))
+        assert_same_rows(summary, partition_summary(before, warehouse.read(EVENTS)))
+        return sorted(row.new_rows for row in summary.collect())
+
+    assert new_rows() == [0, 0, 0]
+    warehouse.append(EVENTS, frame(spark, odd))
+    assert new_rows() == [0, 1, 3]
+    warehouse.replace(EVENTS, warehouse.read(EVENTS).where("event_id IS DISTINCT FROM 'c'"))
+    assert new_rows() == [-1, 1, 3]
