merge_new_events: pick the first copy of each event once

Symptom: A merge ranked the offered events five times, because each step of the lookup of stored ids started again from the ranked rows.
Evidence: With 167,118 raw lines and 497,157 stored events, four stages each shuffled the same 158,468 ids and a fifth shuffled them by range.
Fix: The lookup takes its range and Bloom filter straight from the offered ids and leaves the exact comparison to the anti join that follows. A few ids still reach the scan as narrow ranges.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 702 -> 661 s, shuffle 1.67 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.42 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 143 -> 105 MB; at 6 GB of input CPU 2329 -> 2210 s, shuffle 10.09 -> 9.74 GB, spill 0.00 -> 0.00 GB, read 30.48 -> 20.82 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 354 -> 252 MB; with hot keys, at 1 GB of input CPU 712 -> 673 s, shuffle 1.67 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.42 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 143 -> 105 MB.

@@ -58,7 +58,7 @@ def merge_events(
     with cached(events) as offered, warehouse.atomically():
         total = offered.count()
         first = first_per_key(offered, "event_id", order)
-        with cached(not_yet_stored(first, warehouse.read(table), "event_id")) as new:
+        with cached(not_yet_stored(first, warehouse.read(table), "event_id", keys=offered)) as new:
             warehouse.append(table, new)
             inserted = new.count()
     report = MergeReport(inserted, skipped=total - inserted)

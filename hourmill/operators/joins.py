@@ -7,12 +7,14 @@ from functools import reduce
 from operator import or_
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.02
 
 _KEY_RANGES = 32
+# Two ranges leave out only the gap between two neighbouring keys, which is little if keys are many.
+_MOST_KEYS_WORTH_SLICING = 32 * _KEY_RANGES
 # The Bloom filter has at most this many 64-bit words, and sets this many bits of one per key.
 _BLOOM_WORDS, _BLOOM_BITS_PER_KEY = 1 << 21, 4
 _KEYS_PER_BLOOM_WORD = 4
@@ -64,16 +66,19 @@ def lookup(
     )
 
 
-def among(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def among(stored: DataFrame, wanted: DataFrame, key: str, exact: bool = True) -> DataFrame:
     """The rows of a large table whose key a far smaller one has. That one is read several times.
 
     A plain semi join would shuffle the whole table once the wanted keys are too many to broadcast.
     Here their ranges go to the scan, and a Bloom filter of bounded size thins out the rest.
+
+    Args:
+        exact: If false, rows that pass the filter by chance stay, for a caller that compares the
+            keys anyway. Many keys are then only aggregated, however often one of them repeats.
     """
     keys = wanted.select(F.col(key).cast(stored.schema[key].dataType)).where(F.isnotnull(key))
-    slices = keys.repartitionByRange(_KEY_RANGES, key).groupBy(F.spark_partition_id())
-    bounds = slices.agg(F.min(key), F.max(key), F.approx_count_distinct(key)).collect()
-    ranges = (F.col(key).between(low, high) for _, low, high, _ in bounds)
+    bounds = _sliced_bounds(keys, key) if exact else _rough_bounds(keys, key)
+    ranges = (F.col(key).between(low, high) for *_, low, high, _ in bounds)
     in_range = reduce(or_, ranges, F.lit(False))
     key_count = sum(count for *_, count in bounds)
 
@@ -81,17 +86,41 @@ def among(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_be_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
     likely = stored.where(in_range).join(F.broadcast(bloom), may_be_wanted, "left_semi")
+    if not exact:
+        return likely
     if key_count > _MOST_KEYS_TO_BROADCAST:
         keys = never_broadcast(keys)
     return likely.join(keys, key, "left_semi")
 
 
+def _sliced_bounds(keys: DataFrame, key: str) -> list[Row]:
+    return _bounds(keys.repartitionByRange(_KEY_RANGES, key).groupBy(F.spark_partition_id()), key)
+
+
+def _rough_bounds(keys: DataFrame, key: str) -> list[Row]:
+    overall = _bounds(keys.groupBy(), key)
+    are_many = overall[0].key_count > _MOST_KEYS_WORTH_SLICING
+    return overall if are_many else _sliced_bounds(keys.distinct(), key)
+
+
+def _bounds(slices: GroupedData, key: str) -> list[Row]:
+    key_count = F.approx_count_distinct(key).alias("key_count")
+    return slices.agg(F.min(key), F.max(key), key_count).collect()
+
+
 def _bloom_place(key: str, words: int) -> tuple[Column, Column]:
     # A shift looks only at the lowest six bits of its distance.
     bits = (f"shiftleft(1L, hash({key}) >> {6 * number})" for number in range(_BLOOM_BITS_PER_KEY))
     return F.pmod(F.xxhash64(key), F.lit(words)), F.expr(" | ".join(bits))
 
 
-def not_yet_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Of rows with distinct keys, those that a far larger table lacks. They are read repeatedly."""
-    return rows.join(among(stored.select(key), rows, key).distinct(), key, "left_anti")
+def not_yet_stored(
+    rows: DataFrame, stored: DataFrame, key: str, keys: DataFrame | None = None
+) -> DataFrame:
+    """Of rows with distinct keys, those that a far larger table lacks. They are read repeatedly.
+
+    Args:
+        keys: Cheaper rows that have all those keys, perhaps repeated. ``rows`` is then read once.
+    """
+    likely = among(stored.select(key), rows if keys is None else keys, key, exact=False)
+    return rows.join(likely.distinct(), key, "left_anti")

@@ -7,8 +7,11 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pytest
+
 from hourmill.jobs import ingest, loading
-from hourmill.jobs.events import EVENTS
+from hourmill.jobs.events import EVENTS, MergeReport, merge_events
+from hourmill.operators import joins
 from hourmill.plans.integrity import partition_summary
 from hourmill.queries.ingest import archive_to_warehouse
 from hourmill.schemas import ARCHIVE_LINE
@@ -95,3 +98,49 @@ def test_a_summary_of_changes_equals_that_of_both_whole_states(spark, warehouse)
     assert new_rows() == [0, 1, 3]
     warehouse.replace(EVENTS, warehouse.read(EVENTS).where("event_id IS DISTINCT FROM 'c'"))
     assert new_rows() == [-1, 1, 3]
+
+
+def numbered_events(spark, start: int, end: int):
+    numbers = spark.range(start, end, numPartitions=2)
+    return numbers.selectExpr("id", "string(id) AS event_id", "timestamp_seconds(id) AS created_at")
+
+
+def test_a_merge_shuffles_its_events_only_by_id_and_by_day(spark, warehouse):
+    count = 5 * ROWS
+    warehouse.append(EVENTS, numbered_events(spark, -count, 10))
+    with counting_rows(spark) as rows:
+        report = merge_events(warehouse, numbered_events(spark, 0, count), "id")
+    assert report == MergeReport(count - 10, 10)
+    assert rows["shuffled"] // count == 2
+
+
+def test_a_merge_keeps_new_ids_that_pass_the_bloom_filter(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(joins, "_BLOOM_WORDS", 1)
+    offered = numbered_events(spark, 0, 4 * ROWS)
+    warehouse.append(EVENTS, offered.where("id % 2 = 0"))
+    assert merge_events(warehouse, offered.where("id % 4 < 2"), "id") == MergeReport(ROWS, ROWS)
+    expected = offered.where("id % 4 < 3").select("event_id")
+    assert_same_rows(warehouse.read(EVENTS).select("event_id"), expected)
+
+
+@pytest.mark.parametrize(
+    ("offered", "inserted"),
+    [([], []), ([None, None], []), (["a", None, "", "b", "b", "", "a"], [("", 2), ("b", 3)])],
+)
+def test_a_merge_of_null_repeated_or_no_ids(spark, warehouse, offered, inserted):
+    warehouse.append(EVENTS, frame(spark, [event("a"), event("a"), event(None)]))
+    rows = [event(event_id, None, actor_id=place) for place, event_id in enumerate(offered)]
+    report = merge_events(warehouse, frame(spark, rows), "actor_id")
+    assert report == MergeReport(len(inserted), len(offered) - len(inserted))
+    stored = warehouse.read(EVENTS).select("event_id", "actor_id")
+    assert_same_rows(stored, [("a", 7), ("a", 7), (None, 7), *inserted])
+
+
+def test_a_few_new_keys_still_reach_the_scan_one_by_one(spark, tmp_path, configure, capsys):
+    configure("spark.sql.maxMetadataStringLength", "10000")
+    spark.range(ROWS).write.parquet(str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    new = joins.not_yet_stored(spark.range(0, 1500, 600), stored, "id")
+    new.explain()
+    assert "And(GreaterThanOrEqual(id,600),LessThanOrEqual(id,600))" in capsys.readouterr().out
+    assert_same_rows(new, [[1200]])
