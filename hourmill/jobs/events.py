merge_new_events: count inserted events while writing them

Symptom: A merge cached a second full copy of the new events, only so that it could count them after writing them.
Evidence: With 167,118 raw lines and 497,157 stored events, one stage built that 47 MB cache, two scanned it and one more summed the count.
Fix: The write reports its own row count, taken after the last shuffle so that a retried task is not counted twice. The second cache and the count job are gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 702 -> 661 s, shuffle 1.67 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.42 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 143 -> 105 MB; at 6 GB of input CPU 2329 -> 2210 s, shuffle 10.09 -> 9.74 GB, spill 0.00 -> 0.00 GB, read 30.48 -> 20.82 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 354 -> 252 MB; with hot keys, at 1 GB of input CPU 712 -> 673 s, shuffle 1.67 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.42 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 143 -> 105 MB.

@@ -58,9 +58,8 @@ def merge_events(
     with cached(events) as offered, warehouse.atomically():
         total = offered.count()
         first = first_per_key(offered, "event_id", order)
-        with cached(not_yet_stored(first, warehouse.read(table), "event_id", keys=offered)) as new:
-            warehouse.append(table, new)
-            inserted = new.count()
+        new = not_yet_stored(first, warehouse.read(table), "event_id", keys=offered)
+        inserted = warehouse.append_and_count(table, new)
     report = MergeReport(inserted, skipped=total - inserted)
     logger.info("Merged into %s: %s", table.name, report)
     return report

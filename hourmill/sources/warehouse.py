@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from datetime import MAXYEAR, MINYEAR, date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -168,6 +168,14 @@ class Warehouse:
             self._set(table, schema, self._folders(table) + added)
         return {_day_of_folder(folder) for folder in added}
 
+    def append_and_count(self, table: Table, rows: DataFrame) -> int:
+        """:meth:`append` that returns the number of rows, without computing them a second time."""
+        # Counted after the shuffle by day, the rows of a task that runs twice still count once.
+        by_day = table.with_day(rows).hint("rebalance", table.day) if table.day else rows
+        written = Observation()
+        self.append(table, by_day.observe(written, F.count("*").alias("rows")), regroup=False)
+        return written.get["rows"]
+
     def append_each(self, tables: Sequence[Table], rows: DataFrame, number: str) -> None:
         """Add each row to ``tables[row[number]]``, in one write. All have one layout, with days."""
         layout, drafts = tables[0], OwnFolder(self.spark, self.folder.path, "_incoming-")

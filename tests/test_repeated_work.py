@@ -14,8 +14,9 @@ from hourmill.jobs.events import EVENTS, MergeReport, merge_events
 from hourmill.operators import joins
 from hourmill.plans.integrity import partition_summary
 from hourmill.queries.ingest import archive_to_warehouse
-from hourmill.schemas import ARCHIVE_LINE
+from hourmill.schemas import ARCHIVE_LINE, EVENT
 from hourmill.sources.files import read_lines
+from hourmill.sources.warehouse import Table
 from tests.builders import at, event, frame, raw_event, write_file, write_parquet
 from tests.comparing import assert_same_rows
 
@@ -114,6 +115,25 @@ def test_a_merge_shuffles_its_events_only_by_id_and_by_day(spark, warehouse):
     assert rows["shuffled"] // count == 2
 
 
+@pytest.mark.parametrize("table", [EVENTS, Table("undated_events", EVENT)], ids=lambda t: t.name)
+def test_a_merge_counts_what_it_inserts_without_a_second_copy(spark, warehouse, monkeypatch, table):
+    append, caches = warehouse.append, []
+
+    def cached_now() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def watching(*arguments, **options):
+        append(*arguments, **options)
+        caches.append(len(cached_now() - earlier))
+
+    earlier = cached_now()
+    monkeypatch.setattr(warehouse, "append", watching)
+    offered = numbered_events(spark, 0, 2 * ROWS)
+    assert merge_events(warehouse, offered, "id", table) == MergeReport(2 * ROWS, 0)
+    assert merge_events(warehouse, offered, "id", table) == MergeReport(0, 2 * ROWS)
+    assert caches == [1, 1]
+
+
 def test_a_merge_keeps_new_ids_that_pass_the_bloom_filter(spark, warehouse, monkeypatch):
     monkeypatch.setattr(joins, "_BLOOM_WORDS", 1)
     offered = numbered_events(spark, 0, 4 * ROWS)
